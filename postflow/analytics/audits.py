@@ -54,6 +54,23 @@ def snapshot_funnel(records: DataFrame) -> DataFrame:
     return counted.unpivot([], list(_OUTCOMES), "outcome", "records")
 
 
+def rebuild_changes(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per category, how many rows of a cleaned table a rebuild would keep, add and remove."""
+    identity = ("category", content_digest(SNAPSHOT_FIELDS).alias("content"))
+    unchanged = F.least("old", "new")
+    return (
+        _stacked(old=current.select(*identity), new=rebuilt.select(*identity))
+        .groupBy("category", "content")
+        .agg(*_sums("old", "new"))
+        .groupBy("category")
+        .agg(
+            F.sum(unchanged).alias("unchanged_rows"),
+            F.sum(F.col("new") - unchanged).alias("added_rows"),
+            F.sum(F.col("old") - unchanged).alias("removed_rows"),
+        )
+    )
+
+
 def reconcile_tables(snapshot: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per key, whether the uncleaned long-term table and the incremental table agree."""
     content = content_digest(_RECONCILED_FIELDS).alias("content")
@@ -122,6 +139,16 @@ def upstream_coverage(source: DataFrame, arrivals: DataFrame, loaded: DataFrame)
     )
 
 
+def orphaned_keys(source: DataFrame, snapshot: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The stored keys that the upstream table does not have, with their rows in each table.
+
+    Neither load ever deletes, so this is where posts that were taken down upstream live on.
+    """
+    sides = {"upstream_rows": source, "snapshot_rows": snapshot, "loaded_rows": loaded}
+    rows = _stacked(**{name: keyed(side).select(KEY) for name, side in sides.items()})
+    return rows.groupBy(KEY).agg(*_sums(*sides)).where("upstream_rows = 0").drop("upstream_rows")
+
+
 def audit_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per load number, what the load added and whether it is unrecorded, empty, dirty or ok."""
     loads = loaded.groupBy("batch_id").agg(

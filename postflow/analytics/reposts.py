@@ -12,6 +12,16 @@ from postflow.schemas import KEY
 from postflow.session import materialize
 
 
+def key_variants(records: DataFrame) -> DataFrame:
+    """Keys that come in several spellings, apart from case and padding, and so load twice."""
+    return (
+        keyed(records)
+        .groupBy(F.lower(F.trim(KEY)).alias("plain_key"))
+        .agg(F.count_distinct(KEY).alias("spellings"), F.count("*").alias("arrivals"))
+        .where("spellings > 1")
+    )
+
+
 def image_clusters(arrivals: DataFrame) -> DataFrame:
     """Each key's cluster of keys that share an image, directly or through a chain of edits.
 

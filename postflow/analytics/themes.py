@@ -6,11 +6,10 @@ only afterwards, to name a theme and to show how coherent it is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,42 +23,47 @@ from postflow.session import cached, materialize
 
 NO_THEME = 0
 
-# A term is novel if enough unlisted posts use it, and that much more often than listed posts.
-_MIN_TERM_POSTS = 3
-_MIN_TERM_LIFT = 8
-_MAX_TERMS = 4_096
+# A term is novel if unlisted posts use it this many times as often as listed posts would, and
+# the excess is this many standard deviations.
+_MIN_LIFT = 2
+_MIN_DEVIATIONS = 4
+
+# The model is one correlation matrix of at most this many terms, however many posts there are.
+_MAX_TERMS = 1_024
 
-_MIN_POST_TERMS = 2
-_SAME_THEME_COSINE = 0.25
+# A post joins a theme if the logarithms of its terms' lifts add up to this.
+_MIN_EVIDENCE = 2.0
 
 
-def assign_themes(arrivals: DataFrame, max_themes: int = 12, seed: int = 1) -> DataFrame:
-    """`unique_id`, `category`, novel `terms` and `theme_no` of each post that is not listed.
+def assign_themes(arrivals: DataFrame) -> DataFrame:
+    """`unique_id`, `category`, `theme_no` and the telling `terms` of each post that is not listed.
 
-    Only terms that listed posts rarely use take part, so a post that merely misspells a listed
-    category has too few of them and gets `NO_THEME`. The others are clustered by cosine k-means.
-    Clusters with similar centres are then joined, so the number of themes need not be known.
+    Terms that listed posts rarely use are grouped by how they occur together, and each post goes
+    to the group that its terms speak for most. One that merely misspells a listed category has no
+    such terms, and gets `NO_THEME`. The number of themes follows from the data.
     """
-    spark = arrivals.sparkSession
     posts = first_arrivals(arrivals, "category", "title", "description", "tag_list").select(
         KEY, "category", has_listed_category().eqNullSafe(True).alias("is_listed"), post_terms()
     )
     with cached(posts):
-        vocabulary = _novel_terms(posts)
-        is_novel = F.filter("terms", lambda term: term.isin(vocabulary)).alias("terms")
-        unlisted = materialize(posts.where(~F.col("is_listed")).select(KEY, "category", is_novel))
-
-    has_theme = F.size("terms") >= _MIN_POST_TERMS
-    unthemed = unlisted.where(~has_theme).withColumn("theme_no", F.lit(NO_THEME))
-    if unlisted.where(has_theme).isEmpty():
-        return unthemed
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectorizer.transform(unlisted.where(has_theme))
-    k_means = KMeans(k=max_themes, distanceMeasure="cosine", maxIter=10, seed=seed)
-    model = k_means.fit(vectors.coalesce(spark.sparkContext.defaultParallelism))
-    theme_no = F.lit(_theme_numbers(model.clusterCenters()))[F.col("prediction")]
-    themed = model.transform(vectors).select(*unlisted.columns, theme_no.alias("theme_no"))
-    return themed.unionByName(unthemed)
+        vocabulary = _novel_terms(posts).toArrow()
+        unlisted = materialize(posts.where(~F.col("is_listed")))
+    themes = _group_terms(_correlations(unlisted, vocabulary["term"].to_pylist()))
+    model = arrivals.sparkSession.createDataFrame(
+        vocabulary.append_column("theme_no", pa.array(themes, pa.int32()))
+    )
+    vote = F.when(F.col("evidence") >= _MIN_EVIDENCE, F.struct("evidence", "theme_no", "terms"))
+    return (
+        unlisted.select(KEY, "category", F.explode_outer("terms").alias("term"))
+        .join(F.broadcast(model), "term", "left")
+        .groupBy(KEY, "category", "theme_no")
+        .agg(F.sum("weight").alias("evidence"), F.sort_array(F.collect_list("term")).alias("terms"))
+        .groupBy(KEY, "category")
+        .agg(
+            F.coalesce(F.max(vote)["theme_no"], F.lit(NO_THEME)).alias("theme_no"),
+            F.coalesce(F.max(vote)["terms"], F.array()).alias("terms"),
+        )
+    )
 
 
 def describe_themes(assigned: DataFrame, term_count: int = 8, min_posts: int = 5) -> DataFrame:
@@ -98,25 +102,42 @@ def describe_themes(assigned: DataFrame, term_count: int = 8, min_posts: int = 5
     )
 
 
-def _novel_terms(posts: DataFrame) -> list[str]:
-    """The most used of the terms that set unlisted posts apart; they are the model's features."""
-    counts = [F.count_if("is_listed").alias("listed"), F.count_if(~F.col("is_listed")).alias("other")]
-    listed_posts, other_posts = posts.agg(*counts).first()
-    expected = F.col("listed") * (other_posts / max(listed_posts, 1))
-    novel = (
-        posts.select("is_listed", F.explode("terms").alias("term"))
+def _novel_terms(posts: DataFrame) -> DataFrame:
+    """`(term, weight)` for the most used of the terms that set unlisted posts apart."""
+    is_listed, used = F.col("is_listed"), F.col("unlisted")
+    counts = [F.count_if(is_listed).alias("listed"), F.count_if(~is_listed).alias("unlisted")]
+    listed_posts, unlisted_posts = posts.agg(*counts).first()
+    expected = (F.col("listed") + 1) * (max(unlisted_posts, 1) / max(listed_posts, 1))
+    return (
+        posts.select(is_listed, F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(*counts)
-        .where(F.col("other") >= F.greatest(F.lit(_MIN_TERM_POSTS), expected * _MIN_TERM_LIFT))
-        .orderBy(F.desc("other"), "term")
+        .where(used >= expected * _MIN_LIFT)
+        .where(used >= expected + F.sqrt(expected) * _MIN_DEVIATIONS + 1)
+        .orderBy(used.desc(), "term")
         .limit(_MAX_TERMS)
+        .select("term", F.log(used / expected).alias("weight"))
     )
-    return [row.term for row in novel.collect()]
 
 
-def _theme_numbers(centres: Sequence[np.ndarray]) -> list[int]:
-    """A theme number from 1 for each unit-length centre, shared by centres that are similar."""
-    theme = np.arange(len(centres))
-    for one, other in np.argwhere(np.inner(centres, centres) >= _SAME_THEME_COSINE):
-        theme[theme == theme[other]] = theme[one]
-    return (np.unique(theme, return_inverse=True)[1] + 1).tolist()
+def _correlations(posts: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """How the terms correlate across posts. Unit vectors keep long texts from linking them all."""
+    if not vocabulary:
+        return np.empty((0, 0))
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(posts)
+    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counts)
+    return np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
+
+
+def _group_terms(correlations: np.ndarray) -> np.ndarray:
+    """A theme number from 1 for each term: average linkage, while two groups correlate at all."""
+    linkage = correlations.copy()
+    np.fill_diagonal(linkage, -np.inf)
+    group = np.arange(len(linkage))
+    while linkage.max(initial=0) > 0:
+        kept, absorbed = np.unravel_index(linkage.argmax(), linkage.shape)
+        sizes = [(group == kept).sum(), (group == absorbed).sum()]
+        linkage[kept] = linkage[:, kept] = np.average(linkage[[kept, absorbed]], 0, sizes)
+        linkage[absorbed] = linkage[:, absorbed] = -np.inf
+        group[group == absorbed] = kept
+    return np.unique(group, return_inverse=True)[1] + 1

@@ -13,9 +13,16 @@ def decode_payload(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def is_ascii(text: Column) -> Column:
-    """Whether every character of a text takes a single byte."""
-    return F.length(text) == F.octet_length(text)
+def has_line_break(text: Column) -> Column:
+    """Whether a text holds a line feed or a carriage return."""
+    return text.contains("\n") | text.contains("\r")
+
+
+def is_ascii_line(payload: Column) -> Column:
+    """Whether bytes are one non-empty line of ASCII, without its line end. Never null."""
+    text = payload.cast("string")
+    is_ascii = F.is_valid_utf8(text) & (F.length(text) == F.octet_length(text))
+    return text.isNotNull() & (text != "") & is_ascii & ~has_line_break(text)
 
 
 def null_placeholder(

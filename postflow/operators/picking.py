@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _HISTOGRAM_BITS = 12
-_MAX_EXTRA_ROWS = 1_000
 _ROWS_PER_BUCKET = 10_000
 _MAX_BUCKETS = 100_000
 
@@ -15,39 +16,35 @@ def page_rows(rows: DataFrame, id_column: str, offset: int, size: int) -> DataFr
     """The `size` rows that follow the first `offset` in id order, with their `row_position`.
 
     `orderBy().offset()` would gather all skipped rows in one task. Instead, histograms of the id
-    column close in on the page, each narrowing the id range a few thousand times, and only that
-    range is read in full.
+    column close in on the page's first and last id. Each has a few thousand bars and narrows the
+    range that many times. Only the page itself is read in full.
     """
     if offset < 0 or size < 0:
         raise ValueError("offset and size must not be negative")
     row_id = F.col(id_column)
-    low, high, candidates = rows.agg(F.min(row_id), F.max(row_id), F.count(row_id)).first()
-    rows_below = 0
-    while candidates > size + _MAX_EXTRA_ROWS and high - low > size + _MAX_EXTRA_ROWS:
-        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
-        histogram = (
-            rows.where(row_id.between(low, high))
-            .groupBy(F.shiftright(row_id, shift))
-            .agg(F.min(row_id), F.max(row_id), F.count("*"))
-            .collect()
-        )
-        touched, position = [], rows_below
-        for _, first_id, last_id, count in sorted(histogram):
-            if position + count > offset and position < offset + size:
-                touched.append((position, position + count, first_id, last_id))
-            position += count
-        if not touched:
-            size = 0
-            break
-        (rows_below, _, low, _), (_, end, _, high) = touched[0], touched[-1]
-        if end - rows_below == candidates:
-            break
-        candidates = end - rows_below
+    extent = (F.min(row_id), F.max(row_id), F.count(row_id))
+    lowest_id, highest_id, row_count = rows.agg(*extent).first()
+
+    @cache
+    def histogram(low: int, high: int) -> list[tuple[int, int, int]]:
+        bar = F.shiftright(row_id, max((high - low).bit_length() - _HISTOGRAM_BITS, 0))
+        bars = rows.where(row_id.between(low, high)).groupBy(bar).agg(*extent)
+        return sorted(row[1:] for row in bars.collect())
+
+    def id_at(position: int) -> int:
+        low, high = lowest_id, highest_id
+        while low < high:
+            for low, high, count in histogram(low, high):
+                if position < count:
+                    break
+                position -= count
+        return low
 
-    skipped = min(offset - rows_below, candidates) if size else 0
-    page = rows.where(row_id.between(low, high)).orderBy(row_id).offset(skipped).limit(size)
-    position_in_page = F.row_number().over(Window.orderBy(row_id)).cast("bigint") - 1
-    return page.select((position_in_page + offset).alias("row_position"), "*")
+    end = min(offset + size, row_count)
+    is_on_page = row_id.between(id_at(offset), id_at(end - 1)) if offset < end else F.lit(False)
+    page = rows.where(is_on_page).orderBy(row_id).limit(size)
+    place_on_page = F.row_number().over(Window.orderBy(row_id)).cast("bigint") - 1
+    return page.select((place_on_page + offset).alias("row_position"), "*")
 
 
 def sample_with_replacement(

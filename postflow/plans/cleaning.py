@@ -53,13 +53,37 @@ def clean_for_snapshot(records: DataFrame) -> DataFrame:
     return tidy_values(distinct_listed_posts(records))
 
 
-def clean_for_incremental(records: DataFrame) -> DataFrame:
-    """Read the count, and move an unlisted category from `category` to `category_outlier`."""
+def flag_category(records: DataFrame) -> DataFrame:
+    """Turn a listed category into an array, and move any other to `category_outlier`."""
     category = F.col("category")
     return records.withColumns(
         {
-            "follower_count": parse_count(F.col("follower_count")),
             "category": split_list(if_listed(category, CATEGORIES)),
             "category_outlier": if_unlisted(category, CATEGORIES),
         }
     )
+
+
+def clean_for_incremental(records: DataFrame) -> DataFrame:
+    """The values of the incremental table: a numeric count, a flagged category, no other change."""
+    return flag_category(records).withColumn("follower_count", parse_count(F.col("follower_count")))
+
+
+def explain_cleaning(records: DataFrame, id_column: str) -> DataFrame:
+    """What each rule of both sets makes of each record, side by side, with no record dropped."""
+    for_snapshot = tidy_values(records).withColumns(
+        {
+            "media_is_listed": has_listed_media().eqNullSafe(True),
+            "category_is_listed": has_listed_category().eqNullSafe(True),
+        }
+    )
+    return flag_category(for_snapshot).select(
+        id_column,
+        "media_is_listed",
+        "category_is_listed",
+        F.col("follower_count").alias("followers"),
+        F.col("description").alias("snapshot_description"),
+        F.col("tag_list").alias("snapshot_tag_list"),
+        F.col("category").alias("incremental_category"),
+        "category_outlier",
+    )

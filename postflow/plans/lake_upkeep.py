@@ -1,4 +1,4 @@
-"""Keeping the raw lake readable: repacking small files, and sorting out corrupt records."""
+"""Upkeep of the raw lake: repacking small files, sorting out corrupt records, closing gaps."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.functions.digests import content_digest
 from postflow.functions.json_text import encode_json, integer_fields
 from postflow.functions.submissions import check_submission
+from postflow.functions.text import is_ascii_line
+from postflow.operators.joins import anti_join_existing
 from postflow.operators.rows import flatten_struct
 from postflow.plans.snapshot import corrupt, good
 from postflow.schemas import WIRE_POST, only
@@ -31,13 +34,7 @@ def compact_lake(lake: Lake, target: FolderLake, days: Sequence[date] | None = N
     records = records_in(lake.lines()).select(stored_day, "raw_text")
     if days is not None:
         records = records.where(F.col("stored_day").isin(list(days)))
-    (
-        records.hint("rebalance", "stored_day")
-        .write.partitionBy("stored_day")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .text(target.path)
-    )
+    target.replace_folders(records.hint("rebalance", "stored_day"), "stored_day")
 
 
 def split_corrupt_records(lake: Lake, target: FolderLake, quarantine: str) -> DataFrame:
@@ -61,3 +58,17 @@ def recover_records(lake: Lake, target: FolderLake, quarantine: str) -> FolderLa
         set_aside(checked.where(~is_recoverable).select(*damaged.columns), quarantine)
         mended = encode_json(["object_name", *WIRE_POST.names])
         return target.add(checked.where(is_recoverable).select(mended))
+
+
+def refill_lake(messages: DataFrame, lake: Lake, target: FolderLake) -> FolderLake:
+    """Archive, once each, the topic payloads that no line of the lake holds.
+
+    This closes the gaps that an archiver's outages left, while the topic still has the messages.
+    The lake is reduced to digests before the join. Returns the new subfolder of `target`.
+    """
+    digest = content_digest(["raw_text"]).alias("digest")
+    payloads = messages.where(is_ascii_line(F.col("msg_value")))
+    texts = payloads.select(F.col("msg_value").cast("string").alias("raw_text"))
+    distinct = texts.select(digest, "raw_text").dropDuplicates(["digest"])
+    missing = anti_join_existing(distinct, lake.lines().select(digest), ["digest"])
+    return target.add(missing.select("raw_text"))

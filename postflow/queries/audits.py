@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.analytics import audits
+from postflow.plans.cleaning import clean_for_snapshot
+from postflow.plans.snapshot import good
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import given_lake, given_topic
 from postflow.sources.dataset import read_table
@@ -105,3 +107,35 @@ SELECT batch_id, stream_id, count(first_load) AS loaded_rows,
   CASE WHEN stream_id IS NULL THEN 'unrecorded' WHEN loaded_rows = 0 THEN 'empty'
        WHEN null_key_rows > 0 OR surplus_rows > 0 THEN 'dirty' ELSE 'ok' END AS status
 FROM load_ledger FULL JOIN stored USING (batch_id) GROUP BY batch_id, stream_id"""
+
+
+def snapshot_rebuild_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a rebuild from the lake would change in the cleaned long-term table, per category."""
+    stored = read_table(spark, sf_dir, "snapshot_posts").where("corrupt_record IS NULL")
+    rebuilt = clean_for_snapshot(good(given_lake(spark, sf_dir).scan()))
+    return audits.rebuild_changes(clean_for_snapshot(stored), rebuilt)
+
+
+SNAPSHOT_REBUILD_PREVIEW_SQL = f"""
+WITH old AS ({sql.cleaned_snapshot("SELECT * FROM snapshot_posts WHERE corrupt_record IS NULL")}),
+new AS ({sql.cleaned_snapshot(sql.GOOD_LAKE_RECORDS)})
+SELECT category, count(*) FILTER (change = 0) AS unchanged_rows,
+  count(*) FILTER (change = 1) AS added_rows, count(*) FILTER (change = -1) AS removed_rows
+FROM (SELECT category, 0 AS change FROM (FROM old INTERSECT ALL FROM new)
+      UNION ALL SELECT category, 1 FROM (FROM new EXCEPT ALL FROM old)
+      UNION ALL SELECT category, -1 FROM (FROM old EXCEPT ALL FROM new))
+GROUP BY category"""
+
+
+def orphaned_post_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The posts that are still stored although the upstream table no longer has them."""
+    tables = _tables(spark, sf_dir, "source_posts", "snapshot_posts", "loaded_posts")
+    return audits.orphaned_keys(*tables)
+
+
+ORPHANED_POST_REPORT_SQL = """
+SELECT unique_id, coalesce(s.n, 0) AS snapshot_rows, coalesce(l.n, 0) AS loaded_rows
+FROM (SELECT unique_id, count(*) AS n FROM snapshot_posts GROUP BY unique_id) s
+FULL JOIN (SELECT unique_id, count(*) AS n FROM loaded_posts GROUP BY unique_id) l USING (unique_id)
+ANTI JOIN source_posts USING (unique_id)
+WHERE unique_id IS NOT NULL"""

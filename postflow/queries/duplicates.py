@@ -90,3 +90,14 @@ FROM stream LEFT JOIN batch USING (unique_id) WHERE verdict IS NOT NULL"""
 def repost_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each key's cluster of posts that share an image, directly or through edits."""
     return reposts.image_clusters(read_table(spark, sf_dir, "post_arrivals"))
+
+
+def key_variant_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keys that arrive in several spellings, which exact deduplication takes for different."""
+    return reposts.key_variants(read_table(spark, sf_dir, "post_arrivals"))
+
+
+KEY_VARIANT_REPORT_SQL = """
+SELECT lower(trim(unique_id, ' ')) AS plain_key, count(DISTINCT unique_id) AS spellings,
+  count(*) AS arrivals
+FROM post_arrivals GROUP BY plain_key HAVING spellings > 1"""

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.plans.lake_upkeep import compact_lake, recover_records, split_corrupt_records
+from postflow.plans.lake_upkeep import (
+    compact_lake,
+    recover_records,
+    refill_lake,
+    split_corrupt_records,
+)
 from postflow.plans.snapshot import clean_snapshot, load_raw_snapshot, rebuild_snapshot
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace, given_lake, instalments
@@ -96,3 +101,14 @@ def lake_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
 LAKE_COMPACTION_SQL = f"""
 SELECT stored_at::DATE AS stored_day, raw_text AS record_text, count(*) AS copies
 FROM ({sql.LAKE_LINES}) GROUP BY ALL"""
+
+
+def lake_gap_refill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the topic payloads that the lake lacks, and return them as read back."""
+    space = Workspace(spark, sf_dir)
+    refill = refill_lake(space.given("topic_messages"), given_lake(spark, sf_dir), space.lake)
+    return refill.lines().select(F.col("raw_text").alias("payload"))
+
+
+LAKE_GAP_REFILL_SQL = f"""
+SELECT payload FROM ({sql.ARCHIVABLE}) EXCEPT SELECT raw_text FROM ({sql.ALL_LAKE_LINES})"""

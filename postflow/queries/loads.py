@@ -16,7 +16,7 @@ from postflow.queries.workspace import Workspace, given_lake, instalments
 from postflow.schemas import INCREMENTAL_TABLE, KEY, LEDGER_TABLE, SOURCE_TABLE
 from postflow.sources.dataset import stream_table
 from postflow.sources.store import CatalogStore, TableStore
-from postflow.streaming.loading import load_topic, pass_unseen_keys
+from postflow.streaming.loading import UNSEEN_TABLE, load_topic, pass_unseen_keys
 from postflow.streaming.runner import Progress
 
 
@@ -60,36 +60,37 @@ class PlannedCrash(Exception):
 
 
 class _CrashingStore(CatalogStore):
-    """A view of a workspace's database that fails just before or just after appending posts."""
+    """Fails just before its first append of posts, and just after its third."""
 
-    def __init__(self, space: Workspace, after_append: bool) -> None:
-        super().__init__(space.spark, space.store.database)
-        self._after_append = after_append
+    _appends = 0
 
     def append(self, rows: DataFrame, table: str) -> None:
-        if table != INCREMENTAL_TABLE or self._after_append:
-            super().append(rows, table)
-        if table == INCREMENTAL_TABLE:
-            raise PlannedCrash
+        is_load = table == INCREMENTAL_TABLE
+        self._appends += is_load
+        if is_load and self._appends == 1:
+            raise PlannedCrash("before an append")
+        super().append(rows, table)
+        if is_load and self._appends == 3:
+            raise PlannedCrash("after an append")
 
 
 def topic_load_crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill for the incremental load; returns the table that it ends with.
 
-    The load starts without table or ledger. It crashes before its first append and after its
-    second, and resumes each time. Last, a run without saved progress rereads the whole topic.
+    There is neither table nor ledger at first, and each of three runs finds a new third of the
+    topic. The first crashes before appending load 1. The second replays that load and crashes
+    after appending load 2. The third replays that one and finishes. Last, a run without saved
+    progress rereads the whole topic.
     """
     space = Workspace(spark, sf_dir)
-    parts = instalments(space.given("topic_messages"), "msg_ts", 3)
-    for messages, after_append in zip(parts, (False, True, None)):
+    unreliable = _CrashingStore(spark, space.store.database)
+    for messages in instalments(space.given("topic_messages"), "msg_ts", 3):
         space.topic.append(messages)
-        if after_append is not None:
-            try:
-                _load(space, _CrashingStore(space, after_append), space.progress)
-            except StreamingQueryException as failure:
-                if PlannedCrash.__name__ not in str(failure):
-                    raise
-        _load(space, space.store, space.progress)
+        try:
+            _load(space, unreliable, space.progress)
+        except StreamingQueryException as failure:
+            if PlannedCrash.__name__ not in str(failure):
+                raise
     _load(space, space.store, Progress(space.path("new_progress")))
     table = space.store.read(INCREMENTAL_TABLE)
     return table.select(KEY, "index", "title", "follower_count", "batch_id")
@@ -101,9 +102,9 @@ def stream_unseen_key_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     arrivals = stream_table(spark, sf_dir, "post_arrivals").select(
         "arrival_id", "arrived_at", KEY, "title", "follower_count", "category"
     )
-    store, output = space.store_with(INCREMENTAL_TABLE), space.path("unseen")
-    pass_unseen_keys(arrivals, store, output, space.progress).awaitTermination()
-    return spark.read.schema(arrivals.schema).parquet(output).select(*arrivals.columns)
+    store = space.store_with(INCREMENTAL_TABLE)
+    pass_unseen_keys(arrivals, store, space.progress).awaitTermination()
+    return store.read(UNSEEN_TABLE).select(*arrivals.columns)
 
 
 STREAM_UNSEEN_KEY_FILTER_SQL = """

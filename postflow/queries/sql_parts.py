@@ -33,6 +33,8 @@ CASE WHEN regexp_full_match(follower_count, ' *[0-9]{1,12}([.][0-9]{1,6})?[kKmM]
                WHEN follower_count ILIKE '%m%' THEN 1000000 ELSE 1 END)::BIGINT
 END"""
 
+REAL_DESCRIPTION = f"CASE WHEN description NOT IN {DESCRIPTION_PLACEHOLDERS} THEN description END"
+
 TAG_PIECES = """
 [lower(trim(piece, ' ')) FOR piece IN string_split(coalesce(tag_list, ''), ',')
  IF trim(piece, ' ') <> '']"""
@@ -98,7 +100,7 @@ def cleaned_snapshot(source: str) -> str:
     """The long-term table that the raw records of a query give."""
     return f"""
     SELECT * REPLACE (
-      CASE WHEN description NOT IN {DESCRIPTION_PLACEHOLDERS} THEN description END AS description,
+      {REAL_DESCRIPTION} AS description,
       {FOLLOWERS} AS follower_count,
       replace(tag_list, ',', '') AS tag_list)
     FROM (SELECT DISTINCT {SNAPSHOT} FROM ({source}))
@@ -108,11 +110,15 @@ def cleaned_snapshot(source: str) -> str:
 REQUESTS = f"SELECT *, {as_object('body')} AS doc FROM api_requests"
 VALID_REQUESTS = valid_submissions(REQUESTS)
 
-LAKE_LINES = r"""
-SELECT * FROM (
-  SELECT object_name, stored_at, unnest(regexp_split_to_array(body, '[\r\n]')) AS raw_text
-  FROM lake_objects WHERE ends_with(object_name, '.json'))
-WHERE regexp_matches(raw_text, '[^ \t]')"""
+ARCHIVABLE = r"""
+SELECT try(decode(msg_value)) AS payload FROM topic_messages
+WHERE regexp_full_match(payload, '[\x00-\x09\x0b\x0c\x0e-\x7f]+')"""
+
+ALL_LAKE_LINES = r"""
+SELECT object_name, stored_at, unnest(regexp_split_to_array(body, '[\r\n]')) AS raw_text
+FROM lake_objects WHERE ends_with(object_name, '.json')"""
+
+LAKE_LINES = rf"SELECT * FROM ({ALL_LAKE_LINES}) WHERE regexp_matches(raw_text, '[^ \t]')"
 
 LAKE_RECORDS = f"""
 SELECT *, {_json_integer("index")} AS index, {_json_integer("downloaded")} AS downloaded, {_TEXTS},

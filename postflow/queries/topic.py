@@ -28,9 +28,8 @@ def topic_archive_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     return payloads.agg(F.count("*").alias("copies"))
 
 
-TOPIC_ARCHIVE_TO_LAKE_SQL = r"""
-SELECT try(decode(msg_value)) AS payload, count(*) AS copies FROM topic_messages
-WHERE regexp_full_match(payload, '[\x00-\x09\x0b\x0c\x0e-\x7f]+') GROUP BY payload"""
+TOPIC_ARCHIVE_TO_LAKE_SQL = f"""
+SELECT payload, count(*) AS copies FROM ({sql.ARCHIVABLE}) GROUP BY payload"""
 
 
 def topic_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,6 +61,6 @@ QUALIFY msg_offset >= min(msg_offset) FILTER (msg_ts >= TIMESTAMP '{REPLAY_START
 def topic_paced_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver the topic at 1,000 messages per partition and second; return who came when."""
     space, topic = Workspace(spark, sf_dir), given_topic(spark, sf_dir)
-    deliver_paced(topic, space.store, space.progress.checkpoint).awaitTermination()
+    deliver_paced(topic, space.store, space.progress).awaitTermination()
     payload_bytes = F.octet_length("msg_value").alias("payload_bytes")
     return space.store.read(DELIVERED_TABLE).select(*MESSAGE_POSITION, payload_bytes, "batch_no")

@@ -10,11 +10,26 @@ from postflow.analytics.followers import carry_counts_forward, old_rule_errors
 from postflow.analytics.themes import assign_themes, describe_themes
 from postflow.functions.counts import expand_count_suffix, lenient_int, parse_count
 from postflow.functions.text import tag_array
+from postflow.plans.cleaning import explain_cleaning
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace
 from postflow.sources.dataset import read_table
 
 
+def cleaning_explanation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each arrival, whether the cleaning rules keep it and what they make of its values."""
+    return explain_cleaning(read_table(spark, sf_dir, "post_arrivals"), "arrival_id")
+
+
+CLEANING_EXPLANATION_SQL = f"""
+SELECT arrival_id, (is_image_or_video IN {sql.LISTED_MEDIA}) IS TRUE AS media_is_listed,
+  (category IN {sql.LISTED}) IS TRUE AS category_is_listed, {sql.FOLLOWERS} AS followers,
+  {sql.REAL_DESCRIPTION} AS snapshot_description, replace(tag_list, ',', '') AS snapshot_tag_list,
+  CASE WHEN category_is_listed THEN [category] END AS incremental_category,
+  CASE WHEN NOT category_is_listed THEN category END AS category_outlier
+FROM post_arrivals"""
+
+
 def follower_count_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each arrival's follower count as text and as an exact number."""
     counts = read_table(spark, sf_dir, "post_arrivals").select("arrival_id", "follower_count")

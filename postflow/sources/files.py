@@ -27,7 +27,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Stream a Parquet folder, or a single file, at most `max_files` per micro-batch."""
-    file_system, location = _locate(spark, ensure_folder(spark, path))
+    file_system, location = _locate(spark, path)
     if file_system.getFileStatus(location).isFile():
         # A file stream refuses the path of a file, but takes a glob that matches only that file.
         path = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
@@ -52,7 +52,7 @@ def is_local(spark: SparkSession, path: str) -> bool:
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, so that a consumer can start before its producer."""
+    """Create a folder unless it exists, so that it can be read while it is still empty."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)

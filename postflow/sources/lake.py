@@ -5,22 +5,22 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.functions.json_text import parse_json
+from postflow.functions.text import has_line_break
 from postflow.functions.times import from_epoch_micros
 from postflow.operators.rows import flatten_struct
 from postflow.schemas import LAKE_OBJECT, WIRE_POST
 from postflow.session import new_run_id
-from postflow.sources.files import ensure_folder
 
 RECORD_SUFFIX = ".json"
 
 # Uploads end in `.json`; Spark names the files of lines that it writes `part-*.txt`.
 _RECORD_FILES = {
-    "pathGlobFilter": f"{{*{RECORD_SUFFIX},part-*.txt}}",
+    "pathGlobFilter": f"{{*{RECORD_SUFFIX},part-*.txt,part-*.txt.gz}}",
     "recursiveFileLookup": "true",
 }
 
@@ -53,10 +53,14 @@ class Lake(ABC):
 
 @dataclass(frozen=True)
 class FolderLake(Lake):
-    """A folder or bucket, such as `s3a://bucket/raw`, including its subfolders."""
+    """A folder or bucket, such as `s3a://bucket/raw`, including its subfolders.
+
+    With `compressed`, new files are written with gzip. Both kinds are always read.
+    """
 
     spark: SparkSession
     path: str
+    compressed: bool = False
 
     def lines(self) -> DataFrame:
         # Within a task the id rises from line to line; the block start orders a file's splits.
@@ -68,7 +72,7 @@ class FolderLake(Lake):
         """The lines of each file once, as files appear, at most `max_files` per micro-batch."""
         limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
         reader = self.spark.readStream.options(**_RECORD_FILES, **limit)
-        return reader.text(ensure_folder(self.spark, self.path)).select(*_origin(), _line())
+        return reader.text(self.path).select(*_origin(), _line())
 
     def add(self, lines: DataFrame, run_id: str | None = None) -> FolderLake:
         """Write one text column to a new subfolder, many lines to a file, and return that part.
@@ -76,9 +80,17 @@ class FolderLake(Lake):
         A micro-batch passes its own name, so that its replay replaces its first try.
         """
         part = FolderLake(self.spark, f"{self.path}/{run_id or new_run_id()}")
-        lines.write.mode("overwrite" if run_id else "errorifexists").text(part.path)
+        self._writer(lines).mode("overwrite" if run_id else "errorifexists").text(part.path)
         return part
 
+    def replace_folders(self, lines: DataFrame, column: str) -> None:
+        """Write lines to a subfolder per value of `column`, leaving other subfolders alone."""
+        writer = self._writer(lines).partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").text(self.path)
+
+    def _writer(self, lines: DataFrame) -> DataFrameWriter:
+        return lines.write.option("compression", "gzip" if self.compressed else "none")
+
 
 @dataclass(frozen=True)
 class PackedLake(Lake):
@@ -93,7 +105,10 @@ class PackedLake(Lake):
         return packed.where(F.col("object_name").endswith(RECORD_SUFFIX))
 
     def lines(self) -> DataFrame:
-        lines = F.posexplode(F.split("body", r"\r\n?|\n")).alias("line_order", "raw_text")
+        # Most objects are one line, and splitting by pattern costs as much as parsing it.
+        body = F.col("body")
+        pieces = F.when(has_line_break(body), F.split(body, r"\r\n?|\n")).otherwise(F.array(body))
+        lines = F.posexplode(pieces).alias("line_order", "raw_text")
         return self.objects().select("object_name", "stored_at", lines)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.digests import content_digest
-from postflow.functions.text import is_ascii
+from postflow.functions.text import is_ascii_line
 from postflow.plans.cleaning import distinct_listed_posts, tidy_values
 from postflow.plans.incremental import insert_if_absent
 from postflow.plans.snapshot import corrupt, good, without_good_text
@@ -23,27 +23,24 @@ REFRESHED_TABLE = "refreshed_posts"
 
 
 def archive_topic(
-    topic: Topic, lake: FolderLake, quarantine: str, progress: Progress
+    topic: Topic, lake: FolderLake, quarantine: str, progress: Progress, skip_backlog: bool = False
 ) -> StreamingQuery:
     """Copy every payload unchanged to the lake, duplicates included, one per line.
 
     A payload that is empty, not ASCII or more than one line would not read back as it was, and
     goes to the quarantine instead. Each micro-batch has a folder of its own, so neither a restart
-    nor a second archiver overwrites earlier records.
+    nor a second archiver overwrites earlier records. With `skip_backlog`, a new checkpoint starts
+    at the end of the topic.
     """
-    text = F.col("msg_value").cast("string")
-    fits = _fits_a_line(text)
+    payload = F.col("msg_value")
+    fits = is_ascii_line(payload)
 
     def archive(messages: DataFrame, batch: MicroBatch) -> None:
-        lake.add(messages.where(fits).select(text), batch.name)
+        lake.add(messages.where(fits).select(payload.cast("string")), batch.name)
         set_aside(messages.where(~fits), quarantine, batch.name)
 
-    return micro_batch_sink(topic.stream(), archive, progress)
-
-
-def _fits_a_line(text: Column) -> Column:
-    has_break = text.contains("\n") | text.contains("\r")
-    return text.isNotNull() & (text != "") & F.is_valid_utf8(text) & is_ascii(text) & ~has_break
+    stream = topic.stream_from(None, progress.checkpoint) if skip_backlog else topic.stream()
+    return micro_batch_sink(stream, archive, progress)
 
 
 def refresh_snapshot(

@@ -44,16 +44,16 @@ def replay_topic(
 def deliver_paced(
     topic: Topic,
     store: TableStore,
-    checkpoint: str,
+    progress: Progress,
     max_rows: int = 1_000,
     seconds_apart: float = 1.0,
     table: str = DELIVERED_TABLE,
 ) -> StreamingQuery:
-    """Append the topic's backlog to a table in bounded micro-batches, then stop.
+    """Append the topic's backlog to a table in bounded micro-batches.
 
     A micro-batch holds at most `max_rows` messages of any partition, and appends begin at least
-    `seconds_apart`. The wait is in the sink because a timed trigger never ends by itself, and
-    fires at once after a slow micro-batch.
+    `seconds_apart`. The wait is in the sink, not the trigger, so that a `progress` without an
+    interval keeps the pace and still stops once the backlog is delivered.
     """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
@@ -66,4 +66,4 @@ def deliver_paced(
         next_turn = time.monotonic() + seconds_apart
         delivered.append(messages, batch)
 
-    return micro_batch_sink(topic.stream_paced(max_rows, checkpoint), deliver, Progress(checkpoint))
+    return micro_batch_sink(topic.stream_paced(max_rows, progress.checkpoint), deliver, progress)

@@ -16,8 +16,10 @@ from postflow.sources.store import TableStore
 from postflow.sources.topic import Topic
 from postflow.streaming.messages import parse_messages, unusable, usable
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
+from postflow.streaming.tables import AppendTable
 
 DEAD_LETTER_TABLE = "dead_letters"
+UNSEEN_TABLE = "unseen_arrivals"
 
 
 def load_topic(
@@ -26,12 +28,14 @@ def load_topic(
     rejects: str,
     progress: Progress,
     table: str = INCREMENTAL_TABLE,
+    max_rows: int | None = None,
 ) -> StreamingQuery:
     """Append the first usable message of every unseen key, cleaned and under a load number.
 
     Each micro-batch is one load. It records its number in the ledger and then adds the keys that
     the table lacks. A crash between or within those steps, or even a lost checkpoint, therefore
-    neither loses nor doubles a key. A missing table or ledger is created.
+    neither loses nor doubles a key. A missing table or ledger is created. `max_rows` limits the
+    messages of a partition in one load.
     """
     ledger = LoadLedger(store)
 
@@ -42,7 +46,8 @@ def load_topic(
             batch_id = F.lit(ledger.number(batch.stream_id, batch.epoch))
             append_new_posts(usable(messages), MESSAGE_ORDER, batch_id, store, table, message_count)
 
-    return micro_batch_sink(parse_messages(topic.stream(), *STREAMED_POST.names), load, progress)
+    stream = topic.stream_paced(max_rows, progress.checkpoint) if max_rows else topic.stream()
+    return micro_batch_sink(parse_messages(stream, *STREAMED_POST.names), load, progress)
 
 
 def divert_dead_letters(
@@ -63,20 +68,21 @@ def divert_dead_letters(
 def pass_unseen_keys(
     arrivals: DataFrame,
     store: TableStore,
-    output: str,
     progress: Progress,
     table: str = INCREMENTAL_TABLE,
+    output_table: str = UNSEEN_TABLE,
 ) -> StreamingQuery:
-    """Write to `output` every streamed row whose key the table lacks; null keys always pass.
+    """Append to `output_table` every streamed row whose key `table` lacks; null keys always pass.
 
     The table is opened anew for each micro-batch. A plain stream-static join would keep the file
     listing of its start, and go on passing keys that have been loaded since.
     """
+    output = AppendTable(store, output_table)
 
     def pass_on(rows: DataFrame, batch: MicroBatch) -> None:
         with cached(rows):
             loaded = rows_near_keys(store.read(table, "batch_id"), rows, [KEY], rows.count())
             unseen = salted_join(rows, loaded.select(KEY).distinct(), [KEY], "left_anti")
-            set_aside(unseen.select(*rows.columns), output, batch.name)
+            output.append(unseen.select(*rows.columns), batch)
 
     return micro_batch_sink(arrivals, pass_on, progress)
