@@ -34,16 +34,16 @@ def category_media_totals(arrivals: DataFrame) -> DataFrame:
         if_listed(F.col("is_image_or_video"), MEDIA_TYPES, "other").alias("media"),
         "followers",
     )
-    return (
-        posts.rollup("category", "media")
-        .agg(
-            F.count("*").alias("posts"),
-            F.count("followers").alias("counted_posts"),
-            F.avg("followers").alias("mean_followers"),
-            F.max("followers").alias("max_followers"),
-        )
-        .fillna("all")
+    totals = posts.rollup("category", "media").agg(
+        F.count("*").alias("posts"),
+        F.count("followers").alias("counted_posts"),
+        F.avg("followers").alias("mean_followers"),
+        F.max("followers").alias("max_followers"),
     )
+    # A rollup of nothing has no rows, but the grand total is always reported.
+    grand_total = arrivals.sparkSession.sql("VALUES ('all', 'all') AS total (category, media)")
+    complete = totals.fillna("all").join(grand_total, grand_total.columns, "full")
+    return complete.fillna(0, ["posts", "counted_posts"])
 
 
 def top_posts(arrivals: DataFrame, count: int = 10) -> DataFrame:

@@ -104,8 +104,10 @@ def hot_values(
         merged = F.call_function("approx_top_k_combine", name, tracked)
         return F.call_function("approx_top_k_estimate", merged, tracked).alias(name)
 
+    # Grouped by a constant, an empty input gives no row instead of a sketch without a type.
     return (
-        groups.agg(F.sum("rows").alias("rows"), *map(most_frequent, fields))
+        groups.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), *map(most_frequent, fields))
         .unpivot("rows", list(fields), "field_name", "frequent")
         .select("field_name", "rows", F.inline("frequent").alias("field_value", "estimated_rows"))
         .where(F.col("field_value").isNotNull())

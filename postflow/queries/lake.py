@@ -94,8 +94,10 @@ def lake_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repack the lake into daily folders, and count each text that each folder then holds."""
     space = Workspace(spark, sf_dir)
     compact_lake(given_lake(spark, sf_dir), space.lake)
-    records = spark.read.schema("record_text string, stored_day date").text(space.lake.path)
-    return records.groupBy("stored_day", "record_text").agg(F.count("*").alias("copies"))
+    day = F.regexp_extract("_metadata.file_path", "stored_day=([^/]+)/[^/]+$", 1).cast("date")
+    records = spark.read.text(space.lake.path, recursiveFileLookup=True)
+    texts = records.groupBy(day.alias("stored_day"), F.col("value").alias("record_text"))
+    return texts.agg(F.count("*").alias("copies"))
 
 
 LAKE_COMPACTION_SQL = f"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.text import decode_payload
+from postflow.schemas import MESSAGE
 from postflow.sources.store import TableStore
 from postflow.sources.topic import Topic
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
@@ -58,6 +59,7 @@ def deliver_paced(
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
     delivered = AppendTable(store, table)
+    delivered.create(MESSAGE)
     next_turn = time.monotonic()
 
     def deliver(messages: DataFrame, batch: MicroBatch) -> None:

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
+from postflow.schemas import joined, schema_of
 from postflow.sources.store import TableStore
 from postflow.streaming.runner import MicroBatch
 
-_STAMPS = ("stream_id", "batch_no")
+_STAMPS = schema_of(stream_id=StringType(), batch_no=LongType())
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,10 @@ class AppendTable:
     store: TableStore
     name: str
 
+    def create(self, schema: StructType) -> None:
+        """Make the table exist even if the stream never has a micro-batch."""
+        self.store.create(self.name, joined(schema, _STAMPS))
+
     def append(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Add a micro-batch's rows, except those that a failed try has already added."""
         rows = _stamped(rows, batch)
@@ -41,7 +47,7 @@ class AppendTable:
         """The rows of earlier micro-batches; `None` for the first micro-batch."""
         if batch.epoch == 0:
             return None
-        return self.stored().where(~_is_of(batch)).drop(*_STAMPS)
+        return self.stored().where(~_is_of(batch)).drop(*_STAMPS.names)
 
     def _was_tried(self, batch: MicroBatch) -> bool:
         if not batch.may_be_replay or not self.store.exists(self.name):
