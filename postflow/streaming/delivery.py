@@ -64,8 +64,9 @@ def deliver_paced(
 
     def deliver(messages: DataFrame, batch: MicroBatch) -> None:
         nonlocal next_turn
+        rows = delivered.still_missing(messages, batch)
         time.sleep(max(next_turn - time.monotonic(), 0))
         next_turn = time.monotonic() + seconds_apart
-        delivered.append(messages, batch)
+        store.append(rows, table)
 
     return micro_batch_sink(topic.stream_paced(max_rows, progress.checkpoint), deliver, progress)

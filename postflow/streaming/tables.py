@@ -33,11 +33,15 @@ class AppendTable:
         self.store.create(self.name, joined(schema, _STAMPS))
 
     def append(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Add a micro-batch's rows, except those that a failed try has already added."""
+        """Add a micro-batch's rows, exactly once."""
+        self.store.append(self.still_missing(rows, batch), self.name)
+
+    def still_missing(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        """A micro-batch's rows, stamped, except those that a failed try has already added."""
         rows = _stamped(rows, batch)
         if self._was_tried(batch):
-            rows = rows.exceptAll(self.stored().where(_is_of(batch)).select(*rows.columns))
-        self.store.append(rows, self.name)
+            return rows.exceptAll(self.stored().where(_is_of(batch)).select(*rows.columns))
+        return rows
 
     def stored(self) -> DataFrame:
         """All rows with their stamps."""
