@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from postflow.analytics.posts import keyed
 from postflow.functions.digests import content_digest
-from postflow.plans.cleaning import has_listed_category, has_listed_media
+from postflow.plans.cleaning import has_listed_media, is_fit_for_snapshot
 from postflow.schemas import CATEGORIES, KEY, MESSAGE_POSITION, SNAPSHOT_FIELDS
+from postflow.sources.lake import is_corrupt
 
 _OUTCOMES = ("corrupt", "repeat", "bad_media", "bad_category", "kept")
 _RECONCILED_FIELDS = ("title", "description", "tag_list", "image_src")
@@ -35,14 +36,13 @@ def _sums(*names: str) -> list[Column]:
 
 def snapshot_funnel(records: DataFrame) -> DataFrame:
     """How many parsed lake records a rebuild keeps, and how many each of its rules drops."""
-    is_corrupt = F.col("problem").isNotNull()
     verdict = (
-        F.when(is_corrupt, "corrupt")
-        .when(has_listed_media() & has_listed_category(), "kept")
+        F.when(is_corrupt(), "corrupt")
+        .when(is_fit_for_snapshot(), "kept")
         .when(has_listed_media(), "bad_category")
         .otherwise("bad_media")
     )
-    identity = F.when(~is_corrupt, content_digest(SNAPSHOT_FIELDS))
+    identity = F.when(~is_corrupt(), content_digest(SNAPSHOT_FIELDS))
     groups = records.groupBy(verdict.alias("verdict"), identity).count()
 
     in_corrupt_group = F.col("verdict") == "corrupt"

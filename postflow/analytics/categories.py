@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import plainly_meant, terms
 from postflow.plans.cleaning import has_listed_category
-from postflow.schemas import CATEGORIES, KEY
+from postflow.schemas import CATEGORIES, INCREMENTAL_TABLE, KEY
 from postflow.session import cached
+from postflow.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +104,14 @@ def learn_categories(source: DataFrame, folder: str) -> DataFrame:
     score = model.predict(rows.where("row_role = 'held_out'")).agg(
         F.avg(is_right.cast("int")).alias("accuracy"), F.count("*").alias("held_out_rows")
     )
-    with cached(score):
-        score.write.json(f"{folder}/accuracy")
-        logger.info("Category model: accuracy %s on %d held-out rows", *score.first())
+    with cached(score) as accuracy:
+        accuracy.write.json(f"{folder}/accuracy")
+        logger.info("Category model: accuracy %s on %d held-out rows", *accuracy.first())
     return model.predict(rows).select("row_id", "row_role", "predicted_category")
+
+
+def propose_categories(store: TableStore, folder: str, table: str = INCREMENTAL_TABLE) -> DataFrame:
+    """Predict a category for each loaded post that has none, with the model saved in `folder`."""
+    uncategorised = store.read(table, "batch_id").where(F.col("category").isNull())
+    proposals = CategoryModel.load(f"{folder}/model").predict(uncategorised)
+    return proposals.select(KEY, "batch_id", "category_outlier", "predicted_category")

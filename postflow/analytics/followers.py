@@ -31,15 +31,13 @@ def carry_counts_forward(arrivals: DataFrame) -> DataFrame:
 
     `origin` says which: `own`, `carried`, or `none` if there is neither.
     """
-    own = F.col("own")
+    own, carried = F.col("own"), F.col("carried")
     counts = arrivals.select(
         "poster_name", *ARRIVAL_ORDER, parse_count(F.col("follower_count")).alias("own")
     )
-    can_lend = own.isNotNull() & F.col("poster_name").isNotNull()
-    lender = F.when(can_lend, F.struct(*ARRIVAL_ORDER, own))
-    carried = F.col("lender.own")
+    lendable = F.when(F.col("poster_name").isNotNull(), own)
     origin = F.when(own.isNotNull(), "own").when(carried.isNotNull(), "carried").otherwise("none")
-    return with_earlier(counts, "poster_name", ARRIVAL_ORDER, maxima={"lender": lender}).select(
+    return with_earlier(counts, "poster_name", ARRIVAL_ORDER, latest={"carried": lendable}).select(
         "arrival_id",
         "poster_name",
         F.coalesce(own, carried).alias("followers"),

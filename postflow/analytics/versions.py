@@ -12,7 +12,7 @@ from postflow.analytics.posts import keyed
 from postflow.functions.digests import content_digest, shortened
 from postflow.functions.text import if_listed
 from postflow.operators.ordered import with_earlier
-from postflow.plans.cleaning import has_listed_category, has_listed_media
+from postflow.plans.cleaning import is_fit_for_snapshot
 from postflow.schemas import ARRIVAL_ORDER, CATEGORIES, CONTENT_FIELDS, KEY, SNAPSHOT_FIELDS
 from postflow.session import cached
 
@@ -28,13 +28,9 @@ def version_history(arrivals: DataFrame) -> DataFrame:
     content = content_digest(CONTENT_FIELDS).alias("content")
     with cached(keyed(arrivals).select(KEY, *ARRIVAL_ORDER, content, *_SHOWN)) as rows:
         compared = with_earlier(
-            rows,
-            KEY,
-            ARRIVAL_ORDER,
-            sums={"place": F.lit(1)},
-            maxima={"previous": F.struct(*ARRIVAL_ORDER, "content")},
+            rows, KEY, ARRIVAL_ORDER, sums={"place": F.lit(1)}, latest={"before": F.col("content")}
         )
-    openings = compared.where("content IS DISTINCT FROM previous.content").select(
+    openings = compared.where("content IS DISTINCT FROM before").select(
         KEY, "place", "arrived_at", *_SHOWN
     )
     end_markers = keyed(arrivals).groupBy(KEY).agg(F.count("*").alias("place"))
@@ -44,7 +40,7 @@ def version_history(arrivals: DataFrame) -> DataFrame:
             KEY,
             ["place"],
             sums={"version_no": F.lit(1)},
-            maxima={"opening": F.struct("place", "arrived_at", *_SHOWN)},
+            latest={"opening": F.struct("place", "arrived_at", *_SHOWN)},
         )
     return closed.where("version_no > 0").select(
         KEY,
@@ -112,7 +108,7 @@ def daily_redeliveries(arrivals: DataFrame) -> DataFrame:
 
 def rule_divergence(arrivals: DataFrame) -> DataFrame:
     """The keys for which the batch rules and the stream rules would store different things."""
-    is_kept = has_listed_media() & has_listed_category()
+    batch_row = F.when(is_fit_for_snapshot(), content_digest(SNAPSHOT_FIELDS))
     arrival = F.struct(*ARRIVAL_ORDER, if_listed(F.col("category"), CATEGORIES).alias("category"))
     batch_category = F.max(F.when(F.col("batch_row").isNotNull(), F.col("first.category")))
     verdict = (
@@ -122,7 +118,7 @@ def rule_divergence(arrivals: DataFrame) -> DataFrame:
     )
     return (
         keyed(arrivals)
-        .groupBy(KEY, F.when(is_kept, content_digest(SNAPSHOT_FIELDS)).alias("batch_row"))
+        .groupBy(KEY, batch_row.alias("batch_row"))
         .agg(F.min(arrival).alias("first"))
         .groupBy(KEY)
         .agg(

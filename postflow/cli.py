@@ -18,18 +18,20 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.analytics.categories import learn_categories
+from postflow.analytics.categories import learn_categories, propose_categories
 from postflow.plans import incremental, ingest, lake_upkeep, repairs, snapshot
 from postflow.queries.catalog import QUERIES
 from postflow.session import build_session
 from postflow.sources.dataset import TABLES
 from postflow.sources.files import stream_parquet
+from postflow.sources.jdbc import JdbcStore
 from postflow.sources.lake import FolderLake, Lake, PackedLake
-from postflow.sources.store import CatalogStore, JdbcStore, TableStore
+from postflow.sources.store import CatalogStore, TableStore
 from postflow.sources.topic import FolderTopic, KafkaTopic, Topic
 from postflow.streaming import (
     archive,
     delivery,
+    intake,
     latest_versions,
     loading,
     publish_loss,
@@ -41,6 +43,8 @@ from postflow.streaming.runner import Progress
 
 JOBS: dict[str, Callable[..., object]] = {
     "publish": ingest.publish_requests,
+    "relay": intake.relay_requests,
+    "seed": ingest.publish_table,
     "export": ingest.export_table,
     "archive": archive.archive_topic,
     "rebuild": snapshot.rebuild_snapshot,
@@ -54,8 +58,11 @@ JOBS: dict[str, Callable[..., object]] = {
     "pace": delivery.deliver_paced,
     "backfill": incremental.backfill_from_lake,
     "load-weeks": incremental.load_by_week,
+    "load-dead-letters": incremental.load_dead_letters,
     "repair-keys": repairs.repair_keys,
     "fill-counts": repairs.backfill_follower_counts,
+    "purge-orphans": repairs.purge_orphans,
+    "repack": repairs.repack_table,
     "compact": lake_upkeep.compact_lake,
     "quarantine": lake_upkeep.split_corrupt_records,
     "recover": lake_upkeep.recover_records,
@@ -66,6 +73,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "watch-tags": trending.count_tags,
     "watch-sessions": sessions.track_activity,
     "learn-categories": learn_categories,
+    "propose-categories": propose_categories,
 }
 
 # How to read the running result that a stream keeps in its store.
@@ -81,11 +89,12 @@ _CREDENTIAL_VARIABLES = {"user": "POSTFLOW_JDBC_USER", "password": "POSTFLOW_JDB
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """kafka://HOST:PORT[,...]/NAME[?OPTION=VALUE&...], or a folder of messages"""
-    parts = urlsplit(location)
+    """kafka://HOST:PORT[,...]/NAME[?OPTION=VALUE&...], or FOLDER[?max_files=N&partition=N]"""
+    address, _, query = location.partition("?")
+    parts, options = urlsplit(address), dict(parse_qsl(query))
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(spark, location)
+        return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), options)
+    return FolderTopic(spark, address, **{name: int(value) for name, value in options.items()})
 
 
 def open_lake(spark: SparkSession, location: str) -> Lake:
@@ -119,8 +128,9 @@ _VALUES = {
     "rejects": _Value(str, "folder for refused rows"),
     "quarantine": _Value(str, "folder for damaged records"),
     "removed": _Value(str, "folder for removed rows"),
-    "folder": _Value(str, "new folder for the model"),
+    "folder": _Value(str, "folder of the model"),
     "table": _Value(str, "table in the store"),
+    "letters_table": _Value(str, "table of dead letters"),
     "output_table": _Value(str, "table for the rows passed on"),
     "stream_id": _Value(str, "name that the loads are recorded under in the ledger"),
     "split_by": _Value(str, "integer column to read a database table in ranges of"),
@@ -205,6 +215,15 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return result if isinstance(result, DataFrame) else None
 
 
+def session_settings(options: argparse.Namespace) -> dict[str, str]:
+    """The Spark settings that a parsed command needs, overridden by its `--conf` options."""
+    store = getattr(options, "store", None)
+    # Without a metastore, the next run would not find the tables that this one creates.
+    in_catalog = store is not None and not store.startswith("jdbc:")
+    needed = {"spark.sql.catalogImplementation": "hive"} if in_catalog else {}
+    return needed | dict(text.split("=", 1) for text in options.conf)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, by default the process's own, describe."""
     options = build_parser().parse_args(arguments)
@@ -212,9 +231,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
         return
-    logging.basicConfig()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("postflow").setLevel(logging.INFO)
-    result = run(build_session(settings=dict(text.split("=", 1) for text in options.conf)), options)
+    result = run(build_session(settings=session_settings(options)), options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

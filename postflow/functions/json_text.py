@@ -35,56 +35,55 @@ _MARKER_NAME = "end_of_framed_text"
 _MARKER = f'{{"{_MARKER_NAME}":true}}'
 
 # JSON's names for the types of a variant; all other variant types are numbers.
-_JSON_TYPES = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+_JSON_TYPES = "VOID:null,BOOLEAN:boolean,STRING:string,ARRAY:array,OBJECT:object"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate an expensive `value` once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _framed_items(text: Column, item_type: DataType) -> Column:
-    """Parse `text` as the first of two array items, the second being a marker; null on failure.
+def _framed(text: Column, item_type: DataType, use: Callable[[Column, Column], Column]) -> Column:
+    """Parse `text` and a marker as the two items of an array, and `use` them; null on failure.
 
     Anything that follows the first value either breaks the syntax or displaces the marker.
     """
     framed = F.concat(F.lit('{"framed_items":['), text, F.lit(f",{_MARKER}]}}"))
     frame = schema_of(framed_items=ArrayType(item_type), failure=StringType())
 
-    def items_of(parsed: Column) -> Column:
+    def if_whole(parsed: Column) -> Column:
         items = parsed["framed_items"]
-        return F.when(parsed["failure"].isNull() & (F.size(items) == 2), items)
+        return F.when(parsed["failure"].isNull() & (F.size(items) == 2), use(items[0], items[1]))
 
-    return let(F.from_json(framed, frame, _STRICT), items_of)
+    return _let(F.from_json(framed, frame, _STRICT), if_whole)
 
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value of any type. Never null."""
-    return F.get(_framed_items(text, StringType()), 1).eqNullSafe(_MARKER)
+    return _framed(text, StringType(), lambda _, marker: marker).eqNullSafe(_MARKER)
 
 
-def json_object(text: Column, shape: StructType | MapType) -> Column:
+def json_object(
+    text: Column, shape: StructType | MapType, use: Callable[[Column], Column] = lambda same: same
+) -> Column:
     """The members of `text`; null unless it is exactly one JSON object that fits `shape`.
 
-    A string member of `shape` takes any JSON value, as its JSON text.
+    A string member of `shape` takes any JSON value, as its JSON text. `use` may derive the result
+    from the members, and can refer to them any number of times without parsing again.
     """
-    if isinstance(shape, StructType):
-        shape = joined(shape, schema_of(**{_MARKER_NAME: BooleanType()}))
-    return let(
-        _framed_items(text, shape),
-        lambda items: F.when(items[1][_MARKER_NAME].isNotNull(), items[0]),
-    )
+    is_struct = isinstance(shape, StructType)
+    marked = joined(shape, schema_of(**{_MARKER_NAME: BooleanType()})) if is_struct else shape
+
+    def if_object(value: Column, marker: Column) -> Column:
+        members = value.dropFields(_MARKER_NAME) if is_struct else value
+        return F.when(marker[_MARKER_NAME].isNotNull() & value.isNotNull(), _let(members, use))
+
+    return _framed(text, marked, if_object)
 
 
 def json_type(value: Column) -> Column:
     """`string`, `number`, `boolean`, `null`, `array` or `object` for a variant; null if absent."""
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    names = F.str_to_map(F.lit(_JSON_TYPES))
     variant_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     name = F.coalesce(F.try_element_at(names, variant_type), F.lit("number"))
     return F.when(value.isNotNull(), name)
@@ -107,6 +106,11 @@ def integer_fields(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == IntegerType()]
 
 
+def empty_record(schema: StructType) -> Column:
+    """A struct of the fields of `schema`, all null."""
+    return F.from_json(F.lit("{}"), schema)
+
+
 def parse_json(text: Column, schema: StructType) -> Column:
     """A struct of the fields of `schema` and of `problem`, which is null for a good record.
 
@@ -119,25 +123,21 @@ def parse_json(text: Column, schema: StructType) -> Column:
         **{name: VariantType() if name in integers else StringType() for name in schema.names}
     )
 
-    def if_integer(value: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
+    def well_formed(record: Column) -> Column:
+        return record.withField("problem", F.lit(None).cast(StringType()))
 
     def salvaged(loose: Column) -> Column:
-        fields = [
-            (if_integer(loose[name]) if name in integers else loose[name]).alias(name)
-            for name in schema.names
-        ]
-        problem = F.when(loose.isNull(), "not_object").otherwise("wrong_type")
-        return F.struct(*fields, problem.alias("problem"))
-
-    def if_well_formed(typed: Column) -> Column:
-        fields = [typed[name].alias(name) for name in schema.names]
-        no_problem = F.lit(None).cast("string").alias("problem")
-        return F.when(typed.isNotNull(), F.struct(*fields, no_problem))
+        record = loose
+        for name in integers:
+            value = loose[name]
+            is_integer = F.schema_of_variant(value) == "BIGINT"
+            record = record.withField(name, F.when(is_integer, value.try_cast(IntegerType())))
+        return record.withField("problem", F.lit("wrong_type"))
 
     return F.coalesce(
-        let(json_object(text, schema), if_well_formed),
-        let(json_object(text, loose_schema), salvaged),
+        json_object(text, schema, well_formed),
+        json_object(text, loose_schema, salvaged),
+        empty_record(schema).withField("problem", F.lit("not_object")),
     )
 
 

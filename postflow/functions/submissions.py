@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, VariantType
 
 from postflow.functions.counts import strict_int
-from postflow.functions.json_text import integer_fields, is_json, json_object, json_type, let
+from postflow.functions.json_text import (
+    empty_record,
+    integer_fields,
+    is_json,
+    json_object,
+    json_type,
+)
 from postflow.schemas import schema_of
 
 WHOLE_BODY = "*"
@@ -25,45 +28,43 @@ def check_submission(body: Column, schema: StructType) -> Column:
     `not_object`; a field can be `missing`, `null_value`, `nested` or `not_integer`. Integer fields
     take numbers (truncated), booleans and strings of digits, and text fields take any scalar.
     """
+    reason = F.when(is_json(body), "not_object").otherwise("not_json")
     return F.coalesce(
-        let(json_object(body, schema), lambda typed: _if_plainly_valid(typed, schema)),
+        _if_plainly_valid(body, schema),
         _examined(body, schema),
+        empty_record(schema).withField("problems", F.array(_problem(F.lit(WHOLE_BODY), reason))),
     )
 
 
-def _if_plainly_valid(typed: Column, schema: StructType) -> Column:
+def _if_plainly_valid(body: Column, schema: StructType) -> Column:
     """Accept after a single parse unless a field is null or its text may be nested JSON."""
     integers = integer_fields(schema)
-    checks = [
-        typed[name].isNotNull() if name in integers else ~typed[name].substr(1, 1).isin("[", "{")
-        for name in schema.names
-    ]
-    fields = [typed[name].alias(name) for name in schema.names]
-    no_problems = F.array().cast(_PROBLEMS).alias("problems")
-    return F.when(reduce(and_, checks), F.struct(*fields, no_problems))
+
+    def verdict(record: Column) -> Column:
+        numbers = F.array(*[record[name] for name in integers])
+        texts = F.array(*[record[name] for name in schema.names if name not in integers])
+        has_numbers = F.forall(numbers, F.isnotnull)
+        has_plain_texts = F.forall(texts, lambda text: ~F.substring(text, 1, 1).isin("[", "{"))
+        accepted = record.withField("problems", F.array().cast(_PROBLEMS))
+        return F.when(has_numbers & has_plain_texts, accepted)
+
+    return json_object(body, schema, verdict)
 
 
 def _examined(body: Column, schema: StructType) -> Column:
-    integers = integer_fields(schema)
+    """Judge each field by its JSON type, and convert it; null if the body is no object."""
     as_variants = schema_of(**dict.fromkeys(schema.names, VariantType()))
     as_texts = schema_of(**dict.fromkeys(schema.names, StringType()))
 
-    def verdict(values: Column, texts: Column) -> Column:
-        fields = [
-            (_as_integer(values[name]) if name in integers else texts[name]).alias(name)
-            for name in schema.names
-        ]
-        body_reason = F.when(is_json(body), "not_object").otherwise("not_json")
-        problems = F.when(values.isNotNull(), _field_problems(values, schema)).otherwise(
-            F.array(_problem(F.lit(WHOLE_BODY), body_reason))
-        )
-        return F.struct(*fields, problems.alias("problems"))
+    def verdict(values: Column) -> Column:
+        def converted(record: Column) -> Column:
+            for name in integer_fields(schema):
+                record = record.withField(name, _as_integer(values[name]))
+            return record.withField("problems", _field_problems(values, schema))
 
-    def with_texts(values: Column) -> Column:
-        texts = F.when(values.isNotNull(), json_object(body, as_texts))
-        return let(texts, lambda parsed: verdict(values, parsed))
+        return json_object(body, as_texts, converted)
 
-    return let(json_object(body, as_variants), with_texts)
+    return json_object(body, as_variants, verdict)
 
 
 def _as_integer(value: Column) -> Column:

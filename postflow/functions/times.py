@@ -45,6 +45,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the zone-less time that it is in UTC."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def whole_spans(micros: Column, span: timedelta) -> Column:
     """How many spans fit into `micros`, taking the floor for negative values too."""
     width = F.lit(micros_in(span))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.session import materialize
@@ -19,19 +19,30 @@ def with_earlier(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the strictly earlier rows of the same key.
+    """Add sums, maxima and latest non-null values of the strictly earlier rows of the same key.
 
-    `order_by` must be unique within a key. Without an earlier row a sum is 0 and a maximum null.
-    The maximum of a struct that starts with `order_by` gives the latest earlier value.
+    `order_by` must be unique within a key. Without an earlier row a sum is 0 and the rest null.
 
     A plain window would send a whole key to one task. Here the rows are cut into equal ranges of
     `(key, order_by)`, so a hot key spans many slices. Each slice is scanned alone and then
     combined with the totals that its key reached in the slices before.
     """
-    sums, maxima = sums or {}, maxima or {}
-    values = {**sums, **maxima}
-    fold = {name: F.sum if name in sums else F.max for name in values}
+    sums, maxima, latest = sums or {}, maxima or {}, latest or {}
+    values = {**sums, **maxima, **latest}
+
+    def so_far(name: str, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        if name in latest:
+            return F.last(value, ignorenulls=True).over(earlier)
+        return total(name, value).over(earlier)
+
+    def total(name: str, value: Column) -> Column:
+        if name in latest:
+            return F.max_by(value, F.when(value.isNotNull(), F.struct(*order_by)))
+        return F.sum(value) if name in sums else F.max(value)
 
     # Range bounds are sampled, so the slices must be fixed before they are read twice.
     sliced = materialize(
@@ -42,26 +53,22 @@ def with_earlier(
     openers = F.broadcast(sliced.groupBy(_SLICE).agg(F.min(key)).toDF("opened_slice", "opener"))
     has_opening_key = F.col(key).eqNullSafe(F.col("opener"))
     opens_slice = has_opening_key & (F.col(_SLICE) == F.col("opened_slice"))
-    earlier_slices = _earlier_rows([key], [_SLICE])
+    carries = {f"carried_{name}": so_far(name, F.col(name), [key], [_SLICE]) for name in values}
     carried = (
         sliced.join(openers, has_opening_key, "left_semi")
         .groupBy(key, _SLICE)
-        .agg(*[fold[name](value).alias(name) for name, value in values.items()])
-        .withColumns({f"carried_{name}": fold[name](name).over(earlier_slices) for name in values})
+        .agg(*[total(name, value).alias(name) for name, value in values.items()])
+        .withColumns(carries)
         .join(openers, opens_slice)
         .drop(key, _SLICE, *values)
     )
 
-    earlier_in_slice = _earlier_rows([_SLICE, key], order_by)
     scanned = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE).withColumns(
-        {name: fold[name](value).over(earlier_in_slice) for name, value in values.items()}
+        {name: so_far(name, value, [_SLICE, key], order_by) for name, value in values.items()}
     )
     return scanned.join(F.broadcast(carried), opens_slice, "left").select(
         *rows.columns,
         *[(F.zeroifnull(name) + F.zeroifnull(f"carried_{name}")).alias(name) for name in sums],
         *[F.greatest(name, f"carried_{name}").alias(name) for name in maxima],
+        *[F.coalesce(name, f"carried_{name}").alias(name) for name in latest],
     )
-
-
-def _earlier_rows(group: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)

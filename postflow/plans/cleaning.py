@@ -31,10 +31,9 @@ def has_listed_media() -> Column:
     return F.col("is_image_or_video").isin(*MEDIA_TYPES)
 
 
-def distinct_listed_posts(records: DataFrame) -> DataFrame:
-    """The raw records that the long-term table keeps, each once."""
-    listed = records.where(has_listed_media() & has_listed_category())
-    return listed.select(*SNAPSHOT_FIELDS).distinct()
+def is_fit_for_snapshot() -> Column:
+    """True for a record that the long-term table keeps; false or null otherwise."""
+    return has_listed_media() & has_listed_category()
 
 
 def tidy_values(posts: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def tidy_values(posts: DataFrame) -> DataFrame:
 
 def clean_for_snapshot(records: DataFrame) -> DataFrame:
     """The rows of the long-term table. Merging comes first, so `1k` and `1000` stay two rows."""
-    return tidy_values(distinct_listed_posts(records))
+    return tidy_values(records.where(is_fit_for_snapshot()).select(*SNAPSHOT_FIELDS).distinct())
 
 
 def flag_category(records: DataFrame) -> DataFrame:

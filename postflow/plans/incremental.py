@@ -11,15 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postflow.functions.json_text import json_object
+from postflow.functions.submissions import check_submission
+from postflow.functions.text import decode_payload
 from postflow.functions.times import week_start
-from postflow.operators.joins import anti_join_existing, rows_near_keys
-from postflow.operators.rows import dedup_by_key
+from postflow.operators.joins import anti_join_existing
+from postflow.operators.rows import dedup_by_key, flatten_struct
 from postflow.plans.cleaning import clean_for_incremental
-from postflow.plans.snapshot import corrupt, good, without_good_text
-from postflow.schemas import ARRIVAL_ORDER, INCREMENTAL_POST, INCREMENTAL_TABLE, KEY, POST
+from postflow.plans.ingest import accepted
+from postflow.schemas import (
+    ARRIVAL_ORDER,
+    DEAD_LETTER_TABLE,
+    INCREMENTAL_POST,
+    INCREMENTAL_TABLE,
+    KEY,
+    MESSAGE_ORDER,
+    POST,
+    STREAMED_POST,
+    only,
+    without,
+)
 from postflow.session import cached, materialize, new_run_id
 from postflow.sources.files import set_aside
-from postflow.sources.lake import Lake
+from postflow.sources.lake import Lake, corrupt, good, if_corrupt, is_corrupt
 from postflow.sources.ledger import LoadLedger
 from postflow.sources.store import TableStore
 
@@ -37,16 +51,23 @@ def insert_if_absent(
     """Append those of `rows`, one per key, whose key the table lacks. Stored rows never change.
 
     Only the table's key columns are read. Given `row_count`, an upper bound on `rows`, a small
-    load does not shuffle them either.
+    load looks up just its own keys.
     """
     if store.exists(table):
-        existing = store.read(table, split_by)
-        if row_count is not None:
-            existing = rows_near_keys(existing, rows, keys, row_count)
+        if row_count is None:
+            existing = store.read(table, split_by)
+        else:
+            existing = store.look_up(table, rows, keys, row_count, split_by)
         rows = anti_join_existing(rows, existing, keys)
     store.append(rows, table)
 
 
+def table_rows(posts: DataFrame, batch_id: Column) -> DataFrame:
+    """Raw posts as rows of the incremental table: cleaned, and stamped with their load number."""
+    stamped = clean_for_incremental(posts).withColumn("batch_id", batch_id.cast("bigint"))
+    return stamped.select(*INCREMENTAL_POST.names)
+
+
 def append_new_posts(
     records: DataFrame,
     order_by: Sequence[str],
@@ -56,22 +77,53 @@ def append_new_posts(
     row_count: int | None = None,
 ) -> None:
     """Clean the first record of each unseen, non-null key and append it under `batch_id`."""
-    first = dedup_by_key(records, [KEY], order_by)
-    posts = clean_for_incremental(first).withColumn("batch_id", batch_id.cast("bigint"))
-    rows = posts.select(*INCREMENTAL_POST.names)
+    rows = table_rows(dedup_by_key(records, [KEY], order_by), batch_id)
     insert_if_absent(rows, store, table, [KEY], "batch_id", row_count)
 
 
 def backfill_from_lake(
     lake: Lake, store: TableStore, rejects: str, table: str = INCREMENTAL_TABLE
 ) -> int:
-    """Load the lake's posts that the stream never loaded, as one load, and return its number."""
-    problem = F.coalesce("problem", F.when(F.col(KEY).isNull(), "no_key"))
-    with cached(without_good_text(lake.scan(POST).withColumn("problem", problem))) as records:
-        set_aside(corrupt(records), rejects)
-        batch_id = LoadLedger(store).number(f"backfill-{new_run_id()}", 0)
-        posts = good(records).drop("raw_text", "problem", "downloaded")
-        append_new_posts(posts, _LAKE_ORDER, F.lit(batch_id), store, table)
+    """Load the lake's posts that the stream never loaded, as one load, and return its number.
+
+    A line that is corrupt or has no key goes by its place instead, which no other line shares
+    and the table lacks. One pass over the lake so leaves just the new posts and the rejects.
+    """
+    by_key = F.concat(F.lit("key "), KEY)
+    by_place = F.concat_ws(" ", F.lit("line"), F.col("line_order").cast("string"), "object_name")
+    records = (
+        lake.scan(POST)
+        .withColumn("problem", F.coalesce("problem", F.when(F.col(KEY).isNull(), "no_key")))
+        .withColumn("identity", F.when(is_corrupt(), by_place).otherwise(by_key))
+        .withColumn("raw_text", if_corrupt("raw_text"))
+    )
+    store.create(table, INCREMENTAL_POST)
+    loaded = store.read(table, "batch_id").select(by_key.alias("identity"))
+    first = dedup_by_key(records, ["identity"], _LAKE_ORDER)
+    with cached(anti_join_existing(first, loaded, ["identity"])) as unseen:
+        set_aside(corrupt(unseen), rejects)
+        batch_id = LoadLedger(store).next_number(f"backfill-{new_run_id()}", 0)
+        store.append(table_rows(good(unseen), F.lit(batch_id)), table)
+    return batch_id
+
+
+def load_dead_letters(
+    store: TableStore, letters_table: str = DEAD_LETTER_TABLE, table: str = INCREMENTAL_TABLE
+) -> int:
+    """Load the dead letters whose only flaw is the form of `index`, and return the load's number.
+
+    Producers that skip validation send `"7"` or `7.0`, which validation would have made 7. Keys
+    that have been loaded meanwhile are skipped, and the dead-letter table is left as it is.
+    """
+    text = decode_payload(F.col("msg_value"))
+    mended_fields = only(STREAMED_POST, "index", KEY)
+    other_fields = without(STREAMED_POST, *mended_fields.names)
+    letters = store.read(letters_table, "msg_partition").where(F.col("reason") == "wrong_type")
+    mended = flatten_struct(letters, check_submission(text, mended_fields))
+    posts = flatten_struct(accepted(mended), json_object(text, other_fields))
+    batch_id = LoadLedger(store).next_number(f"dead-letters-{new_run_id()}", 0)
+    records = posts.select(*MESSAGE_ORDER, *STREAMED_POST.names)
+    append_new_posts(records, MESSAGE_ORDER, F.lit(batch_id), store, table)
     return batch_id
 
 

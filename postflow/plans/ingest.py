@@ -1,4 +1,4 @@
-"""Getting posts in: from submitted requests to the topic, from the upstream table to the lake."""
+"""Getting posts in: from submitted requests or the upstream table to the topic or the lake."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.json_text import encode_json
 from postflow.functions.submissions import check_submission
+from postflow.functions.times import in_utc
 from postflow.operators.rows import flatten_struct
 from postflow.schemas import SOURCE_TABLE, WIRE_POST
 from postflow.session import cached
@@ -32,26 +33,55 @@ def rejected(validated: DataFrame) -> DataFrame:
     return refused.select("request_id", "received_at", "body", "problems")
 
 
-def publish_requests(requests: DataFrame, topic: Topic, rejects: str) -> DataFrame:
-    """Publish each valid request as one ASCII JSON message. Returns the others, as set aside.
-
-    `requests` has the columns `request_id`, `received_at` and `body`.
-    """
+def judge_requests(requests: DataFrame) -> DataFrame:
+    """Each request with its `problems`, and with its message `payload` or else still its `body`."""
     is_valid = F.size("problems") == 0
-    outcomes = validate_requests(requests).select(
+    return validate_requests(requests).select(
         "request_id",
         "received_at",
         "problems",
         F.when(is_valid, encode_json(WIRE_POST.names)).alias("payload"),
         F.when(~is_valid, F.col("body")).alias("body"),
     )
-    with cached(outcomes):
-        refused = set_aside(rejected(outcomes), rejects)
-        topic.publish(
-            accepted(outcomes).selectExpr(
-                "request_id AS sequence_no", "received_at AS sent_at", "payload"
-            )
+
+
+def messages_for(judged: DataFrame) -> DataFrame:
+    """The valid ones of the judged requests, in the form that a topic publishes."""
+    return accepted(judged).selectExpr(
+        "request_id AS sequence_no", "received_at AS sent_at", "payload"
+    )
+
+
+def publish_requests(requests: DataFrame, topic: Topic, rejects: str) -> DataFrame:
+    """Publish each valid request as one ASCII JSON message. Returns the others, as set aside.
+
+    `requests` has the columns `request_id`, `received_at` and `body`.
+    """
+    with cached(judge_requests(requests)) as judged:
+        refused = set_aside(rejected(judged), rejects)
+        topic.publish(messages_for(judged))
+    return refused
+
+
+def publish_table(
+    store: TableStore, topic: Topic, rejects: str, table: str = SOURCE_TABLE
+) -> DataFrame:
+    """Publish each upstream row that would pass as a request. Returns the others, as set aside.
+
+    This seeds a new topic in bulk, instead of submitting the rows one by one. A table's columns
+    already have their types, so all that is left to check is that no wire field is null.
+    """
+    rows = store.read(table, split_by="row_id")
+    null_fields = F.array_compact(F.array(*[F.when(F.isnull(n), n) for n in WIRE_POST.names]))
+    incomplete = rows.withColumn("null_fields", null_fields).where(F.size("null_fields") > 0)
+    refused = set_aside(incomplete, rejects)
+    topic.publish(
+        rows.dropna(subset=WIRE_POST.names).select(
+            F.col("row_id").alias("sequence_no"),
+            in_utc(F.current_timestamp()).alias("sent_at"),
+            encode_json(WIRE_POST.names).alias("payload"),
         )
+    )
     return refused
 
 

@@ -14,11 +14,10 @@ from postflow.functions.submissions import check_submission
 from postflow.functions.text import is_ascii_line
 from postflow.operators.joins import anti_join_existing
 from postflow.operators.rows import flatten_struct
-from postflow.plans.snapshot import corrupt, good
 from postflow.schemas import WIRE_POST, only
 from postflow.session import cached
 from postflow.sources.files import set_aside
-from postflow.sources.lake import FolderLake, Lake, records_in
+from postflow.sources.lake import FolderLake, Lake, corrupt, good, if_corrupt, records_in
 
 # A text field takes any value, so only these need reading to tell whether a record is corrupt.
 _DECIDING_FIELDS = only(WIRE_POST, *integer_fields(WIRE_POST))
@@ -39,8 +38,8 @@ def compact_lake(lake: Lake, target: FolderLake, days: Sequence[date] | None = N
 
 def split_corrupt_records(lake: Lake, target: FolderLake, quarantine: str) -> DataFrame:
     """Copy good records to `target` and corrupt ones to `quarantine`, and return the latter."""
-    judged = lake.scan(_DECIDING_FIELDS).select("object_name", "raw_text", "problem")
-    with cached(judged):
+    records = lake.scan(_DECIDING_FIELDS)
+    with cached(records.select(if_corrupt("object_name"), "raw_text", "problem")) as judged:
         target.add(good(judged).select("raw_text"))
         return set_aside(corrupt(judged), quarantine)
 

@@ -12,7 +12,7 @@ from postflow.functions.counts import parse_count
 from postflow.operators.joins import salted_join
 from postflow.operators.rows import dedup_by_key
 from postflow.schemas import INCREMENTAL_TABLE, KEY
-from postflow.session import materialize
+from postflow.session import cached, materialize
 from postflow.sources.files import set_aside
 from postflow.sources.store import TableStore
 
@@ -61,3 +61,26 @@ def backfill_follower_counts(
     if not looked_up.where(has_count).isEmpty():
         store.overwrite(updated.drop("was_filled"), table)
     return outcome
+
+
+def purge_orphans(
+    source: DataFrame, store: TableStore, removed: str, table: str = INCREMENTAL_TABLE
+) -> DataFrame:
+    """Take out the posts that the upstream table no longer has. Returns them, as set aside.
+
+    Loads only ever insert, so without this a post that was taken down would be kept for good.
+    Rows without a key cannot be judged, and stay. It suits the long-term table too.
+    """
+    rows = store.read(table, "index")
+    upstream = source.select(KEY).distinct().withColumn("is_upstream", F.lit(True))
+    is_orphan = F.col(KEY).isNotNull() & F.col("is_upstream").isNull()
+    with cached(salted_join(rows, upstream, [KEY], "left")) as marked:
+        orphans = set_aside(marked.where(is_orphan).select(*rows.columns), removed)
+        if not orphans.isEmpty():
+            store.overwrite(marked.where(~is_orphan).select(*rows.columns), table)
+    return orphans
+
+
+def repack_table(store: TableStore, table: str = INCREMENTAL_TABLE) -> None:
+    """Rewrite a Parquet table as large files, after many small loads have each added their own."""
+    store.overwrite(store.read(table).hint("rebalance"), table)

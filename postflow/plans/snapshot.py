@@ -2,46 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.plans.cleaning import clean_for_snapshot
-from postflow.schemas import SNAPSHOT_TABLE, WIRE_POST
+from postflow.plans.cleaning import clean_for_snapshot, is_fit_for_snapshot, tidy_values
+from postflow.schemas import SNAPSHOT_FIELDS, SNAPSHOT_TABLE, WIRE_POST
 from postflow.session import cached
 from postflow.sources.files import set_aside
-from postflow.sources.lake import Lake
+from postflow.sources.lake import Lake, corrupt, good, if_corrupt, is_corrupt
 from postflow.sources.store import TableStore
 
 
-def without_good_text(records: DataFrame) -> DataFrame:
-    """Parsed records with the raw text kept only for the corrupt ones, which halves their size."""
-    return records.withColumn("raw_text", F.when(F.col("problem").isNotNull(), F.col("raw_text")))
-
-
-def good(records: DataFrame) -> DataFrame:
-    """The parsed records without a problem."""
-    return records.where(F.col("problem").isNull())
-
-
-def corrupt(records: DataFrame) -> DataFrame:
-    """The others as `(object_name, raw_text, reason)`, the form they have in quarantine."""
-    damaged = records.where(F.col("problem").isNotNull())
-    return damaged.select("object_name", "raw_text", F.col("problem").alias("reason"))
-
-
 def rebuild_snapshot(
     lake: Lake, store: TableStore, quarantine: str, table: str = SNAPSHOT_TABLE
 ) -> None:
-    """Replace the table by the distinct, listed, cleaned posts of the lake, which is read once."""
-    with cached(without_good_text(lake.scan())) as records:
+    """Replace the table by the distinct, listed, cleaned posts of the lake.
+
+    Corrupt lines, each told apart by its place, pass through the shuffle that merges the posts.
+    So the lake is read and parsed once, and only the rows of the two outputs are ever held.
+    """
+    places = map(if_corrupt, ("object_name", "line_order", "raw_text"))
+    wanted = lake.scan().where(is_corrupt() | is_fit_for_snapshot())
+    with cached(wanted.select(*SNAPSHOT_FIELDS, "problem", *places).distinct()) as records:
         set_aside(corrupt(records), quarantine)
-        store.overwrite(clean_for_snapshot(good(records)), table)
+        store.overwrite(tidy_values(good(records).select(*SNAPSHOT_FIELDS)), table)
 
 
 def load_raw_snapshot(lake: Lake, store: TableStore, table: str = SNAPSHOT_TABLE) -> None:
     """Replace the table by every record of the lake, uncleaned, corrupt ones with their text."""
-    records = without_good_text(lake.scan()).withColumnRenamed("raw_text", "corrupt_record")
-    store.overwrite(records.select(*WIRE_POST.names, "corrupt_record"), table)
+    corrupt_record = if_corrupt("raw_text").alias("corrupt_record")
+    store.overwrite(lake.scan().select(*WIRE_POST.names, corrupt_record), table)
 
 
 def clean_snapshot(store: TableStore, quarantine: str, table: str = SNAPSHOT_TABLE) -> None:
@@ -52,6 +41,6 @@ def clean_snapshot(store: TableStore, quarantine: str, table: str = SNAPSHOT_TAB
     rows = store.read(table, split_by="index")
     if "corrupt_record" not in rows.columns:
         return
-    is_corrupt = F.col("corrupt_record").isNotNull()
-    set_aside(rows.where(is_corrupt), quarantine)
-    store.overwrite(clean_for_snapshot(rows.where(~is_corrupt)), table)
+    was_corrupt = F.col("corrupt_record").isNotNull()
+    set_aside(rows.where(was_corrupt), quarantine)
+    store.overwrite(clean_for_snapshot(rows.where(~was_corrupt)), table)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.analytics import audits
 from postflow.plans.cleaning import clean_for_snapshot
-from postflow.plans.snapshot import good
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import given_lake, given_topic
 from postflow.sources.dataset import read_table
+from postflow.sources.lake import good
 
 
 def _tables(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from postflow.functions.text import decode_payload
 from postflow.operators.picking import page_rows, sample_with_replacement
 from postflow.operators.rows import flatten_struct
-from postflow.plans.ingest import export_table, publish_requests, rejected, validate_requests
+from postflow.plans.ingest import (
+    export_table,
+    publish_requests,
+    publish_table,
+    rejected,
+    validate_requests,
+)
 from postflow.plans.snapshot import rebuild_snapshot
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace
@@ -29,11 +35,14 @@ def _archive(space: Workspace) -> None:
     archive_topic(space.topic, space.lake, quarantine, space.progress).awaitTermination()
 
 
+def _decoded_messages(space: Workspace, id_column: str) -> DataFrame:
+    payloads = space.topic.read().select("msg_offset", decode_payload(F.col("msg_value")))
+    return flatten_struct(payloads.toDF(id_column, "payload"), F.from_json("payload", WIRE_POST))
+
+
 def request_validate_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the valid requests, and return the topic's messages with their decoded fields."""
-    messages = _published(spark, sf_dir).topic.read()
-    payloads = messages.select("msg_offset", decode_payload(F.col("msg_value")))
-    return flatten_struct(payloads.toDF("request_id", "payload"), F.from_json("payload", WIRE_POST))
+    return _decoded_messages(_published(spark, sf_dir), "request_id")
 
 
 def request_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,6 +94,17 @@ def source_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 SOURCE_TABLE_EXPORT_SQL = "SELECT * FROM source_posts"
 
 
+def source_table_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Seed a topic with the upstream table's complete rows, and return its messages, decoded."""
+    space = Workspace(spark, sf_dir)
+    publish_table(space.store_with(SOURCE_TABLE), space.topic, space.path("rejects"))
+    return _decoded_messages(space, "row_id").drop("payload")
+
+
+SOURCE_TABLE_PUBLISH_SQL = f"""
+SELECT row_id, {sql.WIRE} FROM source_posts WHERE COLUMNS(* EXCLUDE (poster_name)) IS NOT NULL"""
+
+
 def source_page(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The page of 50 upstream rows that begins in the middle of the table."""
     source = read_table(spark, sf_dir, SOURCE_TABLE)

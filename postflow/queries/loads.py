@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 
 from postflow.analytics.posts import keyed
 from postflow.operators.joins import anti_join_existing
-from postflow.plans.incremental import backfill_from_lake, load_by_week
-from postflow.plans.ingest import publish_requests
-from postflow.plans.repairs import backfill_follower_counts, repair_keys
+from postflow.plans.incremental import backfill_from_lake, load_by_week, load_dead_letters
+from postflow.plans.repairs import backfill_follower_counts, purge_orphans, repair_keys
 from postflow.queries import sql_parts as sql
-from postflow.queries.workspace import Workspace, given_lake, instalments
-from postflow.schemas import INCREMENTAL_TABLE, KEY, LEDGER_TABLE, SOURCE_TABLE
+from postflow.queries.workspace import Workspace, given_lake, given_topic, instalments
+from postflow.schemas import INCREMENTAL_TABLE, KEY, LEDGER_TABLE, MESSAGE_ORDER, SOURCE_TABLE
 from postflow.sources.dataset import stream_table
 from postflow.sources.store import CatalogStore, TableStore
-from postflow.streaming.loading import UNSEEN_TABLE, load_topic, pass_unseen_keys
+from postflow.streaming.intake import relay_requests
+from postflow.streaming.loading import (
+    UNSEEN_TABLE,
+    divert_dead_letters,
+    load_topic,
+    pass_unseen_keys,
+)
 from postflow.streaming.runner import Progress
 
 
@@ -36,25 +41,33 @@ def _appended_rows(space: Workspace) -> DataFrame:
 
 
 def topic_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the topic into the incremental table, with a stop halfway; return the new rows."""
-    space = Workspace(spark, sf_dir)
-    store = space.store_with(INCREMENTAL_TABLE, LEDGER_TABLE)
-    for messages in instalments(space.given("topic_messages"), "msg_ts", 2):
-        space.topic.append(messages)
-        _load(space, store, space.progress)
+    """Stream the topic into the incremental table, and return the new rows."""
+    space, topic = Workspace(spark, sf_dir), given_topic(spark, sf_dir)
+    store = space.store_with_copies(INCREMENTAL_TABLE, LEDGER_TABLE)
+    load_topic(topic, store, space.path("unusable"), space.progress).awaitTermination()
     return _appended_rows(space)
 
 
+TOPIC_INCREMENTAL_LOAD_SQL = sql.one_load(
+    f"SELECT * FROM ({sql.PARSED_MESSAGES}) WHERE reason IS NULL", MESSAGE_ORDER
+)
+
+
 def request_to_incremental_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the requests and load the topic, with a stop halfway; return the new rows."""
-    space = Workspace(spark, sf_dir)
-    store = space.store_with(INCREMENTAL_TABLE, LEDGER_TABLE)
-    for requests in instalments(space.given("api_requests"), "received_at", 2):
-        publish_requests(requests, space.topic, space.path("rejects"))
-        _load(space, store, space.progress)
+    """Stream the requests through the topic into the incremental table; return the new rows."""
+    space, requests = Workspace(spark, sf_dir), stream_table(spark, sf_dir, "api_requests")
+    store = space.store_with_copies(INCREMENTAL_TABLE, LEDGER_TABLE)
+    intake = Progress(space.path("intake_progress"))
+    relay_requests(requests, space.topic, space.path("rejects"), intake).awaitTermination()
+    _load(space, store, space.progress)
     return _appended_rows(space).drop("poster_name")
 
 
+REQUEST_TO_INCREMENTAL_TABLE_SQL = f"""
+SELECT * EXCLUDE (poster_name)
+FROM ({sql.one_load(sql.VALID_REQUESTS, ("received_at", "request_id"))})"""
+
+
 class PlannedCrash(Exception):
     """The failure that the recovery drill provokes."""
 
@@ -115,7 +128,7 @@ FROM post_arrivals ANTI JOIN loaded_posts USING (unique_id)"""
 def numbered_weekly_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the arrivals as one numbered load per week, and account for each load."""
     space = Workspace(spark, sf_dir)
-    store = space.store_with(INCREMENTAL_TABLE, LEDGER_TABLE)
+    store = space.store_with_copies(INCREMENTAL_TABLE, LEDGER_TABLE)
     return load_by_week(space.given("post_arrivals"), store)
 
 
@@ -135,11 +148,43 @@ FROM weeks WINDOW so_far AS (ORDER BY week_start)"""
 def lake_backfill_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the lake's posts that the incremental table lacks, and return the new rows."""
     space = Workspace(spark, sf_dir)
-    store = space.store_with(INCREMENTAL_TABLE, LEDGER_TABLE)
+    store = space.store_with_copies(INCREMENTAL_TABLE, LEDGER_TABLE)
     backfill_from_lake(given_lake(spark, sf_dir), store, space.path("rejects"))
     return _appended_rows(space).drop("poster_name")
 
 
+def dead_letter_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the dead letters whose index merely came in another form; return the new rows."""
+    space, topic = Workspace(spark, sf_dir), given_topic(spark, sf_dir)
+    store = space.store_with_copies(INCREMENTAL_TABLE, LEDGER_TABLE)
+    divert_dead_letters(topic, store, space.progress).awaitTermination()
+    load_dead_letters(store)
+    return _appended_rows(space)
+
+
+DEAD_LETTER_RECOVERY_SQL = sql.one_load(
+    f"""
+    SELECT * FROM (
+      SELECT * REPLACE ({sql.converted_integer("'index'")} AS index)
+      FROM ({sql.PARSED_MESSAGES}) WHERE reason = 'wrong_type')
+    WHERE index IS NOT NULL""",
+    MESSAGE_ORDER,
+)
+
+
+def orphaned_post_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take posts that were deleted upstream out of the incremental table, and return the rest."""
+    space = Workspace(spark, sf_dir)
+    store = space.store_with(INCREMENTAL_TABLE)
+    purge_orphans(space.given(SOURCE_TABLE), store, space.path("removed"))
+    return store.read(INCREMENTAL_TABLE)
+
+
+ORPHANED_POST_PURGE_SQL = """
+SELECT * FROM loaded_posts
+WHERE unique_id IS NULL OR unique_id IN (SELECT unique_id FROM source_posts)"""
+
+
 def incremental_table_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore one row per key, and return the table with each key's number of removed rows."""
     space = Workspace(spark, sf_dir)

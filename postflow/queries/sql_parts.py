@@ -69,7 +69,7 @@ def _is_mistyped(name: str) -> str:
     return f"(json_type(doc, '{name}') <> 'NULL' AND {_json_integer(name)} IS NULL)"
 
 
-def _converted(name: str) -> str:
+def converted_integer(name: str) -> str:
     """The member that the SQL expression `name` names, converted to a 32-bit integer."""
     return f"""
     CASE json_type(doc, {name})
@@ -85,14 +85,14 @@ def field_reason(name: str) -> str:
     CASE WHEN json_type(doc, {name}) IS NULL THEN 'missing'
          WHEN json_type(doc, {name}) = 'NULL' THEN 'null_value'
          WHEN json_type(doc, {name}) IN ('ARRAY', 'OBJECT') THEN 'nested'
-         WHEN {name} IN {_INTEGERS} AND {_converted(name)} IS NULL THEN 'not_integer'
+         WHEN {name} IN {_INTEGERS} AND {converted_integer(name)} IS NULL THEN 'not_integer'
     END"""
 
 
 def valid_submissions(source: str) -> str:
     """The rows of a query whose column `doc` is a valid submission, with its converted fields."""
     checks = " AND ".join(f"{field_reason(repr(name))} IS NULL" for name in WIRE_POST.names)
-    integers = ", ".join(f"{_converted(repr(name))} AS {name}" for name in _INTEGERS)
+    integers = ", ".join(f"{converted_integer(repr(name))} AS {name}" for name in _INTEGERS)
     return f"SELECT *, {integers}, {_TEXTS} FROM ({source}) WHERE {checks}"
 
 
@@ -107,6 +107,19 @@ def cleaned_snapshot(source: str) -> str:
     WHERE is_image_or_video IN {LISTED_MEDIA} AND category IN {LISTED}"""
 
 
+def one_load(source: str, order_by: Iterable[str]) -> str:
+    """The rows that the next load appends to `loaded_posts` for the raw records of a query."""
+    return f"""
+    SELECT unique_id, index, title, description, poster_name, {FOLLOWERS} AS follower_count,
+      tag_list, is_image_or_video, image_src, save_location,
+      CASE WHEN raw.category IN {LISTED} THEN [raw.category] END AS category,
+      CASE WHEN raw.category NOT IN {LISTED} THEN raw.category END AS category_outlier,
+      (SELECT coalesce(max(batch_id), 0) + 1 FROM load_ledger) AS batch_id
+    FROM ({source}) AS raw ANTI JOIN loaded_posts USING (unique_id)
+    WHERE unique_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY {", ".join(order_by)}) = 1"""
+
+
 REQUESTS = f"SELECT *, {as_object('body')} AS doc FROM api_requests"
 VALID_REQUESTS = valid_submissions(REQUESTS)
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace, given_topic, instalments
-from postflow.schemas import MESSAGE_POSITION
+from postflow.schemas import DEAD_LETTER_TABLE, MESSAGE_POSITION
 from postflow.streaming.archive import archive_topic
 from postflow.streaming.delivery import DELIVERED_TABLE, REPLAYED_TABLE, deliver_paced, replay_topic
-from postflow.streaming.loading import DEAD_LETTER_TABLE, divert_dead_letters
+from postflow.streaming.loading import divert_dead_letters
 
 REPLAY_START = datetime(2024, 3, 18)
 

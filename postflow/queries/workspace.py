@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.times import epoch_micros, from_epoch_micros
 from postflow.session import new_run_id, shared_folder
-from postflow.sources.dataset import read_table, table_path
+from postflow.sources.dataset import TABLES, read_table, table_path
 from postflow.sources.lake import FolderLake, PackedLake
 from postflow.sources.store import CatalogStore
 from postflow.sources.topic import FolderTopic
@@ -43,7 +43,13 @@ class Workspace:
         return CatalogStore(self.spark, self.name, self.path("tables"))
 
     def store_with(self, *tables: str) -> CatalogStore:
-        """The database, after copying the named tables of the data folder into it."""
+        """The database, with the named tables of the data folder to be read or replaced."""
+        for table in tables:
+            self.store.attach(table, table_path(self.data_folder, table), TABLES[table])
+        return self.store
+
+    def store_with_copies(self, *tables: str) -> CatalogStore:
+        """The database, with copies of the named tables, which a job may also append to."""
         for table in tables:
             self.store.append(self.given(table), table)
         return self.store

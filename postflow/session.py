@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +22,9 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Lets a cached shuffle merge its small partitions, as an uncached one does.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,14 +59,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in those of `settings` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several actions. Blocks lost with an executor are computed again."""
-    rows.persist()
+    """Yield a copy of `rows` that several actions can read while it is computed only once.
+
+    Blocks lost with an executor are computed again. Each row is held as a single struct, because
+    trying to compress free text column by column takes longer than parsing it did.
+    """
+    packed = rows.select(F.struct("*").alias("row"))
+    with defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+        packed.persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
 def new_run_id() -> str:

@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full address, scheme included, of a file or folder that must exist."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getPath().toString()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on a disk or mount of the machine, not on HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from postflow.functions.json_text import parse_json
 from postflow.functions.text import has_line_break
-from postflow.functions.times import from_epoch_micros
+from postflow.functions.times import in_utc
 from postflow.operators.rows import flatten_struct
 from postflow.schemas import LAKE_OBJECT, WIRE_POST
 from postflow.session import new_run_id
@@ -39,6 +39,26 @@ def parse_records(lines: DataFrame, schema: StructType = WIRE_POST) -> DataFrame
     return flatten_struct(records_in(lines), parse_json(F.col("raw_text"), schema))
 
 
+def is_corrupt() -> Column:
+    """Whether a parsed record has a problem."""
+    return F.col("problem").isNotNull()
+
+
+def if_corrupt(name: str) -> Column:
+    """A column that only a corrupt record needs to carry on, and that is null for the others."""
+    return F.when(is_corrupt(), F.col(name)).alias(name)
+
+
+def good(records: DataFrame) -> DataFrame:
+    """The parsed records without a problem."""
+    return records.where(~is_corrupt())
+
+
+def corrupt(records: DataFrame) -> DataFrame:
+    """The others as `(object_name, raw_text, reason)`, the form they have in quarantine."""
+    return records.where(is_corrupt()).selectExpr("object_name", "raw_text", "problem AS reason")
+
+
 class Lake(ABC):
     """A collection of named objects, each holding any number of lines."""
 
@@ -115,7 +135,7 @@ class PackedLake(Lake):
 def _origin() -> list[Column]:
     # File names come URI-escaped, and in a path a plus sign is no space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    stored_at = from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
+    stored_at = in_utc(F.col("_metadata.file_modification_time"))
     return [name.alias("object_name"), stored_at.alias("stored_at")]
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
@@ -11,12 +10,13 @@ from postflow.schemas import LEDGER_TABLE
 from postflow.sources.store import TableStore
 
 
-@dataclass(frozen=True)
 class LoadLedger:
     """An append-only table of `(batch_id, stream_id, epoch_no)`, created on first use."""
 
-    store: TableStore
-    table: str = LEDGER_TABLE
+    def __init__(self, store: TableStore, table: str = LEDGER_TABLE) -> None:
+        self.store = store
+        self.table = table
+        self._last: int | None = None
 
     def last_batch_id(self) -> int:
         """The highest load number, or 0 if there is none."""
@@ -34,16 +34,15 @@ class LoadLedger:
         New numbers are recorded before they are returned, and so before any row carries them.
         A load that is repeated after a crash therefore finds its number again.
         """
-        last, known = self._recorded(stream_id, epochs)
-        new_epochs = [epoch for epoch in epochs if epoch not in known]
-        if new_epochs:
-            entries = self.store.spark.range(len(new_epochs), numPartitions=1).select(
-                (F.col("id") + last + 1).alias("batch_id"),
-                F.lit(stream_id).alias("stream_id"),
-                F.lit(new_epochs)[F.col("id")].cast("bigint").alias("epoch_no"),
-            )
-            self.store.append(entries, self.table)
-        return known | {epoch: number for number, epoch in enumerate(new_epochs, start=last + 1)}
+        self._last, known = self._recorded(stream_id, epochs)
+        return known | self._record(stream_id, [epoch for epoch in epochs if epoch not in known])
+
+    def next_number(self, stream_id: str, epoch: int) -> int:
+        """Record a load that is known to be new, and return its number.
+
+        A running loader is the ledger's only writer, so it need not read the table again.
+        """
+        return self._record(stream_id, [epoch])[epoch]
 
     def _recorded(self, stream_id: str, epochs: Sequence[int]) -> tuple[int, dict[int, int]]:
         if not self.store.exists(self.table):
@@ -52,3 +51,15 @@ class LoadLedger:
         wanted = F.collect_list(F.when(is_wanted, F.struct("epoch_no", "batch_id")))
         last, entries = self.store.read(self.table).agg(F.max("batch_id"), wanted).first()
         return last or 0, {entry.epoch_no: entry.batch_id for entry in entries}
+
+    def _record(self, stream_id: str, epochs: list[int]) -> dict[int, int]:
+        first = 1 + (self.last_batch_id() if self._last is None else self._last)
+        if epochs:
+            entries = self.store.spark.range(len(epochs), numPartitions=1).select(
+                (F.col("id") + first).alias("batch_id"),
+                F.lit(stream_id).alias("stream_id"),
+                F.lit(epochs)[F.col("id")].cast("bigint").alias("epoch_no"),
+            )
+            self.store.append(entries, self.table)
+        self._last = first + len(epochs) - 1
+        return {epoch: number for number, epoch in enumerate(epochs, start=first)}

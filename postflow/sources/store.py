@@ -1,20 +1,20 @@
-"""SQL tables, either in a database reached over JDBC or in Spark's own catalog."""
+"""SQL tables: what every job may ask of them, and tables in Spark's own catalog."""
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
+
+from postflow.operators.joins import rows_near_keys
+from postflow.sources import files
 
-_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _REPLACED = "__replaced"
-_AS_JSON = "__json"
 
 
 def _identifier(name: str) -> str:
@@ -36,16 +36,32 @@ class TableStore(ABC):
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
         if not self.exists(table):
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            self._append(self.spark.range(0).select(*columns), table)
+            self._write_new(self.spark.range(0).select().to(schema), table)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """All rows. A database is read in parallel ranges of the integer column `split_by`."""
         return self._read(self._holder(table) or table, split_by)
 
+    def look_up(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_count: int,
+        split_by: str | None = None,
+    ) -> DataFrame:
+        """At least those rows of a table whose key occurs in the at most `row_count` `rows`."""
+        return rows_near_keys(self.read(table, split_by), rows, keys, row_count)
+
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows, matching columns by name. A missing table is created."""
-        self._append(rows, self._holder(table) or table)
+        """Add rows, once even if tasks are retried, matching columns by name.
+
+        A missing table is created.
+        """
+        if holder := self._holder(table):
+            self._append(rows, holder)
+        else:
+            self._write_new(rows, table)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace a table's rows and columns. `rows` may be computed from that very table.
@@ -53,14 +69,24 @@ class TableStore(ABC):
         The new rows go to a table of their own, which then takes over the name. Until it has,
         the old rows stay readable under that name, so a stop at any point loses nothing.
         """
-        staged, replaced = f"{_identifier(table)}__{uuid.uuid4().hex[:8]}", table + _REPLACED
-        self._append(rows, staged)
-        if self._has(table):
-            self._drop(replaced)
-            self._rename(table, replaced)
-        self._rename(staged, table)
+        replaced = table + _REPLACED
+        with self._staging(table) as staged:
+            self._write_new(rows, staged)
+            if self._has(table):
+                self._drop(replaced)
+                self._rename(table, replaced)
+            self._rename(staged, table)
         self._drop(replaced)
 
+    @contextmanager
+    def _staging(self, table: str) -> Iterator[str]:
+        """An unused table name. Whatever still has that name after the block is dropped."""
+        staged = f"{_identifier(table)}__{uuid.uuid4().hex[:8]}"
+        try:
+            yield staged
+        finally:
+            self._drop(staged)
+
     def _holder(self, table: str) -> str | None:
         """The table itself or, if an overwrite stopped between its renames, its old rows."""
         return next(filter(self._has, (_identifier(table), table + _REPLACED)), None)
@@ -83,10 +109,16 @@ class TableStore(ABC):
         """The table's name in Spark SQL."""
 
     @abstractmethod
-    def _read(self, table: str, split_by: str | None) -> DataFrame: ...
+    def _read(self, table: str, split_by: str | None) -> DataFrame:
+        """The rows of a table that exists."""
+
+    @abstractmethod
+    def _write_new(self, rows: DataFrame, table: str) -> None:
+        """Create a table from `rows`."""
 
     @abstractmethod
-    def _append(self, rows: DataFrame, table: str) -> None: ...
+    def _append(self, rows: DataFrame, table: str) -> None:
+        """Add `rows` to a table that exists."""
 
 
 class CatalogStore(TableStore):
@@ -98,9 +130,24 @@ class CatalogStore(TableStore):
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         super().__init__(spark)
         self.database = _identifier(database)
+        self._attached: set[str] = set()
         placed = f" LOCATION {location!r}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{placed}")
 
+    def attach(self, table: str, path: str, schema: StructType) -> None:
+        """Let existing Parquet data serve as a table, without copying it.
+
+        The files stay their owner's. The table can be read, and overwritten, which leaves them
+        where they are, but this store will not append to them.
+        """
+        name = self._qualified(_identifier(table))
+        self.spark.catalog.createTable(name, files.absolute(self.spark, path), "parquet", schema)
+        self._attached.add(table)
+
+    def overwrite(self, rows: DataFrame, table: str) -> None:
+        super().overwrite(rows, table)
+        self._attached.discard(table)
+
     def _local(self, table: str) -> str:
         return f"{self.database}.{table}"
 
@@ -112,75 +159,10 @@ class CatalogStore(TableStore):
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))
 
-    def _append(self, rows: DataFrame, table: str) -> None:
-        rows.write.saveAsTable(self._qualified(table), format="parquet", mode="append")
-
-
-class JdbcStore(TableStore):
-    """Tables in a database such as PostgreSQL, reached through at most `connections` at a time.
-
-    `options` are Spark's JDBC options, for example `user` and `password`. Each task writes in one
-    transaction. A database without arrays holds an array column `c` as JSON text in `c__json`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ) -> None:
-        super().__init__(spark)
-        self._connections = connections
-        self._has_arrays = url.startswith("jdbc:postgresql:")
-        self._is_derby = url.startswith("jdbc:derby:")
-        self._options = {
-            "url": url,
-            "isolationLevel": "READ_COMMITTED",
-            "batchsize": "5000",
-            "fetchsize": "5000",
-            "preferTimestampNTZ": "true",
-            # Derby stores text in a type that it cannot compare.
-            "pushDownPredicate": str(not self._is_derby).lower(),
-            **(options or {}),
-        }
-        fingerprint = hashlib.sha256(repr(sorted(self._options.items())).encode()).hexdigest()
-        self._catalog = f"jdbc_{fingerprint[:12]}"
-        spark.conf.set(f"spark.sql.catalog.{self._catalog}", _JDBC_CATALOG)
-        for name, value in self._options.items():
-            spark.conf.set(f"spark.sql.catalog.{self._catalog}.{name}", value)
-
-    def _local(self, table: str) -> str:
-        return table.upper() if self._is_derby else table
-
-    def _qualified(self, table: str) -> str:
-        return f"{self._catalog}.{self._local(table)}"
-
-    def _read(self, table: str, split_by: str | None) -> DataFrame:
-        ranges = self._ranges(table, split_by) if split_by else {}
-        rows = self.spark.read.load(format="jdbc", dbtable=table, **self._options, **ranges)
-        arrays = {name: name[: -len(_AS_JSON)] for name in rows.columns if name.endswith(_AS_JSON)}
-        parsed = rows.withColumns({name: F.from_json(name, "array<string>") for name in arrays})
-        return parsed.withColumnsRenamed(arrays)
-
-    def _ranges(self, table: str, column: str) -> dict[str, str]:
-        """Options for a parallel read. The bounds are computed by the database itself."""
-        bounds = self.spark.table(self._qualified(table)).agg(F.min(column), F.max(column))
-        low, high = bounds.first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(self._connections),
-        }
+    def _write_new(self, rows: DataFrame, table: str) -> None:
+        rows.write.saveAsTable(self._qualified(table), format="parquet")
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        if not self._has_arrays:
-            arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
-            rows = rows.withColumns({name: F.to_json(name) for name in arrays})
-            rows = rows.withColumnsRenamed({name: name + _AS_JSON for name in arrays})
-        # Without a shuffle, the limit on connections would also throttle the work before it.
-        writer = rows.repartition(self._connections).write
-        writer.save(format="jdbc", mode="append", dbtable=table, **self._options)
+        if table.removesuffix(_REPLACED) in self._attached:
+            raise ValueError(f"{table} is attached to files that this store does not own")
+        rows.write.saveAsTable(self._qualified(table), format="parquet", mode="append")

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.times import epoch_micros, from_epoch_micros, micros_at
+from postflow.functions.times import epoch_micros, in_utc, micros_at
 from postflow.operators.joins import anti_join_existing
 from postflow.operators.ordered import with_earlier
 from postflow.schemas import MESSAGE, MESSAGE_POSITION
@@ -88,7 +88,7 @@ class KafkaTopic(Topic):
         return records.select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
-            from_epoch_micros(F.unix_micros("timestamp")).alias("msg_ts"),
+            in_utc(F.col("timestamp")).alias("msg_ts"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
         )
@@ -98,18 +98,21 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A consumer's log of a topic, as Parquet files. A message may have been logged twice.
 
-    Files are taken in the order they were written, at most `max_files` per micro-batch.
+    Files are taken in the order they were written, at most `max_files` per micro-batch. Published
+    messages go to `partition` with their sequence number as the offset, so each producer needs a
+    partition of its own.
     """
 
     spark: SparkSession
     path: str
     max_files: int | None = None
+    partition: int = 0
 
     def publish(self, messages: DataFrame) -> None:
         # One logical partition keeps the sender's order; the files are still written in parallel.
         self.append(
             messages.select(
-                F.lit(0).alias("msg_partition"),
+                F.lit(self.partition).alias("msg_partition"),
                 F.col("sequence_no").alias("msg_offset"),
                 F.col("sent_at").alias("msg_ts"),
                 F.lit(None).cast("binary").alias("msg_key"),

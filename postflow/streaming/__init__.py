@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each takes a `Progress` and returns the running query. All resume after a stop without losing or
-doubling a row, and none drops a row for being late.
+Each takes a `Progress` and returns the running query. All resume after a stop without losing a
+row or storing one twice, and none drops a row for being late.
 """

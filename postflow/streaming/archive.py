@@ -8,19 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.digests import content_digest
 from postflow.functions.text import is_ascii_line
-from postflow.plans.cleaning import distinct_listed_posts, tidy_values
+from postflow.plans.cleaning import is_fit_for_snapshot, tidy_values
 from postflow.plans.incremental import insert_if_absent
-from postflow.plans.snapshot import corrupt, good, without_good_text
 from postflow.schemas import SNAPSHOT_FIELDS
 from postflow.session import cached
-from postflow.sources.files import set_aside
-from postflow.sources.lake import FolderLake, parse_records
+from postflow.sources.lake import FolderLake, corrupt, good, if_corrupt, is_corrupt, parse_records
 from postflow.sources.store import TableStore
 from postflow.sources.topic import Topic
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 
 REFRESHED_TABLE = "refreshed_posts"
 
+_DIGEST = "raw_digest"
+
 
 def archive_topic(
     topic: Topic, lake: FolderLake, quarantine: str, progress: Progress, skip_backlog: bool = False
@@ -32,15 +32,15 @@ def archive_topic(
     nor a second archiver overwrites earlier records. With `skip_backlog`, a new checkpoint starts
     at the end of the topic.
     """
-    payload = F.col("msg_value")
-    fits = is_ascii_line(payload)
+    payload, fits = F.col("msg_value"), F.col("fits")
 
-    def archive(messages: DataFrame, batch: MicroBatch) -> None:
-        lake.add(messages.where(fits).select(payload.cast("string")), batch.name)
-        set_aside(messages.where(~fits), quarantine, batch.name)
+    def archive(rows: DataFrame, batch: MicroBatch) -> None:
+        with cached(rows) as messages:
+            lake.add(messages.where(fits).select(payload.cast("string")), batch.name)
+            batch.set_aside(messages.where(~fits).drop("fits"), quarantine)
 
     stream = topic.stream_from(None, progress.checkpoint) if skip_backlog else topic.stream()
-    return micro_batch_sink(stream, archive, progress)
+    return micro_batch_sink(stream.withColumn("fits", is_ascii_line(payload)), archive, progress)
 
 
 def refresh_snapshot(
@@ -56,14 +56,18 @@ def refresh_snapshot(
     Cleaning hides whether two records were equal, so each row carries `raw_digest`, the SHA-256 of
     its raw fields. That recognises a repeat however much later it comes.
     """
+    digest = content_digest(SNAPSHOT_FIELDS).alias(_DIGEST)
 
-    def refresh(records: DataFrame, batch: MicroBatch) -> None:
-        with cached(records):
+    def refresh(rows: DataFrame, batch: MicroBatch) -> None:
+        with cached(rows) as records:
             record_count = records.count()
-            set_aside(corrupt(records), quarantine, batch.name)
-            posts = distinct_listed_posts(good(records))
-            rows = tidy_values(posts.withColumn("raw_digest", content_digest(SNAPSHOT_FIELDS)))
-            insert_if_absent(rows, store, table, ["raw_digest"], "index", record_count)
+            batch.set_aside(corrupt(records), quarantine)
+            posts = good(records).select(*SNAPSHOT_FIELDS, digest).dropDuplicates([_DIGEST])
+            insert_if_absent(tidy_values(posts), store, table, [_DIGEST], "index", record_count)
 
-    records = without_good_text(parse_records(lake.stream_lines(max_files)))
-    return micro_batch_sink(records, refresh, progress)
+    wanted = (
+        parse_records(lake.stream_lines(max_files))
+        .where(is_corrupt() | is_fit_for_snapshot())
+        .withColumn("raw_text", if_corrupt("raw_text"))
+    )
+    return micro_batch_sink(wanted, refresh, progress)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.counts import parse_count
 from postflow.schemas import KEY
-from postflow.sources.files import set_aside
 from postflow.sources.store import TableStore
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 from postflow.streaming.tables import UpsertTable
@@ -36,7 +35,7 @@ def upsert_latest_versions(
     table = _versions(store)
 
     def upsert(rows: DataFrame, batch: MicroBatch) -> None:
-        set_aside(rows.where(F.col(KEY).isNull()), rejects, batch.name)
+        batch.set_aside(rows.where(F.col(KEY).isNull()), rejects)
         versions = rows.where(F.col(KEY).isNotNull()).select(
             KEY,
             "arrival_id",

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.operators.joins import rows_near_keys, salted_join
+from postflow.operators.joins import salted_join
 from postflow.plans.incremental import append_new_posts, insert_if_absent
-from postflow.schemas import INCREMENTAL_TABLE, KEY, MESSAGE_ORDER, MESSAGE_POSITION, STREAMED_POST
+from postflow.schemas import (
+    DEAD_LETTER_TABLE,
+    INCREMENTAL_TABLE,
+    KEY,
+    MESSAGE_ORDER,
+    MESSAGE_POSITION,
+    STREAMED_POST,
+)
 from postflow.session import cached
-from postflow.sources.files import set_aside
 from postflow.sources.ledger import LoadLedger
 from postflow.sources.store import TableStore
 from postflow.sources.topic import Topic
@@ -18,7 +26,8 @@ from postflow.streaming.messages import parse_messages, unusable, usable
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 from postflow.streaming.tables import AppendTable
 
-DEAD_LETTER_TABLE = "dead_letters"
+logger = logging.getLogger(__name__)
+
 UNSEEN_TABLE = "unseen_arrivals"
 
 
@@ -39,12 +48,14 @@ def load_topic(
     """
     ledger = LoadLedger(store)
 
-    def load(messages: DataFrame, batch: MicroBatch) -> None:
-        with cached(messages):
-            message_count = messages.count()
-            set_aside(unusable(messages), rejects, batch.name)
-            batch_id = F.lit(ledger.number(batch.stream_id, batch.epoch))
-            append_new_posts(usable(messages), MESSAGE_ORDER, batch_id, store, table, message_count)
+    def load(rows: DataFrame, batch: MicroBatch) -> None:
+        number = ledger.number if batch.may_be_replay else ledger.next_number
+        with cached(rows) as messages:
+            count = messages.count()
+            batch.set_aside(unusable(messages), rejects)
+            batch_id = number(batch.stream_id, batch.epoch)
+            append_new_posts(usable(messages), MESSAGE_ORDER, F.lit(batch_id), store, table, count)
+        logger.info("Load %d added the unseen keys of %d messages to %s", batch_id, count, table)
 
     stream = topic.stream_paced(max_rows, progress.checkpoint) if max_rows else topic.stream()
     return micro_batch_sink(parse_messages(stream, *STREAMED_POST.names), load, progress)
@@ -55,8 +66,8 @@ def divert_dead_letters(
 ) -> StreamingQuery:
     """List each message that `load_topic` cannot use once, with position, reason and bytes."""
 
-    def divert(letters: DataFrame, batch: MicroBatch) -> None:
-        with cached(letters):
+    def divert(rows: DataFrame, batch: MicroBatch) -> None:
+        with cached(rows) as letters:
             distinct = letters.dropDuplicates(list(MESSAGE_POSITION))
             insert_if_absent(
                 distinct, store, table, MESSAGE_POSITION, "msg_partition", letters.count()
@@ -80,9 +91,9 @@ def pass_unseen_keys(
     output = AppendTable(store, output_table)
 
     def pass_on(rows: DataFrame, batch: MicroBatch) -> None:
-        with cached(rows):
-            loaded = rows_near_keys(store.read(table, "batch_id"), rows, [KEY], rows.count())
-            unseen = salted_join(rows, loaded.select(KEY).distinct(), [KEY], "left_anti")
+        with cached(rows) as records:
+            loaded = store.look_up(table, records, [KEY], records.count(), "batch_id")
+            unseen = salted_join(records, loaded.select(KEY).distinct(), [KEY], "left_anti")
             output.append(unseen.select(*rows.columns), batch)
 
     return micro_batch_sink(arrivals, pass_on, progress)

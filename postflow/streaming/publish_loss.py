@@ -44,8 +44,8 @@ def match_publications(
     history, matches = AppendTable(store, "publish_events"), _matches(store)
     reach = micros_in(DEADLINE)
 
-    def match(events: DataFrame, batch: MicroBatch) -> None:
-        with cached(events):
+    def match(rows: DataFrame, batch: MicroBatch) -> None:
+        with cached(rows) as events:
             count, first, last = events.agg(F.count("*"), F.min("micros"), F.max("micros")).first()
             candidates = events
             if count and (earlier := history.before(batch)) is not None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postflow.session import defaults
 from postflow.sources import files
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -40,6 +40,11 @@ class MicroBatch:
         """A name for the folders that this micro-batch writes."""
         return f"{self.stream_id}-{self.epoch:010d}"
 
+    def set_aside(self, rows: DataFrame, folder: str) -> None:
+        """Write a side output that a replay replaces. Most micro-batches have none to write."""
+        if not rows.isEmpty():
+            files.set_aside(rows, folder, self.name)
+
 
 def micro_batch_sink(
     stream: DataFrame,
@@ -61,16 +66,15 @@ def micro_batch_sink(
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession, progress.checkpoint):
+    # A stream copies the session's settings as it starts, so they need to hold only until then.
+    with defaults(stream.sparkSession, _stream_settings(stream.sparkSession, progress.checkpoint)):
         query = writer.start(checkpointLocation=progress.checkpoint)
     stream_id.set_result(query.id)
     return query
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as a stream takes to copy them."""
-    defaults = {
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = {
         # State is not coalesced adaptively, so it gets a partition per core, kept off the heap.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": (
@@ -80,14 +84,7 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     }
     if files.is_local(spark, checkpoint):
         # On a mounted disk the default manager starts several processes for every file it writes.
-        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = (
             f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return settings

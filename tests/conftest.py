@@ -8,7 +8,8 @@ import uuid
 import pytest
 
 from postflow.session import build_session
-from postflow.sources.store import CatalogStore, JdbcStore
+from postflow.sources.jdbc import JdbcStore
+from postflow.sources.store import CatalogStore
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.expected")

@@ -1,4 +1,4 @@
-"""The expected result of a query: its DuckDB statement, or else its brute-force check."""
+"""The expected result of a query: its DuckDB statement, its brute-force check, or both."""
 
 from __future__ import annotations
 
@@ -10,18 +10,21 @@ import duckdb
 from postflow.queries.catalog import QUERIES
 from postflow.sources.dataset import TABLES, table_path
 from tests import brute_force
-from tests.helpers import bag, dicts, stored
+from tests.helpers import bag, stored
 
 
 def assert_result(name, result, folder):
     """Fail unless `result` is what the query `name` must return for the data in `folder`."""
     statement = getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
-    if statement is None:
-        getattr(brute_force, name)(dicts(result), partial(stored, folder))
-        return
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.sql(f"CREATE VIEW {table} AS FROM '{table_path(folder, table)}'")
-        expected = database.sql(statement)
-        assert result.columns == list(expected.columns)
-        assert bag(result.collect()) == bag(expected.fetchall())
+    check = getattr(brute_force, name, None)
+    assert statement or check, f"{name} has no expected result"
+    rows = result.collect()
+    if check:
+        check([row.asDict(recursive=True) for row in rows], partial(stored, folder))
+    if statement:
+        with duckdb.connect() as database:
+            for table in TABLES:
+                database.sql(f"CREATE VIEW {table} AS FROM '{table_path(folder, table)}'")
+            expected = database.sql(statement)
+            assert result.columns == list(expected.columns)
+            assert bag(rows) == bag(expected.fetchall())

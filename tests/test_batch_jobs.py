@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from postflow.analytics import sketches
 from postflow.plans import incremental, ingest, lake_upkeep, repairs, snapshot
 from postflow.queries.workspace import given_lake, instalments
-from postflow.schemas import INCREMENTAL_TABLE, LEDGER_TABLE, SNAPSHOT_TABLE, SOURCE_TABLE
+from postflow.schemas import (
+    INCREMENTAL_TABLE,
+    LEDGER_TABLE,
+    SNAPSHOT_TABLE,
+    SOURCE_TABLE,
+    WIRE_POST,
+)
 from postflow.sources.dataset import read_table
-from postflow.sources.lake import FolderLake
+from postflow.sources.lake import FolderLake, corrupt, good
 from postflow.sources.topic import FolderTopic
 from tests import made_up
 from tests.expected import assert_result
@@ -47,6 +53,16 @@ def test_every_request_is_published_or_rejected(spark, table, tmp_path, aside):
     assert refused.exceptAll(requests).isEmpty()
 
 
+def test_every_upstream_row_is_published_or_rejected(spark, any_store, table, tmp_path, aside):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), partition=4)
+    any_store.append(table(SOURCE_TABLE), SOURCE_TABLE)
+    refused = ingest.publish_table(any_store, topic, aside)
+    ids = topic.read().where("msg_partition = 4").select("msg_offset").union(refused[["row_id"]])
+    assert bag(ids.collect()) == bag(table(SOURCE_TABLE).select("row_id").collect())
+    for row in refused.collect():
+        assert row.null_fields == [name for name in WIRE_POST.names if row[name] is None] != []
+
+
 def test_export_is_ascii_with_explicit_nulls(any_store, table, target, awkward_data):
     any_store.append(table(SOURCE_TABLE), SOURCE_TABLE)
     lines = [row.raw_text for row in ingest.export_table(any_store, target).lines().collect()]
@@ -63,25 +79,37 @@ def test_rebuilding_twice_gives_the_same_table(spark, any_store, lake, tmp_path,
     assert_result("lake_corrupt_quarantine", quarantined, awkward_data)
 
 
+def test_equal_corrupt_lines_all_reach_the_side_output(spark, store, tmp_path):
+    # Made-up damage: the same cut-off line, twice in each of two files with the same name.
+    for day in ("monday", "tuesday"):
+        (tmp_path / "lake" / day).mkdir(parents=True)
+        (tmp_path / "lake" / day / "upload.json").write_text('{"index\n{"index\n')
+    lake = FolderLake(spark, str(tmp_path / "lake"))
+    for job in (snapshot.rebuild_snapshot, incremental.backfill_from_lake):
+        aside = str(tmp_path / job.__name__)
+        job(lake, store, aside)
+        assert spark.read.parquet(aside).count() == 4
+
+
 def test_raw_load_then_cleaning_equals_a_rebuild(spark, any_store, lake, aside, awkward_data):
     snapshot.load_raw_snapshot(lake, any_store)
     for _ in range(2):
         snapshot.clean_snapshot(any_store, aside)
     assert_result("lake_snapshot_rebuild", any_store.read(SNAPSHOT_TABLE), awkward_data)
-    assert spark.read.parquet(aside).count() == snapshot.corrupt(lake.scan()).count()
+    assert spark.read.parquet(aside).count() == corrupt(lake.scan()).count()
 
 
 def test_good_plus_corrupt_records_are_all_records(lake, target, aside):
     quarantined = lake_upkeep.split_corrupt_records(lake, target, aside)
     both = target.scan().select("raw_text").union(quarantined.select("raw_text"))
     assert bag(both.collect()) == bag(lake.scan().select("raw_text").collect())
-    assert snapshot.corrupt(target.scan()).isEmpty()
+    assert corrupt(target.scan()).isEmpty()
 
 
 def test_corrupt_records_are_recovered_or_stay_in_quarantine(spark, lake, target, aside):
-    recovered = snapshot.good(lake_upkeep.recover_records(lake, target, aside).scan()).count()
+    recovered = good(lake_upkeep.recover_records(lake, target, aside).scan()).count()
     assert recovered > 0
-    assert recovered + spark.read.parquet(aside).count() == snapshot.corrupt(lake.scan()).count()
+    assert recovered + spark.read.parquet(aside).count() == corrupt(lake.scan()).count()
 
 
 def test_compacting_a_day_again_replaces_only_that_day(lake, target, tmp_path):
@@ -148,6 +176,26 @@ def test_filling_counts_changes_nothing_else_and_is_idempotent(any_store, table)
     assert second.where("was_filled").isEmpty()
 
 
+@pytest.mark.parametrize("name", [INCREMENTAL_TABLE, SNAPSHOT_TABLE])
+def test_a_purge_keeps_what_it_removes_and_is_idempotent(any_store, table, aside, name):
+    source = table(SOURCE_TABLE).where("unique_id IS NULL OR unique_id NOT LIKE 'k%'")
+    any_store.append(table(name), name)
+    removed = repairs.purge_orphans(source, any_store, aside, name).collect()
+    kept = any_store.read(name).collect()
+    upstream = {row.unique_id for row in source.collect()} | {None}
+    assert removed and not upstream & {row.unique_id for row in removed}
+    assert kept and upstream >= {row.unique_id for row in kept}
+    assert bag(kept + removed) == bag(table(name).collect())
+    assert repairs.purge_orphans(source, any_store, aside, name).isEmpty()
+
+
+def test_repacking_merges_files_and_keeps_rows(store, table):
+    store.append(table(INCREMENTAL_TABLE).repartition(9), INCREMENTAL_TABLE)
+    repairs.repack_table(store)
+    assert len(store.read(INCREMENTAL_TABLE).inputFiles()) == 1
+    assert bag(store.read(INCREMENTAL_TABLE).collect()) == bag(table(INCREMENTAL_TABLE).collect())
+
+
 def test_day_summaries_can_be_written_day_by_day(spark, table, aside, awkward_data):
     arrivals = table("post_arrivals")
     for days in ("< 12", "> 10"):

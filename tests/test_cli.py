@@ -8,7 +8,7 @@ from postflow import cli
 from postflow.queries.catalog import QUERIES
 from postflow.schemas import SNAPSHOT_TABLE
 from postflow.sources.dataset import table_path
-from postflow.sources.topic import KafkaTopic
+from postflow.sources.topic import FolderTopic, KafkaTopic
 from tests.expected import assert_result
 
 
@@ -49,3 +49,18 @@ def test_queries_are_listed_and_run_by_name(command, capsys, awkward_data):
 def test_a_kafka_address():
     topic = cli.open_topic(None, "kafka://a:9092,b:9092/posts?minPartitions=64")
     assert topic == KafkaTopic(None, "a:9092,b:9092", "posts", {"minPartitions": "64"})
+
+
+def test_a_folder_topic_takes_options():
+    topic = cli.open_topic(None, "s3a://bucket/topic?max_files=9&partition=2")
+    assert topic == FolderTopic(None, "s3a://bucket/topic", max_files=9, partition=2)
+
+
+def test_only_catalog_tables_ask_for_a_metastore():
+    def catalog(*words):
+        settings = cli.session_settings(cli.build_parser().parse_args(["repack", *words]))
+        return settings.get("spark.sql.catalogImplementation")
+
+    assert catalog("--store=posts") == "hive"
+    assert catalog("--store=jdbc:postgresql://db/posts") is None
+    assert catalog("--store=posts", "--conf=spark.sql.catalogImplementation=own") == "own"

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from postflow.analytics.categories import CategoryModel, learn_categories
+from postflow.analytics.categories import CategoryModel, learn_categories, propose_categories
 from postflow.analytics.themes import NO_THEME, assign_themes, describe_themes
 from postflow.sources.dataset import TABLES, read_table
 from tests.helpers import bag, dicts, frame
@@ -34,6 +34,22 @@ def test_learning_from_next_to_nothing(spark, tmp_path, row_id, expected):
     assert [row.predicted_category for row in predicted.collect()] == [expected] * 2
 
 
+def test_a_saved_model_proposes_categories_for_loaded_posts(spark, store, tmp_path):
+    examples = [
+        {"row_id": 1, "title": "oil on canvas", "category": "art"},
+        {"row_id": 2, "title": "night train", "category": "travel"},
+    ]
+    loaded = [
+        {"unique_id": "a", "title": "Canvas", "category_outlier": "painting"},
+        {"unique_id": "b", "description": "by train"},
+        {"unique_id": "c", "title": "train", "category": ["art"]},
+    ]
+    learn_categories(frame(spark, examples, TABLES["source_posts"]), str(tmp_path))
+    store.append(frame(spark, loaded, TABLES["loaded_posts"]), "loaded_posts")
+    proposed = propose_categories(store, str(tmp_path)).select("unique_id", "predicted_category")
+    assert dict(proposed.collect()) == {"a": "art", "b": "travel"}
+
+
 def test_themes_come_from_words_and_not_from_the_category_text(spark):
     rng = random.Random(2)
     kinds = [("art", "art")] * 600 + [("art", "Art")] * 20

@@ -40,8 +40,12 @@ def largest_share(rows):
 def test_running_totals_equal_a_plain_window_but_split_the_hot_key(skewed):
     earlier = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     value = F.col("value")
-    plain = skewed.select("*", F.zeroifnull(F.sum(value).over(earlier)), F.max(value).over(earlier))
-    sliced = with_earlier(skewed, "key", ["time"], sums={"sum": value}, maxima={"max": value})
+    folds = F.sum(value), F.max(value), F.last(value, ignorenulls=True)
+    total, highest, last = (fold.over(earlier) for fold in folds)
+    plain = skewed.select("*", F.zeroifnull(total), highest, last)
+    sliced = with_earlier(
+        skewed, "key", ["time"], sums={"sum": value}, maxima={"max": value}, latest={"last": value}
+    )
     assert bag(sliced.collect()) == bag(plain.collect())
     assert largest_share(sliced) < 0.4 < largest_share(plain)
 

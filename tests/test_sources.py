@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 from datetime import UTC, datetime
 from unittest.mock import MagicMock
 
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.schemas import LEDGER_ENTRY, LEDGER_TABLE, MESSAGE
-from postflow.session import shared_folder
+from postflow.session import cached, shared_folder
 from postflow.sources.files import set_aside
+from postflow.sources.jdbc import MAX_LISTED_KEYS, JdbcStore
 from postflow.sources.lake import FolderLake
 from postflow.sources.ledger import LoadLedger
 from postflow.sources.topic import KafkaTopic
@@ -66,6 +68,67 @@ def test_a_database_is_read_in_parallel_and_only_for_the_columns_used(spark, jdb
     assert "ReadSchema: struct<id:bigint>" in plan_of(ids)
 
 
+def repeat_a_task(store, monkeypatch, times):
+    """Commit one task's rows twice, as after a lost executor, in the next `times` writes."""
+    save, turns = store._save, iter(range(times))
+
+    def save_with_repeat(rows, table):
+        save(rows, table)
+        if next(turns, None) is not None:
+            save(rows.where(F.spark_partition_id() == 0), table)
+
+    monkeypatch.setattr(store, "_save", save_with_repeat)
+
+
+def tables_of(spark, jdbc_store):
+    listing = spark.sql(f"SHOW TABLES IN {jdbc_store._catalog}.APP")
+    return [row.tableName for row in listing.collect()]
+
+
+@pytest.mark.parametrize(("write", "expected"), [("append", 13), ("overwrite", 10)])
+def test_a_task_that_commits_twice_doubles_no_row(spark, jdbc_store, monkeypatch, write, expected):
+    copies = spark.range(10).select(F.lit("same").alias("text"))
+    jdbc_store.append(copies.limit(3), "things")
+    repeat_a_task(jdbc_store, monkeypatch, times=1)
+    getattr(jdbc_store, write)(copies, "things")
+    assert bag(jdbc_store.read("things").collect()) == bag([["same"]] * expected)
+    assert tables_of(spark, jdbc_store) == ["THINGS"]
+
+
+def test_a_database_append_that_fails_adds_nothing(spark, jdbc_store, monkeypatch):
+    jdbc_store.append(spark.range(3), "things")
+    repeat_a_task(jdbc_store, monkeypatch, times=99)
+    with pytest.raises(RuntimeError, match="repeated rows"):
+        jdbc_store.append(spark.range(10), "things")
+    assert jdbc_store.read("things").count() == 3
+    assert tables_of(spark, jdbc_store) == ["THINGS"]
+
+
+def test_a_few_keys_are_sent_to_the_database_and_many_are_not(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = JdbcStore(spark, url, {"pushDownPredicate": "true"}, connections=2)
+    database.append(spark.range(100), "things")
+    wanted = spark.range(98, 102)
+    few = database.look_up("things", wanted, ["id"], row_count=4)
+    many = database.look_up("things", wanted, ["id"], row_count=MAX_LISTED_KEYS + 1)
+    assert bag(few.collect()) == bag(many.collect()) == bag([[98], [99]])
+    assert "*In(id" in plan_of(few) and "In(id" not in plan_of(many)
+    assert database.look_up("things", wanted.limit(0), ["id"], row_count=0).isEmpty()
+
+
+def test_attached_files_are_never_changed(spark, store, tmp_path):
+    folder, rows = tmp_path / "owned_by_others", spark.range(5)
+    rows.write.parquet(str(folder))
+    before = {file: file.read_bytes() for file in folder.iterdir()}
+    store.attach("things", os.path.relpath(folder), rows.schema)
+    with pytest.raises(ValueError, match="does not own"):
+        store.append(rows, "things")
+    store.overwrite(store.read("things").where("id < 2"), "things")
+    store.append(rows, "things")
+    assert store.read("things").count() == 7
+    assert {file: file.read_bytes() for file in folder.iterdir()} == before
+
+
 def test_table_names_cannot_carry_sql(store):
     with pytest.raises(ValueError):
         store.exists("posts; DROP TABLE posts")
@@ -81,6 +144,30 @@ def test_ledger_numbers_continue_and_repeat(spark, any_store):
     assert any_store.read(LEDGER_TABLE).count() == 4
 
 
+def test_a_running_loader_reads_the_ledger_once(store, monkeypatch):
+    assert LoadLedger(store).next_number("earlier", 0) == 1
+    ledger = LoadLedger(store)
+    assert ledger.number("stream", 0) == 2
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read", MagicMock(side_effect=AssertionError))
+        assert [ledger.next_number("stream", epoch) for epoch in (1, 2)] == [3, 4]
+    assert LoadLedger(store).numbers("stream", [1, 2, 3]) == {1: 3, 2: 4, 3: 5}
+
+
+def test_cached_rows_are_computed_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(number):
+        calls.add(1)
+        return number
+
+    with cached(spark.range(10).select("id", counted("id").alias("again"))) as rows:
+        assert rows.where("again < 3").count() == 3
+        assert bag(rows.collect()) == bag((number, number) for number in range(10))
+    assert calls.value == 10
+
+
 def test_side_outputs_keep_other_runs_and_replace_replays(spark, tmp_path):
     for run_id in (None, None, "batch", "batch"):
         set_aside(spark.range(1), str(tmp_path), run_id)

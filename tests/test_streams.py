@@ -1,5 +1,6 @@
 """Streams across many micro-batches, restarts and crashes."""
 
+import json
 import random
 import time
 from datetime import timedelta
@@ -10,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postflow.plans.incremental import load_dead_letters
 from postflow.schemas import (
+    DEAD_LETTER_TABLE,
     INCREMENTAL_POST,
     INCREMENTAL_TABLE,
     LEDGER_ENTRY,
@@ -24,6 +27,7 @@ from postflow.sources.topic import FolderTopic
 from postflow.streaming import (
     archive,
     delivery,
+    intake,
     latest_versions,
     loading,
     publish_loss,
@@ -188,10 +192,45 @@ def test_dead_letters_are_listed_once(feed, any_store):
         feed.send(*(message(offset, b"\xff") for offset in offsets))
         loading.divert_dead_letters(feed.topic, any_store, feed.progress).awaitTermination()
         feed.forget_last_commit()
-    letters = any_store.read(loading.DEAD_LETTER_TABLE).select("msg_offset", "reason", "msg_value")
+    letters = any_store.read(DEAD_LETTER_TABLE).select("msg_offset", "reason", "msg_value")
     assert bag(letters.collect()) == bag((n, "bad_encoding", b"\xff") for n in (1, 2))
 
 
+def test_mended_dead_letters_are_loaded_once(feed, any_store):
+    feed.send(
+        message(1, post("loaded")),
+        message(2, post("loaded", index="5")),
+        message(3, post("mended", index=" 7 ")),
+        message(4, post("mended", index=8.0)),
+        message(5, post("hopeless", index="seven")),
+        message(6, post(None, index="9")),
+    )
+    loading.load_topic(feed.topic, any_store, feed.aside, feed.progress).awaitTermination()
+    diverting = Progress(feed.progress.checkpoint + "_letters")
+    loading.divert_dead_letters(feed.topic, any_store, diverting).awaitTermination()
+    assert [load_dead_letters(any_store) for _ in range(2)] == [2, 3]
+    table = any_store.read(INCREMENTAL_TABLE).select("unique_id", "index", "batch_id")
+    assert bag(table.collect()) == bag([("loaded", 0, 1), ("mended", 7, 2)])
+
+
+def test_requests_are_loaded_once_although_a_replay_sends_them_again(spark, feed, store):
+    def submit(first_id, *posts):
+        rows = [(first_id + n, START, json.dumps(body)) for n, body in enumerate(posts)]
+        feed.add("api_requests", rows)
+        requests, loader = feed.stream("api_requests"), Progress(f"{feed.folder}/loader")
+        intake.relay_requests(requests, feed.topic, feed.aside, feed.progress).awaitTermination()
+        loading.load_topic(feed.topic, store, f"{feed.folder}/unusable", loader).awaitTermination()
+
+    submit(1, post("a", title="first"), post("b", index=None))
+    feed.forget_last_commit()
+    submit(3, post("a"), post("b"))
+    assert sorted(row.msg_offset for row in feed.topic.read().collect()) == [1, 1, 3, 4]
+    assert [row.request_id for row in spark.read.parquet(feed.aside).collect()] == [2]
+    table = store.read(INCREMENTAL_TABLE).select("unique_id", "title", "batch_id")
+    assert bag(table.collect()) == bag([("a", "first", 1), ("b", "plain", 2)])
+    assert not (feed.folder / "unusable").exists()
+
+
 def test_a_restarted_replay_ignores_its_start_time(feed, store):
     def replay(seconds):
         start = START + timedelta(seconds=seconds)
