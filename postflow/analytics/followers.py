@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import parse_count, parse_count_old_rule
 from postflow.operators.ordered import with_earlier
+from postflow.operators.skew import HOT_KEY_ROWS, route_by_heat
 from postflow.schemas import ARRIVAL_ORDER
 
 
@@ -26,18 +27,28 @@ def old_rule_errors(records: DataFrame) -> DataFrame:
     )
 
 
-def carry_counts_forward(arrivals: DataFrame) -> DataFrame:
+def carry_counts_forward(arrivals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each arrival's `followers`: its own count, or else its poster's latest earlier one.
 
-    `origin` says which: `own`, `carried`, or `none` if there is neither.
+    `origin` says which: `own`, `carried`, or `none` if there is neither. A poster with more than
+    `hot_rows` arrivals is spread over several tasks.
     """
     own, carried = F.col("own"), F.col("carried")
+    lendable = F.when(F.col("poster_name").isNotNull(), own)
+
+    def in_one_task(counts: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("poster_name").orderBy(*ARRIVAL_ORDER)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn("carried", F.last(lendable, ignorenulls=True).over(earlier))
+
+    def in_slices(counts: DataFrame) -> DataFrame:
+        return with_earlier(counts, "poster_name", ARRIVAL_ORDER, latest={"carried": lendable})
+
     counts = arrivals.select(
         "poster_name", *ARRIVAL_ORDER, parse_count(F.col("follower_count")).alias("own")
     )
-    lendable = F.when(F.col("poster_name").isNotNull(), own)
     origin = F.when(own.isNotNull(), "own").when(carried.isNotNull(), "carried").otherwise("none")
-    return with_earlier(counts, "poster_name", ARRIVAL_ORDER, latest={"carried": lendable}).select(
+    return route_by_heat(counts, ["poster_name"], in_one_task, in_slices, hot_rows).select(
         "arrival_id",
         "poster_name",
         F.coalesce(own, carried).alias("followers"),

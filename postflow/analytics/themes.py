@@ -42,13 +42,16 @@ def assign_themes(arrivals: DataFrame) -> DataFrame:
     to the group that its terms speak for most. One that merely misspells a listed category has no
     such terms, and gets `NO_THEME`. The number of themes follows from the data.
     """
-    posts = first_arrivals(arrivals, "category", "title", "description", "tag_list").select(
+    worded = first_arrivals(arrivals, "category", "title", "description", "tag_list").select(
         KEY, "category", has_listed_category().eqNullSafe(True).alias("is_listed"), post_terms()
     )
-    with cached(posts):
-        vocabulary = _novel_terms(posts).toArrow()
+    with cached(worded) as posts:
         unlisted = materialize(posts.where(~F.col("is_listed")))
-    themes = _group_terms(_correlations(unlisted, vocabulary["term"].to_pylist()))
+        # One text that is reposted many times is no theme, so each counts once for the model.
+        examples = materialize(unlisted.select("is_listed", "terms").distinct())
+        background = posts.where("is_listed").select(*examples.columns)
+        vocabulary = _novel_terms(background.union(examples)).toArrow()
+    themes = _group_terms(_correlations(examples, vocabulary["term"].to_pylist()))
     model = arrivals.sparkSession.createDataFrame(
         vocabulary.append_column("theme_no", pa.array(themes, pa.int32()))
     )

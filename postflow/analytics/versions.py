@@ -5,42 +5,75 @@ Contents are compared by digest, so descriptions are read once and never shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.analytics.posts import keyed
 from postflow.functions.digests import content_digest, shortened
 from postflow.functions.text import if_listed
 from postflow.operators.ordered import with_earlier
+from postflow.operators.skew import HOT_KEY_ROWS, route_by_heat
 from postflow.plans.cleaning import is_fit_for_snapshot
 from postflow.schemas import ARRIVAL_ORDER, CATEGORIES, CONTENT_FIELDS, KEY, SNAPSHOT_FIELDS
-from postflow.session import cached
+from postflow.session import cached, materialize
 
 _SHOWN = ("title", "follower_count", "category")
 
 
-def version_history(arrivals: DataFrame) -> DataFrame:
+def version_history(arrivals: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One dated row per run of equal content in a key's arrivals; the last has no `valid_to`.
 
-    The first pass finds the arrivals that open a version. In the second, each version is closed
-    by the next opening, or by a marker placed after the key's last arrival.
+    A key with more than `hot_rows` arrivals is spread over several tasks.
     """
     content = content_digest(CONTENT_FIELDS).alias("content")
-    with cached(keyed(arrivals).select(KEY, *ARRIVAL_ORDER, content, *_SHOWN)) as rows:
+    rows = keyed(arrivals).select(KEY, *ARRIVAL_ORDER, content, *_SHOWN)
+    return route_by_heat(rows, [KEY], _versions_in_one_task, _versions_in_slices, hot_rows)
+
+
+def _versions_in_one_task(rows: DataFrame) -> DataFrame:
+    """One shuffle: find the arrivals that open a version, and let each look at the next."""
+    in_order = Window.partitionBy(KEY).orderBy(*ARRIVAL_ORDER)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = rows.withColumns(
+        {
+            "before": F.lag("content").over(in_order),
+            "place": F.row_number().over(in_order) - 1,
+            "end": F.count("*").over(whole_key),
+        }
+    )
+    return compared.where("content IS DISTINCT FROM before").select(
+        KEY,
+        F.row_number().over(in_order).cast("bigint").alias("version_no"),
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("arrivals"),
+        *_SHOWN,
+    )
+
+
+def _versions_in_slices(rows: DataFrame) -> DataFrame:
+    """The same from running totals, which can only look back.
+
+    So each version is reported by the next opening, or by a marker after the key's last arrival.
+    """
+    with cached(rows) as digested:
+        end_markers = materialize(digested.groupBy(KEY).agg(F.count("*").alias("place")))
         compared = with_earlier(
-            rows, KEY, ARRIVAL_ORDER, sums={"place": F.lit(1)}, latest={"before": F.col("content")}
+            digested,
+            KEY,
+            ARRIVAL_ORDER,
+            sums={"place": F.lit(1)},
+            latest={"before": F.col("content")},
         )
-    openings = compared.where("content IS DISTINCT FROM before").select(
-        KEY, "place", "arrived_at", *_SHOWN
-    )
-    end_markers = keyed(arrivals).groupBy(KEY).agg(F.count("*").alias("place"))
+    opening = ("place", "arrived_at", *_SHOWN)
+    openings = compared.where("content IS DISTINCT FROM before").select(KEY, *opening)
     with cached(openings.unionByName(end_markers, allowMissingColumns=True)) as boundaries:
         closed = with_earlier(
             boundaries,
             KEY,
             ["place"],
             sums={"version_no": F.lit(1)},
-            latest={"opening": F.struct("place", "arrived_at", *_SHOWN)},
+            latest={"opening": F.struct(*opening)},
         )
     return closed.where("version_no > 0").select(
         KEY,

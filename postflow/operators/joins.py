@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Both broadcasts below carry 64-bit key hashes, so these row limits also bound their bytes.
+from postflow.operators.skew import HOT_KEY_ROWS, hot_keys
+
+# Probed keys are broadcast as 64-bit hashes, so this also bounds their bytes.
 MAX_PROBED_KEYS = 1_000_000
-MAX_SALTED_KEYS = 10_000
 
-ROWS_PER_SALT = 10_000
+# More salts than tasks even out the salts that happen to share a task.
+_SALTS_PER_TASK = 8
 
 
 def rows_near_keys(
@@ -38,33 +40,29 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key, spreading hot keys over many tasks.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A key gets one salt for every
     `rows_per_salt` of its rows and its lookup row is copied once per salt, so ordinary keys cost
-    nothing extra. Keys beyond the `MAX_SALTED_KEYS` most frequent are joined unsalted; none of
-    them can hold more than that fraction of the rows.
+    nothing extra. The keys of `rows` are counted at once, in a pass of their own.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = F.broadcast(
-        rows.groupBy(key_hash.alias("hot_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), "hot_hash")
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot = hot_keys(rows, keys, over=rows_per_salt)
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(8 * tasks))
+    wanted_salts = F.coalesce(F.ceil(F.col("hot_rows") / rows_per_salt), F.lit(1))
+    salts = F.least(wanted_salts, F.lit(_SALTS_PER_TASK * tasks))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot, key_hash == F.col("hot_hash"), "left")
+    def with_heat(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.xxhash64(*keys) == F.col("hot_hash"), "left")
 
     # The input partition parts identical rows and, unlike a random number, survives a retry.
     spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = with_salts(rows).select(*rows.columns, F.pmod(spread, salts).alias("salt"))
-    copied = with_salts(lookup).select(
+    salt = F.when(salts > 1, F.pmod(spread, salts)).otherwise(0)
+    salted = with_heat(rows).select(*rows.columns, salt.alias("salt"))
+    copied = with_heat(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     )
     return salted.join(copied, [*keys, "salt"], how).drop("salt")

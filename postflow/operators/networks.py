@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import salted_join
-from postflow.session import materialize
+from postflow.session import cached, materialize
 
 ITEMS_PER_BLOCK = 64
 MAX_BROADCAST_BYTES = 64 << 20
@@ -77,8 +77,7 @@ def page_rank(
         directed = directed.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "node")
 
     scores = nodes.withColumn("score", F.lit(even_share))
-    edges = directed.persist()
-    try:
+    with cached(directed, keep_partitioning=True) as edges:
         for iteration in range(1, iterations + 1):
             offers = scores.selectExpr("node AS source", "score / weight AS offer")
             if scores_are_small:
@@ -93,6 +92,4 @@ def page_rank(
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
-    finally:
-        edges.unpersist()
     return scores.drop("weight")

@@ -15,6 +15,7 @@ from postflow.plans.snapshot import clean_snapshot, load_raw_snapshot, rebuild_s
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace, given_lake, instalments
 from postflow.schemas import LAKE_OBJECT, SNAPSHOT_FIELDS, SNAPSHOT_TABLE, WIRE_POST, joined, only
+from postflow.sources.lake import records_in
 from postflow.streaming.archive import REFRESHED_TABLE, refresh_snapshot
 
 
@@ -95,8 +96,9 @@ def lake_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     space = Workspace(spark, sf_dir)
     compact_lake(given_lake(spark, sf_dir), space.lake)
     day = F.regexp_extract("_metadata.file_path", "stored_day=([^/]+)/[^/]+$", 1).cast("date")
-    records = spark.read.text(space.lake.path, recursiveFileLookup=True)
-    texts = records.groupBy(day.alias("stored_day"), F.col("value").alias("record_text"))
+    lines = spark.read.text(space.lake.path, recursiveFileLookup=True)
+    records = records_in(lines.select(day, "value").toDF("stored_day", "raw_text"))
+    texts = records.groupBy("stored_day", F.col("raw_text").alias("record_text"))
     return texts.agg(F.count("*").alias("copies"))
 
 

@@ -56,11 +56,7 @@ class Workspace:
 
     def unpack(self, objects: DataFrame) -> FolderLake:
         """The lake, after writing the text of `objects` into it as files."""
-        # A reader drops a byte order mark that opens a file, so no object's may land there.
-        text = F.col("body")
-        opens_with_mark = text.startswith("\N{BYTE ORDER MARK}")
-        guarded = F.when(opens_with_mark, F.concat(F.lit("\n"), text)).otherwise(text)
-        self.lake.add(objects.select(guarded))
+        self.lake.add(objects.select("body"))
         return self.lake
 
 

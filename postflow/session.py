@@ -73,19 +73,20 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Yield a copy of `rows` that several actions can read while it is computed only once.
 
     Blocks lost with an executor are computed again. Each row is held as a single struct, because
-    trying to compress free text column by column takes longer than parsing it did.
+    trying to compress free text column by column takes longer than parsing it did. That hides
+    from Spark which key the rows are partitioned by, so `keep_partitioning` does without it.
     """
-    packed = rows.select(F.struct("*").alias("row"))
-    with defaults(rows.sparkSession, _ADAPTIVE_CACHE):
-        packed.persist()
+    held = rows if keep_partitioning else rows.select(F.struct("*").alias("row"))
+    with defaults(rows.sparkSession, {} if keep_partitioning else _ADAPTIVE_CACHE):
+        held.persist()
     try:
-        yield packed.select("row.*")
+        yield held if keep_partitioning else held.select("row.*")
     finally:
-        packed.unpersist()
+        held.unpersist()
 
 
 def new_run_id() -> str:

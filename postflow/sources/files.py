@@ -2,27 +2,60 @@
 
 from __future__ import annotations
 
+import logging
+import secrets
 import time
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from postflow.session import new_run_id
+from postflow.session import defaults, new_run_id
+
+logger = logging.getLogger(__name__)
+
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
+
+def own_tasks_only(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which to append `rows` to a folder that an earlier job may have been killed in.
+
+    Finished tasks wait in `_temporary/<attempt>`, and a job commits all that it finds there. With
+    the default attempt, always 0, it would add the killed job's rows to its own.
+    """
+    return defaults(rows.sparkSession, {_ATTEMPT_SETTING: str(secrets.randbits(30) + 1)})
+
+
+def not_yet_in(folder: str, rows: DataFrame, file_format: str) -> DataFrame:
+    """`rows`, less those that an earlier try has already written to `folder`."""
+    if not exists(rows.sparkSession, folder):
+        return rows
+    return rows.exceptAll(rows.sparkSession.read.load(folder, file_format, rows.schema))
 
 
 def set_aside(rows: DataFrame, folder: str, run_id: str | None = None) -> DataFrame:
     """Write rows that leave the main path to `folder/run=<run_id>` and return them as stored.
 
     Every run has a subfolder of its own, so earlier runs are kept and `folder` reads as one
-    Parquet table. A micro-batch passes its own name, so that its replay replaces its first try.
+    Parquet table. A micro-batch passes its own name, so that its replay only adds what is missing.
     """
     path = f"{folder}/run={run_id or new_run_id()}"
-    rows.write.parquet(path, mode="overwrite" if run_id else "errorifexists")
+    with own_tasks_only(rows):
+        not_yet_in(path, rows, "parquet").write.parquet(path, mode="append")
+    logger.info("Wrote the side output %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, at most `max_files` per micro-batch."""
+    # By default, a new file is skipped if it is dated a week before the newest one seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
@@ -31,8 +64,7 @@ def stream_parquet(
     if file_system.getFileStatus(location).isFile():
         # A file stream refuses the path of a file, but takes a glob that matches only that file.
         path = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
-    limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return file_stream(spark, max_files).schema(schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from postflow.sources.store import TableStore
 
+logger = logging.getLogger(__name__)
+
 # Up to this many keys are sent along with the query, so that the database can use its index.
 MAX_LISTED_KEYS = 2_000
 
@@ -75,10 +78,6 @@ class JdbcStore(TableStore):
             found = found.where(F.col(key).isin({row[key] for row in wanted}))
         return found
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        self.create(table, rows.schema.toNullable())
-        super().append(rows, table)
-
     def _local(self, table: str) -> str:
         return table.upper() if self._is_derby else table
 
@@ -105,7 +104,10 @@ class JdbcStore(TableStore):
             "numPartitions": str(self._connections),
         }
 
-    def _write_new(self, rows: DataFrame, table: str) -> None:
+    def _create(self, table: str, schema: StructType) -> None:
+        self.overwrite(self.spark.range(0).select().to(schema), table)
+
+    def _stage(self, rows: DataFrame, table: str) -> None:
         # Without a shuffle, the limit on connections would also throttle the work before it.
         shares = self._storable(rows).repartition(self._connections)
         # Every try of a task gives out the same numbers, so a repeat shows as a number used twice.
@@ -117,12 +119,13 @@ class JdbcStore(TableStore):
             if row_count == number_count:
                 self.spark.sql(f"ALTER TABLE {self._qualified(table)} DROP COLUMN {_ROW_NO}")
                 return
+            logger.warning("A retried task repeated rows in %s; writing it again", table)
             self._drop(table)
         raise RuntimeError(f"Retried tasks repeated rows in every attempt to write {table}")
 
     def _append(self, rows: DataFrame, table: str) -> None:
         with self._staging(table) as staged:
-            self._write_new(rows, staged)
+            self._stage(rows, staged)
             self._copy(staged, table, self._storable(rows).columns)
 
     def _storable(self, rows: DataFrame) -> DataFrame:

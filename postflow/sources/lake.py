@@ -15,6 +15,7 @@ from postflow.functions.times import in_utc
 from postflow.operators.rows import flatten_struct
 from postflow.schemas import LAKE_OBJECT, WIRE_POST
 from postflow.session import new_run_id
+from postflow.sources import files
 
 RECORD_SUFFIX = ".json"
 
@@ -85,31 +86,38 @@ class FolderLake(Lake):
     def lines(self) -> DataFrame:
         # Within a task the id rises from line to line; the block start orders a file's splits.
         order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-        files = self.spark.read.options(**_RECORD_FILES).text(self.path)
-        return files.select(*_origin(), order.alias("line_order"), _line())
+        text = self.spark.read.options(**_RECORD_FILES).text(self.path)
+        return text.select(*_origin(), order.alias("line_order"), _line())
 
     def stream_lines(self, max_files: int | None = None) -> DataFrame:
         """The lines of each file once, as files appear, at most `max_files` per micro-batch."""
-        limit = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
-        reader = self.spark.readStream.options(**_RECORD_FILES, **limit)
+        reader = files.file_stream(self.spark, max_files).options(**_RECORD_FILES)
         return reader.text(self.path).select(*_origin(), _line())
 
     def add(self, lines: DataFrame, run_id: str | None = None) -> FolderLake:
         """Write one text column to a new subfolder, many lines to a file, and return that part.
 
-        A micro-batch passes its own name, so that its replay replaces its first try.
+        A micro-batch passes its own name, so that its replay only adds what is missing. Files
+        that readers may already have listed are never replaced.
         """
         part = FolderLake(self.spark, f"{self.path}/{run_id or new_run_id()}")
-        self._writer(lines).mode("overwrite" if run_id else "errorifexists").text(part.path)
+        missing = files.not_yet_in(part.path, lines.toDF("raw_text"), "text")
+        with files.own_tasks_only(missing):
+            self._writer(missing).mode("append").text(part.path)
         return part
 
     def replace_folders(self, lines: DataFrame, column: str) -> None:
-        """Write lines to a subfolder per value of `column`, leaving other subfolders alone."""
+        """Write `raw_text` to a subfolder per value of `column`, leaving other subfolders alone."""
         writer = self._writer(lines).partitionBy(column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(self.path)
 
     def _writer(self, lines: DataFrame) -> DataFrameWriter:
-        return lines.write.option("compression", "gzip" if self.compressed else "none")
+        # A reader drops a byte order mark that opens a file, so a blank line goes before one.
+        text = F.col("raw_text")
+        has_mark = text.startswith("\N{BYTE ORDER MARK}")
+        guarded = F.when(has_mark, F.concat(F.lit("\n"), text)).otherwise(text)
+        writer = lines.withColumn("raw_text", guarded).write
+        return writer.option("compression", "gzip" if self.compressed else "none")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from postflow.operators.joins import rows_near_keys
 from postflow.sources import files
 
+logger = logging.getLogger(__name__)
+
 _REPLACED = "__replaced"
 
 
@@ -36,7 +39,7 @@ class TableStore(ABC):
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
         if not self.exists(table):
-            self._write_new(self.spark.range(0).select().to(schema), table)
+            self._create(table, schema.toNullable())
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """All rows. A database is read in parallel ranges of the integer column `split_by`."""
@@ -56,12 +59,12 @@ class TableStore(ABC):
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows, once even if tasks are retried, matching columns by name.
 
-        A missing table is created.
+        A missing table is created first, so that a killed job leaves no rows outside of a table.
         """
-        if holder := self._holder(table):
-            self._append(rows, holder)
-        else:
-            self._write_new(rows, table)
+        holder = self._holder(table)
+        if holder is None:
+            self.create(table, rows.schema)
+        self._append(rows, holder or table)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace a table's rows and columns. `rows` may be computed from that very table.
@@ -71,12 +74,13 @@ class TableStore(ABC):
         """
         replaced = table + _REPLACED
         with self._staging(table) as staged:
-            self._write_new(rows, staged)
+            self._stage(rows, staged)
             if self._has(table):
                 self._drop(replaced)
                 self._rename(table, replaced)
             self._rename(staged, table)
         self._drop(replaced)
+        logger.info("Wrote the table %s", table)
 
     @contextmanager
     def _staging(self, table: str) -> Iterator[str]:
@@ -113,8 +117,12 @@ class TableStore(ABC):
         """The rows of a table that exists."""
 
     @abstractmethod
-    def _write_new(self, rows: DataFrame, table: str) -> None:
-        """Create a table from `rows`."""
+    def _create(self, table: str, schema: StructType) -> None:
+        """Create an empty table in one step."""
+
+    @abstractmethod
+    def _stage(self, rows: DataFrame, table: str) -> None:
+        """Write `rows` to a new table, which nothing else reads until it is complete."""
 
     @abstractmethod
     def _append(self, rows: DataFrame, table: str) -> None:
@@ -159,10 +167,14 @@ class CatalogStore(TableStore):
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))
 
-    def _write_new(self, rows: DataFrame, table: str) -> None:
+    def _create(self, table: str, schema: StructType) -> None:
+        self.spark.catalog.createTable(self._qualified(table), source="parquet", schema=schema)
+
+    def _stage(self, rows: DataFrame, table: str) -> None:
         rows.write.saveAsTable(self._qualified(table), format="parquet")
 
     def _append(self, rows: DataFrame, table: str) -> None:
         if table.removesuffix(_REPLACED) in self._attached:
             raise ValueError(f"{table} is attached to files that this store does not own")
-        rows.write.saveAsTable(self._qualified(table), format="parquet", mode="append")
+        with files.own_tasks_only(rows):
+            rows.write.saveAsTable(self._qualified(table), format="parquet", mode="append")

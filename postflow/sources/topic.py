@@ -122,7 +122,8 @@ class FolderTopic(Topic):
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that already have a position."""
-        messages.select(*MESSAGE.names).write.parquet(self.path, mode="append")
+        with files.own_tasks_only(messages):
+            messages.select(*MESSAGE.names).write.parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
         """Every delivery so far, as a table."""
@@ -133,8 +134,11 @@ class FolderTopic(Topic):
 
     def stream_from(self, start: datetime | None, checkpoint: str) -> DataFrame:
         saved = f"{checkpoint}/start_offsets"
-        if not files.exists(self.spark, f"{saved}/_SUCCESS"):
-            self._start_offsets(start).write.parquet(saved, mode="overwrite")
+        if not files.matching(self.spark, f"{saved}/part-*"):
+            # One file, with a row per partition, is either saved whole or not at all.
+            found = self._start_offsets(start).repartition(1)
+            with files.own_tasks_only(found):
+                found.write.parquet(saved, mode="append")
         offsets = self.spark.read.schema("msg_partition int, start_offset bigint").parquet(saved)
         return (
             self.stream()
@@ -148,8 +152,8 @@ class FolderTopic(Topic):
         spool = files.ensure_folder(self.spark, f"{checkpoint}/spool")
         self._spool_backlog(spool, max_rows)
         files.date_in_order(self.spark, files.matching(self.spark, f"{spool}/*/part-*"))
-        reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true")
-        return reader.options(maxFilesPerTrigger="1", maxFileAge="3650d").parquet(spool)
+        reader = files.file_stream(self.spark, max_files=1).option("recursiveFileLookup", "true")
+        return reader.schema(MESSAGE).parquet(spool)
 
     def drop_redeliveries(self, stream: DataFrame) -> DataFrame:
         # A copy keeps its original's time, so a watermark would also drop late originals.
@@ -177,4 +181,5 @@ class FolderTopic(Topic):
         number = F.call_function("div", F.col("rank"), F.lit(max_rows)) + len(spooled)
         portions = ranked.withColumn("portion", F.format_string("%012d", number)).drop("rank")
         portioned = backlog.join(portions, list(MESSAGE_POSITION)).repartition("portion")
-        portioned.write.parquet(spool, mode="append", partitionBy="portion")
+        with files.own_tasks_only(portioned):
+            portioned.write.parquet(spool, mode="append", partitionBy="portion")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.session import defaults
 from postflow.sources import files
 
+logger = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 
@@ -41,7 +45,7 @@ class MicroBatch:
         return f"{self.stream_id}-{self.epoch:010d}"
 
     def set_aside(self, rows: DataFrame, folder: str) -> None:
-        """Write a side output that a replay replaces. Most micro-batches have none to write."""
+        """Write a side output, once even if replayed. Without rows, no folder is made."""
         if not rows.isEmpty():
             files.set_aside(rows, folder, self.name)
 
@@ -61,8 +65,10 @@ def micro_batch_sink(
 
     def on_batch(rows: DataFrame, epoch: int) -> None:
         nonlocal is_first
-        handle(rows, MicroBatch(stream_id.result(), epoch, may_be_replay=is_first))
+        batch, began = MicroBatch(stream_id.result(), epoch, is_first), time.monotonic()
+        handle(rows, batch)
         is_first = False
+        logger.info("Micro-batch %s took %.1f s", batch.name, time.monotonic() - began)
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)

@@ -15,6 +15,7 @@ from postflow.operators.networks import co_occurrences, page_rank
 from postflow.operators.ordered import with_earlier
 from postflow.operators.picking import page_rows, sample_with_replacement
 from postflow.operators.rows import dedup_by_key, top_per_group
+from postflow.operators.skew import route_by_heat
 from tests import plain_rules
 from tests.helpers import bag, frame, plan_of
 
@@ -50,6 +51,21 @@ def test_running_totals_equal_a_plain_window_but_split_the_hot_key(skewed):
     assert largest_share(sliced) < 0.4 < largest_share(plain)
 
 
+def test_only_hot_keys_take_the_hot_route(skewed):
+    def routes(over):
+        routed = route_by_heat(
+            skewed,
+            ["key"],
+            lambda rows: rows.withColumn("is_hot", F.lit(False)),
+            lambda rows: rows.withColumn("is_hot", F.lit(True)),
+            over,
+        ).collect()
+        assert bag(row[:-1] for row in routed) == bag(skewed.collect())
+        return {row.key for row in routed if row.is_hot}
+
+    assert [routes(over) for over in (100, 1_000, 10_000)] == [{"hot", None}, {"hot"}, set()]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = frame(spark, [("hot", 1), ("k3", 2), ("absent", 3), (None, 4)], "key string, n int")

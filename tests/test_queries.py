@@ -2,7 +2,10 @@
 
 import pytest
 
+from postflow.analytics.followers import carry_counts_forward
+from postflow.analytics.versions import version_history
 from postflow.queries.catalog import QUERIES
+from postflow.sources.dataset import read_table
 from tests.expected import assert_result
 from tests.helpers import plan_of
 
@@ -16,3 +19,18 @@ def test_query(spark, request, name, data):
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_step not in plan
     assert_result(name, result, folder)
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("hot_rows", [0, 50])
+@pytest.mark.parametrize("data", ["usual_data", "awkward_data"])
+@pytest.mark.parametrize(
+    ("name", "report"),
+    [
+        ("post_version_history", version_history),
+        ("follower_count_carry_forward", carry_counts_forward),
+    ],
+)
+def test_splitting_hot_keys_changes_no_result(spark, request, name, report, data, hot_rows):
+    folder = request.getfixturevalue(data)
+    assert_result(name, report(read_table(spark, folder, "post_arrivals"), hot_rows), folder)

@@ -15,8 +15,9 @@ from postflow.sources.files import set_aside
 from postflow.sources.jdbc import MAX_LISTED_KEYS, JdbcStore
 from postflow.sources.lake import FolderLake
 from postflow.sources.ledger import LoadLedger
-from postflow.sources.topic import KafkaTopic
+from postflow.sources.topic import FolderTopic, KafkaTopic
 from tests.helpers import bag, dicts, frame, plan_of
+from tests.made_up import message
 
 TYPES = "id bigint, index int, text string, tags array<string>, at timestamp_ntz, data binary"
 ROWS = [
@@ -116,6 +117,39 @@ def test_a_few_keys_are_sent_to_the_database_and_many_are_not(spark):
     assert database.look_up("things", wanted.limit(0), ["id"], row_count=0).isEmpty()
 
 
+def leave_uncommitted_task(folder):
+    """Leave a copy of a folder's rows where a job that is killed leaves its finished tasks."""
+    task = folder / "_temporary" / "0" / "task_202403040000_0001_m_000000"
+    task.mkdir(parents=True)
+    for file in folder.glob("part-*"):
+        (task / file.name.replace("part-", "part-killed-")).write_bytes(file.read_bytes())
+
+
+def test_an_append_does_not_commit_what_a_killed_job_left(spark, store, tmp_path):
+    rows = frame(spark, [message(1, b"x")], MESSAGE)
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    store.append(rows, "things")
+    topic.append(rows)
+    leave_uncommitted_task(tmp_path / "tables" / "things")
+    leave_uncommitted_task(tmp_path / "topic")
+    store.append(rows, "things")
+    topic.append(rows)
+    assert (store.read("things").count(), topic.read().count()) == (2, 2)
+
+
+def test_a_replay_completes_its_folder_and_keeps_the_files_in_it(spark, tmp_path):
+    lake, folder = FolderLake(spark, str(tmp_path)), tmp_path / "batch"
+    lines = frame(spark, [("same",), ("same",), ("other",)], "text string")
+    lake.add(lines.where("text = 'same'").limit(1), "batch")
+    (folder / "_SUCCESS").unlink()
+    leave_uncommitted_task(folder)
+    first_files = set(folder.glob("part-*"))
+    for _ in range(2):
+        lake.add(lines, "batch")
+        assert bag(lake.lines().select("raw_text").collect()) == bag(lines.collect())
+    assert first_files <= set(folder.glob("part-*"))
+
+
 def test_attached_files_are_never_changed(spark, store, tmp_path):
     folder, rows = tmp_path / "owned_by_others", spark.range(5)
     rows.write.parquet(str(folder))
@@ -168,7 +202,7 @@ def test_cached_rows_are_computed_once(spark):
     assert calls.value == 10
 
 
-def test_side_outputs_keep_other_runs_and_replace_replays(spark, tmp_path):
+def test_side_outputs_keep_every_run_but_no_replay(spark, tmp_path):
     for run_id in (None, None, "batch", "batch"):
         set_aside(spark.range(1), str(tmp_path), run_id)
     assert spark.read.parquet(str(tmp_path)).count() == 3
@@ -198,6 +232,15 @@ def test_a_folder_lake_reads_record_files_line_by_line(spark, tmp_path):
     assert {record["stored_at"] for record in records} == {stored_at}
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    marked = "\N{BYTE ORDER MARK}{}"
+    line = frame(spark, [(marked, 1)], "raw_text string, day int")
+    lake = FolderLake(spark, str(tmp_path))
+    lake.add(line.select("raw_text"))
+    lake.replace_folders(line, "day")
+    assert [record.raw_text for record in lake.scan().collect()] == [marked] * 2
+
+
 def test_plain_and_compressed_files_make_one_lake(spark, tmp_path):
     line = spark.range(1).select(F.lit(json.dumps({"index": 1})))
     for compressed in (False, True):

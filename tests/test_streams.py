@@ -1,6 +1,7 @@
 """Streams across many micro-batches, restarts and crashes."""
 
 import json
+import os
 import random
 import time
 from datetime import timedelta
@@ -180,6 +181,8 @@ def test_refresh_reads_each_file_once_and_merges_distant_repeats(spark, feed, an
     (folder / "one.json").write_text(line % "1k" * 3)
     assert refresh() == 3
     (folder / "two.json").write_text(line % "1k" + line % "1000")
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(folder / "two.json", (a_year_ago, a_year_ago))
     assert refresh() == 2
     feed.forget_last_commit()
     refresh()
