@@ -21,6 +21,10 @@ logger = logging.getLogger(__name__)
 
 # The vocabulary bounds the model, which every task receives: one number per term and category.
 _VOCABULARY_SIZE = 1 << 17
+
+# Terms on fewer than one in this many posts are dropped before the vocabulary is gathered.
+_RAREST_TERM_ONE_IN = 100_000
+
 _SMOOTHING = 0.3
 _HELD_OUT_ONE_IN = 5
 
@@ -52,17 +56,22 @@ class CategoryModel:
     def train(cls, posts: DataFrame) -> CategoryModel | None:
         """Learn from the posts that have a listed category; `None` if there are none."""
         labelled = posts.where(has_listed_category())
-        labels = sorted(label for (label,) in labelled.select("category").distinct().collect())
-        if not labels:
+        sizes = dict(labelled.groupBy("category").count().collect())
+        if not sizes:
             return None
+        labels, min_posts = sorted(sizes), sum(sizes.values()) // _RAREST_TERM_ONE_IN + 1
         label_no = F.array_position(F.lit(labels), F.col("category")) - 1
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE),
+            CountVectorizer(
+                inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min_posts
+            ),
             NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
         ]
+        # Each task sends on a whole model's worth of counts, so there is only one for each core.
+        cores = posts.sparkSession.sparkContext.defaultParallelism
         with cached(labelled.select(_model_input(), label_no.alias("label"))) as examples:
-            return cls(Pipeline(stages=stages).fit(examples))
+            return cls(Pipeline(stages=stages).fit(examples.coalesce(cores)))
 
     @classmethod
     def load(cls, path: str) -> CategoryModel:

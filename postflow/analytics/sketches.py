@@ -21,11 +21,12 @@ KEY_SCREEN_TABLE = "loaded_key_screen"
 _HLL_PRECISION = 14
 _DAY_SUMMARY = "arrivals bigint, key_sketch binary, poster_sketch binary, arrival_day date"
 
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 5_000
+# A quantile sketch of this size takes about 100 kB, and its ranks are off by under 0.1%.
+_KLL_SIZE = 4_096
 
 # With this many counters, a frequency is off by less than 0.1% of all rows.
 _TRACKED_VALUES = 3_000
+
 _MERGE_GROUPS = 256
 
 
@@ -33,17 +34,27 @@ def _arrival_day() -> Column:
     return F.col("arrived_at").cast("date").alias("arrival_day")
 
 
+def _merge_group() -> Column:
+    """Groups the tasks, whose sketches are merged in two levels so that no task gets them all."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+
+
 def summarise_days(arrivals: DataFrame, folder: str) -> None:
     """Store a row count and HyperLogLog sketches for each day. Other days' summaries are kept."""
 
     def sketch(name: str) -> Column:
         # Sketches skip the empty text, which is a key and a name like any other.
-        return F.hll_sketch_agg(F.concat(F.lit(":"), name), _HLL_PRECISION)
+        return F.hll_sketch_agg(F.concat(F.lit(":"), name), _HLL_PRECISION).alias(name)
 
-    summaries = arrivals.groupBy(_arrival_day()).agg(
-        F.count("*").alias("arrivals"),
-        sketch(KEY).alias("key_sketch"),
-        sketch("poster_name").alias("poster_sketch"),
+    summaries = (
+        arrivals.groupBy(_arrival_day(), _merge_group())
+        .agg(F.count("*").alias("rows"), sketch(KEY), sketch("poster_name"))
+        .groupBy("arrival_day")
+        .agg(
+            F.sum("rows").alias("arrivals"),
+            F.hll_union_agg(KEY).alias("key_sketch"),
+            F.hll_union_agg("poster_name").alias("poster_sketch"),
+        )
     )
     writer = summaries.write.partitionBy("arrival_day").option("partitionOverwriteMode", "dynamic")
     writer.parquet(ensure_folder(arrivals.sparkSession, folder), mode="overwrite")
@@ -51,6 +62,13 @@ def summarise_days(arrivals: DataFrame, folder: str) -> None:
 
 def distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct posts and posters per day, per week and overall, from the stored summaries alone."""
+
+    def estimate(sketches: str) -> Column:
+        # A sketch's estimate depends on the order its values came in, until it is merged with
+        # another full one. Merging it with itself makes equal sets of values give equal estimates.
+        merged = F.hll_union_agg(sketches)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
     day = F.col("arrival_day")
     summaries = spark.read.schema(_DAY_SUMMARY).parquet(folder)
     starts = {"day": day, "week": week_start(day), "all": summaries.agg(F.min(day)).scalar()}
@@ -60,8 +78,8 @@ def distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("arrivals").alias("arrivals"),
-            F.hll_sketch_estimate(F.hll_union_agg("key_sketch")).alias("post_keys"),
-            F.hll_sketch_estimate(F.hll_union_agg("poster_sketch")).alias("posters"),
+            estimate("key_sketch").alias("post_keys"),
+            estimate("poster_sketch").alias("posters"),
         )
     )
 
@@ -70,16 +88,22 @@ def delay_quantiles(arrivals: DataFrame, percents: Sequence[int] = (50, 95, 99))
     """Per day, estimated percentiles and the exact maximum of the time from sending to arrival."""
     micros = micros_between(F.col("sent_at"), F.col("arrived_at"))
     delay = whole_spans(micros, timedelta(milliseconds=1)).alias("delay")
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx("delay", shares, _QUANTILE_ACCURACY)
+    shares = F.lit([percent / 100 for percent in percents])
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), shares)
     return (
         arrivals.where(F.col("sent_at").isNotNull())
         .select(_arrival_day(), delay)
+        .groupBy("arrival_day", _merge_group())
+        .agg(
+            F.count("*").alias("rows"),
+            F.kll_sketch_agg_bigint("delay", _KLL_SIZE).alias("sketch"),
+            F.max("delay").alias("longest"),
+        )
         .groupBy("arrival_day")
         .agg(
-            F.count("*").alias("arrivals"),
+            F.sum("rows").alias("arrivals"),
             *[quantiles[place].alias(f"p{percent}_ms") for place, percent in enumerate(percents)],
-            F.max("delay").alias("max_ms"),
+            F.max("longest").alias("max_ms"),
         )
     )
 
@@ -92,11 +116,10 @@ def hot_values(
     """The values of each field that an estimated `min_share` of all rows hold, in one pass.
 
     The default lies midway between 0.5% and 1%, far from both compared with the sketch's error.
-    The tasks' sketches are merged in two levels, so that no task receives all of them.
     """
     tracked = F.lit(_TRACKED_VALUES)
     sketches = [F.call_function("approx_top_k_accumulate", name, tracked) for name in fields]
-    groups = arrivals.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+    groups = arrivals.groupBy(_merge_group()).agg(
         F.count("*").alias("rows"), *[sketch.alias(name) for name, sketch in zip(fields, sketches)]
     )
 

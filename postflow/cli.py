@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.analytics.categories import learn_categories, propose_categories
 from postflow.plans import incremental, ingest, lake_upkeep, repairs, snapshot
 from postflow.queries.catalog import QUERIES
+from postflow.schemas import SOURCE_TABLE
 from postflow.session import build_session
 from postflow.sources.dataset import TABLES
 from postflow.sources.files import stream_parquet
@@ -111,19 +112,27 @@ def open_store(spark: SparkSession, location: str) -> TableStore:
     return CatalogStore(spark, database, folder or None)
 
 
+def open_source(spark: SparkSession, location: str) -> DataFrame:
+    """the upstream table, as the JDBC address of its database or as Parquet"""
+    if location.startswith("jdbc:"):
+        return open_store(spark, location).read(SOURCE_TABLE, split_by="row_id")
+    return spark.read.schema(TABLES[SOURCE_TABLE]).parquet(location)
+
+
 @dataclass(frozen=True)
 class _Value:
     convert: Callable[[str], Any]
     help: str
 
 
-_LOCATIONS = {"topic": open_topic, "lake": open_lake, "target": open_lake, "store": open_store}
-_INPUT_TABLES = {
-    "requests": "api_requests",
-    "messages": "topic_messages",
-    "arrivals": "post_arrivals",
-    "source": "source_posts",
+_LOCATIONS = {
+    "topic": open_topic,
+    "lake": open_lake,
+    "target": open_lake,
+    "store": open_store,
+    "source": open_source,
 }
+_INPUT_TABLES = {"requests": "api_requests", "arrivals": "post_arrivals"}
 _VALUES = {
     "rejects": _Value(str, "folder for refused rows"),
     "quarantine": _Value(str, "folder for damaged records"),

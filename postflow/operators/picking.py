@@ -1,10 +1,11 @@
-"""Picking rows by position or by chance from a table whose integer ids have gaps."""
+"""Picking rows by order, position or chance from a table whose integer ids have gaps."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HISTOGRAM_BITS = 12
@@ -12,6 +13,19 @@ _ROWS_PER_BUCKET = 10_000
 _MAX_BUCKETS = 100_000
 
 
+def preview(
+    rows: DataFrame, id_column: str, order_by: Sequence[Column | str], count: int = 20
+) -> DataFrame:
+    """The first `count` rows of a table, numbered in `preview_rank`, without sorting the table.
+
+    The winners are found from the order columns alone. Their ids then let the scan of all other
+    columns skip the parts of the table that hold none of them.
+    """
+    ids = [row_id for (row_id,) in rows.orderBy(*order_by).select(id_column).take(count)]
+    first = rows.where(F.col(id_column).isin(ids)).orderBy(*order_by).limit(count)
+    return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("preview_rank"), "*")
+
+
 def page_rows(rows: DataFrame, id_column: str, offset: int, size: int) -> DataFrame:
     """The `size` rows that follow the first `offset` in id order, with their `row_position`.
 

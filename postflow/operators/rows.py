@@ -38,9 +38,3 @@ def top_per_group(
     """
     ranked = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn(rank, ranked).where(F.col(rank) <= count)
-
-
-def preview(rows: DataFrame, order_by: Sequence[Column | str], count: int = 20) -> DataFrame:
-    """The first `count` rows of a table, numbered in `preview_rank`, without sorting the table."""
-    rank = F.row_number().over(Window.orderBy(*order_by)).alias("preview_rank")
-    return rows.orderBy(*order_by).limit(count).select(rank, "*")

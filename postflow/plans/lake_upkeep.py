@@ -18,6 +18,7 @@ from postflow.schemas import WIRE_POST, only
 from postflow.session import cached
 from postflow.sources.files import set_aside
 from postflow.sources.lake import FolderLake, Lake, corrupt, good, if_corrupt, records_in
+from postflow.sources.topic import Topic
 
 # A text field takes any value, so only these need reading to tell whether a record is corrupt.
 _DECIDING_FIELDS = only(WIRE_POST, *integer_fields(WIRE_POST))
@@ -59,14 +60,14 @@ def recover_records(lake: Lake, target: FolderLake, quarantine: str) -> FolderLa
         return target.add(checked.where(is_recoverable).select(mended))
 
 
-def refill_lake(messages: DataFrame, lake: Lake, target: FolderLake) -> FolderLake:
+def refill_lake(topic: Topic, lake: Lake, target: FolderLake) -> FolderLake:
     """Archive, once each, the topic payloads that no line of the lake holds.
 
     This closes the gaps that an archiver's outages left, while the topic still has the messages.
     The lake is reduced to digests before the join. Returns the new subfolder of `target`.
     """
     digest = content_digest(["raw_text"]).alias("digest")
-    payloads = messages.where(is_ascii_line(F.col("msg_value")))
+    payloads = topic.read().where(is_ascii_line(F.col("msg_value")))
     texts = payloads.select(F.col("msg_value").cast("string").alias("raw_text"))
     distinct = texts.select(digest, "raw_text").dropDuplicates(["digest"])
     missing = anti_join_existing(distinct, lake.lines().select(digest), ["digest"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.analytics import feed, sketches
-from postflow.operators.rows import preview
+from postflow.operators.picking import preview
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace
 from postflow.schemas import ARRIVAL_ORDER, WIRE_POST
@@ -15,8 +15,8 @@ from postflow.sources.dataset import read_table
 
 def arrival_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 newest raw records."""
-    newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-    return preview(read_table(spark, sf_dir, "post_arrivals").drop("sent_at"), newest_first)
+    arrivals = read_table(spark, sf_dir, "post_arrivals").drop("sent_at")
+    return preview(arrivals, "arrival_id", [F.desc(name) for name in ARRIVAL_ORDER])
 
 
 ARRIVAL_PREVIEW_SQL = """

@@ -13,7 +13,7 @@ from postflow.plans.lake_upkeep import (
 )
 from postflow.plans.snapshot import clean_snapshot, load_raw_snapshot, rebuild_snapshot
 from postflow.queries import sql_parts as sql
-from postflow.queries.workspace import Workspace, given_lake, instalments
+from postflow.queries.workspace import Workspace, given_lake, given_topic, instalments
 from postflow.schemas import LAKE_OBJECT, SNAPSHOT_FIELDS, SNAPSHOT_TABLE, WIRE_POST, joined, only
 from postflow.sources.lake import records_in
 from postflow.streaming.archive import REFRESHED_TABLE, refresh_snapshot
@@ -110,7 +110,7 @@ FROM ({sql.LAKE_LINES}) GROUP BY ALL"""
 def lake_gap_refill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the topic payloads that the lake lacks, and return them as read back."""
     space = Workspace(spark, sf_dir)
-    refill = refill_lake(space.given("topic_messages"), given_lake(spark, sf_dir), space.lake)
+    refill = refill_lake(given_topic(spark, sf_dir), given_lake(spark, sf_dir), space.lake)
     return refill.lines().select(F.col("raw_text").alias("payload"))
 
 

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from postflow.functions.times import epoch_micros, in_utc, micros_at
 from postflow.operators.joins import anti_join_existing
@@ -27,6 +28,10 @@ class Topic(ABC):
     def publish(self, messages: DataFrame) -> None:
         """Send each row of `(sequence_no, sent_at, payload)` as one keyless message."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """Every delivery so far, as a table."""
+
     @abstractmethod
     def stream(self) -> DataFrame:
         """Every delivery, from the earliest offsets on."""
@@ -60,6 +65,9 @@ class KafkaTopic(Topic):
         values = messages.select(F.col("payload").cast("binary").alias("value"))
         values.write.save(format="kafka", topic=self.name, **self._connection())
 
+    def read(self) -> DataFrame:
+        return self._messages(self.spark.read)
+
     def stream(self) -> DataFrame:
         return self._subscribe(startingOffsets="earliest")
 
@@ -83,9 +91,11 @@ class KafkaTopic(Topic):
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscribe(self, **position: str) -> DataFrame:
+        return self._messages(self.spark.readStream, **position)
+
+    def _messages(self, reader: DataFrameReader | DataStreamReader, **position: str) -> DataFrame:
         options = {**self._connection(), **position}
-        records = self.spark.readStream.load(format="kafka", subscribe=self.name, **options)
-        return records.select(
+        return reader.load(format="kafka", subscribe=self.name, **options).select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             in_utc(F.col("timestamp")).alias("msg_ts"),
@@ -126,7 +136,6 @@ class FolderTopic(Topic):
             messages.select(*MESSAGE.names).write.parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
-        """Every delivery so far, as a table."""
         return self.spark.read.schema(MESSAGE).parquet(self.path)
 
     def stream(self) -> DataFrame:

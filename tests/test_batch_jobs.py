@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postflow.analytics import sketches
 from postflow.plans import incremental, ingest, lake_upkeep, repairs, snapshot
-from postflow.queries.workspace import given_lake, instalments
+from postflow.queries.workspace import given_lake, given_topic, instalments
 from postflow.schemas import (
     INCREMENTAL_TABLE,
     LEDGER_TABLE,
@@ -124,10 +124,11 @@ def test_compacting_a_day_again_replaces_only_that_day(lake, target, tmp_path):
     assert bag(target.scan()[["raw_text"]].collect()) == bag(lake.scan()[["raw_text"]].collect())
 
 
-def test_a_second_refill_finds_nothing_missing(spark, table, target):
+def test_a_second_refill_finds_nothing_missing(spark, target, awkward_data):
+    topic = given_topic(spark, awkward_data)
     target.add(spark.range(1).select(F.lit("{}")))
-    assert lake_upkeep.refill_lake(table("topic_messages"), target, target).lines().count() > 0
-    assert lake_upkeep.refill_lake(table("topic_messages"), target, target).lines().count() == 0
+    assert lake_upkeep.refill_lake(topic, target, target).lines().count() > 0
+    assert lake_upkeep.refill_lake(topic, target, target).lines().count() == 0
 
 
 def test_a_second_backfill_appends_nothing(spark, any_store, table, lake, aside):

@@ -1,15 +1,17 @@
 """The command line, run in the tests' own session."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
 from postflow import cli
 from postflow.queries.catalog import QUERIES
-from postflow.schemas import SNAPSHOT_TABLE
+from postflow.schemas import SNAPSHOT_TABLE, SOURCE_TABLE
 from postflow.sources.dataset import table_path
 from postflow.sources.topic import FolderTopic, KafkaTopic
 from tests.expected import assert_result
+from tests.helpers import bag
 
 
 @pytest.fixture
@@ -46,6 +48,13 @@ def test_queries_are_listed_and_run_by_name(command, capsys, awkward_data):
     assert command("query", "cleaning_funnel", data=awkward_data).count() == 5
 
 
+def test_the_upstream_table_may_be_parquet_or_in_a_database(spark, awkward_data):
+    database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    rows = cli.open_source(spark, table_path(awkward_data, SOURCE_TABLE))
+    cli.open_store(spark, database).append(rows, SOURCE_TABLE)
+    assert bag(cli.open_source(spark, database).collect()) == bag(rows.collect())
+
+
 def test_a_kafka_address():
     topic = cli.open_topic(None, "kafka://a:9092,b:9092/posts?minPartitions=64")
     assert topic == KafkaTopic(None, "a:9092,b:9092", "posts", {"minPartitions": "64"})
@@ -64,3 +73,10 @@ def test_only_catalog_tables_ask_for_a_metastore():
     assert catalog("--store=posts") == "hive"
     assert catalog("--store=jdbc:postgresql://db/posts") is None
     assert catalog("--store=posts", "--conf=spark.sql.catalogImplementation=own") == "own"
+
+
+def test_every_job_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    readme, guide = (root / "README.md").read_text(), (root / "docs" / "queries.md").read_text()
+    assert [name for name in cli.JOBS if f"`{name}`" not in readme] == []
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

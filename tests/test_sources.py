@@ -252,7 +252,7 @@ def test_plain_and_compressed_files_make_one_lake(spark, tmp_path):
 def test_kafka_options_and_columns(spark):
     """There is no broker here, so a stand-in session records what would be asked of one."""
     session = MagicMock()
-    session.readStream.load.return_value = spark.sql(
+    session.read.load.return_value = session.readStream.load.return_value = spark.sql(
         "SELECT binary(NULL) AS key, binary('x') AS value, 3 AS partition, 9L AS offset,"
         " TIMESTAMP '2024-03-10 02:30:00Z' AS timestamp"
     )
@@ -276,6 +276,8 @@ def test_kafka_options_and_columns(spark):
     assert asked()["startingOffsets"] == "latest"
     topic.stream_paced(500, "unused")
     assert asked()["maxOffsetsPerTrigger"] == "500"
+    assert topic.read().collect() == messages.collect()
+    assert session.read.load.call_args.kwargs["subscribe"] == "posts"
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
