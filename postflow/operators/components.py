@@ -1,16 +1,14 @@
 """Connected components of a graph with long chains and very popular nodes.
 
-Edges point from the larger node (`high`) to the smaller (`low`) and are rewired until every
-component is a star around its smallest node. The large-star and small-star steps (Kiveris et al.,
-"Connected Components in MapReduce and Beyond") shorten chains geometrically without adding
-edges. Between them, each task contracts the edges it holds, and finished stars leave the loop.
+The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+analysis"). In each step, every node merges into whichever of itself and its neighbours has the
+lowest hash. That removes a fixed share of the nodes whatever the graph's shape, so all steps
+together cost a few times the first. The small graph that is left is solved in memory.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,84 +25,67 @@ EDGES_PER_TASK = 250_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """`(node, component)` for every node linked to another, given two columns of non-null nodes.
 
-    A component is named after its smallest node.
+    A component is named after its smallest node. No task holds more than `edges_per_task` edges
+    in memory.
     """
+    graph, steps = _distinct_links(edges), []
+    while graph.count() > edges_per_task:
+        merges = _merges(graph, seed=len(steps))
+        steps.append(merges)
+        half_renamed = materialize(_renamed(graph, "high", merges))
+        graph = _distinct_links(_renamed(half_renamed, "low", merges))
+
+    members = _solve_in_memory(graph)
+    if not steps:
+        return members
+    for merges in reversed(steps):
+        members = materialize(_renamed(merges, "component", members))
+    return _renamed(members, "component", members.groupBy("component").agg(F.min("node")))
+
+
+def _distinct_links(edges: DataFrame) -> DataFrame:
     left, right = edges.columns
-    active = materialize(
+    return materialize(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
-    finished = []
-    while (tasks := math.ceil(active.count() / edges_per_task)) > 1:
-        contracted = materialize(_contract(active, tasks).distinct())
-        marked = materialize(_mark_unfinished(_small_star(_large_star(contracted))))
-        finished.append(marked.where("unfinished IS NULL").select("high", "low"))
-        active = marked.where("unfinished").select("high", "low")
-    finished.append(_contract(active, 1))
 
-    members = F.explode(F.array("high", "low")).alias("node")
-    stars = reduce(DataFrame.unionByName, finished)
-    return stars.select(members, F.col("low").alias("component")).distinct()
+
+def _merges(graph: DataFrame, seed: int) -> DataFrame:
+    """`(node, component)`, the latter being the node that it merges into in this step."""
+    high_wins = F.xxhash64(F.lit(seed), "high") < F.xxhash64(F.lit(seed), "low")
+    offers = graph.select(
+        F.explode(F.array("high", "low")).alias("node"),
+        F.when(high_wins, F.col("high")).otherwise(F.col("low")).alias("winner"),
+    )
+    best = F.min_by("winner", F.xxhash64(F.lit(seed), "winner"))
+    return materialize(offers.groupBy("node").agg(best.alias("component")))
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace the values of a column that have a row in `names`, a table of old and new name."""
+    found = salted_join(rows, names.toDF(column, "new_name"), [column], "left")
+    return found.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
-def _contract(edges: DataFrame, tasks: int) -> DataFrame:
-    """Deal the edges out evenly and turn those of each task into stars."""
+def _solve_in_memory(graph: DataFrame) -> DataFrame:
+    """`(node, component)` for a graph that is known to be small."""
 
     # A nested function is sent along with the task, so executors need not install this package.
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
             return
-        table = pa.Table.from_batches(held)
-        nodes = pc.unique(pa.chunked_array(table["high"].chunks + table["low"].chunks)).sort()
-        high, low = (pc.index_in(table[end], nodes).to_numpy() for end in ("high", "low"))
+        ends = pa.Table.from_batches(held).columns
+        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
+        high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
         root = np.arange(len(nodes))
         while (root[high] != root[low]).any():
-            ends = root[high], root[low]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+            roots = root[high], root[low]
+            np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
             while (root[root] != root).any():
                 root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
-
-    return edges.repartition(tasks, "high", "low").mapInArrow(to_stars, edges.schema)
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
-
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the larger neighbours of each node at its smallest neighbour."""
-    return materialize(
-        salted_join(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
-        .select("high", F.coalesce("lowest", "low").alias("low"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return materialize(
-        salted_join(edges, _lowest_neighbours(edges, "high"), ["high"], "inner")
-        .select(moved.alias("high"), F.col("lowest").alias("low"))
-        .distinct()
-    )
-
-
-def _mark_unfinished(edges: DataFrame) -> DataFrame:
-    """Add `unfinished`, which is null for the edges of a star that nothing else touches."""
-    ends = edges.select(F.col("high").alias("node"), F.col("low").alias("parent")).unionByName(
-        edges.select(F.col("low").alias("node")), allowMissingColumns=True
-    )
-    inner_nodes = (
-        ends.groupBy("node")
-        .agg(F.count("*").alias("degree"), F.count("parent").alias("parents"))
-        .where("parents > 0 AND degree > 1")
-        .select("node")
-    )
-    above_inner_nodes = salted_join(edges, inner_nodes.toDF("high"), ["high"], "left_semi")
-    centres = above_inner_nodes.select("low").union(inner_nodes).distinct()
-    return salted_join(edges, centres.withColumn("unfinished", F.lit(True)), ["low"], "left")
+    return graph.repartition(1).mapInArrow(solve, graph.toDF("node", "component").schema)

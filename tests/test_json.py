@@ -29,6 +29,7 @@ TEXTS = [
     *(VALID + tail for tail in TAILS),
     *(VALID[:cut] for cut in range(0, len(VALID), 17)),
     VALID.replace("{", '{"title": 1, "index": 5, ', 1),
+    VALID.replace('"index": 0', '"index": {"a": 1, "a": 2}'),
     VALID.replace('"index"', '"Index"'),
     VALID.replace('"index"', '"\\u0069ndex"'),
     VALID.replace("}", ', "extra": {"index": [1, {"a": "}"}]}}'),
