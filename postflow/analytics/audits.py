@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postflow.analytics.posts import keyed
 from postflow.functions.digests import content_digest
+from postflow.functions.text import is_ascii_line
 from postflow.plans.cleaning import has_listed_media, is_fit_for_snapshot
 from postflow.schemas import CATEGORIES, KEY, MESSAGE_POSITION, SNAPSHOT_FIELDS
 from postflow.sources.lake import is_corrupt
@@ -110,6 +111,28 @@ def audit_archive(messages: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def archive_coverage(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per day, how many of the payloads first sent on it the lake lacks, which dates an outage.
+
+    A payload counts once, because a resent post that was archived earlier would hide the gap.
+    """
+    payload, digest = F.col("msg_value"), content_digest(["raw_text"]).alias("digest")
+    sent = (
+        messages.where(is_ascii_line(payload))
+        .withColumn("raw_text", payload.cast("string"))
+        .select(digest, F.col("msg_ts").cast("date").alias("sent_day"))
+    )
+    return (
+        _stacked(in_topic=sent, in_lake=lines.select(digest))
+        .groupBy("digest")
+        .agg(F.min("sent_day").alias("sent_day"), *_sums("in_topic", "in_lake"))
+        .where("in_topic > 0")
+        .groupBy("sent_day")
+        .agg(F.count("*").alias("payloads"), F.count_if(F.col("in_lake") == 0).alias("missing"))
+        .withColumn("missing_share", F.col("missing") / F.col("payloads"))
+    )
+
+
 def upstream_coverage(source: DataFrame, arrivals: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per category, how many upstream keys have arrived, been loaded, or neither."""
     # As a number, the category can be carried through a hash aggregate; 0 is any unlisted one.

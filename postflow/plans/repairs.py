@@ -21,19 +21,20 @@ def repair_keys(store: TableStore, removed: str, table: str = INCREMENTAL_TABLE)
     """Keep one row per non-null key, from its first load. Returns the rest, as set aside.
 
     The side output is written before the table changes. It holds identical rows once, with their
-    number in `copies`.
+    number in `copies`. Whole rows are shuffled once, by their digest and not by their key.
     """
     rows = store.read(table, "batch_id")
-    kept = materialize(dedup_by_key(rows.where(F.col(KEY).isNotNull()), [KEY], ["batch_id"]))
-    surplus = (
-        rows.withColumn("copies", F.lit(1))
-        .unionByName(kept.withColumn("copies", F.lit(-1)))
-        .groupBy(*rows.columns)
-        .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies") > 0)
+    whole_row = F.struct(*rows.columns)
+    digested = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(whole_row), 256)))
+    candidates = digested.where(F.col(KEY).isNotNull()).select(KEY, "batch_id", "digest")
+    winners = dedup_by_key(candidates, [KEY], ["batch_id"]).select("digest", F.lit(1).alias("kept"))
+    distinct = digested.groupBy("digest").agg(
+        F.first(whole_row).alias("stored"), F.count("*").alias("copies")
     )
-    removed_rows = set_aside(surplus, removed)
-    store.overwrite(kept, table)
+    surplus = (F.col("copies") - F.zeroifnull("kept")).alias("copies")
+    with cached(distinct.join(winners, "digest", "left")) as judged:
+        removed_rows = set_aside(judged.select("stored.*", surplus).where("copies > 0"), removed)
+        store.overwrite(judged.where("kept = 1").select("stored.*"), table)
     return removed_rows
 
 

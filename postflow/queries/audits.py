@@ -72,6 +72,20 @@ SELECT sha256(content) AS content_sha256, octet_length(content)::INTEGER AS cont
 FROM topic FULL JOIN lake USING (content) WHERE topic_copies <> lake_copies"""
 
 
+def archive_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's share of new payloads that never reached the lake, to date archiver outages."""
+    messages = given_topic(spark, sf_dir).read()
+    return audits.archive_coverage(messages, given_lake(spark, sf_dir).lines())
+
+
+ARCHIVE_DAILY_COVERAGE_SQL = f"""
+SELECT sent_day, count(*) AS payloads, count(*) - count(raw_text) AS missing,
+  missing / payloads AS missing_share
+FROM (SELECT payload, min(msg_ts)::DATE AS sent_day FROM ({sql.ARCHIVABLE}) GROUP BY payload)
+  LEFT JOIN (SELECT DISTINCT raw_text FROM ({sql.ALL_LAKE_LINES})) ON payload = raw_text
+GROUP BY sent_day"""
+
+
 def source_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per category, how much of the upstream table has arrived and how much has been loaded."""
     tables = _tables(spark, sf_dir, "source_posts", "post_arrivals", "loaded_posts")

@@ -124,7 +124,7 @@ REQUESTS = f"SELECT *, {as_object('body')} AS doc FROM api_requests"
 VALID_REQUESTS = valid_submissions(REQUESTS)
 
 ARCHIVABLE = r"""
-SELECT try(decode(msg_value)) AS payload FROM topic_messages
+SELECT msg_ts, try(decode(msg_value)) AS payload FROM topic_messages
 WHERE regexp_full_match(payload, '[\x00-\x09\x0b\x0c\x0e-\x7f]+')"""
 
 ALL_LAKE_LINES = r"""

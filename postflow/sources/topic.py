@@ -110,7 +110,7 @@ class FolderTopic(Topic):
 
     Files are taken in the order they were written, at most `max_files` per micro-batch. Published
     messages go to `partition` with their sequence number as the offset, so each producer needs a
-    partition of its own.
+    partition of its own. Unlike with a broker, producers must take turns.
     """
 
     spark: SparkSession
