@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from postflow.analytics.posts import keyed
 from postflow.functions.times import micros_between, week_start, whole_spans
 from postflow.operators.key_screen import KeyScreen
+from postflow.operators.rows import top_per_group
 from postflow.schemas import KEY
-from postflow.sources.files import ensure_folder
+from postflow.sources.files import set_aside
 from postflow.sources.store import TableStore
 
 KEY_SCREEN_TABLE = "loaded_key_screen"
@@ -40,7 +41,10 @@ def _merge_group() -> Column:
 
 
 def summarise_days(arrivals: DataFrame, folder: str) -> None:
-    """Store a row count and HyperLogLog sketches for each day. Other days' summaries are kept."""
+    """Add a row count and HyperLogLog sketches for each day to `folder`.
+
+    Days may be summarised one by one, and again later. A day's newest summary is the one used.
+    """
 
     def sketch(name: str) -> Column:
         # Sketches skip the empty text, which is a key and a name like any other.
@@ -56,8 +60,7 @@ def summarise_days(arrivals: DataFrame, folder: str) -> None:
             F.hll_union_agg("poster_name").alias("poster_sketch"),
         )
     )
-    writer = summaries.write.partitionBy("arrival_day").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(ensure_folder(arrivals.sparkSession, folder), mode="overwrite")
+    set_aside(summaries, folder)
 
 
 def distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +73,11 @@ def distinct_estimates(spark: SparkSession, folder: str) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     day = F.col("arrival_day")
-    summaries = spark.read.schema(_DAY_SUMMARY).parquet(folder)
-    starts = {"day": day, "week": week_start(day), "all": summaries.agg(F.min(day)).scalar()}
+    stored = spark.read.schema(f"{_DAY_SUMMARY}, run string").parquet(folder)
+    starts = {"day": day, "week": week_start(day), "all": stored.agg(F.min(day)).scalar()}
     return (
-        summaries.withColumns(starts)
+        top_per_group(stored, ["arrival_day"], [F.desc("run")], 1, "age")
+        .withColumns(starts)
         .unpivot(["arrivals", "key_sketch", "poster_sketch"], list(starts), "grain", "period_start")
         .groupBy("grain", "period_start")
         .agg(

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from postflow.analytics.posts import first_arrivals
 from postflow.functions.text import tag_array
 from postflow.operators.joins import salted_join
-from postflow.operators.networks import co_occurrences, page_rank
+from postflow.operators.networks import ITEMS_PER_BLOCK, co_occurrences, page_rank
 from postflow.operators.rows import top_per_group
 from postflow.plans.cleaning import has_listed_category
+from postflow.schemas import KEY
 from postflow.session import cached, materialize
 
 
 def _tag_sets(arrivals: DataFrame, *columns: str) -> DataFrame:
     posts = first_arrivals(arrivals, "tag_list", *columns)
-    return posts.select(*columns, tag_array(F.col("tag_list")).alias("tags"))
+    return posts.select(KEY, *columns, tag_array(F.col("tag_list")).alias("tags"))
 
 
 def _posts_per_tag(tag_sets: DataFrame, *groups: str) -> DataFrame:
@@ -26,6 +27,15 @@ def _posts_per_tag(tag_sets: DataFrame, *groups: str) -> DataFrame:
     return materialize(counted.agg(F.count("*").alias("posts")))
 
 
+def _thin_long_sets(tag_sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Cut long sets down to the `wanted` tags. For short ones the join costs more than it saves."""
+    is_long = F.size("tags") > ITEMS_PER_BLOCK
+    uses = tag_sets.where(is_long).select(KEY, F.explode("tags").alias("tag"))
+    kept = salted_join(uses, wanted.select("tag"), ["tag"], "left_semi")
+    thinned = kept.groupBy(KEY).agg(F.collect_list("tag").alias("tags"))
+    return tag_sets.where(~is_long).unionByName(thinned)
+
+
 def top_tags(arrivals: DataFrame, count: int = 20) -> DataFrame:
     """The `count` tags on the most posts of each listed category, and their share of its posts."""
     usage = _posts_per_tag(_tag_sets(arrivals, "category").where(has_listed_category()), "category")
@@ -40,10 +50,14 @@ def top_tags(arrivals: DataFrame, count: int = 20) -> DataFrame:
 
 
 def tag_affinity(arrivals: DataFrame, min_posts: int = 3) -> DataFrame:
-    """Tags that at least `min_posts` posts carry together. A `lift` of 1 is what chance gives."""
+    """Tags that at least `min_posts` posts carry together. A `lift` of 1 is what chance gives.
+
+    A tag on fewer posts than that can be in no such pair, so long lists lose theirs beforehand.
+    """
     with cached(_tag_sets(arrivals)) as tag_sets:
         usage = _posts_per_tag(tag_sets)
-        pairs = co_occurrences(tag_sets, "tags").where(F.col("together") >= min_posts)
+        candidates = _thin_long_sets(tag_sets, usage.where(F.col("posts") >= min_posts))
+        pairs = co_occurrences(candidates, "tags").where(F.col("together") >= min_posts)
         pairs = materialize(pairs.toDF("tag_a", "tag_b", "posts_both"))
     all_posts = usage.agg(F.max("posts")).scalar()
     with_a = materialize(salted_join(pairs, usage.toDF("tag_a", "posts_a"), ["tag_a"], "inner"))

@@ -16,7 +16,7 @@ from postflow.operators.joins import anti_join_existing
 from postflow.operators.rows import flatten_struct
 from postflow.schemas import WIRE_POST, only
 from postflow.session import cached
-from postflow.sources.files import set_aside
+from postflow.sources.files import overlap, set_aside
 from postflow.sources.lake import FolderLake, Lake, corrupt, good, if_corrupt, records_in
 from postflow.sources.topic import Topic
 
@@ -30,6 +30,8 @@ def compact_lake(lake: Lake, target: FolderLake, days: Sequence[date] | None = N
     Only the folders of the days written are replaced; `days` limits the run to some. Rebalancing
     gives files of even size: a quiet day gets one file and a busy day is split over many tasks.
     """
+    if overlap(target.spark, lake.path, target.path):
+        raise ValueError("The new lake must lie apart from the old one, which is never changed")
     stored_day = F.col("stored_at").cast("date").alias("stored_day")
     records = records_in(lake.lines()).select(stored_day, "raw_text")
     if days is not None:

@@ -93,4 +93,4 @@ def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFra
 
 def new_run_id() -> str:
     """A unique name that sorts by time and is safe in paths and SQL identifiers."""
-    return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{uuid.uuid4().hex[:8]}"

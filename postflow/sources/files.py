@@ -84,6 +84,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.getFileStatus(location).getPath().toString()
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies within the other."""
+    places = [_locate(spark, path) for path in (first, second)]
+    outer, inner = sorted(f"{system.makeQualified(place).toString()}/" for system, place in places)
+    return inner.startswith(outer)
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on a disk or mount of the machine, not on HDFS or an object store."""
     return _locate(spark, path)[0].getUri().getScheme() == "file"

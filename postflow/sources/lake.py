@@ -61,7 +61,9 @@ def corrupt(records: DataFrame) -> DataFrame:
 
 
 class Lake(ABC):
-    """A collection of named objects, each holding any number of lines."""
+    """A collection of named objects at `path`, each holding any number of lines."""
+
+    path: str
 
     @abstractmethod
     def lines(self) -> DataFrame:

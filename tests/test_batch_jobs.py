@@ -124,6 +124,12 @@ def test_compacting_a_day_again_replaces_only_that_day(lake, target, tmp_path):
     assert bag(target.scan()[["raw_text"]].collect()) == bag(lake.scan()[["raw_text"]].collect())
 
 
+@pytest.mark.parametrize("place", ["", "/days", "/../target", "/.."])
+def test_a_lake_is_never_compacted_into_itself(spark, target, place):
+    with pytest.raises(ValueError, match="apart"):
+        lake_upkeep.compact_lake(target, FolderLake(spark, target.path + place))
+
+
 def test_a_second_refill_finds_nothing_missing(spark, target, awkward_data):
     topic = given_topic(spark, awkward_data)
     target.add(spark.range(1).select(F.lit("{}")))

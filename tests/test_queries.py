@@ -3,11 +3,13 @@
 import pytest
 
 from postflow.analytics.followers import carry_counts_forward
+from postflow.analytics.tags import tag_affinity
 from postflow.analytics.versions import version_history
 from postflow.queries.catalog import QUERIES
-from postflow.sources.dataset import read_table
+from postflow.sources.dataset import TABLES, read_table
 from tests.expected import assert_result
-from tests.helpers import plan_of
+from tests.helpers import bag, frame, plan_of
+from tests.made_up import START
 
 
 @pytest.mark.parametrize("data", ["usual_data", "awkward_data", "empty_data"])
@@ -34,3 +36,17 @@ def test_query(spark, request, name, data):
 def test_splitting_hot_keys_changes_no_result(spark, request, name, report, data, hot_rows):
     folder = request.getfixturevalue(data)
     assert_result(name, report(read_table(spark, folder, "post_arrivals"), hot_rows), folder)
+
+
+def test_posts_stuffed_with_rare_tags_keep_their_common_pairs(spark):
+    rows = [
+        {
+            "arrival_id": post_no,
+            "arrived_at": START,
+            "unique_id": str(post_no),
+            "tag_list": ",".join(["a", *(f"rare {post_no} {n}" for n in range(20_000)), "z"]),
+        }
+        for post_no in range(3)
+    ]
+    pairs = tag_affinity(frame(spark, rows, TABLES["post_arrivals"]))
+    assert bag(pairs.collect()) == bag([("a", "z", 3, 3, 3, 1.0)])

@@ -209,6 +209,7 @@ def test_side_outputs_keep_every_run_but_no_replay(spark, tmp_path):
 
 
 def test_a_folder_lake_reads_record_files_line_by_line(spark, tmp_path):
+    # Made-up files, some of them damaged on purpose.
     files = {
         "a b+c.json": '{"index": 1}\r\n \t\r{"index": 2}\n[{"index": 3}]',
         "deep/empty.json": "",

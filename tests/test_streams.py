@@ -1,4 +1,7 @@
-"""Streams across many micro-batches, restarts and crashes."""
+"""Streams across many micro-batches, restarts and crashes.
+
+All messages and files are made up for the tests, and some are damaged on purpose.
+"""
 
 import json
 import os
