@@ -1,46 +1,33 @@
 """Connected components of a graph with long chains and very popular nodes.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis"). In each step, every node merges into whichever of itself and its neighbours has the
-lowest hash. That removes a fixed share of the nodes whatever the graph's shape, so all steps
-together cost a few times the first. The small graph that is left is solved in memory.
+The method alternates two steps that keep the components and never add an edge (Kiveris et al.,
+"Connected components in MapReduce and beyond"). Each pair of steps about halves every chain, until
+each component is a star around its smallest node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import cycle
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import salted_join
+from postflow.operators.skew import HOT_KEY_ROWS
 from postflow.session import materialize
 
-EDGES_PER_TASK = 250_000
 
+def connected_components(edges: DataFrame, hub_edges: int = HOT_KEY_ROWS) -> DataFrame:
+    """`(node, component)` for every node linked to another, given two columns of nodes.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """`(node, component)` for every node linked to another, given two columns of non-null nodes.
-
-    A component is named after its smallest node. No task holds more than `edges_per_task` edges
-    in memory.
+    A component is named after its smallest node. Edges with a null end are ignored. A node with
+    at most `hub_edges` edges is never split over several tasks.
     """
-    graph, steps = _distinct_links(edges), []
-    while graph.count() > edges_per_task:
-        merges = _merges(graph, seed=len(steps))
-        steps.append(merges)
-        half_renamed = materialize(_renamed(graph, "high", merges))
-        graph = _distinct_links(_renamed(half_renamed, "low", merges))
-
-    members = _solve_in_memory(graph)
-    if not steps:
-        return members
-    for merges in reversed(steps):
-        members = materialize(_renamed(merges, "component", members))
-    return _renamed(members, "component", members.groupBy("component").agg(F.min("node")))
+    graph, steps = _distinct_links(edges), cycle((_large_star, _small_star))
+    while not _is_stars(graph):
+        graph = _distinct_links(next(steps)(graph, hub_edges))
+    centres = graph.select("low").distinct()
+    return graph.union(centres.select("low", "low")).toDF("node", "component")
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -52,40 +39,27 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     )
 
 
-def _merges(graph: DataFrame, seed: int) -> DataFrame:
-    """`(node, component)`, the latter being the node that it merges into in this step."""
-    high_wins = F.xxhash64(F.lit(seed), "high") < F.xxhash64(F.lit(seed), "low")
-    offers = graph.select(
-        F.explode(F.array("high", "low")).alias("node"),
-        F.when(high_wins, F.col("high")).otherwise(F.col("low")).alias("winner"),
+def _is_stars(graph: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    return (
+        graph.select(F.explode(F.array("high", "low")).alias("node"), "low")
+        .groupBy("node")
+        .agg(F.min("low").alias("lowest"), F.count("*").alias("neighbours"))
+        .where("lowest < node AND neighbours > 1")
+        .isEmpty()
     )
-    best = F.min_by("winner", F.xxhash64(F.lit(seed), "winner"))
-    return materialize(offers.groupBy("node").agg(best.alias("component")))
-
-
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the values of a column that have a row in `names`, a table of old and new name."""
-    found = salted_join(rows, names.toDF(column, "new_name"), [column], "left")
-    return found.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
-
-
-def _solve_in_memory(graph: DataFrame) -> DataFrame:
-    """`(node, component)` for a graph that is known to be small."""
-
-    # A nested function is sent along with the task, so executors need not install this package.
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        ends = pa.Table.from_batches(held).columns
-        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
-        high, low = (pc.index_in(end, nodes).to_numpy() for end in ends)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            roots = root[high], root[low]
-            np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    return graph.repartition(1).mapInArrow(solve, graph.toDF("node", "component").schema)
+
+
+def _large_star(graph: DataFrame, hub_edges: int) -> DataFrame:
+    """Hand each node's larger neighbours over to its smallest one."""
+    lowest = graph.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    handed = salted_join(graph, lowest, ["low"], "left", hub_edges)
+    return handed.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(graph: DataFrame, hub_edges: int) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = graph.groupBy("high").agg(F.min("low").alias("lowest"))
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    linked = salted_join(graph, lowest, ["high"], "inner", hub_edges)
+    return linked.select(moved.alias("high"), "lowest")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.skew import HOT_KEY_ROWS, hot_keys
+from postflow.session import shuffle_tasks
 
 # Probed keys are broadcast as 64-bit hashes, so this also bounds their bytes.
 MAX_PROBED_KEYS = 1_000_000
@@ -44,16 +45,15 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a table with one row per key, spreading hot keys over many tasks.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. A key gets one salt for every
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. A hot key gets one salt for every
     `rows_per_salt` of its rows and its lookup row is copied once per salt, so ordinary keys cost
     nothing extra. The keys of `rows` are counted at once, in a pass of their own.
     """
     hot = hot_keys(rows, keys, over=rows_per_salt)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted_salts = F.coalesce(F.ceil(F.col("hot_rows") / rows_per_salt), F.lit(1))
-    salts = F.least(wanted_salts, F.lit(_SALTS_PER_TASK * tasks))
+    salts = F.least(wanted_salts, F.lit(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)))
 
     def with_heat(side: DataFrame) -> DataFrame:
         return side.join(hot, F.xxhash64(*keys) == F.col("hot_hash"), "left")

@@ -7,25 +7,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.session import shuffle_tasks
+
+# Splitting a key with no more rows than this costs more than it saves.
 HOT_KEY_ROWS = 10_000
 
-# Hot keys are held as 64-bit hashes, so this also bounds their bytes. No further key can have
-# more than one in this many of all rows, and it is handled, just as exactly, as an ordinary one.
-MAX_HOT_KEYS = 10_000
+# A key is hot once it would fill more than a quarter of an even shuffle partition.
+_HOT_KEYS_PER_TASK = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], over: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """The keys with more than `over` rows, as a broadcast `(hot_hash, hot_rows)`, or `None`."""
-    found = (
-        rows.groupBy(F.xxhash64(*keys).alias("hot_hash"))
-        .agg(F.count("*").alias("hot_rows"))
-        .where(F.col("hot_rows") > over)
-        .orderBy(F.desc("hot_rows"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
+    """The hot keys with more than `over` rows, as a broadcast `(hot_hash, hot_rows)`, or `None`.
+
+    Heat is a share of all rows, so there are fewer than four hot keys for each shuffle partition,
+    whatever the data. They are held as 64-bit hashes, which also bounds their bytes.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("hot_hash")).agg(F.count("*").alias("hot_rows"))
+    task_rows = counts.agg(F.sum("hot_rows") / shuffle_tasks(rows.sparkSession)).scalar()
+    limit = F.greatest(F.lit(over), task_rows / _HOT_KEYS_PER_TASK)
+    found = counts.where(F.col("hot_rows") > limit).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 

@@ -61,6 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, so that a later read can skip wide columns."""
+    path = f"{shared_folder(rows.sparkSession)}/table_{new_run_id()}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, fill in those of `settings` that the session leaves open."""

@@ -15,7 +15,7 @@ from postflow.operators.networks import co_occurrences, page_rank
 from postflow.operators.ordered import with_earlier
 from postflow.operators.picking import page_rows, sample_with_replacement
 from postflow.operators.rows import dedup_by_key, top_per_group
-from postflow.operators.skew import route_by_heat
+from postflow.operators.skew import hot_keys, route_by_heat
 from tests import plain_rules
 from tests.helpers import bag, frame, plan_of
 
@@ -66,6 +66,11 @@ def test_only_hot_keys_take_the_hot_route(skewed):
     assert [routes(over) for over in (100, 1_000, 10_000)] == [{"hot", None}, {"hot"}, set()]
 
 
+def test_heat_is_a_share_of_all_rows_so_hot_keys_are_few(spark):
+    keys = spark.range(20_000).selectExpr("IF(id % 4 = 0, -1, id % 1000) AS key")
+    assert [row.hot_rows for row in hot_keys(keys, ["key"], over=1).collect()] == [5_000]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = frame(spark, [("hot", 1), ("k3", 2), ("absent", 3), (None, 4)], "key string, n int")
@@ -134,8 +139,8 @@ def test_key_screen_misses_no_key_and_is_small(spark):
     assert screen.blocks.count() * 64 < 30_000 * 2
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_with_chains_hubs_and_cycles(spark, edges_per_task):
+@pytest.mark.parametrize("hub_edges", [40, 10_000])
+def test_components_with_chains_hubs_and_cycles(spark, hub_edges):
     nodes = [f"n{number}" for number in range(400)] + ["", "￮", "😀"]
     random.Random(3).shuffle(nodes)
     edges = [
@@ -145,7 +150,7 @@ def test_components_with_chains_hubs_and_cycles(spark, edges_per_task):
         *zip(nodes[257::2], nodes[258::2]),
     ]
     graph = frame(spark, [*edges, *edges[:9], ("alone", "alone")], "a string, b string")
-    found = connected_components(graph, edges_per_task)
+    found = connected_components(graph, hub_edges)
     assert bag(found.collect()) == bag(plain_rules.components(edges).items())
 
 
