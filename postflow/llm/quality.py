@@ -11,6 +11,7 @@ Training shuffles at most one count per bucket and task. Judging is a projection
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,8 +22,11 @@ from postflow.llm.words import WORD_CHARACTER, text_or_empty, word_array
 from postflow.operators.joins import rows_near_keys
 from postflow.operators.rows import flatten_struct
 
-# Runs of ASCII punctuation are tokens of their own, as most junk is made of them.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+"
+# Runs of ASCII punctuation are tokens of their own, as most junk is made of them. The classes
+# list each character, since Java tests such a list in one step but several ranges very slowly.
+_PUNCTUATION = "".join(rf"\x{ord(character):02X}" for character in string.punctuation)
+_INVISIBLE = "".join(rf"\x{code:02X}" for code in (*range(0x21), 0x7F))
+_TOKEN = f"[^{_PUNCTUATION}{_INVISIBLE}]++|[{_PUNCTUATION}]++"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 8
 
