@@ -9,6 +9,7 @@ The folder may be on any file system that both Spark and `pyarrow.fs` reach from
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,10 +32,15 @@ from postflow.session import shuffle_tasks
 from postflow.sources import files
 
 FRAME_BYTES = 256 << 10
+TEXT_BYTES_PER_FILE = 48 << 20
 
 _MANIFEST = "file_no int, file string, n_tokens bigint, doc_ids array<bigint>"
 _DOCUMENTS = "doc_id bigint, start bigint, ids array<int>, packed binary"
 _IDS_PER_BATCH = 1 << 20
+_SLICE_BYTES = 4 << 20
+
+# What a document costs a file besides its text.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     frame_bytes: int = FRAME_BYTES,
+    text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
     specials_as_text: bool = False,
 ) -> TokenCorpus:
     """Encode every whole text, end it with `end_id`, and write the ids by ascending `doc_id`.
@@ -99,7 +106,7 @@ def write_token_files(
     folder = files.absolute(spark, files.ensure_folder(spark, folder))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = sliced(batches)
+        parts = sliced(batches, _SLICE_BYTES)
         if (first := next(parts, None)) is None:
             return
         encoder = Encoder(shared_definition.value, specials_as_text)
@@ -109,11 +116,11 @@ def write_token_files(
         with file_system.open_output_stream(path, compression=None) as stream:
             writer = TokenFileWriter(stream, id_bytes, frame_bytes)
             for part in chain([first], parts):
-                ids, bounds = encoder.encode(part["text"])
-                for doc_id, own in zip(part["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
-                    writer.add(doc_id, np.append(own, end_id))
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                    writer.add(doc_id, np.append(ids.values.to_numpy(), end_id))
                     doc_ids.append(doc_id)
-                n_tokens += len(ids) + len(part)
+                    n_tokens += len(ids) + 1
+                pa.default_memory_pool().release_unused()
             writer.finish()
         yield pa.record_batch(
             {
@@ -124,10 +131,12 @@ def write_token_files(
             }
         )
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    file_count = max(math.ceil(total / text_bytes_per_file), spark.sparkContext.defaultParallelism)
     (
-        docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-        .withColumn("tie_break", F.xxhash64("text"))
-        .repartitionByRange("doc_id", "tie_break")
+        texts.withColumn("tie_break", F.xxhash64("text"))
+        .repartitionByRange(file_count, "doc_id", "tie_break")
         .sortWithinPartitions("doc_id", "tie_break")
         .mapInArrow(write_file, _MANIFEST)
         .write.parquet(f"{folder}/manifest")

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from postflow.llm.words import cut, offsets_of, ranges, utf8
+from postflow.llm.words import cut, offsets_of, slices, utf8
 
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 24 << 20
 
-# What a dictionary entry and its two bytes objects cost besides their content.
-_ENTRY_BYTES = 140
-
-_CHUNKS_PER_CALL = 1_000
+# The tokenizer needs about a hundred bytes of memory for each byte that it is given at once.
+_CALL_BYTES = 64 << 10
+_CHUNKS_PER_SEQUENCE = 100
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,64 +33,106 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, without adding special tokens.
 
-    A plain byte-level tokenizer always starts a token at a space that touches a printable ASCII
-    character. For such a one, texts are cut there and each distinct chunk is encoded once. With
-    any other tokenizer, a chunk is a whole text.
+    A plain byte-level tokenizer never lets a token cross certain places, such as the end of a word
+    before a space. For such a one, texts are cut there, and each distinct chunk is encoded once and
+    remembered. A text that spells an added token is not cut, nor is any with another tokenizer.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False) -> None:
+        # A task has one core, and each further thread would hold on to memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._cuts_at_spaces = _starts_tokens_at_spaces(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts, joined, and the offsets of the texts in them."""
-        data, text_offsets = utf8(texts)
-        units = np.frombuffer(data, np.uint8)
-        is_edge = np.zeros(len(units) + 1, bool)
-        if self._cuts_at_spaces:
-            printable = (units > 0x20) & (units < 0x7F)
-            is_edge[1:-2] = (units[1:-1] == 0x20) & (printable[:-2] | printable[2:])
+        self._token_bytes = _bytes_per_token(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_token = "|".join(re.escape(token.content) for token in added)
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of some non-null texts."""
+        stays_whole = np.full(len(texts), self._token_bytes is None)
+        if self._added_token:
+            stays_whole |= np.array(pc.match_substring_regex(texts, self._added_token))
+        if stays_whole.all():
+            return self._encode_whole(texts)
+        in_chunks = self._encode_in_chunks(texts.filter(~stays_whole))
+        both = pa.concat_arrays([in_chunks, self._encode_whole(texts.filter(stays_whole))])
+        return both.take(np.argsort(np.argsort(stays_whole, kind="stable")))
+
+    def _encode_in_chunks(self, texts: pa.Array) -> pa.ListArray:
+        units, is_edge, text_offsets = _sure_edges(texts)
         is_edge[text_offsets] = True
         edges = np.flatnonzero(is_edge)
         chunks = cut(units, edges).dictionary_encode()
-
-        encoded = self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = chunks.indices.to_numpy()
-        places = ranges(offsets_of(lengths)[codes], lengths[codes])
-        bounds = offsets_of(lengths[codes])[np.searchsorted(edges, text_offsets)]
-        return np.frombuffer(b"".join(encoded), np.uint32)[places], bounds
-
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unseen = [chunk for chunk in chunks if chunk not in self._memo]
-        for first in range(0, len(unseen), _CHUNKS_PER_CALL):
-            some = unseen[first : first + _CHUNKS_PER_CALL]
-            encoding = self._tokenizer.encode(
-                [chunk.decode() for chunk in some], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, np.uint32)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            self._memo.update(zip(some, cut(ids, bounds).to_numpy(zero_copy_only=False)))
-            self._memo_bytes += sum(map(len, some)) + ids.nbytes + _ENTRY_BYTES * len(some)
-        return list(map(self._memo.__getitem__, chunks))
-
-
-def _starts_tokens_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+        ids = self._recall(chunks.dictionary).take(chunks.indices)
+        bounds = ids.offsets.take(np.searchsorted(edges, text_offsets))
+        return pa.ListArray.from_arrays(bounds, ids.values)
+
+    def _recall(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of distinct chunks. A full memo keeps its older half, the commoner chunks."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        places = np.array(pc.index_in(chunks, self._known).fill_null(-1))
+        unseen = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(unseen))
+        self._known = pa.concat_arrays([self._known, unseen])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(unseen)])
+        return self._known_ids.take(places)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Join the chunks wherever no token can cross, and part the ids by the bytes they spell."""
+        units, is_edge, offsets = _sure_edges(chunks)
+        is_break = ~is_edge[offsets]
+        is_break[::_CHUNKS_PER_SEQUENCE] = True
+        ids = self._encode_whole(cut(units, offsets[is_break]).cast(pa.large_string())).values
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(bounds, ids)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        all_ids, lengths = [np.empty(0, np.uint32)], []
+        for part in slices(pa.record_batch({"text": texts}), _CALL_BYTES):
+            some = part["text"].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = chain.from_iterable(encoding.ids for encoding in encodings)
+            all_ids.append(np.fromiter(ids, np.uint32))
+            lengths += map(len, encodings)
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(all_ids))
+
+
+def _sure_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The joined bytes, whether a token must start at each, and the offsets of the texts.
+
+    One must at any other ASCII character after an ASCII letter, and at a space or line feed after
+    a character whose first byte rules out that it is white space.
+    """
+    data, offsets = utf8(texts)
+    units, is_edge = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    is_letter = (units | 0x20) - ord("a") < 26
+    ends_visible = (units > 0x20) & (units < 0x7F)
+    ends_visible[1:] |= (units[:-1] >= 0xC3) & (units[:-1] < 0xE0)
+    ends_visible[2:] |= (units[:-2] == 0xE0) | ((units[:-2] >= 0xE4) & (units[:-2] < 0xF0))
+    is_edge[1:-1] = is_letter[:-1] & ~is_letter[1:] & (units[1:] < 0x80)
+    is_edge[1:-1] |= ends_visible[:-1] & ((units[1:] == 0x20) | (units[1:] == 0x0A))
+    return units, is_edge, offsets
+
+
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """The bytes that each id spells, if the tokenizer is a plain byte-level one."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    is_plain = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            added["lstrip"] or added["rstrip"] or " " in added["content"]
-            for added in definition["added_tokens"]
-        )
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
     )
+    if not is_plain:
+        return None
+    tokens = model["vocab"]
+    return np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int32)

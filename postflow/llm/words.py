@@ -48,10 +48,10 @@ def slices(rows: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordB
         yield rows.slice(first, end - first)
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The slices of all batches of a task."""
     for batch in batches:
-        yield from slices(batch)
+        yield from slices(batch, size)
 
 
 def per_text(

@@ -16,14 +16,17 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from postflow.llm import queries
+from postflow.llm import queries, tokenizing
 from postflow.llm.seekable import CorruptFileError, TokenFileReader, TokenFileWriter
 from postflow.llm.token_files import write_token_files
 from postflow.llm.tokenizing import Encoder, tokenizer_file
 from tests.helpers import bag, frame
 from tests.llm.corpus import numbered, odd_documents, prose
 
-FRAGMENTS = [*" \n\t\r'.aZ7é😀\u00a0\u2003\x85\x00\x1f", "  ", "'s", " 'll", "<|endoftext|>", "日本"]
+FRAGMENTS = [
+    *" \n\t\r'.aZ7[`@é😀日क\u00a0\u1680\u2003\u3000\x85\x00\x1f",
+    *("  ", "'s", " 'll", "<|endoftext|>"),
+]
 
 
 @cache
@@ -50,11 +53,17 @@ def small_file():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_chunked_encoding_equals_whole_encoding(name, texts):
-    ids, bounds = encoders(name)[1].encode(pa.array(texts))
-    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    found = encoders(name)[1].encode(pa.array(texts)).to_pylist()
     assert found == [plain_ids(text, name) for text in texts]
 
 
+def test_a_full_memo_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2_000)
+    for seed in range(8):
+        text = prose(seed, 300)
+        assert encoders()[1].encode(pa.array([text])).to_pylist() == [plain_ids(text)]
+
+
 def test_a_file_follows_the_seekable_format():
     data = small_file()
     reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
