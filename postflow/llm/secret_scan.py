@@ -31,11 +31,11 @@ _LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 
 _TOKEN = re.compile(r"ey(?<![\w-]ey)[\w-]{8,}+\.[\w-]++\.[\w-]++", re.ASCII)
 _BASE64_DIGIT = r"[A-Za-z0-9+/_-]"
-# Lines may be indented, and their breaks written as `\n`, as they are inside a JSON string.
-_LINE_BREAK = r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
+# Lines may be indented, or their breaks be written as `\n`, as in a JSON string, or as a space.
+_LINE_BREAK = r"(?:[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+| )"
 _ENCODED = re.compile(
     rf"(?:\\n|(?<!{_BASE64_DIGIT}))({_BASE64_DIGIT}{{40,}}+"
-    rf"(?:(?<={_BASE64_DIGIT}{{40}}){_LINE_BREAK}(?!-----){_BASE64_DIGIT}++)*+={{0,2}})"
+    rf"(?:(?<={_BASE64_DIGIT}{{40}}){_LINE_BREAK}{_BASE64_DIGIT}++)*+={{0,2}})"
 )
 _DIGIT_OR_BREAK = re.compile(rf"{_LINE_BREAK}|({_BASE64_DIGIT}={{0,2}})")
 _HEX_BYTES = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2}){20,})")
@@ -90,7 +90,8 @@ def _confirmed_spans(text: str) -> Iterator[Span]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(*match[0].split(".")):
             yield "signed_token", *match.span()
-    for match in _ENCODED.finditer(text):
+    # The dashes around a PEM label would otherwise pass for digits.
+    for match in _ENCODED.finditer(text.replace("-----", "#####")):
         yield from _confirmed_in_block(text, *match.span(1))
 
 

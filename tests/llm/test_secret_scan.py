@@ -85,11 +85,11 @@ def test_patterns_have_their_lengths_cases_and_order(spark):
 
 @pytest.mark.parametrize("kind", KEYS)
 def test_keys_are_confirmed_in_every_encoding(spark, kind):
-    key = KEYS[kind]
-    wrapped = [pem(key, line_break) for line_break in ("\n", "\r\n", "\n    ", "\\n")]
+    key, line_breaks = KEYS[kind], ("\n", "\r\n", "\n    ", "\\n", " ", "")
+    wrapped = [pem(key, line_break) for line_break in line_breaks]
     plain = [b64(key), key.hex().upper(), b64(pem(key).encode())]
     texts = [*wrapped, *[f"é {value}\nprose follows" for value in plain]]
-    bodies = [re.search(r"-----(?:\s|\\n)+(.*?)(?:\s|\\n)+-----", one, re.S)[1] for one in wrapped]
+    bodies = [line_break.join(textwrap.wrap(b64(key), 64)) for line_break in line_breaks]
     found = found_in(spark, texts)
     assert found[:-1] == [[(kind, body)] for body in [*bodies, *plain[:-1]]]
     assert [(name, span.startswith(plain[-1])) for name, span in found[-1]] == [(kind, True)]
