@@ -35,6 +35,8 @@ _ROWS_PER_SALT = 50
 # What a document adds to a block besides its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 200
 
+_PAIR = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,20 +73,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     nothing, and so does a row with a null id, whose component is null. Rows that share an id share
     a component. Texts of any length are compared whole, and other columns are ignored.
     """
-    rows = written(rare_prefixes(docs, similarity.width, similarity.ratio, similarity.shard_bytes))
-    candidates = rows.dropna(subset=["doc_id", "fingerprint"])
-    sets = materialize(
-        candidates.groupBy("fingerprint")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "n_unique", "prefix")).alias("first"))
-        .select("fingerprint", "first.*")
-    )
-    representatives = sets.select("fingerprint", F.col("doc_id").alias("component"))
-    copies = _look_up(candidates.select("doc_id", "fingerprint"), representatives, "fingerprint")
-    members = _gatherings(sets, similarity)
-    texts = candidates.select("doc_id", "text")
-
+    rows, copies, members, texts = _prepared(docs, similarity)
     links = _search(_own_blocks(members), texts, similarity)
-    classes = connected_components(links.unionByName(copies.drop("fingerprint")), _ROWS_PER_SALT)
+    classes = connected_components(links.unionByName(copies), _ROWS_PER_SALT)
     stray_blocks = _stray_blocks(members, classes, similarity)
     if stray_blocks is not None:
         further_links = _search(stray_blocks, texts, similarity)
@@ -93,6 +84,39 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     return labelled.withColumnRenamed("component", "component_id")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """`(doc_id, other_id, jaccard)` for the links themselves, with `other_id` the smaller id.
+
+    A copy is paired only with the smallest id of its set, and those ids have all links between
+    different sets. The result can grow with the square of a group of near copies, which
+    `similarity_classes` avoids. Odd rows are treated as they are there.
+    """
+
+    def pair_up(block: pa.Table) -> pa.Table:
+        index = InvertedIndex(shingle_sets(block["text"], similarity.width))
+        ids, pairs = block["doc_id"].to_numpy(), []
+        for query in np.flatnonzero(block["is_query"]):
+            wanted = (ids < ids[query]) & ~block["is_query"].to_numpy()
+            needed = _needed_overlaps(index, query, similarity.overlap_share)
+            for other, overlap in index.search(query, wanted, needed).items():
+                union = index.sizes[query] + index.sizes[other] - overlap
+                pairs.append((ids[query], ids[other], overlap / union))
+        return pa.Table.from_struct_array(pa.array(pairs, _PAIR))
+
+    _, copies, members, texts = _prepared(docs, similarity)
+    own, every = _own_block("blocks"), _every_block("blocks")
+    return (
+        members.select("doc_id", "anchor", own, every, F.lit(True))
+        .union(members.select("doc_id", "anchor", every, own, F.lit(False)))
+        .toDF("doc_id", "anchor", "query_block", "block", "is_query")
+        .join(texts, "doc_id")
+        .groupBy("anchor", "query_block", "block")
+        .applyInArrow(pair_up, "doc_id bigint, other_id bigint, jaccard double")
+        .union(copies.where("doc_id != component").select("*", F.lit(1.0)))
+        .distinct()
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, with all its columns: the one with the smallest `doc_id`.
 
@@ -111,6 +135,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
+def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """All rows; each copy with its representative; the gatherings; and their members' texts."""
+    rows = written(rare_prefixes(docs, similarity.width, similarity.ratio, similarity.shard_bytes))
+    candidates = rows.dropna(subset=["doc_id", "fingerprint"])
+    sets = materialize(
+        candidates.groupBy("fingerprint")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "n_unique", "prefix")).alias("first"))
+        .select("fingerprint", "first.*")
+    )
+    representatives = sets.select("fingerprint", F.col("doc_id").alias("component"))
+    copies = _look_up(candidates.select("doc_id", "fingerprint"), representatives, "fingerprint")
+    members = _gatherings(sets, similarity)
+    return rows, copies.drop("fingerprint"), members, candidates.select("doc_id", "text")
+
+
 def _look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, table, [key], "inner", _ROWS_PER_SALT)
 
@@ -218,12 +257,16 @@ def _merged_classes(index: InvertedIndex, classes: np.ndarray, share: Fraction)
         unasked[query] = False
         wanted = unasked & (classes != classes[query])
         if wanted.any():
-            needed = -(-(index.sizes + index.sizes[query]) * share.numerator // share.denominator)
+            needed = _needed_overlaps(index, query, share)
             linked = classes[[query, *index.search(query, wanted, needed)]]
             classes[np.isin(classes, linked)] = linked.min()
     return classes
 
 
+def _needed_overlaps(index: InvertedIndex, query: int, share: Fraction) -> np.ndarray:
+    return -(-(index.sizes + index.sizes[query]) * share.numerator // share.denominator)
+
+
 def _query_order(index: InvertedIndex, classes: np.ndarray) -> Sequence[int]:
     """The most typical document, which finds most links; then those that are quickest to ask."""
     typicality = index.shared / np.maximum(index.sizes, 1)

@@ -12,11 +12,17 @@ from hypothesis import strategies as st
 
 from postflow.llm import queries
 from postflow.llm.divide_skip import InvertedIndex, merge_skip
-from postflow.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from postflow.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from postflow.llm.shingles import shingle_sets
 from tests import plain_rules
 from tests.helpers import bag
 from tests.llm.corpus import documents, lower_ascii, numbered, odd_documents, prose, words_of
+from tests.test_execution import lose_executors
 
 
 def shingles(text, width):
@@ -82,6 +88,20 @@ def test_families_of_near_copies_around_the_threshold(spark, similarity):
     assert bag(found.collect()) == all_pairs_classes(list(enumerate(texts)), similarity)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark):
+    draw, base = random.Random(6), prose("base", 90)
+    texts = [edited(base, draw.randint(0, 3), draw) for _ in range(60)]
+    first_with, expected = {}, []
+    for doc_id, own in enumerate(frozenset(shingles(text, 5)) for text in texts):
+        others = [own] if own in first_with else list(first_with)
+        scored = [(doc_id, first_with[one], len(own & one) / len(own | one)) for one in others]
+        expected += [pair for pair in scored if pair[2] >= 0.8]
+        first_with.setdefault(own, doc_id)
+    pairs = similar_pairs(numbered(spark, [*texts, None, ""]), Similarity(block_shingles=4_000))
+    lose_executors(spark)
+    assert bag(pairs.collect()) == bag(expected)
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [words[:20], words[:17], words[:15], words[20:], words[20:36], ["A", "é"], ["a", "é"]]
