@@ -20,7 +20,7 @@ from postflow.session import cached, materialize
 EDGES_PER_SALT = 10_000
 
 _NODE = ["is_trust", "host"]
-_ROUNDS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 5
 
 # Scores are added as decimals, so that a verdict never depends on the order of the additions.
 _SCORE = "decimal(28, 15)"
@@ -29,14 +29,14 @@ _SCORE = "decimal(28, 15)"
 def host_scores(
     links: DataFrame,
     seeds: DataFrame,
-    rounds: int = 20,
+    steps: int = 20,
     damping: float = 0.85,
     edges_per_salt: int = EDGES_PER_SALT,
 ) -> DataFrame:
     """`(host, trust, distrust)` from `links (source, target)` and `seeds (host, is_trust)`.
 
     Each seed brings a score of 1 into the walk, so scores do not shrink as the graph grows. In each
-    round a host passes `damping` times its score on, in equal parts, and a seed gets `1 - damping`
+    step a host passes `damping` times its score on, in equal parts, and a seed gets `1 - damping`
     anew. Repeated links and seeds count once. Null hosts and links of a host to itself are ignored.
     """
     linked = links.where("source != target").select("source", "target").distinct()
@@ -62,7 +62,7 @@ def host_scores(
 
     scores = nodes
     with cached(salted.repartition(*_NODE, "salt"), keep_partitioning=True) as placed:
-        for round_no in range(1, rounds + 1):
+        for step_no in range(1, steps + 1):
             offers = scores.where("degree > 0 AND score > 0").select(
                 *_NODE,
                 F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
@@ -77,7 +77,7 @@ def host_scores(
                 .groupBy(*_NODE)
                 .agg(F.max("degree").alias("degree"), total.alias("score"))
             )
-            if round_no % _ROUNDS_PER_CHECKPOINT == 0 or round_no == rounds:
+            if step_no % _STEPS_PER_CHECKPOINT == 0 or step_no == steps:
                 scores = materialize(scores)
     return scores.groupBy("host").agg(
         F.sum(F.when(F.col("is_trust"), F.col("score")).otherwise(0.0)).alias("trust"),

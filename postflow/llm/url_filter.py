@@ -45,7 +45,7 @@ class UrlPolicy:
     blocked_words: tuple[str, ...] = BLOCKED_WORDS
     min_distrust: float = 0.01
     distrust_ratio: float = 2.0
-    rounds: int = 20
+    steps: int = 20
 
     def __post_init__(self) -> None:
         for rule, verdict in self.rules.items():
@@ -105,7 +105,7 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> DataFr
         distrust > policy.distrust_ratio * F.col("trust")
     )
     return (
-        host_scores(links, seeds, policy.rounds)
+        host_scores(links, seeds, policy.steps)
         .join(blocked, "host", "left")
         .withColumn("is_blocked", F.coalesce("is_blocked", F.lit(False)) | is_distrusted)
     )

@@ -66,9 +66,10 @@ def test_hits_are_verified_even_if_all_hashes_collide(spark, monkeypatch):
 
 def test_spans_or_documents_are_removed(spark):
     items = benchmark(spark, [(1, "one two three four"), (2, "four five six")])
-    docs = numbered(spark, ["😀 é: ONE, two\nthree four five six! é one two", "one two", "three"])
+    texts = ["😀 é: ONE, two\nthree four five six! é one two", "one two", "three"]
+    docs = numbered(spark, texts)
     cut = by_id(cut_contamination(docs, items, width=3))
-    assert [cut[number].text for number in range(3)] == ["😀 é: \n! é one two", "one two", "three"]
+    assert [cut[number].text for number in range(3)] == ["😀 é: \n! é one two", *texts[1:]]
     assert sorted(by_id(drop_contaminated(docs.coalesce(1), items, width=3))) == [1, 2]
 
 

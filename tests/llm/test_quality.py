@@ -40,8 +40,8 @@ def plain_measures(doc_id, text):
 
 
 def test_statistics_equal_plain_python(spark):
-    draw = random.Random(1)
-    texts = ["".join(draw.choices(["a ", "a\n", "B ", "😀|", "\r"], k=size)) for size in range(150)]
+    draw, fragments = random.Random(1), ["a ", "a\n", "B ", "😀|", "\r"]
+    texts = ["".join(draw.choices(fragments, k=size)) for size in range(150)]
     eight = "a b c d e f g h"
     texts += [eight, f"{eight} {eight}", "x " * 9, f"{'x ' * 9}{prose(1, 21)}", "a\n \n \na\na "]
     judged = judge_quality(numbered(spark, texts), QualityModel((0,))).drop("kept", "score")

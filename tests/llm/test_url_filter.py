@@ -20,9 +20,9 @@ def anchors(*hosts):
     return "".join(f'<a href="https://{host}/">link</a>' for host in hosts)
 
 
-def plain_walk(edges, seeds, rounds):
+def plain_walk(edges, seeds, steps):
     degrees, scores = Counter(source for source, _ in edges), Counter(seeds)
-    for _ in range(rounds):
+    for _ in range(steps):
         before, scores = scores, Counter(dict.fromkeys(seeds, 0.15))
         for source, target in edges:
             scores[target] += 0.85 * before[source] / degrees[source]
@@ -37,7 +37,7 @@ def test_scores_equal_a_plain_walk_when_hubs_are_split(spark, many_tasks):
     links = frame(spark, [*edges, *odd_links], "source string, target string")
     marks = [("h0", True), ("h0", True), ("alone", True), ("h1", False), (None, True), ("h2", None)]
     seeds = frame(spark, marks, "host string, is_trust boolean")
-    found = by_id(host_scores(links, seeds, rounds=6, edges_per_salt=8))
+    found = by_id(host_scores(links, seeds, steps=6, edges_per_salt=8))
     trust = plain_walk(edges, ["h0", "alone"], 6)
     distrust = plain_walk({edge[::-1] for edge in edges}, ["h1"], 6)
     assert set(found) == {*hosts, "alone"}
@@ -67,7 +67,7 @@ def test_the_longest_rule_wins_and_odd_addresses_are_judged(spark):
         None: ("", "", None, "allow"),
     }
     rows = [(number, url, None) for number in (1, 1, None) for url in cases]
-    judged = judge_urls(pages(spark, rows), UrlPolicy(queries.URL_POLICY.rules, rounds=1))
+    judged = judge_urls(pages(spark, rows), UrlPolicy(queries.URL_POLICY.rules, steps=1))
     assert bag(row[:5] for row in judged.collect()) == bag((n, *cases[url]) for n, url, _ in rows)
 
 
@@ -82,13 +82,13 @@ def test_distrust_runs_against_links_and_trust_outweighs_it(spark):
         "unlinked.test": None,
     }
     rows = pages(spark, [(1, f"http://{host}/", html) for host, html in site.items()])
-    kept = keep_allowed(rows, UrlPolicy({"good.test/": "allow", "banned.test/": "block"}, rounds=4))
+    kept = keep_allowed(rows, UrlPolicy({"good.test/": "allow", "banned.test/": "block"}, steps=4))
     assert kept.columns == rows.columns
     assert {row.url[7:-6] for row in kept.collect()} == {"good", "friend", "victim", "unlinked"}
 
 
 def test_empty_tables_and_bad_rules(spark):
-    assert judge_urls(pages(spark, []), UrlPolicy(blocked_words=(), rounds=1)).isEmpty()
+    assert judge_urls(pages(spark, []), UrlPolicy(blocked_words=(), steps=1)).isEmpty()
     with pytest.raises(ValueError):
         UrlPolicy({"no-path.test": "allow"})
 
