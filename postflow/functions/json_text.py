@@ -7,6 +7,7 @@ else. A well-formed record costs one parse; only the others are examined a secon
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -19,7 +20,6 @@ from pyspark.sql.types import (
     MapType,
     StringType,
     StructType,
-    VariantType,
 )
 
 from postflow.schemas import joined, schema_of
@@ -31,9 +31,16 @@ _STRICT = {
 }
 ASCII_WITH_NULLS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
 
-_MARKER_NAME = "end_of_framed_text"
+# No sender can know this, so no text can imitate the frame, its end or a quoted number.
+_SECRET = secrets.token_hex(12)
+_FRAME_NAME, _MARKER_NAME = f"items_{_SECRET}", f"end_{_SECRET}"
 _MARKER = f'{{"{_MARKER_NAME}":true}}'
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_A_NUMBER = rf'\G((?:[^"0123456789-]++|"{_STRING_BODY}")*+)(-?\d[\d.eE+-]*+)'
+_UP_TO_A_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_BODY}"(?=\s*+:))*+)"({_STRING_BODY}")'
+
 # JSON's names for the types of a variant; all other variant types are numbers.
 _JSON_TYPES = "VOID:null,BOOLEAN:boolean,STRING:string,ARRAY:array,OBJECT:object"
 
@@ -48,11 +55,11 @@ def _framed(text: Column, item_type: DataType, use: Callable[[Column, Column], C
 
     Anything that follows the first value either breaks the syntax or displaces the marker.
     """
-    framed = F.concat(F.lit('{"framed_items":['), text, F.lit(f",{_MARKER}]}}"))
-    frame = schema_of(framed_items=ArrayType(item_type), failure=StringType())
+    framed = F.concat(F.lit(f'{{"{_FRAME_NAME}":['), text, F.lit(f",{_MARKER}]}}"))
+    frame = schema_of(**{_FRAME_NAME: ArrayType(item_type)}, failure=StringType())
 
     def if_whole(parsed: Column) -> Column:
-        items = parsed["framed_items"]
+        items = parsed[_FRAME_NAME]
         return F.when(parsed["failure"].isNull() & (F.size(items) == 2), use(items[0], items[1]))
 
     return _let(F.from_json(framed, frame, _STRICT), if_whole)
@@ -64,21 +71,82 @@ def is_json(text: Column) -> Column:
 
 
 def json_object(
-    text: Column, shape: StructType | MapType, use: Callable[[Column], Column] = lambda same: same
+    text: Column, shape: StructType, use: Callable[[Column], Column] = lambda same: same
 ) -> Column:
     """The members of `text`; null unless it is exactly one JSON object that fits `shape`.
 
-    A string member of `shape` takes any JSON value, as its JSON text. `use` may derive the result
-    from the members, and can refer to them any number of times without parsing again.
+    A string member of `shape` takes any JSON value, as its JSON text without spaces between tokens
+    and with numbers spelled as they were sent. `use` may derive the result from the members, and
+    can refer to them any number of times without parsing again.
     """
-    is_struct = isinstance(shape, StructType)
-    marked = joined(shape, schema_of(**{_MARKER_NAME: BooleanType()})) if is_struct else shape
 
     def if_object(value: Column, marker: Column) -> Column:
-        members = value.dropFields(_MARKER_NAME) if is_struct else value
+        mended = F.when(text.rlike(_MAY_BE_RESPELLED), _with_numbers_as_sent(text, value, shape))
+        members = F.coalesce(mended, value.dropFields(_MARKER_NAME))
         return F.when(marker[_MARKER_NAME].isNotNull() & value.isNotNull(), _let(members, use))
 
-    return _framed(text, marked, if_object)
+    return _framed(text, joined(shape, schema_of(**{_MARKER_NAME: BooleanType()})), if_object)
+
+
+def _with_numbers_as_sent(text: Column, record: Column, shape: StructType) -> Column:
+    """The parser writes 1.50 as 1.5, so read the text fields from a copy with numbers quoted."""
+    names = [field.name for field in shape if field.dataType == StringType()]
+    if not names:
+        return F.lit(None)
+
+    def unquoted(value: Column) -> Column:
+        return F.regexp_replace(value, f'"?{_SECRET}([^"]*)"?', "$1")
+
+    def rebuilt(texts: Column) -> Column:
+        exact = {name: texts[place] for place, name in enumerate(names)}
+        return F.struct(*[exact.get(name, record[name]).alias(name) for name in shape.names])
+
+    quoted = F.regexp_replace(text, _UP_TO_A_NUMBER, f'$1"{_SECRET}$2"')
+    again = F.from_json(quoted, schema_of(**dict.fromkeys(names, StringType())))
+    values = _let(again, lambda fields: F.array(*[fields[name] for name in names]))
+    return _let(F.transform(values, unquoted), rebuilt)
+
+
+def json_members(text: Column, use: Callable[[Column], Column] = lambda same: same) -> Column:
+    """The `(key, value)` pairs of exactly one JSON object, or what `use` makes of them; else null.
+
+    Values are variants, and nested ones are left empty, since a variant may refuse an object that
+    repeats a name. They are parsed as text, from a copy in which strings start with an `s`.
+    """
+
+    def typed(entry: Column) -> Column:
+        value, first = entry["value"], F.substring(entry["value"], 1, 1)
+        stand_in = (
+            F.when(value.isNull(), "null")
+            .when(first == "{", "{}")
+            .when(first == "[", "[]")
+            # The parser writes a number beyond a double's range in quotes.
+            .when(first == '"', "1e308")
+            .otherwise(value)
+        )
+        as_string = F.when(first == "s", F.substr(value, F.lit(2)).cast("variant"))
+        return entry.withField("value", as_string.otherwise(F.try_parse_json(stand_in)))
+
+    def if_object(value: Column, marker: Column) -> Column:
+        members = F.transform(F.map_entries(value), typed)
+        return F.when(marker[_MARKER_NAME].isNotNull() & value.isNotNull(), _let(members, use))
+
+    tagged = F.regexp_replace(text, _UP_TO_A_STRING_VALUE, '$1"s$2')
+    return _framed(tagged, MapType(StringType(), StringType()), if_object)
+
+
+def member(members: Column, name: Column | str) -> Column:
+    """The last value that `json_members` has under a name; null if it has none."""
+    named = F.filter(members, lambda entry: entry["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"]
+
+
+def string_member(members: Column, name: str) -> Column:
+    """A `member` if it is a JSON string, else null."""
+    return _let(
+        member(members, name),
+        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
+    )
 
 
 def json_type(value: Column) -> Column:
@@ -91,14 +159,13 @@ def json_type(value: Column) -> Column:
 
 def member_types(text: Column) -> Column:
     """The distinct `(field_name, json_type)` pairs at the top of an object; null if it is none."""
-    members = F.map_entries(json_object(text, MapType(StringType(), VariantType())))
 
-    def described(member: Column) -> Column:
+    def described(entry: Column) -> Column:
         return F.struct(
-            member["key"].alias("field_name"), json_type(member["value"]).alias("json_type")
+            entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")
         )
 
-    return F.array_distinct(F.transform(members, described))
+    return F.array_distinct(F.transform(json_members(text), described))
 
 
 def integer_fields(schema: StructType) -> list[str]:
@@ -118,25 +185,24 @@ def parse_json(text: Column, schema: StructType) -> Column:
     fields null. `wrong_type` means that an integer field holds something other than a 32-bit
     JSON integer; that field is null and the others are kept.
     """
-    integers = integer_fields(schema)
-    loose_schema = schema_of(
-        **{name: VariantType() if name in integers else StringType() for name in schema.names}
-    )
+    as_texts = schema_of(**dict.fromkeys(schema.names, StringType()))
 
     def well_formed(record: Column) -> Column:
         return record.withField("problem", F.lit(None).cast(StringType()))
 
-    def salvaged(loose: Column) -> Column:
-        record = loose
-        for name in integers:
-            value = loose[name]
+    def salvaged(record: Column, members: Column) -> Column:
+        for name in integer_fields(schema):
+            value = member(members, name)
             is_integer = F.schema_of_variant(value) == "BIGINT"
             record = record.withField(name, F.when(is_integer, value.try_cast(IntegerType())))
         return record.withField("problem", F.lit("wrong_type"))
 
+    def mistyped(record: Column) -> Column:
+        return json_members(text, lambda members: salvaged(record, members))
+
     return F.coalesce(
         json_object(text, schema, well_formed),
-        json_object(text, loose_schema, salvaged),
+        json_object(text, as_texts, mistyped),
         empty_record(schema).withField("problem", F.lit("not_object")),
     )
 

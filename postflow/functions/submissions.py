@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VariantType
+from pyspark.sql.types import StringType, StructType
 
 from postflow.functions.counts import strict_int
 from postflow.functions.json_text import (
     empty_record,
     integer_fields,
     is_json,
+    json_members,
     json_object,
     json_type,
+    member,
 )
 from postflow.schemas import schema_of
 
@@ -53,18 +55,17 @@ def _if_plainly_valid(body: Column, schema: StructType) -> Column:
 
 def _examined(body: Column, schema: StructType) -> Column:
     """Judge each field by its JSON type, and convert it; null if the body is no object."""
-    as_variants = schema_of(**dict.fromkeys(schema.names, VariantType()))
     as_texts = schema_of(**dict.fromkeys(schema.names, StringType()))
 
     def verdict(values: Column) -> Column:
         def converted(record: Column) -> Column:
             for name in integer_fields(schema):
-                record = record.withField(name, _as_integer(values[name]))
+                record = record.withField(name, _as_integer(member(values, name)))
             return record.withField("problems", _field_problems(values, schema))
 
         return json_object(body, as_texts, converted)
 
-    return json_object(body, as_variants, verdict)
+    return json_members(body, verdict)
 
 
 def _as_integer(value: Column) -> Column:
@@ -83,7 +84,7 @@ def _field_problems(values: Column, schema: StructType) -> Column:
         )
         return _problem(name, reason)
 
-    members = F.array(*[values[name] for name in schema.names])
+    members = F.transform(F.lit(schema.names), lambda name: member(values, name))
     judgements = F.zip_with(F.lit(schema.names), members, judged)
     return F.filter(judgements, lambda problem: problem["reason"].isNotNull())
 

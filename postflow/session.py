@@ -18,8 +18,7 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # JSON allows a nested object to repeat a name, which Spark would take for malformed text.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

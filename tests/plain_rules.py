@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from decimal import Decimal
 from fractions import Fraction
 
 from postflow.schemas import CATEGORIES, WIRE_POST
@@ -24,23 +25,51 @@ def tags(text):
     return [tag for tag in dict.fromkeys(pieces) if tag]
 
 
+class Number(Decimal):
+    """A JSON number that remembers its spelling."""
+
+    def __init__(self, spelling):
+        self.spelling = spelling
+
+
+class Members(dict):
+    """A JSON object that remembers the members which a later one of the same name replaces."""
+
+    def __init__(self, pairs):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
 def json_value(text):
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        return json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
+        text = text.decode() if isinstance(text, bytes) else text
+        numbers = {"parse_int": Number, "parse_float": Number, "parse_constant": refuse}
+        return json.loads(text, object_pairs_hook=Members, **numbers)
     except (TypeError, ValueError):
         return NOT_JSON
 
 
+def _as_json(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(_as_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(":".join(map(_as_json, entry)) for entry in value.pairs) + "}"
+    return value.spelling if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def _as_text(value):
-    is_text = value is None or isinstance(value, str)
-    return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else _as_json(value)
 
 
 def _fits(value):
-    return type(value) is int and -(2**31) <= value < 2**31
+    return -(2**31) <= value < 2**31
+
+
+def _is_integer(value):
+    return isinstance(value, Number) and value.spelling.lstrip("-").isdigit() and _fits(value)
 
 
 def parsed(text, names):
@@ -51,7 +80,7 @@ def parsed(text, names):
     record = {"problem": None}
     for name in names:
         value = members.get(name)
-        if name in INTEGERS and value is not None and not _fits(value):
+        if name in INTEGERS and value is not None and not _is_integer(value):
             record["problem"], value = "wrong_type", None
         record[name] = value if name in INTEGERS else _as_text(value)
     return record

@@ -22,7 +22,10 @@ INDEX_FORMS = (
     " 123456789012345678901234567890123456789012"
 ).split()
 TITLE_FORMS = ['"[1]"', '"{"', "[1]", '{"a":null}', "5", "2.5", "true", '"\\x"', '"a\tb"', "'a'"]
+TITLE_FORMS += ["1.50", "12000000.0", "1e3", "-1E400", "-0", '["1.0", 1.0e1, {"a\\"1": -0.10}]']
+TITLE_FORMS += ['{"a": 1, "a": 2}', '"a\\\\"', '"\\":1.50"', '"s"', '"null"']
 TAILS = [" \r\n", " x", "{}", ",", ",{}", ',"a":1', "]", "]}", '],"a":[1', "//", "\x00", "\x0c"]
+TAILS += [',{"end_of_framed_text":true}]} junk', '],"framed_items":[{}']
 TEXTS = [
     *(VALID.replace('"index": 0', f'"index": {form}') for form in [*INDEX_FORMS, '" 7 "']),
     *(VALID.replace('"plain"', form) for form in TITLE_FORMS),
@@ -62,8 +65,15 @@ def test_only_exactly_one_value_is_json(spark):
         assert row["verdict"] == (plain_rules.json_value(text) is not plain_rules.NOT_JSON), text
 
 
+def test_numbers_in_text_fields_keep_their_spelling_even_in_a_long_record(spark):
+    text = json.dumps({"title": 'a "1.0" ' * 200_000})[:-1] + ', "unique_id": 1.50, "index": "x"}'
+    (record,) = spark.range(1).select(parse_json(F.lit(text), WIRE_POST)).first()
+    assert (record.unique_id, len(record.title)) == ("1.50", 1_600_000)
+
+
 def test_member_types(spark):
-    text = '{"s": "1", "n": 1.5, "n": 2, "b": false, "z": null, "a": [], "": {"inner": 1}}'
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    text = '{"s": "1", "n": 1.5, "n": 2, "b": false, "z": null, "a": [], "": {"i": 1, "i": 2}}'
     (members,) = spark.range(1).select(member_types(F.lit(text))).first()
     kinds = ["string", "number", "boolean", "null", "array", "object"]
     assert list(map(tuple, members)) == list(zip(["s", "n", "b", "z", "a", ""], kinds))
