@@ -5,25 +5,24 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.digests import content_digest
 from postflow.functions.text import plainly_meant, terms
+from postflow.operators.joins import salted_join
 from postflow.plans.cleaning import has_listed_category
 from postflow.schemas import CATEGORIES, INCREMENTAL_TABLE, KEY
-from postflow.session import cached
+from postflow.session import cached, materialize
 from postflow.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
-# The vocabulary bounds the model, which every task receives: one number per term and category.
-_VOCABULARY_SIZE = 1 << 17
+# Every post is given this term, whose weights are the categories' prior log-probabilities.
+_EVERY_POST = ""
 
-# Terms on fewer than one in this many posts are dropped before the vocabulary is gathered.
-_RAREST_TERM_ONE_IN = 100_000
+# Weights are whole numbers of this fraction of a nat, so that their sums are exact.
+_UNITS_PER_NAT = 1_000_000
 
 _SMOOTHING = 0.3
 _HELD_OUT_ONE_IN = 5
@@ -48,49 +47,59 @@ def post_terms() -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Multinomial naive Bayes over `post_terms`. Predicting needs no shuffle."""
+    """Multinomial naive Bayes over `post_terms`, as a table, so that every term can count.
 
-    stages: PipelineModel
+    `weights` has a row for each `term` and a column for each category that was seen in training.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def train(cls, posts: DataFrame) -> CategoryModel | None:
         """Learn from the posts that have a listed category; `None` if there are none."""
-        labelled = posts.where(has_listed_category())
-        sizes = dict(labelled.groupBy("category").count().collect())
-        if not sizes:
-            return None
-        labels, min_posts = sorted(sizes), sum(sizes.values()) // _RAREST_TERM_ONE_IN + 1
-        label_no = F.array_position(F.lit(labels), F.col("category")) - 1
-        stages = [
-            CountVectorizer(
-                inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=min_posts
-            ),
-            NaiveBayes(smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-        ]
-        # Each task sends on a whole model's worth of counts, so there is only one for each core.
-        cores = posts.sparkSession.sparkContext.defaultParallelism
-        with cached(labelled.select(_model_input(), label_no.alias("label"))) as examples:
-            return cls(Pipeline(stages=stages).fit(examples.coalesce(cores)))
+        counts = materialize(
+            posts.where(has_listed_category())
+            .select("category", _each_term())
+            .groupBy("term")
+            .agg(*[F.count_if(F.col("category") == name).alias(name) for name in CATEGORIES])
+        )
+        term_count, *sums = counts.agg(F.count("*"), *map(F.sum, CATEGORIES)).first()
+        totals = {name: total for name, total in zip(CATEGORIES, sums) if total}
+
+        def weight(name: str) -> Column:
+            likelihood = (F.col(name) + _SMOOTHING) / (totals[name] + _SMOOTHING * term_count)
+            factor = F.when(F.col("term") == _EVERY_POST, F.col(name)).otherwise(likelihood)
+            return F.round(F.log(factor) * _UNITS_PER_NAT).cast("bigint").alias(name)
+
+        return cls(counts.select("term", *map(weight, totals))) if totals else None
 
     @classmethod
-    def load(cls, path: str) -> CategoryModel:
+    def load(cls, spark: SparkSession, path: str) -> CategoryModel:
         """Read a model that `save` wrote."""
-        return cls(PipelineModel.load(path))
+        return cls(spark.read.parquet(path))
 
     def save(self, path: str) -> None:
         """Write the model to a folder that does not exist yet."""
-        self.stages.save(path)
+        self.weights.write.parquet(path)
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Add `predicted_category`. Works on streams too."""
-        scored = self.stages.transform(posts.select("*", _model_input()))
-        return scored.select(*posts.columns, "predicted_category")
+        """Add `predicted_category`. Posts with the same texts are scored once."""
+        labels = self.weights.columns[1:]
+        digested = posts.withColumn("texts", content_digest(["title", "description", "tag_list"]))
+        uses = materialize(digested.dropDuplicates(["texts"]).select("texts", _each_term()))
+        scores = F.array(*map(F.sum, labels))
+        best = F.lit(labels)[F.array_position(scores, F.array_max(scores)) - 1]
+        verdicts = (
+            salted_join(uses, self.weights, ["term"], "inner")
+            .groupBy("texts")
+            .agg(best.alias("predicted_category"))
+        )
+        judged = salted_join(digested, verdicts, ["texts"], "inner")
+        return judged.select(*posts.columns, "predicted_category")
 
 
-def _model_input() -> Column:
-    # One term that all posts share keeps the vocabulary from ever being empty.
-    return F.array_append(post_terms(), "").alias("terms")
+def _each_term() -> Column:
+    return F.explode(F.array_append(post_terms(), _EVERY_POST)).alias("term")
 
 
 def learn_categories(source: DataFrame, folder: str) -> DataFrame:
@@ -110,17 +119,19 @@ def learn_categories(source: DataFrame, folder: str) -> DataFrame:
     model.save(f"{folder}/model")
 
     is_right = F.col("predicted_category") == F.col("category")
-    score = model.predict(rows.where("row_role = 'held_out'")).agg(
+    outcome = ["row_id", "row_role", "predicted_category"]
+    predicted = materialize(model.predict(rows).select(*outcome, "category"))
+    score = predicted.where("row_role = 'held_out'").agg(
         F.avg(is_right.cast("int")).alias("accuracy"), F.count("*").alias("held_out_rows")
     )
     with cached(score) as accuracy:
         accuracy.write.json(f"{folder}/accuracy")
         logger.info("Category model: accuracy %s on %d held-out rows", *accuracy.first())
-    return model.predict(rows).select("row_id", "row_role", "predicted_category")
+    return predicted.select(*outcome)
 
 
 def propose_categories(store: TableStore, folder: str, table: str = INCREMENTAL_TABLE) -> DataFrame:
     """Predict a category for each loaded post that has none, with the model saved in `folder`."""
     uncategorised = store.read(table, "batch_id").where(F.col("category").isNull())
-    proposals = CategoryModel.load(f"{folder}/model").predict(uncategorised)
+    proposals = CategoryModel.load(store.spark, f"{folder}/model").predict(uncategorised)
     return proposals.select(KEY, "batch_id", "category_outlier", "predicted_category")

@@ -6,16 +6,16 @@ only afterwards, to name a theme and to show how coherent it is.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.analytics.categories import post_terms
 from postflow.analytics.posts import first_arrivals
 from postflow.functions.text import plainly_meant
+from postflow.operators.communities import communities
+from postflow.operators.joins import salted_join
+from postflow.operators.networks import co_occurrences
+from postflow.operators.ordered import with_earlier
 from postflow.operators.rows import top_per_group
 from postflow.plans.cleaning import has_listed_category
 from postflow.schemas import CATEGORIES, KEY
@@ -28,8 +28,9 @@ NO_THEME = 0
 _MIN_LIFT = 2
 _MIN_DEVIATIONS = 4
 
-# The model is one correlation matrix of at most this many terms, however many posts there are.
-_MAX_TERMS = 1_024
+# Each term of a post spreads this weight over the post's other terms, so that a long text does
+# not link all themes.
+_TERM_WEIGHT = 100_000
 
 # A post joins a theme if the logarithms of its terms' lifts add up to this.
 _MIN_EVIDENCE = 2.0
@@ -50,15 +51,12 @@ def assign_themes(arrivals: DataFrame) -> DataFrame:
         # One text that is reposted many times is no theme, so each counts once for the model.
         examples = materialize(unlisted.select("is_listed", "terms").distinct())
         background = posts.where("is_listed").select(*examples.columns)
-        vocabulary = _novel_terms(background.union(examples)).toArrow()
-    themes = _group_terms(_correlations(examples, vocabulary["term"].to_pylist()))
-    model = arrivals.sparkSession.createDataFrame(
-        vocabulary.append_column("theme_no", pa.array(themes, pa.int32()))
-    )
+        vocabulary = materialize(_novel_terms(background.union(examples)))
+    model = _with_themes(vocabulary, examples)
     vote = F.when(F.col("evidence") >= _MIN_EVIDENCE, F.struct("evidence", "theme_no", "terms"))
+    uses = unlisted.select(KEY, "category", F.explode_outer("terms").alias("term"))
     return (
-        unlisted.select(KEY, "category", F.explode_outer("terms").alias("term"))
-        .join(F.broadcast(model), "term", "left")
+        salted_join(uses, model, ["term"], "left")
         .groupBy(KEY, "category", "theme_no")
         .agg(F.sum("weight").alias("evidence"), F.sort_array(F.collect_list("term")).alias("terms"))
         .groupBy(KEY, "category")
@@ -106,7 +104,7 @@ def describe_themes(assigned: DataFrame, term_count: int = 8, min_posts: int = 5
 
 
 def _novel_terms(posts: DataFrame) -> DataFrame:
-    """`(term, weight)` for the most used of the terms that set unlisted posts apart."""
+    """`(term, weight)` for all terms that set unlisted posts apart."""
     is_listed, used = F.col("is_listed"), F.col("unlisted")
     counts = [F.count_if(is_listed).alias("listed"), F.count_if(~is_listed).alias("unlisted")]
     listed_posts, unlisted_posts = posts.agg(*counts).first()
@@ -117,30 +115,25 @@ def _novel_terms(posts: DataFrame) -> DataFrame:
         .agg(*counts)
         .where(used >= expected * _MIN_LIFT)
         .where(used >= expected + F.sqrt(expected) * _MIN_DEVIATIONS + 1)
-        .orderBy(used.desc(), "term")
-        .limit(_MAX_TERMS)
         .select("term", F.log(used / expected).alias("weight"))
     )
 
 
-def _correlations(posts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How the terms correlate across posts. Unit vectors keep long texts from linking them all."""
-    if not vocabulary:
-        return np.empty((0, 0))
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts").transform(posts)
-    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counts)
-    return np.nan_to_num(Correlation.corr(vectors, "unit").first()[0].toArray())
-
-
-def _group_terms(correlations: np.ndarray) -> np.ndarray:
-    """A theme number from 1 for each term: average linkage, while two groups correlate at all."""
-    linkage = correlations.copy()
-    np.fill_diagonal(linkage, -np.inf)
-    group = np.arange(len(linkage))
-    while linkage.max(initial=0) > 0:
-        kept, absorbed = np.unravel_index(linkage.argmax(), linkage.shape)
-        sizes = [(group == kept).sum(), (group == absorbed).sum()]
-        linkage[kept] = linkage[:, kept] = np.average(linkage[[kept, absorbed]], 0, sizes)
-        linkage[absorbed] = linkage[:, absorbed] = -np.inf
-        group[group == absorbed] = kept
-    return np.unique(group, return_inverse=True)[1] + 1
+def _with_themes(vocabulary: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add a `theme_no` from 1 to each term: its community in the network of shared posts."""
+    uses = posts.withColumn("post", F.xxhash64("terms")).select("post", F.explode("terms"))
+    sets = (
+        salted_join(uses.toDF("post", "term"), vocabulary, ["term"], "left_semi")
+        .groupBy("post")
+        .agg(F.collect_set("term").alias("terms"))
+    )
+    weight = F.ceil(_TERM_WEIGHT / F.greatest(F.size("terms") - 1, F.lit(1)))
+    members = communities(co_occurrences(sets, "terms", weight=weight)).toDF("term", "theme")
+    themed = materialize(
+        vocabulary.join(members, "term", "left").withColumn("theme", F.coalesce("theme", "term"))
+    )
+    themes = themed.select("theme", F.lit(1).alias("first")).distinct()
+    numbers = with_earlier(themes, "first", ["theme"], sums={"earlier": F.lit(1)}).selectExpr(
+        "theme", "int(first + earlier) AS theme_no"
+    )
+    return salted_join(themed, numbers, ["theme"], "inner").drop("theme")

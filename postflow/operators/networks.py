@@ -10,17 +10,22 @@ from postflow.session import cached, materialize
 
 ITEMS_PER_BLOCK = 64
 MAX_BROADCAST_BYTES = 64 << 20
+EDGES_PER_SALT = 100_000
 
 _BYTES_PER_SCORE = 32
+_EDGES_PER_TASK = 1_000_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def co_occurrences(sets: DataFrame, items: str, block_size: int = ITEMS_PER_BLOCK) -> DataFrame:
+def co_occurrences(
+    sets: DataFrame, items: str, block_size: int = ITEMS_PER_BLOCK, weight: Column | int = 1
+) -> DataFrame:
     """`(first, second, together)`: in how many rows two items share the array column `items`.
 
     Arrays hold no item twice, and `first` sorts before `second`. They are cut into blocks, and
     equal combinations of blocks are counted before they are expanded. So a set that many rows
-    share is expanded once, and a very long one is spread over many tasks.
+    share is expanded once, and a very long one is spread over many tasks. A row counts as many
+    times as its whole-numbered `weight` says.
     """
 
     def block(start: str) -> Column:
@@ -31,12 +36,13 @@ def co_occurrences(sets: DataFrame, items: str, block_size: int = ITEMS_PER_BLOC
 
     other_block = F.when(F.col("later_start") > F.col("start"), block("later_start"))
     return (
-        sets.select(F.explode(F.array(F.sort_array(items))).alias("sorted"))
+        sets.select(F.explode(F.array(F.sort_array(items))), F.lit(weight))
+        .toDF("sorted", "weight")
         .where(F.size("sorted") > 1)
         .withColumn("start", block_starts(F.lit(1)))
         .withColumn("later_start", block_starts(F.col("start")))
         .groupBy(block("start").alias("block"), other_block.alias("other_block"))
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumn("first", F.explode("block"))
         .withColumn("second", F.explode(F.coalesce("other_block", "block")))
         .where(F.col("first") < F.col("second"))
@@ -50,12 +56,13 @@ def page_rank(
     iterations: int,
     damping: float = 0.85,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    edges_per_salt: int = EDGES_PER_SALT,
 ) -> DataFrame:
     """`(node, neighbours, score)` for the undirected network that `co_occurrences` returns.
 
-    Scores start equal and always sum to 1. While the measured size of all scores is within
-    `max_broadcast_bytes`, they travel to the edges, which then never move. Beyond that each
-    iteration is a shuffle join in which hubs are salted.
+    Scores start equal and always sum to 1. The edges are dealt out once, to as many tasks as their
+    number needs and with each hub's cut into salts. In each iteration only the scores move: by
+    broadcast while their measured size is within `max_broadcast_bytes`, and else by a shuffle.
     """
     directions = F.array(
         F.struct(F.col("first").alias("source"), F.col("second").alias("node")),
@@ -67,23 +74,30 @@ def page_rank(
             F.count("*").alias("neighbours"), F.sum("together").alias("weight")
         )
     )
-    node_count, score_bytes = nodes.agg(
-        F.count("*"), F.sum(F.octet_length("node") + _BYTES_PER_SCORE)
+    salts = F.ceil(F.col("neighbours") / edges_per_salt)
+    node_count, edge_count, score_bytes = nodes.agg(
+        F.count("*"),
+        F.zeroifnull(F.sum("neighbours")),
+        F.zeroifnull(F.sum((F.octet_length("node") + _BYTES_PER_SCORE) * salts)),
     ).first()
     even_share = 1 / max(node_count, 1)
-    scores_are_small = (score_bytes or 0) <= max_broadcast_bytes
-    if scores_are_small:
-        # A node has fewer edges than there are nodes, so this bound also holds for each hub.
-        directed = directed.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "node")
+    strategy = "broadcast" if score_bytes <= max_broadcast_bytes else "shuffle_hash"
+    sources = nodes.select(F.col("node").alias("source"), "neighbours")
+    dealt = (
+        salted_join(directed, sources, ["source"], "inner")
+        .select("source", F.pmod(F.xxhash64("node"), salts).alias("salt"), "node", "together")
+        .repartition(edge_count // _EDGES_PER_TASK + 1, "source", "salt")
+    )
 
     scores = nodes.withColumn("score", F.lit(even_share))
-    with cached(directed, keep_partitioning=True) as edges:
+    with cached(dealt, keep_partitioning=True) as edges:
         for iteration in range(1, iterations + 1):
-            offers = scores.selectExpr("node AS source", "score / weight AS offer")
-            if scores_are_small:
-                offered = edges.join(F.broadcast(offers), "source")
-            else:
-                offered = salted_join(edges, offers, ["source"], "inner")
+            offers = scores.select(
+                F.col("node").alias("source"),
+                F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+                (F.col("score") / F.col("weight")).alias("offer"),
+            )
+            offered = edges.join(offers.hint(strategy), ["source", "salt"])
             received = F.sum(F.col("offer") * F.col("together"))
             scores = offered.groupBy("node").agg(
                 F.count("*").alias("neighbours"),

@@ -63,8 +63,20 @@ def any_store(request):
 
 
 @pytest.fixture(scope="session")
-def usual_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def usual_data(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

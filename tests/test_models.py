@@ -1,6 +1,5 @@
 """The category model and the search for new themes."""
 
-import os
 import random
 from collections import Counter
 
@@ -13,11 +12,11 @@ from tests.helpers import bag, dicts, frame
 from tests.made_up import START
 
 
-def test_a_saved_model_predicts_the_same_and_reports_its_accuracy(spark, tmp_path):
-    source = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "source_posts")
+def test_a_saved_model_predicts_the_same_and_reports_its_accuracy(spark, tmp_path, large_data):
+    source = read_table(spark, large_data, "source_posts")
     predicted = learn_categories(source, str(tmp_path))
     texts_only = source.select("row_id", "title", "description", "tag_list")
-    again = CategoryModel.load(str(tmp_path / "model")).predict(texts_only)
+    again = CategoryModel.load(spark, str(tmp_path / "model")).predict(texts_only)
     columns = ["row_id", "predicted_category"]
     assert bag(again[columns].collect()) == bag(predicted[columns].collect())
 
@@ -50,6 +49,32 @@ def test_a_saved_model_proposes_categories_for_loaded_posts(spark, store, tmp_pa
     assert dict(proposed.collect()) == {"a": "art", "b": "travel"}
 
 
+def test_the_rarest_of_very_many_terms_counts(spark):
+    common = {"description": " ".join(f"w{number}" for number in range(140_000))}
+    rows = [common | {"category": "art"}, common | {"category": "travel", "title": "rare"}]
+    model = CategoryModel.train(frame(spark, rows, TABLES["source_posts"]))
+    asked = frame(spark, [{"title": "rare"}], TABLES["source_posts"])
+    assert model.predict(asked).first().predicted_category == "travel"
+
+
+def test_two_hundred_themes_are_all_found(spark):
+    rng = random.Random(3)
+    subjects = ["art"] * 30_000 + [f"theme{number}x" for number in range(200)] * 30
+    rows = [
+        {
+            "arrival_id": number,
+            "arrived_at": START,
+            "unique_id": str(number),
+            "title": " ".join(f"{subject}{n}" for n in rng.sample(range(8), 4)),
+            "category": subject,
+        }
+        for number, subject in enumerate(subjects)
+    ]
+    themes = describe_themes(assign_themes(frame(spark, rows, TABLES["post_arrivals"])))
+    expected = [(subject, 30) for subject in set(subjects) - {"art"}]
+    assert bag(dicts(themes), ["proposed_category", "posts"]) == bag(expected)
+
+
 def test_themes_come_from_words_and_not_from_the_category_text(spark):
     rng = random.Random(2)
     kinds = [("art", "art")] * 600 + [("art", "Art")] * 20

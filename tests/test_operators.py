@@ -165,6 +165,7 @@ def test_co_occurrences_across_blocks(spark):
 def test_page_rank_is_the_same_without_broadcasts(spark):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "d", 2), ("x", "y", 1)]
     pairs = frame(spark, links, "first string, second string, together bigint")
-    broadcast, shuffled = page_rank(pairs, 3), page_rank(pairs, 3, max_broadcast_bytes=0)
+    broadcast = page_rank(pairs, 3)
+    shuffled = page_rank(pairs, 3, max_broadcast_bytes=0, edges_per_salt=2)
     assert bag(broadcast.collect()) == bag(shuffled.collect())
     assert sum(row.score for row in shuffled.collect()) == pytest.approx(1)
