@@ -10,7 +10,6 @@ from postflow.functions.submissions import check_submission
 from postflow.functions.times import in_utc
 from postflow.operators.rows import flatten_struct
 from postflow.schemas import SOURCE_TABLE, WIRE_POST
-from postflow.session import cached
 from postflow.sources.files import set_aside
 from postflow.sources.lake import FolderLake
 from postflow.sources.store import TableStore
@@ -55,11 +54,12 @@ def messages_for(judged: DataFrame) -> DataFrame:
 def publish_requests(requests: DataFrame, topic: Topic, rejects: str) -> DataFrame:
     """Publish each valid request as one ASCII JSON message. Returns the others, as set aside.
 
-    `requests` has the columns `request_id`, `received_at` and `body`.
+    `requests` has the columns `request_id`, `received_at` and `body`. They are judged once for
+    each output, rather than held on the executors in between.
     """
-    with cached(judge_requests(requests)) as judged:
-        refused = set_aside(rejected(judged), rejects)
-        topic.publish(messages_for(judged))
+    judged = judge_requests(requests)
+    refused = set_aside(rejected(judged), rejects)
+    topic.publish(messages_for(judged))
     return refused
 
 

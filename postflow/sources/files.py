@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 import secrets
-import time
-from collections.abc import Sequence
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +17,9 @@ from postflow.session import defaults, new_run_id
 
 logger = logging.getLogger(__name__)
 
+# By default a micro-batch takes no more files than fit into this, but always at least one.
+MICRO_BATCH_BYTES = 32 << 30
+
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
@@ -49,22 +52,30 @@ def set_aside(rows: DataFrame, folder: str, run_id: str | None = None) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader that takes every file once, at most `max_files` per micro-batch."""
+def file_stream(
+    spark: SparkSession, max_files: int | None = None, max_bytes: int | None = MICRO_BATCH_BYTES
+) -> DataStreamReader:
+    """A reader that takes every file once: `max_files` per micro-batch, or else `max_bytes`."""
     # By default, a new file is skipped if it is dated a week before the newest one seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files: int | None = None,
+    max_bytes: int | None = MICRO_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream a Parquet folder, or a single file, at most `max_files` per micro-batch."""
+    """Stream a Parquet folder, or a single file, within the limits of `file_stream`."""
     file_system, location = _locate(spark, path)
     if file_system.getFileStatus(location).isFile():
         # A file stream refuses the path of a file, but takes a glob that matches only that file.
         path = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
-    return file_stream(spark, max_files).schema(schema).parquet(path)
+    return file_stream(spark, max_files, max_bytes).schema(schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -110,12 +121,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
-    """Give files rising modification times, which is the order a file stream takes them in."""
-    first_second = int(time.time()) - len(paths)
-    for number, path in enumerate(paths):
-        file_system, location = _locate(spark, path)
-        millis = (first_second + number) * 1_000
-        file_system.setTimes(location, millis, -1)
-        if file_system.getFileStatus(location).getModificationTime() != millis:
-            raise OSError(f"The file system of {path} does not keep modification times")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def path_of(address: str) -> str:
+    """The path of a file that Spark names by a percent-encoded address."""
+    return unquote(address)
+
+
+def size(spark: SparkSession, addresses: Iterable[str]) -> int:
+    """The bytes of a few files."""
+    places = (_locate(spark, path_of(address)) for address in addresses)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in a path, counted from the root of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from postflow.schemas import LAKE_OBJECT, WIRE_POST
 from postflow.session import new_run_id
 from postflow.sources import files
 
+logger = logging.getLogger(__name__)
+
 RECORD_SUFFIX = ".json"
 
 # Uploads end in `.json`; Spark names the files of lines that it writes `part-*.txt`.
@@ -89,12 +92,19 @@ class FolderLake(Lake):
         # Within a task the id rises from line to line; the block start orders a file's splits.
         order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
         text = self.spark.read.options(**_RECORD_FILES).text(self.path)
-        return text.select(*_origin(), order.alias("line_order"), _line())
+        self._report_hidden_files()
+        return text.select(*self._origin(), order.alias("line_order"), _line())
 
     def stream_lines(self, max_files: int | None = None) -> DataFrame:
         """The lines of each file once, as files appear, at most `max_files` per micro-batch."""
         reader = files.file_stream(self.spark, max_files).options(**_RECORD_FILES)
-        return reader.text(self.path).select(*_origin(), _line())
+        self._report_hidden_files()
+        return reader.text(self.path).select(*self._origin(), _line())
+
+    def hidden_files(self, levels: int = 3) -> list[str]:
+        """The record files that Spark will not read because their name starts with `_` or `.`."""
+        patterns = [f"{self.path}/{'*/' * level}[_.]*{RECORD_SUFFIX}" for level in range(levels)]
+        return [path for pattern in patterns for path in files.matching(self.spark, pattern)]
 
     def add(self, lines: DataFrame, run_id: str | None = None) -> FolderLake:
         """Write one text column to a new subfolder, many lines to a file, and return that part.
@@ -113,6 +123,19 @@ class FolderLake(Lake):
         writer = self._writer(lines).partitionBy(column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(self.path)
 
+    def _report_hidden_files(self) -> None:
+        if hidden := self.hidden_files():
+            logger.warning("Skipping %d files until renamed, such as %s", len(hidden), hidden[0])
+
+    def _origin(self) -> list[Column]:
+        """A line's file, by its path within the lake, and the time when that was stored."""
+        above = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{files.depth(self.spark, self.path)}}}/"
+        relative = F.regexp_replace("_metadata.file_path", above, "")
+        # File names come URI-escaped, and in a path a plus sign is no space.
+        name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+        stored_at = in_utc(F.col("_metadata.file_modification_time"))
+        return [name.alias("object_name"), stored_at.alias("stored_at")]
+
     def _writer(self, lines: DataFrame) -> DataFrameWriter:
         # A reader drops a byte order mark that opens a file, so a blank line goes before one.
         text = F.col("raw_text")
@@ -142,12 +165,5 @@ class PackedLake(Lake):
         return self.objects().select("object_name", "stored_at", lines)
 
 
-def _origin() -> list[Column]:
-    # File names come URI-escaped, and in a path a plus sign is no space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    stored_at = in_utc(F.col("_metadata.file_modification_time"))
-    return [name.alias("object_name"), stored_at.alias("stored_at")]
-
-
 def _line() -> Column:
     return F.col("value").alias("raw_text")

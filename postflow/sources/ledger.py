@@ -44,6 +44,18 @@ class LoadLedger:
         """
         return self._record(stream_id, [epoch])[epoch]
 
+    def latest_run_start(self) -> int | None:
+        """The first number of the loader run that made the latest load; `None` without a load."""
+        runs = self.store.read(self.table).groupBy("stream_id")
+        spans = runs.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        return spans.agg(F.max_by("first", "last")).first()[0]
+
+    def reserve_through(self, batch_id: int, stream_id: str) -> None:
+        """Make sure that no later load gets a number up to `batch_id`."""
+        if self.last_batch_id() < batch_id:
+            self._last = batch_id - 1
+            self._record(stream_id, [0])
+
     def _recorded(self, stream_id: str, epochs: Sequence[int]) -> tuple[int, dict[int, int]]:
         if not self.store.exists(self.table):
             return 0, {}

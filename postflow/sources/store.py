@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postflow.operators.joins import rows_near_keys
+from postflow.schemas import KEY
 from postflow.sources import files
+from postflow.sources.key_index import KeyIndex
 
 logger = logging.getLogger(__name__)
 
+# Up to this many post keys are searched in an index; more are found by scanning the key column.
+MAX_INDEXED_KEYS = 50_000
+
 _REPLACED = "__replaced"
 
 
@@ -53,7 +58,7 @@ class TableStore(ABC):
         row_count: int,
         split_by: str | None = None,
     ) -> DataFrame:
-        """At least those rows of a table whose key occurs in the at most `row_count` `rows`."""
+        """At least those keys of a table that occur in the at most `row_count` `rows`."""
         return rows_near_keys(self.read(table, split_by), rows, keys, row_count)
 
     def append(self, rows: DataFrame, table: str) -> None:
@@ -139,6 +144,7 @@ class CatalogStore(TableStore):
         super().__init__(spark)
         self.database = _identifier(database)
         self._attached: set[str] = set()
+        self._indexes: dict[str, KeyIndex] = {}
         placed = f" LOCATION {location!r}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{placed}")
 
@@ -152,10 +158,28 @@ class CatalogStore(TableStore):
         self.spark.catalog.createTable(name, files.absolute(self.spark, path), "parquet", schema)
         self._attached.add(table)
 
+    def look_up(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_count: int,
+        split_by: str | None = None,
+    ) -> DataFrame:
+        stored, found = self.read(table), None
+        if list(keys) == [KEY] and row_count <= MAX_INDEXED_KEYS:
+            found = self._index(table).find(stored, rows)
+        return rows_near_keys(stored, rows, keys, row_count) if found is None else found
+
     def overwrite(self, rows: DataFrame, table: str) -> None:
+        self._index(table).drop()
         super().overwrite(rows, table)
         self._attached.discard(table)
 
+    def _index(self, table: str) -> KeyIndex:
+        name = self._qualified(_identifier(table))
+        return self._indexes.setdefault(table, KeyIndex(self.spark, name, KEY))
+
     def _local(self, table: str) -> str:
         return f"{self.database}.{table}"
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from postflow.functions.times import epoch_micros, in_utc, micros_at
-from postflow.operators.joins import anti_join_existing
-from postflow.operators.ordered import with_earlier
 from postflow.schemas import MESSAGE, MESSAGE_POSITION
 from postflow.sources import files
 
+# By default a micro-batch takes no more messages than this from a broker.
+MICRO_BATCH_MESSAGES = 20_000_000
+
 
 class Topic(ABC):
     """A partitioned log of messages, each identified by its partition and offset."""
@@ -34,7 +35,7 @@ class Topic(ABC):
 
     @abstractmethod
     def stream(self) -> DataFrame:
-        """Every delivery, from the earliest offsets on."""
+        """Every delivery, from the earliest offsets on, in micro-batches of bounded size."""
 
     @abstractmethod
     def stream_from(self, start: datetime | None, checkpoint: str) -> DataFrame:
@@ -44,12 +45,12 @@ class Topic(ABC):
         """
 
     @abstractmethod
-    def stream_paced(self, max_rows: int, checkpoint: str) -> DataFrame:
-        """Each message once, in offset order, at most `max_rows` per partition and micro-batch."""
+    def stream_backlog(self, max_rows: int) -> DataFrame:
+        """Like `stream`, but the next `max_rows` messages by offset at a time, or all that wait."""
 
     @abstractmethod
-    def drop_redeliveries(self, stream: DataFrame) -> DataFrame:
-        """One row per partition and offset of a stream that is derived from this topic."""
+    def first_deliveries(self, rows: DataFrame, checkpoint: str, epoch: int) -> DataFrame:
+        """One row of a micro-batch for each partition and offset that no earlier one had."""
 
 
 @dataclass(frozen=True)
@@ -79,19 +80,20 @@ class KafkaTopic(Topic):
             startingOffsetsByTimestampStrategy="latest",
         )
 
-    def stream_paced(self, max_rows: int, checkpoint: str) -> DataFrame:
+    def stream_backlog(self, max_rows: int) -> DataFrame:
         # Kafka's limit is on all partitions together, so it holds for each of them too.
         return self._subscribe(startingOffsets="earliest", maxOffsetsPerTrigger=str(max_rows))
 
-    def drop_redeliveries(self, stream: DataFrame) -> DataFrame:
+    def first_deliveries(self, rows: DataFrame, checkpoint: str, epoch: int) -> DataFrame:
         # Spark tracks Kafka's offsets itself and never reads one twice.
-        return stream
+        return rows
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscribe(self, **position: str) -> DataFrame:
-        return self._messages(self.spark.readStream, **position)
+        limit = self.options.get("maxOffsetsPerTrigger", str(MICRO_BATCH_MESSAGES))
+        return self._messages(self.spark.readStream, **{"maxOffsetsPerTrigger": limit} | position)
 
     def _messages(self, reader: DataFrameReader | DataStreamReader, **position: str) -> DataFrame:
         options = {**self._connection(), **position}
@@ -156,39 +158,29 @@ class FolderTopic(Topic):
             .drop("start_offset")
         )
 
-    def stream_paced(self, max_rows: int, checkpoint: str) -> DataFrame:
-        # A file stream can only be limited by files, so the backlog is first cut into portions.
-        spool = files.ensure_folder(self.spark, f"{checkpoint}/spool")
-        self._spool_backlog(spool, max_rows)
-        files.date_in_order(self.spark, files.matching(self.spark, f"{spool}/*/part-*"))
-        reader = files.file_stream(self.spark, max_files=1).option("recursiveFileLookup", "true")
-        return reader.schema(MESSAGE).parquet(spool)
-
-    def drop_redeliveries(self, stream: DataFrame) -> DataFrame:
-        # A copy keeps its original's time, so a watermark would also drop late originals.
-        return stream.dropDuplicates(list(MESSAGE_POSITION))
+    def stream_backlog(self, max_rows: int) -> DataFrame:
+        return files.stream_parquet(self.spark, self.path, MESSAGE, self.max_files, max_bytes=None)
+
+    def first_deliveries(self, rows: DataFrame, checkpoint: str, epoch: int) -> DataFrame:
+        # A copy keeps its original's time, so a watermark would also drop late originals. The
+        # offsets seen are logged instead, as one 64-bit word for each block of as many offsets.
+        log, place = f"{checkpoint}/seen_offsets", ["msg_partition", "offset_block"]
+        bit = F.expr("shiftleft(1L, int(msg_offset & 63))")
+        blocked = rows.withColumn("offset_block", F.shiftright("msg_offset", 6))
+        seen = blocked.groupBy(*place).agg(F.bit_or(bit).alias("seen"))
+        with files.own_tasks_only(seen):
+            seen.write.parquet(f"{log}/epoch={epoch}", mode="append")
+        if epoch > 0:
+            logged = rows.sparkSession.read.schema(seen.schema).parquet(log)
+            lowest = blocked.agg(F.min("offset_block")).first()[0]
+            earlier = logged.where((F.col("epoch") < epoch) & (F.col("offset_block") >= lowest))
+            known = earlier.groupBy(*place).agg(F.bit_or("seen").alias("seen"))
+            is_new = F.zeroifnull("seen").bitwiseAND(bit) == 0
+            blocked = blocked.join(known, place, "left").where(is_new)
+        return blocked.select(*rows.columns).dropDuplicates(list(MESSAGE_POSITION))
 
     def _start_offsets(self, start: datetime | None) -> DataFrame:
         is_due = epoch_micros(F.col("msg_ts")) >= micros_at(start) if start else F.lit(False)
         first_due, end = F.min(F.when(is_due, F.col("msg_offset"))), F.max("msg_offset") + 1
         start_offset = F.coalesce(first_due, end).alias("start_offset")
         return self.read().groupBy("msg_partition").agg(start_offset)
-
-    def _spool_backlog(self, spool: str, max_rows: int) -> None:
-        """Write the messages not spooled yet, one file for every `max_rows` of each partition."""
-        backlog = self.read().dropDuplicates(list(MESSAGE_POSITION))
-        spooled = files.matching(self.spark, f"{spool}/*/part-*")
-        if spooled:
-            known = self.spark.read.schema(MESSAGE).parquet(*spooled)
-            backlog = anti_join_existing(backlog, known, MESSAGE_POSITION)
-        ranked = with_earlier(
-            backlog.select(*MESSAGE_POSITION),
-            "msg_partition",
-            ["msg_offset"],
-            sums={"rank": F.lit(1)},
-        )
-        number = F.call_function("div", F.col("rank"), F.lit(max_rows)) + len(spooled)
-        portions = ranked.withColumn("portion", F.format_string("%012d", number)).drop("rank")
-        portioned = backlog.join(portions, list(MESSAGE_POSITION)).repartition("portion")
-        with files.own_tasks_only(portioned):
-            portioned.write.parquet(spool, mode="append", partitionBy="portion")

@@ -13,6 +13,7 @@ from postflow.functions.text import decode_payload
 from postflow.schemas import MESSAGE
 from postflow.sources.store import TableStore
 from postflow.sources.topic import Topic
+from postflow.streaming.portions import BY_OFFSET, portion_sink
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 from postflow.streaming.tables import AppendTable
 
@@ -37,9 +38,12 @@ def replay_topic(
     messages = topic.stream_from(start, progress.checkpoint).select(
         "msg_partition", "msg_offset", "msg_ts", payload
     )
-    return micro_batch_sink(
-        topic.drop_redeliveries(messages), AppendTable(store, table).append, progress
-    )
+
+    def append(rows: DataFrame, batch: MicroBatch) -> None:
+        distinct = topic.first_deliveries(rows, progress.checkpoint, batch.epoch)
+        AppendTable(store, table).append(distinct, batch)
+
+    return micro_batch_sink(messages, append, progress)
 
 
 def deliver_paced(
@@ -56,8 +60,6 @@ def deliver_paced(
     `seconds_apart`. The wait is in the sink, not the trigger, so that a `progress` without an
     interval keeps the pace and still stops once the backlog is delivered.
     """
-    if max_rows < 1:
-        raise ValueError("max_rows must be at least 1")
     delivered = AppendTable(store, table)
     delivered.create(MESSAGE)
     next_turn = time.monotonic()
@@ -69,4 +71,4 @@ def deliver_paced(
         next_turn = time.monotonic() + seconds_apart
         store.append(rows, table)
 
-    return micro_batch_sink(topic.stream_paced(max_rows, progress.checkpoint), deliver, progress)
+    return portion_sink(topic, deliver, progress, max_rows, BY_OFFSET, each_message_once=True)

@@ -3,32 +3,47 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType
 
-from postflow.operators.joins import salted_join
+from postflow.operators.joins import anti_join_existing, salted_join
+from postflow.operators.rows import dedup_by_key
 from postflow.plans.incremental import append_new_posts, insert_if_absent
 from postflow.schemas import (
     DEAD_LETTER_TABLE,
+    INCREMENTAL_POST,
     INCREMENTAL_TABLE,
     KEY,
+    MESSAGE,
     MESSAGE_ORDER,
     MESSAGE_POSITION,
     STREAMED_POST,
+    joined,
+    only,
+    schema_of,
 )
 from postflow.session import cached
 from postflow.sources.ledger import LoadLedger
 from postflow.sources.store import TableStore
-from postflow.sources.topic import Topic
-from postflow.streaming.messages import parse_messages, unusable, usable
+from postflow.sources.topic import MICRO_BATCH_MESSAGES, Topic
+from postflow.streaming.messages import message_parser, parse_messages, unusable, usable
+from postflow.streaming.portions import BY_OFFSET, BY_TIME, portion_sink
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 from postflow.streaming.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
 UNSEEN_TABLE = "unseen_arrivals"
+RECEIPTS_TABLE = "load_receipts"
+
+_RECEIPT = joined(
+    only(MESSAGE, *MESSAGE_POSITION),
+    schema_of(unique_id=StringType(), outcome=StringType(), batch_id=LongType()),
+)
 
 
 def load_topic(
@@ -37,28 +52,80 @@ def load_topic(
     rejects: str,
     progress: Progress,
     table: str = INCREMENTAL_TABLE,
-    max_rows: int | None = None,
+    max_rows: int = MICRO_BATCH_MESSAGES,
 ) -> StreamingQuery:
     """Append the first usable message of every unseen key, cleaned and under a load number.
 
-    Each micro-batch is one load. It records its number in the ledger and then adds the keys that
-    the table lacks. A crash between or within those steps, or even a lost checkpoint, therefore
-    neither loses nor doubles a key. A missing table or ledger is created. `max_rows` limits the
-    messages of a partition in one load.
+    A load takes at most `max_rows` messages. It records its number in the ledger and then adds the
+    keys that the table lacks. A crash between or within those steps, or even a lost checkpoint,
+    therefore neither loses nor doubles a key. A missing table or ledger is created.
+
+    The waiting messages of a folder topic are loaded by time, partition and offset, so the limit
+    does not change which version of a post is stored. A broker delivers by offset, so there the
+    first load that has a key decides.
     """
-    ledger = LoadLedger(store)
+    return portion_sink(topic, _loader(store, rejects, table), progress, max_rows, BY_TIME)
+
+
+def load_with_receipts(
+    topic: Topic,
+    store: TableStore,
+    rejects: str,
+    progress: Progress,
+    table: str = INCREMENTAL_TABLE,
+    max_rows: int = 1_000,
+    receipts_table: str = RECEIPTS_TABLE,
+) -> StreamingQuery:
+    """Load like `load_topic`, but by offset, and record what became of each message.
+
+    A load takes at most `max_rows` messages of each partition. Full loads follow one another at
+    once, and the rest is loaded at the interval of `progress`. Each message gets one receipt, with
+    its key, its load, and `appended`, `skipped` or `rejected` as the outcome.
+    """
+    store.create(table, INCREMENTAL_POST)
+    store.create(receipts_table, _RECEIPT)
+    load = _loader(store, rejects, table, receipts_table)
+    return portion_sink(topic, load, progress, max_rows, BY_OFFSET, each_message_once=True)
+
+
+def _loader(
+    store: TableStore, rejects: str, table: str, receipts_table: str | None = None
+) -> Callable[[DataFrame, MicroBatch], None]:
+    ledger, parse = LoadLedger(store), message_parser(*STREAMED_POST.names)
 
     def load(rows: DataFrame, batch: MicroBatch) -> None:
         number = ledger.number if batch.may_be_replay else ledger.next_number
-        with cached(rows) as messages:
+        with cached(parse(rows)) as messages:
             count = messages.count()
             batch.set_aside(unusable(messages), rejects)
             batch_id = number(batch.stream_id, batch.epoch)
+            if receipts_table:
+                # Receipts go first: once the posts are stored, a replay would call them skipped.
+                loaded = store.look_up(table, usable(messages), [KEY], count, "batch_id")
+                receipts = _receipts(messages, loaded, batch_id)
+                if batch.may_be_replay:
+                    issued = store.read(receipts_table).where(F.col("batch_id") == batch_id)
+                    receipts = anti_join_existing(receipts, issued, MESSAGE_POSITION)
+                store.append(receipts, receipts_table)
             append_new_posts(usable(messages), MESSAGE_ORDER, F.lit(batch_id), store, table, count)
         logger.info("Load %d added the unseen keys of %d messages to %s", batch_id, count, table)
 
-    stream = topic.stream_paced(max_rows, progress.checkpoint) if max_rows else topic.stream()
-    return micro_batch_sink(parse_messages(stream, *STREAMED_POST.names), load, progress)
+    return load
+
+
+def _receipts(messages: DataFrame, loaded: DataFrame, batch_id: int) -> DataFrame:
+    firsts = dedup_by_key(usable(messages).select(KEY, *MESSAGE_ORDER), [KEY], MESSAGE_ORDER)
+    new = anti_join_existing(firsts, loaded, [KEY]).select(*MESSAGE_POSITION)
+    is_usable = F.col("reason").isNull()
+    outcome = F.when(~is_usable, "rejected").when(F.col("is_new"), "appended").otherwise("skipped")
+    return messages.join(
+        new.withColumn("is_new", F.lit(True)), list(MESSAGE_POSITION), "left"
+    ).select(
+        *MESSAGE_POSITION,
+        F.when(is_usable, F.col(KEY)).alias(KEY),
+        outcome.alias("outcome"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
 
 
 def divert_dead_letters(

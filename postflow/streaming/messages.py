@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,21 @@ def parse_messages(messages: DataFrame, *fields: str) -> DataFrame:
     `reason` is null for a usable message. Otherwise it is the first of `empty`, `bad_encoding`,
     `not_object`, `wrong_type` and `no_key` that applies, and `msg_value` keeps the bytes.
     """
+    return message_parser(*fields)(messages)
+
+
+def message_parser(*fields: str) -> Callable[[DataFrame], DataFrame]:
+    """`parse_messages` for many micro-batches, with its large expression built only once."""
     schema = only(STREAMED_POST, *dict.fromkeys(("index", KEY, *fields)))
     payload = F.col("msg_value")
+    record = parse_json(decode_payload(payload), schema)
     reason = (
         F.when(F.col("problem").isNull(), F.when(F.col(KEY).isNull(), "no_key"))
         .when(payload.isNull() | (F.length(payload) == 0), "empty")
         .when(decode_payload(payload).isNull(), "bad_encoding")
         .otherwise(F.col("problem"))
     )
-    return flatten_struct(messages, parse_json(decode_payload(payload), schema)).select(
+    return lambda messages: flatten_struct(messages, record).select(
         *MESSAGE_ORDER,
         *schema.names,
         reason.alias("reason"),

@@ -17,7 +17,9 @@ from postflow.functions.json_text import json_object
 from postflow.functions.text import decode_payload
 from postflow.functions.times import epoch_micros, from_epoch_micros, micros_in, whole_spans
 from postflow.operators.joins import rows_near_keys
+from postflow.operators.ordered import with_earlier
 from postflow.operators.rows import flatten_struct
+from postflow.operators.skew import HOT_KEY_ROWS, route_by_heat
 from postflow.plans.ingest import accepted, validate_requests
 from postflow.schemas import KEY, POST, only
 from postflow.session import cached
@@ -80,17 +82,28 @@ def _next_messages(events: DataFrame) -> DataFrame:
 
     Time is cut into slots as long as the deadline, which spreads a hot key over many tasks. A
     message also appears in the slot before its own, the only other one whose requests it can meet.
+    A burst that fills one slot is cut into ranges as well.
     """
     micros, is_message = F.col("micros"), F.col("request_id").isNull()
     slot = whole_spans(micros, DEADLINE)
     requests = events.where(~is_message).withColumn("slot", slot)
     messages = events.where(is_message).distinct()
     slotted = requests.unionByName(messages.withColumn("slot", F.explode(F.array(slot - 1, slot))))
-    latest_first = Window.partitionBy(KEY, "slot").orderBy(micros.desc())
+    sent = F.when(is_message, micros)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        latest_first = Window.partitionBy(KEY, "slot").orderBy(micros.desc())
+        return rows.withColumn("next_message", F.min(sent).over(latest_first))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        burst = rows.withColumns({"burst": F.struct(KEY, "slot"), "age": -micros})
+        scanned = with_earlier(burst, "burst", ["age", "request_id"], latest={"next_message": sent})
+        return scanned.drop("burst", "age")
+
     next_message = F.col("next_message")
     in_time = F.when(next_message - micros <= micros_in(DEADLINE), next_message)
     return (
-        slotted.withColumn("next_message", F.min(F.when(is_message, micros)).over(latest_first))
+        route_by_heat(slotted, [KEY, "slot"], in_one_task, in_slices, HOT_KEY_ROWS)
         .where(~is_message)
         .select("request_id", KEY, from_epoch_micros(in_time).alias("published_at"))
     )

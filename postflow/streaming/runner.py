@@ -51,10 +51,7 @@ class MicroBatch:
 
 
 def micro_batch_sink(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, MicroBatch], None],
-    progress: Progress,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, MicroBatch], None], progress: Progress
 ) -> StreamingQuery:
     """Start `stream` and call `handle` for each micro-batch.
 
@@ -71,7 +68,7 @@ def micro_batch_sink(
         logger.info("Micro-batch %s took %.1f s", batch.name, time.monotonic() - began)
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts, so they need to hold only until then.
     with defaults(stream.sparkSession, _stream_settings(stream.sparkSession, progress.checkpoint)):
         query = writer.start(checkpointLocation=progress.checkpoint)
@@ -80,17 +77,8 @@ def micro_batch_sink(
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    settings = {
-        # State is not coalesced adaptively, so it gets a partition per core, kept off the heap.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": (
-            f"{_STREAMING}.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if files.is_local(spark, checkpoint):
-        # On a mounted disk the default manager starts several processes for every file it writes.
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = (
-            f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-        )
-    return settings
+    if not files.is_local(spark, checkpoint):
+        return {}
+    # On a mounted disk the default manager starts several processes for every file it writes.
+    manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    return {"spark.sql.streaming.checkpointFileManagerClass": manager}

@@ -9,18 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.functions.counts import parse_count
 from postflow.plans.cleaning import has_listed_category
 from postflow.schemas import MESSAGE_ORDER
+from postflow.session import cached
 from postflow.sources.store import TableStore
 from postflow.sources.topic import Topic
 from postflow.streaming.messages import parse_messages
-from postflow.streaming.runner import Progress, micro_batch_sink
+from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 from postflow.streaming.tables import UpsertTable
 
 _FLAWS = ("unusable", "bad_category", "bad_count")
 
 
 def _hours(store: TableStore) -> UpsertTable:
-    # The stream emits running totals, which only grow, so the largest is the current one.
-    totals = dict.fromkeys(("messages", *_FLAWS), F.max)
+    totals = dict.fromkeys(("messages", *_FLAWS), F.sum)
     return UpsertTable(store, "hourly_quality", ["hour_start"], totals)
 
 
@@ -33,12 +33,15 @@ def monitor_quality(topic: Topic, store: TableStore, progress: Progress) -> Stre
         (is_usable & ~has_listed_category().eqNullSafe(True)).alias("bad_category"),
         (is_usable & parse_count(F.col("follower_count")).isNull()).alias("bad_count"),
     )
-    hours = (
-        topic.drop_redeliveries(flags)
-        .groupBy(F.window("msg_ts", "1 hour")["start"].alias("hour_start"))
-        .agg(F.count("*").alias("messages"), *[F.count_if(flaw).alias(flaw) for flaw in _FLAWS])
-    )
-    return micro_batch_sink(hours, _hours(store).upsert, progress, output_mode="update")
+    hour = F.window("msg_ts", "1 hour")["start"].alias("hour_start")
+    counts = [F.count("*").alias("messages"), *[F.count_if(flaw).alias(flaw) for flaw in _FLAWS]]
+
+    def count(rows: DataFrame, batch: MicroBatch) -> None:
+        with cached(rows) as deliveries:
+            messages = topic.first_deliveries(deliveries, progress.checkpoint, batch.epoch)
+            _hours(store).upsert(messages.groupBy(hour).agg(*counts), batch)
+
+    return micro_batch_sink(flags, count, progress)
 
 
 def hourly_quality(store: TableStore) -> DataFrame:

@@ -1,5 +1,8 @@
 """Every query against an independent statement of its result, on three kinds of data."""
 
+import json
+from datetime import timedelta
+
 import pytest
 
 from postflow.analytics.followers import carry_counts_forward
@@ -7,9 +10,10 @@ from postflow.analytics.tags import tag_affinity
 from postflow.analytics.versions import version_history
 from postflow.queries.catalog import QUERIES
 from postflow.sources.dataset import TABLES, read_table
+from postflow.streaming import publish_loss
 from tests.expected import assert_result
 from tests.helpers import bag, frame, plan_of
-from tests.made_up import START
+from tests.made_up import START, message, post, write_folder
 
 
 @pytest.mark.parametrize("data", ["usual_data", "awkward_data", "empty_data"])
@@ -38,6 +42,17 @@ def test_splitting_hot_keys_changes_no_result(spark, request, name, report, data
     assert_result(name, report(read_table(spark, folder, "post_arrivals"), hot_rows), folder)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_burst_of_one_key_is_matched_in_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish_loss, "HOT_KEY_ROWS", 10)
+    tables = {
+        "api_requests": [(n, START + timedelta(seconds=n), json.dumps(post())) for n in range(200)],
+        "topic_messages": [message(seconds, post()) for seconds in (7, 150, 760)],
+    }
+    folder = write_folder(tmp_path, tables)
+    assert_result("stream_publish_loss", QUERIES["stream_publish_loss"](spark, folder), folder)
+
+
 def test_posts_stuffed_with_rare_tags_keep_their_common_pairs(spark):
     rows = [
         {

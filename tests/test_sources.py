@@ -7,15 +7,17 @@ from datetime import UTC, datetime
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from postflow.schemas import LEDGER_ENTRY, LEDGER_TABLE, MESSAGE
+from postflow.schemas import INCREMENTAL_POST, LEDGER_ENTRY, LEDGER_TABLE, MESSAGE
 from postflow.session import cached, shared_folder
+from postflow.sources import key_index
 from postflow.sources.files import set_aside
 from postflow.sources.jdbc import MAX_LISTED_KEYS, JdbcStore
 from postflow.sources.lake import FolderLake
 from postflow.sources.ledger import LoadLedger
-from postflow.sources.topic import FolderTopic, KafkaTopic
+from postflow.sources.topic import MICRO_BATCH_MESSAGES, FolderTopic, KafkaTopic
 from tests.helpers import bag, dicts, frame, plan_of
 from tests.made_up import message
 
@@ -208,7 +210,7 @@ def test_side_outputs_keep_every_run_but_no_replay(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
-def test_a_folder_lake_reads_record_files_line_by_line(spark, tmp_path):
+def test_a_folder_lake_reads_record_files_line_by_line(spark, tmp_path, caplog):
     # Made-up files, some of them damaged on purpose.
     files = {
         "a b+c.json": '{"index": 1}\r\n \t\r{"index": 2}\n[{"index": 3}]',
@@ -217,6 +219,8 @@ def test_a_folder_lake_reads_record_files_line_by_line(spark, tmp_path):
         "other.JSON": "{}",
         "other.json.tmp": "{}",
         "note.txt": "{}",
+        "_b.json": "{}",
+        "deep/.c.json": "{}",
     }
     (tmp_path / "deep").mkdir()
     stored_at = datetime(2024, 3, 10, 2, 30)
@@ -228,9 +232,10 @@ def test_a_folder_lake_reads_record_files_line_by_line(spark, tmp_path):
         ("a b+c.json", 1, None, None),
         ("a b+c.json", 2, None, None),
         ("a b+c.json", None, None, "not_object"),
-        ("more.json", None, "kept", "wrong_type"),
+        ("deep/more.json", None, "kept", "wrong_type"),
     ]
     assert {record["stored_at"] for record in records} == {stored_at}
+    assert "Skipping 2 files" in caplog.text
 
 
 def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
@@ -270,17 +275,71 @@ def test_kafka_options_and_columns(spark):
         "subscribe": "posts",
         "kafka.bootstrap.servers": "broker:9092",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MICRO_BATCH_MESSAGES),
     }
     topic.stream_from(datetime(1970, 1, 1, 0, 0, 2), "unused")
     assert asked()["startingTimestamp"] == "2000"
     topic.stream_from(None, "unused")
     assert asked()["startingOffsets"] == "latest"
-    topic.stream_paced(500, "unused")
+    topic.stream_backlog(500)
     assert asked()["maxOffsetsPerTrigger"] == "500"
     assert topic.read().collect() == messages.collect()
     assert session.read.load.call_args.kwargs["subscribe"] == "posts"
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The rows and options of each `save`, which is not carried out."""
+    recorded = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **options: recorded.append((writer._df, options))
+    )
+    return recorded
+
+
+def test_kafka_is_sent_binary_values_without_a_key(spark, writes):
+    messages = spark.sql("SELECT 1 AS sequence_no, NULL AS sent_at, '{}' AS payload")
+    KafkaTopic(spark, "broker:9092", "posts").publish(messages)
+    ((rows, options),) = writes
+    assert rows.dtypes == [("value", "binary")] and rows.first().value == b"{}"
+    assert options.pop("kafka.bootstrap.servers") == "broker:9092"
+    assert options == {"format": "kafka", "topic": "posts"}
+
+
+def test_postgresql_is_sent_a_native_array(spark, writes):
+    database = JdbcStore(spark, "jdbc:postgresql://db.test/posts")
+    posts = frame(spark, [{"category": ["art"]}], INCREMENTAL_POST)
+    database._save(database._storable(posts), "loaded_posts")
+    ((rows, options),) = writes
+    assert rows.schema == INCREMENTAL_POST and rows.first().category == ["art"]
+    assert (options["format"], options["dbtable"]) == ("jdbc", "loaded_posts")
+
+
+def rows_read(rows):
+    """Run a plan that has no shuffle, and count the rows that its scans produce."""
+    found, scans = rows.collect(), rows._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    return {row.unique_id for row in found}, sum(counts)
+
+
+def test_a_small_load_reads_a_small_part_of_the_stored_keys(spark, store, monkeypatch):
+    def keys(*bounds):
+        return spark.range(*bounds).selectExpr("'key ' || id AS unique_id")
+
+    def look_up():
+        return store.look_up("posts", keys(199_999, 200_002), ["unique_id"], 3)
+
+    monkeypatch.setattr(key_index, "MAX_SCANNED_BYTES", 100_000)
+    store.append(keys(200_000), "posts")
+    found, scanned = rows_read(look_up())
+    assert found == {"key 199999"} and scanned < 5_000
+    store.append(keys(200_000, 200_001), "posts")
+    found, scanned = rows_read(look_up())
+    assert found == {"key 199999", "key 200000"} and scanned < 5_000
+    store.overwrite(keys(200_001, 300_000), "posts")
+    assert rows_read(look_up())[0] == {"key 200001"}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = MagicMock()

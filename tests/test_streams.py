@@ -137,6 +137,58 @@ def test_a_limited_load_sees_its_own_earlier_micro_batches(feed, store):
     assert bag(table.collect()) == bag([("a", 1), ("b", 1), ("c", 2), ("d", 3)])
 
 
+@pytest.mark.parametrize("max_rows", [2, 100])
+def test_the_limit_does_not_change_which_version_is_stored(feed, store, many_tasks, max_rows):
+    feed.send(*(message(offset, post(key, title="busy")) for offset, key in enumerate("abcd", 1)))
+    feed.send(
+        message(5, post("a", title="late"), seconds=0),
+        message(1, post("d", title="quiet"), partition=1, seconds=9),
+    )
+    loader = loading.load_topic(feed.topic, store, feed.aside, feed.progress, max_rows=max_rows)
+    loader.awaitTermination()
+    titles = dict(store.read(INCREMENTAL_TABLE).select("unique_id", "title").collect())
+    assert titles == {"a": "late", "b": "busy", "c": "busy", "d": "busy"}
+
+
+def test_receipts_survive_a_crash_in_the_middle_of_a_backlog(feed, store, monkeypatch):
+    append = store.append
+
+    def append_and_crash(rows, table):
+        append(rows, table)
+        if table == INCREMENTAL_TABLE and store.read(table).count() == 2:
+            raise InterruptedError
+
+    def load():
+        arguments = feed.topic, store, feed.aside, feed.progress
+        loading.load_with_receipts(*arguments, max_rows=2).awaitTermination()
+
+    feed.send(*(message(offset, post(key)) for offset, key in enumerate([*"aa", None, *"bc"])))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store, "append", append_and_crash)
+        load()
+    feed.send(message(3, post("b")), message(64, post("b")))
+    load()
+    receipts = store.read(loading.RECEIPTS_TABLE).orderBy("msg_offset").collect()
+    outcomes = ["appended", "skipped", "rejected", "appended", "appended", "skipped"]
+    assert [row[-2:] for row in receipts] == list(zip(outcomes, [1, 1, 2, 2, 3, 4]))
+    assert store.read(INCREMENTAL_TABLE).count() == 3
+
+
+def test_a_running_paced_job_picks_up_later_messages(feed, store):
+    feed.send(message(1, b""))
+    progress = Progress(feed.progress.checkpoint, interval="100 milliseconds")
+    query = delivery.deliver_paced(feed.topic, store, progress, 2, seconds_apart=0)
+    try:
+        for offsets in ([1], [1, 2, 3, 4]):
+            query.processAllAvailable()
+            feed.send(*(message(offset, b"") for offset in offsets))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = store.read(delivery.DELIVERED_TABLE).select("msg_offset", "batch_no")
+    assert bag(rows.collect()) == bag([(1, 1), (2, 2), (3, 2), (4, 3)])
+
+
 def test_a_running_filter_sees_keys_loaded_after_its_start(spark, feed, store):
     store.create(INCREMENTAL_TABLE, INCREMENTAL_POST)
     feed.add("post_arrivals", [{"arrival_id": 1, "unique_id": "a"}])
