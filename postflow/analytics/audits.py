@@ -13,14 +13,25 @@ from pyspark.sql import functions as F
 
 from postflow.analytics.posts import keyed
 from postflow.functions.digests import content_digest
-from postflow.functions.text import is_ascii_line
-from postflow.plans.cleaning import has_listed_media, is_fit_for_snapshot
+from postflow.functions.json_text import json_members, string_member
+from postflow.functions.text import decode_payload, is_ascii_line
+from postflow.operators.rows import flatten_struct
+from postflow.plans.cleaning import has_listed_media, is_fit_for_snapshot, tidy_values
 from postflow.schemas import CATEGORIES, KEY, MESSAGE_POSITION, SNAPSHOT_FIELDS
 from postflow.sources.lake import is_corrupt
 
 _OUTCOMES = ("corrupt", "repeat", "bad_media", "bad_category", "kept")
 _RECONCILED_FIELDS = ("title", "description", "tag_list", "image_src")
 
+# Each step of a post's way, with the stages that it leads from and to.
+_STEPS = {
+    "submit": ("source_rows", "requests"),
+    "publish": ("requests", "messages"),
+    "archive": ("messages", "lake_records"),
+    "rebuild": ("lake_records", "snapshot_rows"),
+    "load": ("messages", "loaded_rows"),
+}
+
 
 def _stacked(**sides: DataFrame) -> DataFrame:
     """The rows of all sides, with a column per side that is 1 for its own rows and else 0."""
@@ -55,19 +66,27 @@ def snapshot_funnel(records: DataFrame) -> DataFrame:
     return counted.unpivot([], list(_OUTCOMES), "outcome", "records")
 
 
-def rebuild_changes(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Per category, how many rows of a cleaned table a rebuild would keep, add and remove."""
-    identity = ("category", content_digest(SNAPSHOT_FIELDS).alias("content"))
-    unchanged = F.least("old", "new")
+def rebuild_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per category, how many rows of the uncleaned table a rebuild would keep, add and remove.
+
+    A stored row is kept if a rebuilt row stands for it. Every other one counts as removed, under
+    the category that it has: corrupt, unlisted and repeated rows, and those that the lake lacks.
+    """
+    content = content_digest(SNAPSHOT_FIELDS)
+    if_sound = F.when(F.col("corrupt_record").isNull(), content)
+    kept = F.least("old", "new")
     return (
-        _stacked(old=current.select(*identity), new=rebuilt.select(*identity))
+        _stacked(
+            old=tidy_values(stored).select("category", if_sound.alias("content")),
+            new=rebuilt.select("category", content.alias("content")),
+        )
         .groupBy("category", "content")
         .agg(*_sums("old", "new"))
         .groupBy("category")
         .agg(
-            F.sum(unchanged).alias("unchanged_rows"),
-            F.sum(F.col("new") - unchanged).alias("added_rows"),
-            F.sum(F.col("old") - unchanged).alias("removed_rows"),
+            F.sum(kept).alias("kept_rows"),
+            F.sum(F.col("new") - kept).alias("added_rows"),
+            F.sum(F.col("old") - kept).alias("removed_rows"),
         )
     )
 
@@ -172,6 +191,50 @@ def orphaned_keys(source: DataFrame, snapshot: DataFrame, loaded: DataFrame) ->
     return rows.groupBy(KEY).agg(*_sums(*sides)).where("upstream_rows = 0").drop("upstream_rows")
 
 
+def trace_delivery(
+    source: DataFrame,
+    requests: DataFrame,
+    messages: DataFrame,
+    lines: DataFrame,
+    snapshot: DataFrame,
+    loaded: DataFrame,
+) -> DataFrame:
+    """Per key, how often and since when each stage has it, and the steps where it got stuck.
+
+    A text carries a key if it is a JSON object with a string as its key, however invalid otherwise.
+    """
+
+    def carried(rows: DataFrame, text: Column, *columns: Column | str) -> DataFrame:
+        key = json_members(text, lambda members: string_member(members, KEY))
+        return flatten_struct(rows, F.struct(key.alias(KEY))).select(KEY, *columns)
+
+    firsts = {
+        "received_at": "first_requested_at",
+        "msg_ts": "first_published_at",
+        "stored_at": "first_archived_at",
+        "batch_id": "first_batch_id",
+    }
+    deliveries = carried(messages, decode_payload(F.col("msg_value")), "msg_ts", *MESSAGE_POSITION)
+    stages = {
+        "source_rows": source.select(KEY),
+        "requests": carried(requests, F.col("body"), "received_at"),
+        "messages": deliveries.distinct().drop(*MESSAGE_POSITION),
+        "lake_records": carried(lines, F.col("raw_text"), "stored_at"),
+        "snapshot_rows": snapshot.select(KEY),
+        "loaded_rows": loaded.select(KEY, "batch_id"),
+    }
+    stuck = [
+        F.when((F.col(before) > 0) & (F.col(after) == 0), step)
+        for step, (before, after) in _STEPS.items()
+    ]
+    return (
+        keyed(_stacked(**stages))
+        .groupBy(KEY)
+        .agg(*_sums(*stages), *[F.min(column).alias(name) for column, name in firsts.items()])
+        .withColumn("stuck_at", F.array_compact(F.array(*stuck)))
+    )
+
+
 def audit_ledger(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per load number, what the load added and whether it is unrecorded, empty, dirty or ok."""
     loads = loaded.groupBy("batch_id").agg(

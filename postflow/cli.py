@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.analytics.categories import learn_categories, propose_categories
-from postflow.plans import incremental, ingest, lake_upkeep, repairs, snapshot
+from postflow.plans import (
+    erasure,
+    incremental,
+    ingest,
+    lake_upkeep,
+    repairs,
+    reporting,
+    rollback,
+    snapshot,
+)
 from postflow.queries.catalog import QUERIES
 from postflow.schemas import SOURCE_TABLE
 from postflow.session import build_session
@@ -53,6 +62,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "clean": snapshot.clean_snapshot,
     "refresh": archive.refresh_snapshot,
     "load": loading.load_topic,
+    "load-live": loading.load_with_receipts,
     "dead-letters": loading.divert_dead_letters,
     "unseen": loading.pass_unseen_keys,
     "replay": delivery.replay_topic,
@@ -64,6 +74,9 @@ JOBS: dict[str, Callable[..., object]] = {
     "fill-counts": repairs.backfill_follower_counts,
     "purge-orphans": repairs.purge_orphans,
     "repack": repairs.repack_table,
+    "roll-back": rollback.roll_back,
+    "erase": erasure.erase_posters,
+    "refresh-reporting": reporting.refresh_reporting_tables,
     "compact": lake_upkeep.compact_lake,
     "quarantine": lake_upkeep.split_corrupt_records,
     "recover": lake_upkeep.recover_records,
@@ -140,10 +153,14 @@ _VALUES = {
     "folder": _Value(str, "folder of the model"),
     "table": _Value(str, "table in the store"),
     "letters_table": _Value(str, "table of dead letters"),
+    "receipts_table": _Value(str, "table for the receipts"),
     "output_table": _Value(str, "table for the rows passed on"),
     "stream_id": _Value(str, "name that the loads are recorded under in the ledger"),
     "split_by": _Value(str, "integer column to read a database table in ranges of"),
     "max_rows": _Value(int, "most messages of a partition in a micro-batch"),
+    "cut": _Value(int, "number of the first load to undo"),
+    "through": _Value(int, "number of the last load to take"),
+    "names": _Value(lambda text: text.split(","), "POSTER[,POSTER...]"),
     "max_files": _Value(int, "most files in a micro-batch"),
     "seconds_apart": _Value(float, "least time between two appends"),
     "start": _Value(datetime.fromisoformat, "ISO time to start at, UTC unless it says otherwise"),
@@ -168,7 +185,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., object]
         elif default is False:
             parser.add_argument(flag, action="store_true")
         elif default is parameter.empty:
-            parser.add_argument(flag, required=True, help=_VALUES[name].help)
+            value = _VALUES[name]
+            parser.add_argument(flag, type=value.convert, required=True, help=value.help)
         else:
             described = f"{_VALUES[name].help} (default: {default})"
             parser.add_argument(flag, type=_VALUES[name].convert, default=default, help=described)

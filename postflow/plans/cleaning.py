@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import parse_count
+from postflow.functions.digests import content_digest
 from postflow.functions.text import (
     if_listed,
     if_unlisted,
@@ -18,7 +19,14 @@ from postflow.functions.text import (
     split_list,
     strip_tag_commas,
 )
-from postflow.schemas import CATEGORIES, DESCRIPTION_PLACEHOLDERS, MEDIA_TYPES, SNAPSHOT_FIELDS
+from postflow.schemas import (
+    ARRIVAL_ORDER,
+    CATEGORIES,
+    DESCRIPTION_PLACEHOLDERS,
+    KEY,
+    MEDIA_TYPES,
+    SNAPSHOT_FIELDS,
+)
 
 
 def has_listed_category() -> Column:
@@ -68,8 +76,21 @@ def clean_for_incremental(records: DataFrame) -> DataFrame:
     return flag_category(records).withColumn("follower_count", parse_count(F.col("follower_count")))
 
 
-def explain_cleaning(records: DataFrame, id_column: str) -> DataFrame:
-    """What each rule of both sets makes of each record, side by side, with no record dropped."""
+def explain_cleaning(arrivals: DataFrame) -> DataFrame:
+    """What each rule of both sets makes of each arrival, side by side, with none dropped.
+
+    `repeats_earlier` marks an arrival that the long-term table merges with an earlier, equal one.
+    `incremental_outcome` is `first` for the first arrival of a key, `repeat` or `no_key`.
+    """
+
+    def firsts(identity: Column, flag: str) -> DataFrame:
+        first = F.min(F.struct(*ARRIVAL_ORDER))["arrival_id"].alias("arrival_id")
+        return arrivals.groupBy(identity).agg(first).select("arrival_id", F.lit(True).alias(flag))
+
+    records = arrivals.join(
+        firsts(content_digest(SNAPSHOT_FIELDS), "opens_content"), "arrival_id", "left"
+    ).join(firsts(F.col(KEY), "opens_key"), "arrival_id", "left")
+    outcome = F.when(F.col(KEY).isNull(), "no_key").when(F.col("opens_key"), "first")
     for_snapshot = tidy_values(records).withColumns(
         {
             "media_is_listed": has_listed_media().eqNullSafe(True),
@@ -77,7 +98,7 @@ def explain_cleaning(records: DataFrame, id_column: str) -> DataFrame:
         }
     )
     return flag_category(for_snapshot).select(
-        id_column,
+        "arrival_id",
         "media_is_listed",
         "category_is_listed",
         F.col("follower_count").alias("followers"),
@@ -85,4 +106,6 @@ def explain_cleaning(records: DataFrame, id_column: str) -> DataFrame:
         F.col("tag_list").alias("snapshot_tag_list"),
         F.col("category").alias("incremental_category"),
         "category_outlier",
+        F.col("opens_content").isNull().alias("repeats_earlier"),
+        outcome.otherwise("repeat").alias("incremental_outcome"),
     )

@@ -65,17 +65,25 @@ def backfill_follower_counts(
 
 
 def purge_orphans(
-    source: DataFrame, store: TableStore, removed: str, table: str = INCREMENTAL_TABLE
+    source: DataFrame,
+    store: TableStore,
+    removed: str,
+    table: str = INCREMENTAL_TABLE,
+    even_all: bool = False,
 ) -> DataFrame:
     """Take out the posts that the upstream table no longer has. Returns them, as set aside.
 
     Loads only ever insert, so without this a post that was taken down would be kept for good.
-    Rows without a key cannot be judged, and stay. It suits the long-term table too.
+    Rows without a key cannot be judged, and stay. It suits the long-term table too. An upstream
+    table without any of the keys is more likely a mistake, and is refused unless `even_all` is set.
     """
     rows = store.read(table, "index")
     upstream = source.select(KEY).distinct().withColumn("is_upstream", F.lit(True))
     is_orphan = F.col(KEY).isNotNull() & F.col("is_upstream").isNull()
     with cached(salted_join(rows, upstream, [KEY], "left")) as marked:
+        none_stays = not even_all and marked.where("is_upstream").isEmpty()
+        if none_stays and not marked.where(is_orphan).isEmpty():
+            raise ValueError(f"The upstream table has none of the posts in {table}")
         orphans = set_aside(marked.where(is_orphan).select(*rows.columns), removed)
         if not orphans.isEmpty():
             store.overwrite(marked.where(~is_orphan).select(*rows.columns), table)

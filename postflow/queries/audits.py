@@ -124,23 +124,67 @@ FROM load_ledger FULL JOIN stored USING (batch_id) GROUP BY batch_id, stream_id"
 
 
 def snapshot_rebuild_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a rebuild from the lake would change in the cleaned long-term table, per category."""
-    stored = read_table(spark, sf_dir, "snapshot_posts").where("corrupt_record IS NULL")
+    """The rows of the long-term table that a rebuild would keep, add and remove, per category."""
     rebuilt = clean_for_snapshot(good(given_lake(spark, sf_dir).scan()))
-    return audits.rebuild_changes(clean_for_snapshot(stored), rebuilt)
+    return audits.rebuild_changes(read_table(spark, sf_dir, "snapshot_posts"), rebuilt)
 
 
 SNAPSHOT_REBUILD_PREVIEW_SQL = f"""
-WITH old AS ({sql.cleaned_snapshot("SELECT * FROM snapshot_posts WHERE corrupt_record IS NULL")}),
-new AS ({sql.cleaned_snapshot(sql.GOOD_LAKE_RECORDS)})
-SELECT category, count(*) FILTER (change = 0) AS unchanged_rows,
-  count(*) FILTER (change = 1) AS added_rows, count(*) FILTER (change = -1) AS removed_rows
-FROM (SELECT category, 0 AS change FROM (FROM old INTERSECT ALL FROM new)
-      UNION ALL SELECT category, 1 FROM (FROM new EXCEPT ALL FROM old)
-      UNION ALL SELECT category, -1 FROM (FROM old EXCEPT ALL FROM new))
+WITH new AS ({sql.cleaned_snapshot(sql.GOOD_LAKE_RECORDS)}),
+kept AS (
+  SELECT * REPLACE ({sql.REAL_DESCRIPTION} AS description, {sql.FOLLOWERS} AS follower_count,
+    replace(tag_list, ',', '') AS tag_list)
+  FROM (SELECT {sql.SNAPSHOT} FROM snapshot_posts WHERE corrupt_record IS NULL)
+  INTERSECT ALL FROM new)
+SELECT category, count(*) FILTER (side = 'kept') AS kept_rows,
+  count(*) FILTER (side = 'new') - kept_rows AS added_rows,
+  count(*) FILTER (side = 'old') - kept_rows AS removed_rows
+FROM (SELECT category, 'kept' AS side FROM kept UNION ALL SELECT category, 'new' FROM new
+      UNION ALL SELECT category, 'old' FROM snapshot_posts)
 GROUP BY category"""
 
 
+def post_delivery_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each post's way from the upstream table to both stored tables, and where it got stuck."""
+    return audits.trace_delivery(
+        *_tables(spark, sf_dir, "source_posts", "api_requests", "topic_messages"),
+        given_lake(spark, sf_dir).lines(),
+        *_tables(spark, sf_dir, "snapshot_posts", "loaded_posts"),
+    )
+
+
+POST_DELIVERY_TRACE_SQL = f"""
+WITH texts AS (
+  SELECT 'request' AS stage, body AS text, received_at AS seen_at FROM api_requests
+  UNION ALL SELECT 'message', try(decode(msg_value)), msg_ts FROM ({sql.MESSAGES})
+  UNION ALL SELECT 'lake', raw_text, stored_at FROM ({sql.LAKE_LINES})),
+carriers AS (
+  SELECT stage, doc ->> 'unique_id' AS unique_id, seen_at, NULL AS batch_id
+  FROM (SELECT *, {sql.as_object("text")} AS doc FROM texts)
+  WHERE json_type(doc, 'unique_id') = 'VARCHAR'
+  UNION ALL SELECT 'source', unique_id, NULL, NULL FROM source_posts
+  UNION ALL SELECT 'snapshot', unique_id, NULL, NULL FROM snapshot_posts
+  UNION ALL SELECT 'loaded', unique_id, NULL, batch_id FROM loaded_posts)
+SELECT *, list_filter([
+  CASE WHEN source_rows > 0 AND requests = 0 THEN 'submit' END,
+  CASE WHEN requests > 0 AND messages = 0 THEN 'publish' END,
+  CASE WHEN messages > 0 AND lake_records = 0 THEN 'archive' END,
+  CASE WHEN lake_records > 0 AND snapshot_rows = 0 THEN 'rebuild' END,
+  CASE WHEN messages > 0 AND loaded_rows = 0 THEN 'load' END],
+  lambda step: step IS NOT NULL) AS stuck_at
+FROM (
+  SELECT unique_id, count(*) FILTER (stage = 'source') AS source_rows,
+    count(*) FILTER (stage = 'request') AS requests,
+    count(*) FILTER (stage = 'message') AS messages,
+    count(*) FILTER (stage = 'lake') AS lake_records,
+    count(*) FILTER (stage = 'snapshot') AS snapshot_rows,
+    count(*) FILTER (stage = 'loaded') AS loaded_rows,
+    min(seen_at) FILTER (stage = 'request') AS first_requested_at,
+    min(seen_at) FILTER (stage = 'message') AS first_published_at,
+    min(seen_at) FILTER (stage = 'lake') AS first_archived_at, min(batch_id) AS first_batch_id
+  FROM carriers WHERE unique_id IS NOT NULL GROUP BY unique_id)"""
+
+
 def orphaned_post_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The posts that are still stored although the upstream table no longer has them."""
     tables = _tables(spark, sf_dir, "source_posts", "snapshot_posts", "loaded_posts")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.plans.erasure import erase_posters
 from postflow.plans.lake_upkeep import (
     compact_lake,
     recover_records,
@@ -14,10 +15,22 @@ from postflow.plans.lake_upkeep import (
 from postflow.plans.snapshot import clean_snapshot, load_raw_snapshot, rebuild_snapshot
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace, given_lake, given_topic, instalments
-from postflow.schemas import LAKE_OBJECT, SNAPSHOT_FIELDS, SNAPSHOT_TABLE, WIRE_POST, joined, only
+from postflow.schemas import (
+    INCREMENTAL_TABLE,
+    LAKE_OBJECT,
+    LAKE_TABLE,
+    SNAPSHOT_FIELDS,
+    SNAPSHOT_TABLE,
+    SOURCE_TABLE,
+    WIRE_POST,
+    joined,
+    only,
+)
 from postflow.sources.lake import records_in
 from postflow.streaming.archive import REFRESHED_TABLE, refresh_snapshot
 
+ERASED_POSTERS = ("thimo_thomo", "vitri_thimo")
+
 
 def lake_snapshot_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the long-term table from the lake's JSON files, and return it as read back."""
@@ -107,6 +120,14 @@ SELECT stored_at::DATE AS stored_day, raw_text AS record_text, count(*) AS copie
 FROM ({sql.LAKE_LINES}) GROUP BY ALL"""
 
 
+def poster_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Erase `ERASED_POSTERS` from the lake and both tables, and count what went and what stayed."""
+    space = Workspace(spark, sf_dir)
+    store = space.store_with(LAKE_TABLE, SNAPSHOT_TABLE, INCREMENTAL_TABLE)
+    source, arrivals = space.given(SOURCE_TABLE), space.given("post_arrivals")
+    return erase_posters(ERASED_POSTERS, source, arrivals, store)
+
+
 def lake_gap_refill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the topic payloads that the lake lacks, and return them as read back."""
     space = Workspace(spark, sf_dir)

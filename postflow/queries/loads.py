@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,21 @@ from postflow.analytics.posts import keyed
 from postflow.operators.joins import anti_join_existing
 from postflow.plans.incremental import backfill_from_lake, load_by_week, load_dead_letters
 from postflow.plans.repairs import backfill_follower_counts, purge_orphans, repair_keys
+from postflow.plans.rollback import roll_back, rollback_outcome
 from postflow.queries import sql_parts as sql
 from postflow.queries.workspace import Workspace, given_lake, given_topic, instalments
 from postflow.schemas import INCREMENTAL_TABLE, KEY, LEDGER_TABLE, MESSAGE_ORDER, SOURCE_TABLE
 from postflow.sources.dataset import stream_table
+from postflow.sources.files import ensure_folder
+from postflow.sources.ledger import LoadLedger
 from postflow.sources.store import CatalogStore, TableStore
 from postflow.streaming.intake import relay_requests
 from postflow.streaming.loading import (
+    RECEIPTS_TABLE,
     UNSEEN_TABLE,
     divert_dead_letters,
     load_topic,
+    load_with_receipts,
     pass_unseen_keys,
 )
 from postflow.streaming.runner import Progress
@@ -68,6 +75,26 @@ SELECT * EXCLUDE (poster_name)
 FROM ({sql.one_load(sql.VALID_REQUESTS, ("received_at", "request_id"))})"""
 
 
+def topic_live_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Send the messages in three waves to a loader that is already running; return its receipts."""
+    space = Workspace(spark, sf_dir)
+    store = space.store_with_copies(INCREMENTAL_TABLE, LEDGER_TABLE)
+    messages = space.given("topic_messages")
+    cuts = messages.agg(F.percentile_approx("msg_offset", [1 / 3, 2 / 3], 100)).first()[0] or []
+    is_before = [F.lit(False), *[F.col("msg_offset") < cut for cut in cuts], F.lit(True)]
+
+    ensure_folder(spark, space.topic.path)
+    progress = Progress(space.progress.checkpoint, interval="1 second")
+    loader = load_with_receipts(space.topic, store, space.path("unusable"), progress)
+    try:
+        for before_start, before_end in pairwise(is_before):
+            space.topic.append(messages.where(~before_start & before_end))
+            loader.processAllAvailable()
+    finally:
+        loader.stop()
+    return store.read(RECEIPTS_TABLE)
+
+
 class PlannedCrash(Exception):
     """The failure that the recovery drill provokes."""
 
@@ -176,7 +203,7 @@ def orphaned_post_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take posts that were deleted upstream out of the incremental table, and return the rest."""
     space = Workspace(spark, sf_dir)
     store = space.store_with(INCREMENTAL_TABLE)
-    purge_orphans(space.given(SOURCE_TABLE), store, space.path("removed"))
+    purge_orphans(space.given(SOURCE_TABLE), store, space.path("removed"), even_all=True)
     return store.read(INCREMENTAL_TABLE)
 
 
@@ -193,6 +220,32 @@ def incremental_table_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     return space.store.read(INCREMENTAL_TABLE).join(per_key, KEY, "left").fillna(0, "removed_rows")
 
 
+def load_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Undo the latest loader run, and say of every row whether it was kept, freed or dropped."""
+    space = Workspace(spark, sf_dir)
+    space.store_with(INCREMENTAL_TABLE)
+    store = space.store_with_copies(LEDGER_TABLE)
+    cut = LoadLedger(store).latest_run_start()
+    if cut is None:
+        withdrawn = store.read(INCREMENTAL_TABLE).where(F.lit(False))
+    else:
+        withdrawn = roll_back(store, space.path("withdrawn"), cut)
+    return rollback_outcome(store.read(INCREMENTAL_TABLE), withdrawn)
+
+
+LOAD_ROLLBACK_SQL = """
+WITH judged AS (
+  SELECT *, (batch_id >= (
+    SELECT min(batch_id) FROM load_ledger
+    WHERE stream_id = (SELECT arg_max(stream_id, batch_id) FROM load_ledger))) IS NOT TRUE AS stays
+  FROM loaded_posts)
+SELECT * EXCLUDE (stays),
+  CASE WHEN stays THEN 'kept'
+       WHEN unique_id IS NULL OR bool_or(stays) OVER (PARTITION BY unique_id) THEN 'dropped'
+       ELSE 'freed' END AS row_state
+FROM judged"""
+
+
 def follower_count_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill the incremental table's null counts from upstream, and say which rows were filled."""
     space = Workspace(spark, sf_dir)

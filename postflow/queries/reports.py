@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.analytics import audience, tags
+from postflow.plans.reporting import refresh_reporting_tables, reported_posts
 from postflow.queries import sql_parts as sql
+from postflow.queries.workspace import Workspace
+from postflow.schemas import INCREMENTAL_TABLE
+from postflow.session import materialize
 from postflow.sources.dataset import read_table
 
 _RANKABLE = f"SELECT * FROM ({sql.POSTS}) WHERE category IN {sql.LISTED} AND followers IS NOT NULL"
@@ -126,3 +131,16 @@ GROUP BY a.tag, b.tag, a.n, b.n HAVING count(*) >= 3"""
 def tag_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How central each tag is in the network of tags that are used together."""
     return tags.tag_centrality(read_table(spark, sf_dir, "post_arrivals"))
+
+
+def reporting_tables_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the reporting tables from half of the loads, add the rest, and return both states."""
+    space = Workspace(spark, sf_dir)
+    store = space.store_with(INCREMENTAL_TABLE)
+    highest = store.read(INCREMENTAL_TABLE).agg(F.zeroifnull(F.max("batch_id"))).first()[0]
+
+    def after_refresh(number: int, through: int | None) -> DataFrame:
+        refresh_reporting_tables(store, space.path("keyless"), through)
+        return materialize(reported_posts(store).select(F.lit(number).alias("refresh_no"), "*"))
+
+    return after_refresh(1, highest // 2).union(after_refresh(2, None))

@@ -18,7 +18,7 @@ from postflow.sources.dataset import read_table
 
 def cleaning_explanation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each arrival, whether the cleaning rules keep it and what they make of its values."""
-    return explain_cleaning(read_table(spark, sf_dir, "post_arrivals"), "arrival_id")
+    return explain_cleaning(read_table(spark, sf_dir, "post_arrivals"))
 
 
 CLEANING_EXPLANATION_SQL = f"""
@@ -26,7 +26,12 @@ SELECT arrival_id, (is_image_or_video IN {sql.LISTED_MEDIA}) IS TRUE AS media_is
   (category IN {sql.LISTED}) IS TRUE AS category_is_listed, {sql.FOLLOWERS} AS followers,
   {sql.REAL_DESCRIPTION} AS snapshot_description, replace(tag_list, ',', '') AS snapshot_tag_list,
   CASE WHEN category_is_listed THEN [category] END AS incremental_category,
-  CASE WHEN NOT category_is_listed THEN category END AS category_outlier
+  CASE WHEN NOT category_is_listed THEN category END AS category_outlier,
+  row_number() OVER (PARTITION BY {sql.SNAPSHOT} ORDER BY arrived_at, arrival_id) > 1
+    AS repeats_earlier,
+  CASE WHEN unique_id IS NULL THEN 'no_key'
+       WHEN row_number() OVER (PARTITION BY unique_id ORDER BY arrived_at, arrival_id) = 1
+       THEN 'first' ELSE 'repeat' END AS incremental_outcome
 FROM post_arrivals"""
 
 

@@ -121,6 +121,7 @@ ARRIVAL_ORDER = ("arrived_at", "arrival_id")
 
 # Default table names.
 SOURCE_TABLE = "source_posts"
+LAKE_TABLE = "lake_objects"
 SNAPSHOT_TABLE = "snapshot_posts"
 INCREMENTAL_TABLE = "loaded_posts"
 LEDGER_TABLE = "load_ledger"

@@ -16,13 +16,16 @@ from operator import itemgetter
 
 import pytest
 
+from postflow.queries.lake import ERASED_POSTERS
 from postflow.schemas import (
     ARRIVAL_ORDER,
     CATEGORIES,
     INCREMENTAL_POST,
+    MEDIA_TYPES,
     MESSAGE_ORDER,
     MESSAGE_POSITION,
     POST,
+    SNAPSHOT_FIELDS,
     STREAMED_POST,
     WIRE_POST,
 )
@@ -121,6 +124,91 @@ def topic_paced_delivery(rows, table):
         assert _values(messages, "batch_no") == [n // 1_000 + 1 for n in range(len(messages))]
 
 
+def topic_live_load(rows, table):
+    position = itemgetter(*MESSAGE_POSITION)
+    messages = {position(message): message for message in table("topic_messages")}
+    assert sorted(map(position, rows)) == sorted(messages)
+    first, loads = max(_values(table("load_ledger"), "batch_id"), default=0) + 1, set()
+    for own in _grouped(sorted(rows, key=position), itemgetter("msg_partition")).values():
+        numbers = _values(own, "batch_id")
+        assert numbers == sorted(numbers) and max(Counter(numbers).values()) <= 1_000
+        loads.update(numbers)
+    assert loads == set(range(first, first + len(loads)))
+    known = set(_values(table("loaded_posts"), "unique_id"))
+    receipts = [messages[position(row)] | row for row in rows]
+    for row in sorted(receipts, key=itemgetter("batch_id", *MESSAGE_ORDER)):
+        record = plain_rules.parsed(row["msg_value"], STREAMED_POST.names)
+        key = None if record["problem"] else record["unique_id"]
+        outcome = "rejected" if key is None else "skipped" if key in known else "appended"
+        assert (row["unique_id"], row["outcome"]) == (key, outcome)
+        known.add(key)
+
+
+def poster_erasure(rows, table):
+    named = table("source_posts") + table("post_arrivals") + table("loaded_posts")
+    keys = {row["unique_id"] for row in named if row["poster_name"] in ERASED_POSTERS} - {None, ""}
+
+    def is_theirs(record):
+        key = record.get("unique_id")
+        return isinstance(key, str) and key in keys or record.get("poster_name") in ERASED_POSTERS
+
+    def mentions_them(text):
+        if isinstance(record := plain_rules.json_value(text), dict):
+            return is_theirs(record)
+        return not keys.union(ERASED_POSTERS).isdisjoint(text.split('"'))
+
+    verdicts = {}
+    for item in table("lake_objects"):
+        is_object = isinstance(plain_rules.json_value(item["body"]), dict)
+        texts = [item["body"]] if is_object else re.split("[\r\n]", item["body"])
+        verdicts["lake", item["object_name"]] = [mentions_them(t) for t in texts if t.strip(" \t")]
+    for name in ("snapshot_posts", "loaded_posts"):
+        verdicts["table", name] = [
+            is_theirs(row) or mentions_them(row.get("corrupt_record") or "") for row in table(name)
+        ]
+    expected = [(*item, sum(own), len(own) - sum(own)) for item, own in verdicts.items()]
+    assert bag(rows, ["store", "item_name", "erased", "remaining"]) == bag(expected)
+
+
+def reporting_tables_refresh(rows, table):
+    def precedence(row):
+        return [(row[name] is None, row[name]) for name in ("batch_id", "poster_name", "tag_list")]
+
+    loaded = sorted(table("loaded_posts"), key=precedence)
+    half = max(_values(loaded, "batch_id"), default=0) // 2
+    expected = [
+        post | {"refresh_no": number, "tags": sorted(plain_rules.tags(post["tag_list"]))}
+        for post in plain_rules.first_per_key(loaded)
+        for number in ((1, 2) if post["batch_id"] <= half else (2,))
+    ]
+    columns = ["refresh_no", "unique_id", "poster_name", "tags", "batch_id"]
+    assert bag(rows, columns) == bag(expected, columns)
+    for pairs in (
+        {(row["unique_id"], row["post_id"]) for row in rows},
+        {(row["poster_name"], row["poster_id"]) for row in rows} | {(None, None)},
+        {pair for row in rows for pair in zip(row["tags"], row["tag_ids"], strict=True)},
+    ):
+        assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+
+
+def snapshot_rebuild_preview(rows, table):
+    records = [
+        plain_rules.parsed(line, WIRE_POST.names)
+        for item in table("lake_objects")
+        if item["object_name"].endswith(".json")
+        for line in re.split("[\r\n]", item["body"])
+    ]
+    rebuilt = {
+        itemgetter(*SNAPSHOT_FIELDS)(record)
+        for record in records
+        if record["problem"] is None
+        if record["category"] in CATEGORIES and record["is_image_or_video"] in MEDIA_TYPES
+    }
+    kept = sum(_values(rows, "kept_rows"))
+    assert kept + sum(_values(rows, "removed_rows")) == len(table("snapshot_posts"))
+    assert kept + sum(_values(rows, "added_rows")) == len(rebuilt)
+
+
 def source_sample_with_replacement(rows, table):
     source, columns = table("source_posts"), ["row_id", "unique_id", "title", "category"]
     n = len(source)

@@ -20,7 +20,7 @@ _CHOICES = {
     "unique_id": _KEYS + ["hot"] * 24,
     "title": ["plain"] * 6 + ["", " ", "null", '"quoted" \\', "[list]", "{x}", "café 😀", None],
     "description": ["text"] * 5 + [*DESCRIPTION_PLACEHOLDERS, "a\r\nb ", "long " * 900, None],
-    "poster_name": ["busy"] * 4 + ["Busy", "", "quiet", "😀", None],
+    "poster_name": ["busy"] * 4 + ["Busy", "", "thimo_thomo", "😀", None],
     "follower_count": ["1k"] * 4
     + ["1000", "4.35k", " 3M ", "3000m", "007", "k5", "-5", "5\n", "1,2", "", "٣", "K", None],
     "tag_list": ["a,b,c"] * 3 + ["Wall Art, a,,A", "É,é,￮,😀", ",", "", "b,\tb", "z", None],

@@ -196,6 +196,13 @@ def test_a_purge_keeps_what_it_removes_and_is_idempotent(any_store, table, aside
     assert repairs.purge_orphans(source, any_store, aside, name).isEmpty()
 
 
+def test_a_purge_against_an_empty_upstream_table_is_refused(store, table, aside):
+    store.append(table(INCREMENTAL_TABLE), INCREMENTAL_TABLE)
+    with pytest.raises(ValueError, match="none of the posts"):
+        repairs.purge_orphans(table(SOURCE_TABLE).limit(0), store, aside)
+    assert store.read(INCREMENTAL_TABLE).count() == table(INCREMENTAL_TABLE).count()
+
+
 def test_repacking_merges_files_and_keeps_rows(store, table):
     store.append(table(INCREMENTAL_TABLE).repartition(9), INCREMENTAL_TABLE)
     repairs.repack_table(store)
