@@ -75,7 +75,8 @@ def stream_parquet(
     if file_system.getFileStatus(location).isFile():
         # A file stream refuses the path of a file, but takes a glob that matches only that file.
         path = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
-    return file_stream(spark, max_files, max_bytes).schema(schema).parquet(path)
+    reader = file_stream(spark, max_files, max_bytes).schema(schema)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -127,6 +128,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new name, in one step except on an object store."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def path_of(address: str) -> str:
     """The path of a file that Spark names by a percent-encoded address."""
     return unquote(address)

@@ -8,16 +8,23 @@ whoever appended to the table and wherever a job was stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.session import defaults, materialize
 from postflow.sources import files
 
 # New files are indexed once there are more than so many, or so many bytes of them.
 MAX_SCANNED_FILES = 64
 MAX_SCANNED_BYTES = 256 << 20
 
-_KEYS_PER_PAGE = 1_000
+_KEYS_PER_PAGE = 500
+
+# Of a list longer than this setting, Parquet holds only the two extremes against a page.
+_EXACT_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_HASHES_PER_LIST = 200
 
 
 class KeyIndex:
@@ -39,12 +46,14 @@ class KeyIndex:
         scanned = self._catch_up(table)
         if not self._covered:
             return None
-        hashes = [f"{hashed}L" for (hashed,) in rows.select(F.xxhash64(self._key)).collect()]
         self._spark.catalog.refreshTable(self._keys_table)
         keys = self._spark.table(self._keys_table)
         if scanned:
             keys = keys.unionByName(self._keys_in(table, scanned))
-        return keys.where(f"key_hash IN ({', '.join(hashes) or 'NULL'})").select(self._key)
+        hashes = {f"{hashed}L" for (hashed,) in rows.select(F.xxhash64(self._key)).collect()}
+        lists = [f"key_hash IN ({', '.join(some)})" for some in _lists(sorted(hashes))]
+        with defaults(self._spark, {_EXACT_LIST_SETTING: str(_HASHES_PER_LIST)}):
+            return materialize(keys.where(" OR ".join(lists) or "false").select(self._key))
 
     def _catch_up(self, table: DataFrame) -> set[str]:
         """Index the new files if they are many, and return those that stay uncovered."""
@@ -74,3 +83,8 @@ class KeyIndex:
         with files.own_tasks_only(rows):
             writer = rows.write.option("parquet.page.row.count.limit", _KEYS_PER_PAGE)
             writer.saveAsTable(name, format="parquet", mode="append")
+
+
+def _lists(hashes: list[str]) -> Iterator[list[str]]:
+    for first in range(0, len(hashes), _HASHES_PER_LIST):
+        yield hashes[first : first + _HASHES_PER_LIST]

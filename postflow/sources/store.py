@@ -20,7 +20,7 @@ from postflow.sources.key_index import KeyIndex
 logger = logging.getLogger(__name__)
 
 # Up to this many post keys are searched in an index; more are found by scanning the key column.
-MAX_INDEXED_KEYS = 50_000
+MAX_INDEXED_KEYS = 5_000
 
 _REPLACED = "__replaced"
 

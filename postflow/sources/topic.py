@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from postflow.functions.times import epoch_micros, in_utc, micros_at
 from postflow.schemas import MESSAGE, MESSAGE_POSITION
+from postflow.session import new_run_id
 from postflow.sources import files
 
 # By default a micro-batch takes no more messages than this from a broker.
@@ -112,7 +113,7 @@ class FolderTopic(Topic):
 
     Files are taken in the order they were written, at most `max_files` per micro-batch. Published
     messages go to `partition` with their sequence number as the offset, so each producer needs a
-    partition of its own. Unlike with a broker, producers must take turns.
+    partition of its own.
     """
 
     spark: SparkSession
@@ -133,12 +134,13 @@ class FolderTopic(Topic):
         )
 
     def append(self, messages: DataFrame) -> None:
-        """Add messages that already have a position."""
-        with files.own_tasks_only(messages):
-            messages.select(*MESSAGE.names).write.parquet(self.path, mode="append")
+        """Add messages that already have a position. A running reader sees all or none of them."""
+        name = new_run_id()
+        messages.select(*MESSAGE.names).write.parquet(f"{self.path}/_{name}")
+        files.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.path)
+        return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         return files.stream_parquet(self.spark, self.path, MESSAGE, self.max_files)

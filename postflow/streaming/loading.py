@@ -18,6 +18,8 @@ from postflow.schemas import (
     INCREMENTAL_POST,
     INCREMENTAL_TABLE,
     KEY,
+    LEDGER_ENTRY,
+    LEDGER_TABLE,
     MESSAGE,
     MESSAGE_ORDER,
     MESSAGE_POSITION,
@@ -82,7 +84,6 @@ def load_with_receipts(
     once, and the rest is loaded at the interval of `progress`. Each message gets one receipt, with
     its key, its load, and `appended`, `skipped` or `rejected` as the outcome.
     """
-    store.create(table, INCREMENTAL_POST)
     store.create(receipts_table, _RECEIPT)
     load = _loader(store, rejects, table, receipts_table)
     return portion_sink(topic, load, progress, max_rows, BY_OFFSET, each_message_once=True)
@@ -91,6 +92,8 @@ def load_with_receipts(
 def _loader(
     store: TableStore, rejects: str, table: str, receipts_table: str | None = None
 ) -> Callable[[DataFrame, MicroBatch], None]:
+    store.create(table, INCREMENTAL_POST)
+    store.create(LEDGER_TABLE, LEDGER_ENTRY)
     ledger, parse = LoadLedger(store), message_parser(*STREAMED_POST.names)
 
     def load(rows: DataFrame, batch: MicroBatch) -> None:

@@ -123,7 +123,7 @@ def leave_uncommitted_task(folder):
     """Leave a copy of a folder's rows where a job that is killed leaves its finished tasks."""
     task = folder / "_temporary" / "0" / "task_202403040000_0001_m_000000"
     task.mkdir(parents=True)
-    for file in folder.glob("part-*"):
+    for file in list(folder.rglob("part-*")):
         (task / file.name.replace("part-", "part-killed-")).write_bytes(file.read_bytes())
 
 
@@ -315,29 +315,32 @@ def test_postgresql_is_sent_a_native_array(spark, writes):
     assert (options["format"], options["dbtable"]) == ("jdbc", "loaded_posts")
 
 
-def rows_read(rows):
-    """Run a plan that has no shuffle, and count the rows that its scans produce."""
-    found, scans = rows.collect(), rows._jdf.queryExecution().executedPlan().collectLeaves()
-    counts = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
-    return {row.unique_id for row in found}, sum(counts)
+def test_a_small_load_reads_a_small_part_of_the_stored_keys(spark, store, monkeypatch):
+    scanned = []
 
+    def run_and_measure(rows):
+        rows.collect()
+        scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        counts = [scans.apply(n).metrics().apply("numOutputRows") for n in range(scans.size())]
+        scanned.append(sum(count.value() for count in counts))
+        return rows
 
-def test_a_small_load_reads_a_small_part_of_the_stored_keys(spark, store, monkeypatch):
     def keys(*bounds):
         return spark.range(*bounds).selectExpr("'key ' || id AS unique_id")
 
-    def look_up():
-        return store.look_up("posts", keys(199_999, 200_002), ["unique_id"], 3)
+    def found():
+        rows = store.look_up("posts", keys(199_999, 200_029), ["unique_id"], 30).collect()
+        return {row.unique_id for row in rows}
 
     monkeypatch.setattr(key_index, "MAX_SCANNED_BYTES", 100_000)
+    monkeypatch.setattr(key_index, "materialize", run_and_measure)
     store.append(keys(200_000), "posts")
-    found, scanned = rows_read(look_up())
-    assert found == {"key 199999"} and scanned < 5_000
+    assert found() == {"key 199999"}
     store.append(keys(200_000, 200_001), "posts")
-    found, scanned = rows_read(look_up())
-    assert found == {"key 199999", "key 200000"} and scanned < 5_000
-    store.overwrite(keys(200_001, 300_000), "posts")
-    assert rows_read(look_up())[0] == {"key 200001"}
+    assert found() == {"key 199999", "key 200000"}
+    store.overwrite(keys(200_028, 300_000), "posts")
+    assert found() == {"key 200028"}
+    assert len(scanned) == 3 and max(scanned) < 16_000
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
