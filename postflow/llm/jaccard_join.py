@@ -246,7 +246,7 @@ def _search(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         return pa.table({"doc_id": before, "component": after}).filter(before != after)
 
     place = [name for name in placed.columns if name not in ("doc_id", "component")]
-    blocks = placed.join(texts, "doc_id").groupBy(*place)
+    blocks = _look_up(placed, texts, "doc_id").groupBy(*place)
     return blocks.applyInArrow(merge, "doc_id bigint, component bigint")
 
 
