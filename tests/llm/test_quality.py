@@ -48,6 +48,12 @@ def test_statistics_equal_plain_python(spark):
     assert bag(judged.collect()) == bag(plain_measures(*row) for row in enumerate(texts))
 
 
+def test_a_text_of_half_a_million_words_is_measured_whole(spark):
+    text = f"{prose(1, 9)} {prose(2, 500_000)} {prose(1, 9)}"
+    judged = judge_quality(numbered(spark, [text]), QualityModel((0,)))
+    assert judged.first()[:7] == plain_measures(0, text)
+
+
 def test_scores_are_the_mean_log_ratio_of_the_two_multinomials(spark):
     trusted, raw = ["a b a", "b, c"], ["a b a", "b, c", "x | x |", "a | b", "c"]
 
