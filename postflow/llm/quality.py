@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.words import WORD_CHARACTER, text_or_empty, word_array
-from postflow.operators.joins import rows_near_keys
 from postflow.operators.rows import flatten_struct
 
+# Up to this many labelled ids are broadcast, at eight bytes each; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
+
 # Runs of ASCII punctuation are tokens of their own, as most junk is made of them. The classes
 # list each character, since Java tests such a list in one step but several ranges very slowly.
 _PUNCTUATION = "".join(rf"\x{ord(character):02X}" for character in string.punctuation)
@@ -68,8 +70,9 @@ class QualityModel:
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that `labels` gives quality 1 and does not call toxic."""
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    good = good.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    return rows_near_keys(docs, good, ["doc_id"], good.count()).join(good, "doc_id", "left_semi")
+    good = good.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    is_small = good.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(good) if is_small else good, "doc_id", "left_semi")
 
 
 def train_quality_model(
