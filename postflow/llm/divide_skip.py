@@ -16,8 +16,9 @@ import numpy as np
 from postflow.llm.shingles import ShingleSets
 from postflow.llm.words import offsets_of, ranges
 
-# The paper's coefficient for the number of long lists, T / (mu log M + 1).
-_MU = 0.0085
+# T / (mu log M + 1) lists count as long, where M is the longest. The coefficient weighs a probe
+# against a step of the heap, and is small because probes are made many at a time.
+_MU = 0.001
 
 _PROBES_AT_ONCE = 1 << 14
 

@@ -28,13 +28,16 @@ from postflow.llm.divide_skip import InvertedIndex
 from postflow.llm.shingles import SHARD_BYTES, rare_prefixes, shingle_sets
 from postflow.operators.components import connected_components
 from postflow.operators.joins import salted_join
-from postflow.session import materialize, written
+from postflow.session import materialize, shuffle_tasks, written
 
 _ROWS_PER_SALT = 50
 
 # What a document adds to a block besides its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 200
 
+# Within a block, two documents are compared only if they differ in component and in side.
+_MEMBER = ("doc_id", "component", "side")
+
 _PAIR = pa.struct({"doc_id": pa.int64(), "other_id": pa.int64(), "jaccard": pa.float64()})
 
 
@@ -205,9 +208,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     blocks = F.when(
         F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)
     ).otherwise(F.array(_own_block("blocks")))
-    return members.select(
-        "doc_id", F.col("doc_id").alias("component"), "anchor", F.explode(blocks).alias("block")
-    )
+    alone = [F.col("doc_id").alias(name) for name in _MEMBER]
+    return members.select(*alone, "anchor", F.explode(blocks).alias("block"))
 
 
 def _stray_blocks(
@@ -226,14 +228,14 @@ def _stray_blocks(
         return None
     counts = strays.groupBy("anchor").agg(_block_count(similarity).alias("stray_blocks"))
 
-    def placed(rows: DataFrame, block: Column, stray_block: Column) -> DataFrame:
-        return _look_up(rows, counts, "anchor").select(
-            "doc_id", "component", "anchor", block.alias("block"), stray_block.alias("stray_block")
-        )
+    def placed(rows: DataFrame, side: int, block: Column, stray_block: Column) -> DataFrame:
+        places = block.alias("block"), stray_block.alias("stray_block"), F.lit(side).alias("side")
+        return _look_up(rows, counts, "anchor").select("*", *places)
 
-    queries = placed(strays, _every_block("blocks"), _own_block("stray_blocks"))
-    indexed = placed(split, _own_block("blocks"), _every_block("stray_blocks"))
-    return queries.union(indexed).distinct()
+    indexed = placed(split, 0, _own_block("blocks"), _every_block("stray_blocks"))
+    queries = placed(strays, 1, _every_block("blocks"), _own_block("stray_blocks"))
+    elsewhere = queries.where(F.col("block") != _own_block("blocks")).drop("largest")
+    return indexed.unionByName(elsewhere).select(*_MEMBER, "anchor", "block", "stray_block")
 
 
 def _search(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -242,20 +244,24 @@ def _search(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     def merge(block: pa.Table) -> pa.Table:
         before = block["component"].to_numpy()
         index = InvertedIndex(shingle_sets(block["text"], similarity.width))
-        after = _merged_classes(index, before, similarity.overlap_share)
+        after = _merged_classes(index, before, block["side"].to_numpy(), similarity.overlap_share)
         return pa.table({"doc_id": before, "component": after}).filter(before != after)
 
-    place = [name for name in placed.columns if name not in ("doc_id", "component")]
-    blocks = _look_up(placed, texts, "doc_id").groupBy(*place)
+    place = [name for name in placed.columns if name not in _MEMBER]
+    # Near copies compress so well that adaptive execution would give one task far too many.
+    tasks = shuffle_tasks(placed.sparkSession)
+    blocks = _look_up(placed, texts, "doc_id").repartition(tasks, *place).groupBy(*place)
     return blocks.applyInArrow(merge, "doc_id bigint, component bigint")
 
 
-def _merged_classes(index: InvertedIndex, classes: np.ndarray, share: Fraction) -> np.ndarray:
-    """Query with each document against those not yet asked, unless they are in its class."""
+def _merged_classes(
+    index: InvertedIndex, classes: np.ndarray, sides: np.ndarray, share: Fraction
+) -> np.ndarray:
+    """Query with each document against those not yet asked, but for its own class and side."""
     classes, unasked = classes.copy(), np.ones(len(classes), bool)
     for query in _query_order(index, classes):
         unasked[query] = False
-        wanted = unasked & (classes != classes[query])
+        wanted = unasked & (classes != classes[query]) & (sides != sides[query])
         if wanted.any():
             needed = _needed_overlaps(index, query, share)
             linked = classes[[query, *index.search(query, wanted, needed)]]
