@@ -4,15 +4,17 @@ A template declares a finite-state machine over roles and the markers around a t
 checks the order of turns, and each turn becomes text segments that say whether they are under the
 loss. Markers inside a text are escaped reversibly, so no text can pose as a turn.
 
-A conversation is handled in parts of 256 turn numbers. Each part works out where it would take the
-machine from every state, and only those small summaries meet, so a huge conversation is spread out.
+A long conversation is cut into parts of 256 rows, whatever their turn numbers. Each part works out
+where it would take the machine from every state, and those summaries are chained 256 at a time. So
+no task gathers more than a part, even if one conversation is most of the table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby, islice
 
@@ -21,10 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.words import text_or_empty
+from postflow.operators.joins import salted_join
+from postflow.operators.ordered import with_earlier
+from postflow.session import materialize, written
 
 TURNS_PER_PART = 256
 
+_PARTS_PER_SALT = 50
 _REJECTED = -1
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -122,7 +129,9 @@ class ChatTemplate:
         return [("\\", r"\b"), (self.opening, r"\o"), (self.closing, r"\c"), ("\n", r"\n")]
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """`(conv_id, part_no, n_parts, segments, valid, valid_turns)` for each part of a conversation.
 
     Nearly always a conversation is one part. The texts of its `segments`, in the order of
@@ -133,25 +142,22 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     the rows with a null `conv_id` are one conversation. A repeated row is a repeated turn. Texts
     are never cut, and other columns are ignored.
     """
+    if turns_per_part < 2:
+        raise ValueError("A part needs room for at least two turns")
     rows = turns.select(
         # Structs that hold null are equal in a join, unlike null itself.
-        F.struct(
-            F.col("conv_id").cast("bigint").alias("conv_id"),
-            F.col("turn").isNull().alias("is_unnumbered"),
-            F.floor(F.col("turn") / TURNS_PER_PART).alias("range"),
-        ).alias("part"),
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("chat"),
+        F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    segments = F.flatten(F.transform(in_order, lambda row: template.segments(row.role, row.text)))
-    return (
-        rows.groupBy("part")
-        .agg(segments.alias("segments"))
-        .join(_verdicts(rows, template), "part")
-        .select("part.conv_id", "part_no", "n_parts", "segments", "valid", "valid_turns")
-    )
+    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    long_chats = materialize(rows.groupBy("chat").agg(n_parts).where("n_parts > 1"))
+    if long_chats.isEmpty():
+        return _format_whole(rows, template)
+    whole = _format_whole(salted_join(rows, long_chats, ["chat"], "left_anti"), template)
+    return whole.union(_format_in_parts(rows, long_chats, template, turns_per_part))
 
 
 def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -191,35 +197,75 @@ def _run(state: Column | int, turns: Column | int) -> Column:
     return F.struct(F.lit(state).alias("state"), F.lit(turns).cast("bigint").alias("turns"))
 
 
-def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """`(part, part_no, n_parts, valid, valid_turns)`, from the roles alone."""
-    states = list(template.transitions)
+def _format_whole(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    parts = _parts(rows.withColumn("part_no", F.expr("0L")), template)
+    return _judged(parts.withColumns({"n_parts": F.expr("1L"), "run": F.col("runs")[0]}), template)
+
+
+def _format_in_parts(
+    rows: DataFrame, long_chats: DataFrame, template: ChatTemplate, size: int
+) -> DataFrame:
+    """Rank the rows of `long_chats` in a sort over many tasks, and format `size` at a time."""
+    # Repeated rows need something that tells them apart, and that a retried task finds unchanged.
+    numbered = written(
+        salted_join(rows, long_chats, ["chat"], "left_semi").withColumn(
+            "row_no", F.monotonically_increasing_id()
+        )
+    )
+    ranked = with_earlier(numbered, "chat", [*_TURN_ORDER, "row_no"], sums={"rank": F.lit(1)})
+    parts = written(_parts(ranked.withColumn("part_no", F.floor(F.col("rank") / size)), template))
+
+    def after_part(run: Column, runs: Column) -> Column:
+        passed = F.get(runs, run.state)
+        return F.when(passed.isNull(), run).otherwise(_run(passed.state, run.turns + passed.turns))
+
+    chained, most = parts, long_chats.agg(F.max("n_parts")).first()[0]
+    while most > 1:
+        chained = (
+            chained.groupBy("chat", F.floor(F.col("part_no") / size).alias("part_no"))
+            .agg(F.sort_array(F.collect_list(F.struct("part_no", "runs")))["runs"].alias("steps"))
+            .select("chat", "part_no", _runs(template, F.col("steps"), after_part))
+        )
+        most = math.ceil(most / size)
+    ends = chained.select("chat", F.col("runs")[0].alias("run")).join(long_chats, "chat")
+    return _judged(salted_join(parts, ends, ["chat"], "inner", _PARTS_PER_SALT), template)
+
+
+def _parts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """`(chat, part_no, segments, runs)`."""
 
     def after_turn(run: Column, role: Column) -> Column:
         state = template.next_state(run.state, role)
         return _run(state, run.turns + (state != _REJECTED).cast("int"))
 
-    def after_part(run: Column, summary: Column) -> Column:
-        passed = F.get(summary.runs, run.state)
-        return F.when(passed.isNull(), run).otherwise(_run(passed.state, run.turns + passed.turns))
-
-    runs = F.transform(
-        F.lit(list(range(len(states)))),
-        lambda state: F.aggregate("roles", _run(state, 0), after_turn),
-    )
+    segments = F.flatten(F.transform("turns", lambda row: template.segments(row.role, row.text)))
+    runs = _runs(template, F.col("turns.role"), after_turn)
     return (
-        rows.groupBy("part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role")))["role"].alias("roles"))
-        .groupBy(F.col("part.conv_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("part", runs.alias("runs")))).alias("parts"))
-        .withColumn("run", F.aggregate("parts", _run(0, 0), after_part))
-        .select(
-            F.col("parts.part").alias("parts"),
-            F.size("parts").alias("n_parts"),
-            F.col("run.state").isin(list(map(states.index, template.final_states))).alias("valid"),
-            F.col("run.turns").alias("valid_turns"),
-        )
-        .select(F.posexplode("parts").alias("part_no", "part"), "n_parts", "valid", "valid_turns")
+        rows.groupBy("chat", "part_no")
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .select("chat", "part_no", segments.alias("segments"), runs)
+    )
+
+
+def _runs(
+    template: ChatTemplate, steps: Column, advance: Callable[[Column, Column], Column]
+) -> Column:
+    """For each state that the machine may be in before `steps`, its run after them."""
+    states = F.lit(list(range(len(template.transitions))))
+    runs = F.transform(states, lambda state: F.aggregate(steps, _run(state, 0), advance))
+    return runs.alias("runs")
+
+
+def _judged(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The result's columns, from parts that have the `run` of their whole conversation."""
+    final_states = list(map(list(template.transitions).index, template.final_states))
+    return parts.select(
+        "chat.conv_id",
+        "part_no",
+        "n_parts",
+        "segments",
+        F.col("run.state").isin(final_states).alias("valid"),
+        F.col("run.turns").alias("valid_turns"),
     )
 
 

@@ -10,6 +10,7 @@ from postflow.llm import queries
 from postflow.llm.chat import ChatTemplate, chat_digests, format_chats
 from tests.helpers import bag, frame, stored
 from tests.llm.corpus import by_id, prose, with_clashes
+from tests.test_execution import lose_executors
 
 
 def turns(spark, rows):
@@ -43,7 +44,8 @@ def test_segments_follow_the_template(spark):
     assert trained == ["a </turn> b", "<|end|>\n"]
 
 
-def test_the_machine_finds_the_first_turn_out_of_order(spark):
+@pytest.mark.parametrize("turns_per_part", [2, 256])
+def test_the_machine_finds_the_first_turn_out_of_order(spark, turns_per_part):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
     cases = {"suata": (True, 5), "uau": (True, 3), "s": (False, 1), "au": (False, 0)}
     cases |= {"uaaua": (False, 2), "usa": (False, 1), "ua?a": (False, 2)}
@@ -52,7 +54,7 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark):
         for number, order in enumerate(cases)
         for turn, letter in enumerate(order)
     ]
-    found = by_id(format_chats(turns(spark, rows)))
+    found = by_id(format_chats(turns(spark, rows), turns_per_part=turns_per_part))
     assert [found[number][-2:] for number in range(len(cases))] == list(cases.values())
 
 
@@ -81,6 +83,17 @@ def test_a_huge_conversation_is_formatted_in_parts(spark, many_tasks):
     assert digest.formatted_chars == sum(len(f"### {row[2]}\n{row[3]}</turn>\n") for row in rows)
 
 
+def test_parts_stay_small_when_turn_numbers_are_missing_or_repeat(spark, many_tasks):
+    rows = [(None, None, "user", f"t{number}") for number in range(700)]
+    rows += [(1, 5, "assistant", "again")] * 600 + [(1, 0, "user", "first"), (2, 0, "user", "hi")]
+    chats = format_chats(turns(spark, rows))
+    lose_executors(spark)
+    found = [(row.conv_id, len(row.segments) // 3, row.valid_turns) for row in chats.collect()]
+    full = [(None, 256, 1), (1, 256, 2)]
+    assert bag(found) == bag([*full, *full, (None, 188, 1), (1, 89, 2), (2, 1, 1)])
+    assert bag(row[:5] for row in chat_digests(chats).collect()) == bag(plain_digests(rows))
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [
         (1, None, "user", "last"),
