@@ -25,12 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.divide_skip import InvertedIndex
-from postflow.llm.shingles import SHARD_BYTES, rare_prefixes, shingle_sets
+from postflow.llm.shingles import FAN_OUT, SHARD_BYTES, rare_prefixes, shingle_sets
 from postflow.operators.components import connected_components
 from postflow.operators.joins import salted_join
 from postflow.session import materialize, shuffle_tasks, written
 
 _ROWS_PER_SALT = 50
+_REPEATS_PER_RUN = 10_000
 
 # What a document adds to a block besides its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 200
@@ -46,17 +47,20 @@ class Similarity:
     """Documents link if their sets of `width` words have a Jaccard similarity of `threshold`.
 
     Words lie between ASCII white space, with A-Z lower-cased. The threshold is exact to six
-    decimals. The other two fields bound what a task holds at once, and change no result.
+    decimals. The other fields bound what a task holds and sends at once, and change no result.
     """
 
     width: int = 5
     threshold: float = 0.8
     block_shingles: int = 200_000
     shard_bytes: int = SHARD_BYTES
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.ratio <= 1:
             raise ValueError("The width must be positive, and the threshold above 0 and at most 1")
+        if min(self.block_shingles, self.shard_bytes) < 1 or self.fan_out < 2:
+            raise ValueError("Blocks and shards need a positive size, and a fan-out of 2 or more")
 
     @property
     def ratio(self) -> Fraction:
@@ -83,8 +87,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     if stray_blocks is not None:
         further_links = _search(stray_blocks, texts, similarity)
         classes = connected_components(classes.union(further_links), _ROWS_PER_SALT)
-    labelled = _labelled(rows.select("doc_id", "n_shingles"), classes)
-    return labelled.withColumnRenamed("component", "component_id")
+    labelled = _labelled(rows.select("doc_id", "n_shingles", "repeats"), classes)
+    return _repeated(labelled).withColumnRenamed("component", "component_id")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -127,12 +131,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     without words are in no class with others, and all stay.
     """
     keepers = similarity_classes(docs, similarity).where("doc_id = component_id").select("doc_id")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    # Ranking comes first, as Spark then thins out the rows of one id before it shuffles them. It
+    # would move a semi-join ahead of the ranking.
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(keepers, "doc_id", "left_semi")
+        docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
         .withColumn("rank", rank)
         .where("rank = 1")
+        .join(keepers.distinct(), "doc_id")
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
         .union(docs.where(F.col("doc_id").isNull()))
     )
@@ -140,7 +147,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     """All rows; each copy with its representative; the gatherings; and their members' texts."""
-    rows = written(rare_prefixes(docs, similarity.width, similarity.ratio, similarity.shard_bytes))
+    limits = similarity.shard_bytes, similarity.fan_out
+    rows = written(rare_prefixes(docs, similarity.width, similarity.ratio, *limits))
     candidates = rows.dropna(subset=["doc_id", "fingerprint"])
     sets = materialize(
         candidates.groupBy("fingerprint")
@@ -162,6 +170,13 @@ def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row `repeats` times, made in runs so that no array holds them all."""
+    runs = F.explode(F.sequence("repeats", F.lit(1), F.lit(-_REPEATS_PER_RUN)))
+    run = F.explode(F.sequence(F.lit(1), F.least("repeats", F.lit(_REPEATS_PER_RUN))))
+    return rows.withColumn("repeats", runs).withColumn("repeats", run).drop("repeats")
+
+
 def _block_count(similarity: Similarity) -> Column:
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
     return F.least(F.ceil(weight / similarity.block_shingles), F.count("*"))

@@ -6,32 +6,49 @@ shingles that no other document has, and the document is settled without being c
 
 Counting every shingle of a corpus is the largest step of a similarity join, so it moves packed
 arrays. Documents are dealt to shards. A shard sends each range of hashes its own counts, and gets
-back, in the same order, one byte per shingle that says how frequent it is in the corpus. A shingle
-that all documents have thus costs one entry per shard.
+back, in the same order, one byte per shingle that says how frequent it is in the corpus.
+
+There are as many ranges as shards, so in a large corpus a shard would have a single shingle for
+each. No sender therefore writes to more than `FAN_OUT` places. Beyond that, the counts go through
+relays, each of which merges a wide range from some shards and splits it into narrower ones. One
+step serves 32 GB of text and two serve 256 TB, and even a shingle that all documents have comes to
+a task at most `FAN_OUT` times.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.words import cut, offsets_of, split_words, text_or_empty, utf8, window_hashes
+from postflow.session import written
 
 SHARD_BYTES = 4 << 20
+FAN_OUT = 1 << 13
 
 # What a row costs a shard besides its text.
 _ROW_BYTES = 64
 
+# So many rows with one id are not worth a shuffle of all texts.
+_FEW_REPEATS = 8
+
+# A message goes from one station to another. A station is a group of shards and a range of hashes.
+_REQUESTS = "senders bigint, hash_range bigint, hashes binary, counts binary"
+_ANSWERS = "senders bigint, hash_range bigint, ranks binary"
+
 _PREFIXES = pa.schema(
     {
         "doc_id": pa.int64(),
+        "repeats": pa.int64(),
         "n_shingles": pa.int64(),
         "n_unique": pa.int64(),
         "fingerprint": pa.binary(),
@@ -64,79 +81,137 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> ShingleSets:
 
 
 def rare_prefixes(
-    docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    width: int,
+    threshold: Fraction,
+    shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """For each row, `doc_id`, `n_shingles`, and as `n_unique` how many of these no other row has.
+    """`doc_id`, `n_shingles`, and as `n_unique` how many of these no other row has.
 
-    A row that may still be similar to another also gets the shared shingles of its `prefix`,
-    rarest first, a 128-bit `fingerprint` of its set, and its `text`. `docs` must give the same
-    rows each time it is read.
+    Each row stands for `repeats` equal rows of `docs`. One that may still be similar to another
+    also gets the shared shingles of its `prefix`, rarest first, a 128-bit `fingerprint` of its set,
+    and its `text`. `docs` must give the same rows each time it is read.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = _with_repeats(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     parts = math.ceil(total_bytes / shard_bytes)
+    steps = next(steps for steps in itertools.count(1) if fan_out**steps >= parts)
+    first = _Step(math.ceil(parts ** (1 / steps)), 1, steps)
 
     def count(shard: pa.Table) -> pa.Table:
-        return _counts_by_range(shard, width, parts)
+        hashes, counts = np.unique(shingle_sets(shard["text"], width).hashes, return_counts=True)
+        return _requests(shard["shard"][0].as_py(), hashes, counts, first)
 
     def choose(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return _prefixes(shard, answers, width, threshold)
 
     shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    ranks = (
-        shards.groupBy("shard")
-        .applyInArrow(count, "shard bigint, hash_range bigint, slots binary, counts binary")
-        .groupBy("hash_range")
-        .applyInArrow(_frequency_ranks, "shard bigint, hash_range bigint, ranks binary")
-    )
+    ranks = _answered(shards.groupBy("shard").applyInArrow(count, _REQUESTS), first)
     return (
         shards.groupBy("shard")
-        .cogroup(ranks.groupBy("shard"))
+        .cogroup(ranks.groupBy("senders"))
         .applyInArrow(
             choose,
-            "doc_id bigint, n_shingles bigint, n_unique bigint, fingerprint binary, "
-            "prefix array<bigint>, text string",
+            "doc_id bigint, repeats bigint, n_shingles bigint, n_unique bigint, "
+            "fingerprint binary, prefix array<bigint>, text string",
         )
     )
 
 
-def _counts_by_range(shard: pa.Table, width: int, parts: int) -> pa.Table:
-    """The high half of a hash picks its range, and only the low half, its slot, is sent.
+def _with_repeats(docs: DataFrame) -> DataFrame:
+    """`(doc_id, text, repeats)`. Equal rows share a shard, so if they may be many they merge."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    if texts.groupBy("doc_id").count().where(F.col("count") > _FEW_REPEATS).isEmpty():
+        return texts.withColumn("repeats", F.expr("1L"))
+    return written(texts.groupBy("doc_id", "text").agg(F.count("*").alias("repeats")))
 
-    Shingles that share a slot look more frequent than they are, which never loses a link.
-    """
-    hashes, counts = np.unique(shingle_sets(shard["text"], width).hashes, return_counts=True)
-    hash_ranges = ((hashes >> np.uint64(32)).astype(np.int64) * parts) >> 32
+
+class _Step(NamedTuple):
+    """Step `number` of `steps`. Each splits the ranges, and merges the senders, `ways` to one."""
+
+    ways: int
+    number: int
+    steps: int
+
+    @property
+    def hash_type(self) -> np.dtype:
+        """The high half of a hash picks its range, so the last step sends only the low half.
+
+        Shingles that agree in both look more frequent than they are, which never loses a link.
+        """
+        return np.dtype("<u4" if self.number == self.steps else "<u8")
+
+
+def _requests(senders: int, hashes: np.ndarray, counts: np.ndarray, step: _Step) -> pa.Table:
+    """Sorted distinct hashes with their counts, as one row for each range."""
+    high_halves = (hashes >> np.uint64(32)).astype(np.int64)
+    hash_ranges = (high_halves * step.ways**step.number) >> 32
     firsts = np.flatnonzero(np.diff(hash_ranges, prepend=-1))
     offsets = np.append(firsts, len(hashes))
     return pa.table(
         {
-            "shard": pa.repeat(shard["shard"][0], len(firsts)),
+            "senders": np.full(len(firsts), senders),
             "hash_range": hash_ranges[firsts],
-            "slots": cut(hashes.astype("<u4"), offsets).cast(pa.binary()),
+            "hashes": cut(hashes.astype(step.hash_type), offsets).cast(pa.binary()),
             "counts": cut(counts.clip(max=0xFFFF).astype("<u2"), offsets).cast(pa.binary()),
         }
     )
 
 
-def _frequency_ranks(requests: pa.Table) -> pa.Table:
-    """Rank 0 for a shingle of one document, and six more for each doubling."""
-    slots, offsets = utf8(requests["slots"].combine_chunks())
-    counts, _ = utf8(requests["counts"].combine_chunks())
-    _, numbers = np.unique(np.frombuffer(slots, "<u4"), return_inverse=True)
-    frequencies = np.bincount(numbers, np.frombuffer(counts, "<u2"))
-    ranks = np.ceil(6 * np.log2(frequencies)).clip(max=255).astype(np.uint8)[numbers]
-    answers = cut(ranks, offsets // 4).cast(pa.binary())
-    return requests.select(["shard", "hash_range"]).append_column("ranks", answers)
+def _answered(requests: DataFrame, step: _Step) -> DataFrame:
+    """For each request, the ranks: 0 for a shingle of one document, six more for each doubling."""
+    onward = step._replace(number=step.number + 1)
+
+    def merged(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sent = _joined(received["hashes"], step.hash_type)
+        hashes, numbers = np.unique(sent, return_inverse=True)
+        return hashes, numbers, np.bincount(numbers, _joined(received["counts"], "<u2"))
+
+    def reply(received: pa.Table, ranks: np.ndarray) -> pa.Table:
+        lengths = pc.binary_length(received["hashes"]).to_numpy() // step.hash_type.itemsize
+        packed = cut(ranks, offsets_of(lengths)).cast(pa.binary())
+        return received.select(["senders", "hash_range"]).append_column("ranks", packed)
+
+    def rank(received: pa.Table) -> pa.Table:
+        _, numbers, counts = merged(received)
+        return reply(received, np.ceil(6 * np.log2(counts)).clip(max=255).astype(np.uint8)[numbers])
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        hashes, _, counts = merged(received)
+        return _requests(received["station"][0].as_py(), hashes, counts, onward)
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, numbers, _ = merged(received)
+        return reply(received, _ranks_in(answers, len(hashes))[numbers])
+
+    arrived = requests.withColumn("station", F.expr(f"senders DIV {step.ways}"))
+    stations = arrived.groupBy("station", "hash_range")
+    if step.number == step.steps:
+        return stations.applyInArrow(rank, _ANSWERS)
+    answers = _answered(stations.applyInArrow(pass_on, _REQUESTS), onward)
+    returned = answers.withColumn("wider_range", F.expr(f"hash_range DIV {step.ways}"))
+    return stations.cogroup(returned.groupBy("senders", "wider_range")).applyInArrow(
+        pass_back, _ANSWERS
+    )
+
+
+def _joined(packed: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(utf8(packed.combine_chunks())[0], dtype)
+
+
+def _ranks_in(answers: pa.Table, asked: int) -> np.ndarray:
+    """The ranks of a sender's hashes, in the order of those."""
+    ranks = _joined(answers.sort_by("hash_range")["ranks"], "u1")
+    if len(ranks) != asked:
+        raise RuntimeError("The documents changed while their shingles were being counted")
+    return ranks
 
 
 def _prefixes(shard: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     hashes, bounds = shingle_sets(shard["text"], width)
     distinct, numbers = np.unique(hashes, return_inverse=True)
-    answered, _ = utf8(answers.sort_by("hash_range")["ranks"].combine_chunks())
-    if len(answered) != len(distinct):
-        raise RuntimeError("The documents changed while their shingles were being counted")
-    ranks = np.frombuffer(answered, np.uint8)[numbers]
+    ranks = _ranks_in(answers, len(distinct))[numbers]
     sizes, unique = np.diff(bounds), np.diff(offsets_of(ranks == 0)[bounds])
     spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
     fingerprints, prefixes, texts = ([None] * len(shard) for _ in range(3))
@@ -146,4 +221,5 @@ def _prefixes(shard: pa.Table, answers: pa.Table, width: int, threshold: Fractio
         prefixes[row] = hashes[own][rarest_first[unique[row] : spare[row] + 1]].view(np.int64)
         fingerprints[row] = xxhash.xxh3_128_digest(hashes[own])
         texts[row] = shard["text"][row].as_py()
-    return pa.table([shard["doc_id"], sizes, unique, fingerprints, prefixes, texts], _PREFIXES)
+    columns = [shard["doc_id"], shard["repeats"], sizes, unique, fingerprints, prefixes, texts]
+    return pa.table(columns, _PREFIXES)

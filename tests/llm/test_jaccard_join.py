@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -18,7 +19,7 @@ from postflow.llm.jaccard_join import (
     similar_pairs,
     similarity_classes,
 )
-from postflow.llm.shingles import shingle_sets
+from postflow.llm.shingles import rare_prefixes, shingle_sets
 from tests import plain_rules
 from tests.helpers import bag
 from tests.llm.corpus import documents, lower_ascii, numbered, odd_documents, prose, words_of
@@ -74,6 +75,7 @@ def test_divide_skip_finds_exact_overlaps(sets, needed):
         Similarity(),
         Similarity(4, 0.85, block_shingles=2_000, shard_bytes=10_000),
         Similarity(1, 0.6, block_shingles=3_000, shard_bytes=20_000),
+        Similarity(shard_bytes=10_000, fan_out=5),
     ],
 )
 def test_families_of_near_copies_around_the_threshold(spark, similarity):
@@ -121,6 +123,29 @@ def test_a_third_of_all_rows_may_be_copies_and_a_third_near_copies(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == expected
 
 
+def test_relays_give_the_prefixes_of_a_direct_exchange(spark):
+    texts = [f"{prose(number % 7, 60)} {prose(number % 45, 9)} n{number}" for number in range(120)]
+    docs = numbered(spark, [*texts, None, ""])
+
+    def prefixes(fan_out):
+        rows = rare_prefixes(docs, 3, Fraction(4, 5), 2_000, fan_out).collect()
+        return {row.doc_id: (row.n_unique, row.prefix) for row in rows}
+
+    direct = prefixes(1_000)
+    assert all(direct[number][1] for number in range(120))
+    assert prefixes(6) == direct == prefixes(4)
+
+
+def test_a_row_that_repeats_without_end_is_shingled_once(spark):
+    text = prose("repeated", 60)
+    others = documents(spark, [(2, f"{text} more"), (9, prose(9, 60))])
+    docs = spark.range(25_000).selectExpr("5L", f"'{text}'", "null", "null")
+    docs = others.union(docs)
+    assert rare_prefixes(docs, 5, Fraction(4, 5)).count() == 3
+    found = similarity_classes(docs).groupBy("doc_id", "component_id").count()
+    assert bag(found.collect()) == bag([(2, 2, 1), (5, 2, 25_000), (9, 9, 1)])
+
+
 def test_odd_rows(odd_docs):
     assert bag(similarity_classes(odd_docs).collect()) == all_pairs_classes(
         odd_documents(), Similarity()
@@ -130,6 +155,7 @@ def test_odd_rows(odd_docs):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(
         [*range(1, 9), None, None, -(2**63)]
     )
+    assert set(kept.collect()) <= set(odd_docs.collect())
 
 
 def test_empty_tables_and_bad_settings(no_docs):
