@@ -6,6 +6,7 @@ import base64
 import json
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 # DER tags.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -13,8 +14,31 @@ _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30,
 # The DER object identifiers of PKCS #5 and #12, under which password-based ciphers are named.
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# The object identifiers of PKCS #7 data, and of PKCS #12's plain and encrypted key bags.
+_PKCS7_DATA = bytes.fromhex("2a864886f70d010701")
+_KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580). The first bytes of a secret-key packet, and the types that may follow one:
+# signature, secret subkey, trust, user id, public subkey and user attribute.
+_PGP_SECRET_KEY = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_PGP_KEY_PARTS = (2, 7, 12, 13, 14, 17)
+
+# For each signing algorithm, its public key's curve names, integers and further bytes.
+_PGP_PUBLIC_FIELDS = {
+    1: (0, 2, 0),  # RSA
+    3: (0, 2, 0),  # RSA, for signing only
+    17: (0, 4, 0),  # DSA
+    19: (1, 1, 0),  # ECDSA
+    22: (1, 1, 0),  # EdDSA
+    27: (0, 0, 32),  # Ed25519
+    28: (0, 0, 57),  # Ed448
+}
+
+# The ways in which the secret part may be protected, the first being none.
+_PGP_PROTECTIONS = (0, 253, 254, 255)
+
 # Bytes in a signature, for each JSON Web Signature algorithm. RSA's follow the size of the key.
 _SIGNATURE_BYTES = {
     "HS256": {32},
@@ -39,6 +63,8 @@ def decode_base64(text: str) -> bytes:
 def private_key_at_start(data: bytes) -> tuple[str, int] | None:
     """The kind and byte length of the complete private key that `data` starts with, if any."""
     try:
+        if data.startswith(_PGP_SECRET_KEY):
+            return _pgp_key(data)
         return _openssh_key(data) if data.startswith(_OPENSSH_MAGIC) else _der_key(data)
     except ValueError:
         return None
@@ -92,6 +118,9 @@ def _der_key_kind(fields: list[tuple[int, memoryview]]) -> str | None:
     if tags == [_SEQUENCE, _OCTETS]:
         is_encrypted = _algorithm(values[0]).startswith(_PASSWORD_CIPHERS)
         return "encrypted_key" if is_encrypted else None
+    if tags[:2] == [_INTEGER, _SEQUENCE] and values[0] == b"\3":
+        has_key = any(bag in bytes(values[1]) for bag in _KEY_BAGS)
+        return "pkcs12_key" if has_key and _algorithm(values[1]) == _PKCS7_DATA else None
     if tags[:1] != [_INTEGER] or values[0] not in (b"\0", b"\1"):
         return None
     if tags[:9] == [_INTEGER] * 9:
@@ -123,3 +152,50 @@ def _openssh_key(data: bytes) -> tuple[str, int]:
     count_at = after_strings(len(_OPENSSH_MAGIC), 3)
     public_keys = int.from_bytes(data[count_at : count_at + 4])
     return "openssh_key", after_strings(count_at + 4, public_keys + 1)
+
+
+def _pgp_key(data: bytes) -> tuple[str, int] | None:
+    """A secret-key packet whose public fields lead up to a secret part, and the packets with it."""
+    _, start, end = _pgp_packet(data, 0)
+    body = data[start:end]
+    version, algorithm = _number(body, 0, 1), _number(body, 5, 1)
+    if version not in (4, 5, 6) or algorithm not in _PGP_PUBLIC_FIELDS:
+        return None
+    curves, integers, plain_bytes = _PGP_PUBLIC_FIELDS[algorithm]
+    position = 6 if version == 4 else 10
+    if curves:
+        position += 1 + _number(body, position, 1)
+    for _ in range(integers):
+        position += 2 + (_number(body, position, 2) + 7) // 8
+    if _number(body, position + plain_bytes, 1) not in _PGP_PROTECTIONS:
+        return None
+    with suppress(ValueError):
+        while (packet := _pgp_packet(data, end))[0] in _PGP_KEY_PARTS:
+            end = packet[2]
+    return "pgp_key", end
+
+
+def _pgp_packet(data: bytes, position: int) -> tuple[int, int, int]:
+    """The type of the packet at `position`, and where its body starts and ends."""
+    header, first = _number(data, position, 1), _number(data, position + 1, 1)
+    if 0x80 <= header < 0xC0 and header & 3 < 3:
+        kind, size = header >> 2 & 0x0F, 1 << (header & 3)
+        length = _number(data, position + 1, size)
+    elif header >= 0xC0 and first < 192:
+        kind, size, length = header & 0x3F, 1, first
+    elif header >= 0xC0 and first < 224:
+        kind, size, length = header & 0x3F, 2, _number(data, position + 1, 2) - (192 << 8) + 192
+    elif header >= 0xC0 and first == 255:
+        kind, size, length = header & 0x3F, 5, _number(data, position + 2, 4)
+    else:
+        raise ValueError("No packet of definite length")
+    start = position + 1 + size
+    if start + length > len(data):
+        raise ValueError("A packet outgrows the key")
+    return kind, start, start + length
+
+
+def _number(data: bytes, position: int, size: int) -> int:
+    if position + size > len(data):
+        raise ValueError("A field outgrows the key")
+    return int.from_bytes(data[position : position + size])

@@ -2,7 +2,8 @@
 
 Patterns report assignments to names like `password`, access key ids and long hex strings. Beyond
 those, base64 and hex are reported only once they are confirmed to be a private key, whose nested
-lengths all add up, or a signed token. Images, certificates and public keys are thus left alone.
+lengths all add up, a signed token, or text with a credential in it. Images, certificates and public
+keys are thus left alone.
 """
 
 from __future__ import annotations
@@ -115,6 +116,11 @@ def _confirm(text: str, start: int, end: int) -> Span | None:
         used = as_hex.start(1) + 2 * length if as_hex else (4 * length + 2) // 3
         places = (found.end() for found in _DIGIT_OR_BREAK.finditer(text, start, end) if found[1])
         return kind, start, next(islice(places, used - 1, None))
-    if data.isascii() and (inner := next(_confirmed_spans(data.decode()), None)):
+    if not data.isascii():
+        return None
+    decoded = data.decode()
+    if inner := next(_confirmed_spans(decoded), None):
         return inner[0], start, end
-    return None
+    # Encoded hex is nearly always a digest.
+    kinds = (kind for kind, _, _ in _pattern_spans(decoded) if kind != "hex")
+    return next(((f"encoded_{kind}", start, end) for kind in kinds), None)

@@ -32,6 +32,20 @@ def ssh_strings(*values):
     return b"".join(len(value).to_bytes(4) + value for value in values)
 
 
+def pgp_integers(*lengths):
+    return b"".join((8 * length).to_bytes(2) + noise(length) for length in lengths)
+
+
+def pgp_packet(kind, body):
+    return bytes([0x81 | kind << 2]) + len(body).to_bytes(2) + body
+
+
+def key_store(bag_type):
+    bag_id = der(6, bytes.fromhex("2a864886f70d010c0a01") + bytes([bag_type]))
+    content = der(0xA0, der(4, der(0x30, bag_id, der(0xA0, der(4, noise(90))))))
+    return der(0x30, der(2, b"\3"), der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), content))
+
+
 def b64(data):
     return base64.b64encode(data).decode()
 
@@ -48,12 +62,17 @@ def token(header, claims, signature):
 
 CURVE = der(0x30, der(0x06, bytes.fromhex("2b6570")))
 CIPHER = der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d")), der(0x30))
+PGP_PUBLIC = b"\4" + noise(4) + b"\1" + pgp_integers(128, 3)
 KEYS = {
     "rsa_key": der(0x30, der(2, b"\0"), *[der(2, noise(64 + size)) for size in range(8)]),
     "dsa_key": der(0x30, der(2, b"\0"), *[der(2, noise(20 + size)) for size in range(5)]),
     "ec_key": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "pkcs8_key": der(0x30, der(2, b"\0"), CURVE, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, CIPHER, der(4, noise(80))),
+    "pkcs12_key": key_store(2),
+    "pgp_key": pgp_packet(5, PGP_PUBLIC + b"\0" + pgp_integers(128, 64, 64, 64) + noise(2))
+    + pgp_packet(13, b"Nobody")
+    + pgp_packet(2, noise(150)),
     "openssh_key": b"openssh-key-v1\0"
     + ssh_strings(b"none", b"none", b"")
     + (1).to_bytes(4)
@@ -105,6 +124,10 @@ def test_what_only_looks_like_a_key_is_not_reported(spark):
         noise(300),
         KEYS["rsa_key"][:-1],
         KEYS["openssh_key"][:-1],
+        KEYS["pgp_key"][:300],
+        pgp_packet(6, PGP_PUBLIC),
+        pgp_packet(5, PGP_PUBLIC),
+        key_store(3),
         der(0x30, CURVE, der(3, noise(33))),
         der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b"), b"\x05\x09"), der(4, noise(34))),
         prose(1, 60).encode(),
@@ -112,6 +135,25 @@ def test_what_only_looks_like_a_key_is_not_reported(spark):
     assert found_in(spark, [pem(decoy) for decoy in decoys]) == [[]] * len(decoys)
 
 
+@pytest.mark.parametrize(
+    ("header", "length"),
+    [(b"\x94\x50", 80), (b"\xc5\x50", 80), (b"\xc5\xc5\xfb", 1_723), (b"\xc5\xff\0\0\1\0", 256)],
+)
+def test_every_form_of_a_packet_length_is_read(header, length):
+    body = b"\6" + noise(4) + b"\x1b" + (32).to_bytes(4) + noise(32) + b"\xfd"
+    packet = header + body.ljust(length, b"x")
+    assert private_key_at_start(packet + b"after") == ("pgp_key", len(packet))
+
+
+def test_credentials_are_found_inside_encoded_text(spark):
+    settings = b64(b"host = db.test\npassword = made-up-value\n")
+    access = f"id: AKIA{'Q' * 16}".encode().hex().upper()
+    digest = b64(hashlib.sha256().hexdigest().encode())
+    found = found_in(spark, [f"data: {value}." for value in (settings, access, digest)])
+    confirmed = [[span for span in spans if span[0] != "hex"] for spans in found]
+    assert confirmed == [[("encoded_assign", settings)], [("encoded_access", access)], []]
+
+
 def test_a_token_needs_a_header_claims_and_a_signature_that_fits(spark):
     signed = token({"alg": "HS256", "typ": "JWT"}, {"sub": "nobody"}, noise(32))
     others = [
