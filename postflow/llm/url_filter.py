@@ -111,25 +111,55 @@ def judge_hosts(links: DataFrame, seeds: DataFrame, policy: UrlPolicy) -> DataFr
     )
 
 
-def judge_urls(pages: DataFrame, policy: UrlPolicy, links: DataFrame | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    policy: UrlPolicy,
+    links: DataFrame | None = None,
+    seeds: DataFrame | None = None,
+) -> DataFrame:
     """`(page_id, host, path, rule, verdict, trust, distrust)` for each row, repeats included.
 
     `links` defaults to those in the pages. A page that no rule fits has a null `rule`, and is
     allowed unless its host is blocked; that goes for a null or malformed `url` too, whose host and
     path are empty. A null `html` has no links, and other columns are ignored.
+
+    `seeds (host, is_trust)` may list any number of trusted and blocked hosts, and overrides what
+    the policy implies about them. A host listed as both is blocked; rows with a null are ignored.
     """
-    return _judged(pages, policy, links, F.col("page_id")).withColumnRenamed("row", "page_id")
+    judged = _judged(pages, policy, links, seeds, F.col("page_id"))
+    return judged.withColumnRenamed("row", "page_id")
 
 
-def keep_allowed(pages: DataFrame, policy: UrlPolicy, links: DataFrame | None = None) -> DataFrame:
+def keep_allowed(
+    pages: DataFrame,
+    policy: UrlPolicy,
+    links: DataFrame | None = None,
+    seeds: DataFrame | None = None,
+) -> DataFrame:
     """The rows that `judge_urls` allows, with all their columns."""
-    judged = _judged(pages, policy, links, F.struct("*"))
+    judged = _judged(pages, policy, links, seeds, F.struct("*"))
     return judged.where(F.col("verdict") == ALLOW).select("row.*")
 
 
-def _judged(pages: DataFrame, policy: UrlPolicy, links: DataFrame | None, row: Column) -> DataFrame:
+def _overridden(implied: DataFrame, seeds: DataFrame) -> DataFrame:
+    listed = (
+        seeds.dropna(subset=["host", "is_trust"])
+        .groupBy(_lower_ascii(F.col("host")).alias("host"))
+        .agg(F.min("is_trust").alias("is_trust"))
+    )
+    return implied.join(listed, "host", "left_anti").unionByName(listed)
+
+
+def _judged(
+    pages: DataFrame,
+    policy: UrlPolicy,
+    links: DataFrame | None,
+    seeds: DataFrame | None,
+    row: Column,
+) -> DataFrame:
     links = materialize((host_links(pages) if links is None else links).distinct())
-    hosts = judge_hosts(links, seed_hosts(pages, links, policy), policy)
+    implied = seed_hosts(pages, links, policy)
+    hosts = judge_hosts(links, implied if seeds is None else _overridden(implied, seeds), policy)
     by_host = F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW)
     return salted_join(_ruled(pages, policy, row), hosts, ["host"], "left", _PAGES_PER_SALT).select(
         "row",

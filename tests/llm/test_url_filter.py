@@ -87,6 +87,15 @@ def test_distrust_runs_against_links_and_trust_outweighs_it(spark):
     assert {row.url[7:-6] for row in kept.collect()} == {"good", "friend", "victim", "unlinked"}
 
 
+def test_listed_seeds_override_those_of_the_policy(spark):
+    site = {"poker-history.test": "", "bad.test": "", "farm.test": anchors("bad.test")}
+    rows = pages(spark, [(1, f"http://{host}/", html) for host, html in site.items()])
+    listed = [("poker-history.test", True), ("BAD.test", False), ("bad.test", True)]
+    seeds = frame(spark, [*listed, (None, True), ("x", None)], "host string, is_trust boolean")
+    kept = keep_allowed(rows, UrlPolicy(steps=2), seeds=seeds)
+    assert [row.url for row in kept.collect()] == ["http://poker-history.test/"]
+
+
 def test_empty_tables_and_bad_rules(spark):
     assert judge_urls(pages(spark, []), UrlPolicy(blocked_words=(), steps=1)).isEmpty()
     with pytest.raises(ValueError):
