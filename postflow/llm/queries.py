@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ URL_POLICY = UrlPolicy(
     }
 )
 
+# The `_SQL` constants state a query's result for DuckDB, the plain way, as a check on it.
+_LOWER_TEXT = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     """A table of the data folder."""
@@ -67,6 +72,33 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity_classes(read(spark, sf_dir, "documents"), Similarity(4, 0.85))
 
 
+JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE
+split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER onward AS shingle FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place <= greatest(n - 3, 1)),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)),
+reached AS (
+    SELECT doc_id, doc_id AS member FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON one = member)
+SELECT doc_id, n_shingles, min(member) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics and verdict, with the documents labelled good as the target."""
     docs = read(spark, sf_dir, "documents")
@@ -124,6 +156,35 @@ def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+_PLAIN_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+DECONTAMINATION_SQL = f"""
+WITH
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS width
+    FROM benchmark WHERE len(words) > 0),
+windows AS (
+    SELECT DISTINCT item_id, width, words[place:place + width - 1] AS passage
+    FROM (SELECT *, unnest(generate_series(1, len(words) - width + 1)) AS place FROM items)),
+split AS (SELECT doc_id, coalesce({_PLAIN_WORDS}, []) AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+runs AS (
+    SELECT doc_id, place, list(word) OVER onward AS run FROM words
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)),
+passages AS (
+    SELECT doc_id, place, run[1:width] AS passage
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM runs)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
+    FROM passages JOIN windows USING (passage)),
+found AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM documents LEFT JOIN hits USING (doc_id) GROUP BY ALL)
+SELECT doc_id, len(words) AS n_words, n_hit, n_items,
+    sha256(coalesce(item_ids, '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM split JOIN found USING (doc_id)"""
+
+
 def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     return plan_mix(read(spark, sf_dir, "documents"), MIX).select(
