@@ -29,6 +29,9 @@ from postflow.session import materialize, written
 
 TURNS_PER_PART = 256
 
+# Up to this many ids of long conversations are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_CHATS = 1_000_000
+
 _PARTS_PER_SALT = 50
 _REJECTED = -1
 _TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
@@ -154,10 +157,17 @@ def format_chats(
     )
     n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
     long_chats = materialize(rows.groupBy("chat").agg(n_parts).where("n_parts > 1"))
-    if long_chats.isEmpty():
+    n_long = long_chats.count()
+    if not n_long:
         return _format_whole(rows, template)
-    whole = _format_whole(salted_join(rows, long_chats, ["chat"], "left_anti"), template)
-    return whole.union(_format_in_parts(rows, long_chats, template, turns_per_part))
+
+    def matched(how: str) -> DataFrame:
+        if n_long <= MAX_BROADCAST_CHATS:
+            return rows.join(F.broadcast(long_chats), "chat", how)
+        return salted_join(rows, long_chats, ["chat"], how)
+
+    in_parts = _format_in_parts(matched("left_semi"), long_chats, template, turns_per_part)
+    return _format_whole(matched("left_anti"), template).union(in_parts)
 
 
 def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -207,11 +217,7 @@ def _format_in_parts(
 ) -> DataFrame:
     """Rank the rows of `long_chats` in a sort over many tasks, and format `size` at a time."""
     # Repeated rows need something that tells them apart, and that a retried task finds unchanged.
-    numbered = written(
-        salted_join(rows, long_chats, ["chat"], "left_semi").withColumn(
-            "row_no", F.monotonically_increasing_id()
-        )
-    )
+    numbered = written(rows.withColumn("row_no", F.monotonically_increasing_id()))
     ranked = with_earlier(numbered, "chat", [*_TURN_ORDER, "row_no"], sums={"rank": F.lit(1)})
     parts = written(_parts(ranked.withColumn("part_no", F.floor(F.col("rank") / size)), template))
 

@@ -74,7 +74,8 @@ def test_any_text_and_role_survive_the_round_trip(spark, template):
     assert bag(row[:5] for row in digests.collect()) == bag(plain_digests(rows))
 
 
-def test_a_huge_conversation_is_formatted_in_parts(spark, many_tasks):
+def test_a_huge_conversation_is_formatted_in_parts(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("postflow.llm.chat.MAX_BROADCAST_CHATS", 0)
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"t{turn}") for turn in range(3_000)]
     chats = format_chats(turns(spark, rows))
     assert bag(chats.drop("segments").collect()) == bag((1, n, 12, True, 3_000) for n in range(12))
