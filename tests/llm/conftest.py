@@ -1,11 +1,18 @@
 """The corpora that the tests of several operators share."""
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import stored
 from tests.llm.corpus import documents, odd_documents, with_clashes
 
 
+@pytest.fixture(scope="session", autouse=True)
+def warm_arrow():
+    """Arrow imports pandas for its first array, which would count against a test's deadline."""
+    pa.array([""])
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     return with_clashes(documents(spark, odd_documents()))
