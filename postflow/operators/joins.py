@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ MAX_PROBED_KEYS = 1_000_000
 # More salts than tasks even out the salts that happen to share a task.
 _SALTS_PER_TASK = 8
 
+# The types that Spark refuses to hash, however deeply they are nested.
+_UNHASHABLE = re.compile(r"\b(?:map<|variant\b(?!:))")
+
 
 def rows_near_keys(
     table: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int
@@ -58,8 +62,9 @@ def salted_join(
     def with_heat(side: DataFrame) -> DataFrame:
         return side.join(hot, F.xxhash64(*keys) == F.col("hot_hash"), "left")
 
+    hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
     # The input partition parts identical rows and, unlike a random number, survives a retry.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
     salt = F.when(salts > 1, F.pmod(spread, salts)).otherwise(0)
     salted = with_heat(rows).select(*rows.columns, salt.alias("salt"))
     copied = with_heat(lookup).select(

@@ -84,6 +84,14 @@ def test_salted_join_splits_even_identical_rows(spark):
     assert largest_share(joins.salted_join(copies, lookup, ["key"], "left", 50)) < 0.5
 
 
+@pytest.mark.parametrize("value", ["map('id', id)", "struct(array(parse_json('[1]')))"])
+def test_salted_join_carries_columns_that_cannot_be_hashed(spark, value):
+    rows = spark.range(0, 3_200, numPartitions=32).selectExpr("'hot' AS key", f"{value} AS value")
+    salted = joins.salted_join(rows, frame(spark, [("hot",)], "key string"), ["key"], "inner", 50)
+    assert salted.dtypes == rows.dtypes and salted.count() == 3_200
+    assert largest_share(salted) < 0.5
+
+
 def test_a_small_load_thins_the_table_and_a_large_one_broadcasts_nothing(spark):
     table, rows = spark.range(1_000), spark.range(990, 1_010)
     assert joins.rows_near_keys(table, rows, ["id"], 20).count() == 10
