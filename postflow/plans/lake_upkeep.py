@@ -17,7 +17,7 @@ from postflow.operators.rows import flatten_struct
 from postflow.schemas import WIRE_POST, only
 from postflow.session import cached
 from postflow.sources.files import overlap, set_aside
-from postflow.sources.lake import FolderLake, Lake, corrupt, good, if_corrupt, records_in
+from postflow.sources.lake import FolderLake, Lake, corrupt, good, records_in
 from postflow.sources.topic import Topic
 
 # A text field takes any value, so only these need reading to tell whether a record is corrupt.
@@ -40,11 +40,14 @@ def compact_lake(lake: Lake, target: FolderLake, days: Sequence[date] | None = N
 
 
 def split_corrupt_records(lake: Lake, target: FolderLake, quarantine: str) -> DataFrame:
-    """Copy good records to `target` and corrupt ones to `quarantine`, and return the latter."""
+    """Copy good records to `target` and corrupt ones to `quarantine`, and return the latter.
+
+    The same files are read once for each output, since holding their records in between would put
+    a copy of the whole lake on the executors.
+    """
     records = lake.scan(_DECIDING_FIELDS)
-    with cached(records.select(if_corrupt("object_name"), "raw_text", "problem")) as judged:
-        target.add(good(judged).select("raw_text"))
-        return set_aside(corrupt(judged), quarantine)
+    target.add(good(records).select("raw_text"))
+    return set_aside(corrupt(records), quarantine)
 
 
 def recover_records(lake: Lake, target: FolderLake, quarantine: str) -> FolderLake:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from postflow.plans import incremental, ingest, repairs, snapshot
+from postflow.plans import incremental, ingest, lake_upkeep, repairs, snapshot
 from postflow.queries.catalog import QUERIES
 from postflow.schemas import INCREMENTAL_TABLE, SNAPSHOT_TABLE
 from postflow.sources import files
@@ -53,6 +53,12 @@ def test_a_raw_load_needs_no_shuffle(spark, plans, awkward_data):
     assert "Exchange" not in plans[SNAPSHOT_TABLE]
 
 
+def test_sorting_out_corrupt_records_holds_no_copy_of_the_lake(spark, monkeypatch, awkward_data):
+    monkeypatch.setattr(lake_upkeep, "set_aside", lambda rows, _: plan_of(rows))
+    plan = QUERIES["lake_corrupt_quarantine"](spark, awkward_data)
+    assert "FileScan" in plan and not re.search("InMemoryRelation|Exchange", plan)
+
+
 def test_a_load_reads_only_the_keys_of_its_table(spark, plans, awkward_data):
     QUERIES["topic_incremental_load"](spark, awkward_data)
     scans = re.findall(r"FileScan parquet \S+\.loaded_posts\[(.*?)\]", plans[INCREMENTAL_TABLE])
