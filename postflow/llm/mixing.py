@@ -4,6 +4,9 @@ A source that is to give more than its size is first repeated whole. For the res
 its documents are counted by exact length, a knapsack decides how many of each length to take (see
 `subset_sum`), and a seeded hash decides which. Only counts are gathered: one row per source, and
 for each source one per distinct length, of which a source of `n` words has under `sqrt(2 n)`.
+
+The choice comes down to a cut-off for each source and length: the highest hash that is still taken.
+While that table is small it is broadcast, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +20,19 @@ from pyspark.sql import functions as F
 
 from postflow.llm.subset_sum import fit_budget
 from postflow.llm.words import text_or_empty, word_count
-from postflow.session import materialize
+from postflow.operators.joins import salted_join
+from postflow.session import materialize, written
+
+_LENGTH = ["source", "size"]
+_ROWS_PER_SALT = 50
 
-# Documents of one source and length are ranked in 2^12 ranges of their hash, never all together.
+# Documents of one source and length are counted in 2^12 ranges of their hash. Only the range in
+# which their quota runs out is ranked.
 _RANGE_BITS = 12
 
+# What a cut-off takes in a broadcast besides the name of its source.
+_CUTOFF_BYTES = 128
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -30,12 +41,15 @@ class Recipe:
     `weights` maps sources to weights, and a source that it lacks gets nothing. Or it is a sequence
     that is dealt out, over and over, to the sources in code point order with null last. No source
     gives more than `max_repeats` times its size; what it cannot give goes to the others by weight.
+
+    Cut-offs of more than `broadcast_bytes` are joined by a salted shuffle, with the same result.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     scale: float = 1.0
     max_repeats: int = 1
     seed: int = 0
+    broadcast_bytes: int = 64 << 20
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -50,44 +64,86 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size 0 only comes with the whole repeats of its source. Repeated rows and null ids are documents
     like any other. The result depends on the seed, but not on how the rows are partitioned.
     """
-    planned = _planned(docs, recipe, F.col("doc_id"))
-    return planned.select(F.col("row").alias("doc_id"), "size", "source_size", "target", "copies")
+    planned = _planned(written(_sized(docs, recipe, F.col("doc_id"))), recipe)
+    return planned.withColumnRenamed("row", "doc_id")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row, with all its columns, as many times as `plan_mix` gives it copies."""
-    planned = _planned(docs, recipe, F.struct("*"))
+    planned = _planned(_sized(docs, recipe, F.struct("*")), recipe)
     return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
-def _planned(docs: DataFrame, recipe: Recipe, row: Column) -> DataFrame:
-    draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
-    sized = docs.select(
+def _sized(docs: DataFrame, recipe: Recipe, row: Column) -> DataFrame:
+    return docs.select(
         row.alias("row"),
         # Structs that hold null are equal in a join, unlike null itself.
         F.struct(F.col("source").alias("name")).alias("source"),
         word_count(text_or_empty()).alias("size"),
-        draw.alias("draw"),
-        F.shiftright(draw, 64 - _RANGE_BITS).alias("draw_range"),
+        F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw"),
     )
-    cell = ["source", "size", "draw_range"]
-    cells = materialize(sized.groupBy(*cell).count())
-    lengths = materialize(cells.groupBy("source", "size").agg(F.sum("count").alias("count")))
-    quotas = _quotas(lengths, _targets(lengths, recipe))
-
-    earlier = Window.partitionBy("source", "size").orderBy("draw_range")
-    drawn_before = F.sum("count").over(earlier) - F.col("count")
-    cell_quotas = cells.join(quotas, ["source", "size"]).withColumn(
-        "quota", F.col("quota") - drawn_before
+
+
+def _planned(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    draws = _draw_counts(rows)
+    lengths = materialize(draws.groupBy(*_LENGTH).agg(F.sum("count").alias("count")))
+    quotas = materialize(_quotas(lengths, _targets(lengths, recipe)))
+    return _with_copies(rows, _cutoffs(draws, quotas), recipe.broadcast_bytes)
+
+
+def _draw_counts(rows: DataFrame) -> DataFrame:
+    return written(rows.groupBy(*_LENGTH, "draw").count())
+
+
+def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Each row of `quotas` with the `last_draw` that it reaches, which is null for a quota of 0.
+
+    `quota` is null, unless only that many of the equal rows with the last draw are wanted.
+    """
+    ranged = draws.withColumn("draw_range", F.shiftright("draw", 64 - _RANGE_BITS))
+    cell = [*_LENGTH, "draw_range"]
+    cells = ranged.groupBy(*cell).agg(F.sum("count").alias("count"))
+    last_cells = _exhausting(cells, quotas, _LENGTH, "draw_range")
+    last_draws = _exhausting(ranged, last_cells, cell, "draw").select(
+        *_LENGTH, F.col("draw").alias("last_draw"), F.nullif("quota", "count").alias("quota")
     )
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
+    return materialize(quotas.drop("quota", "last_draw").join(last_draws, _LENGTH, "left"))
+
+
+def _exhausting(counts: DataFrame, quotas: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """For each key, the row of `counts` in which its quota runs out, with the `quota` left then."""
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
     return (
-        sized.repartition(*cell)
-        .join(cell_quotas.repartition(*cell), cell)
-        .withColumn("copies", F.col("whole_repeats") + (rank <= F.col("quota")).cast("bigint"))
+        counts.join(quotas.select(*keys, "quota"), keys)
+        .withColumn("quota", F.col("quota") - before)
+        .where(F.col("quota").between(1, F.col("count")))
     )
 
 
+def _with_copies(rows: DataFrame, cutoffs: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """`(row, size, source_size, target, copies)`. Equal rows that a cut-off parts draw again."""
+    name_bytes = F.zeroifnull(F.octet_length(F.col("source.name").cast("string")))
+    total_bytes, parted = cutoffs.agg(F.sum(name_bytes + _CUTOFF_BYTES), F.count("quota")).first()
+    if (total_bytes or 0) <= broadcast_bytes:
+        placed = rows.join(F.broadcast(cutoffs), _LENGTH)
+    else:
+        placed = salted_join(rows, cutoffs, _LENGTH, "inner", _ROWS_PER_SALT)
+
+    draw, last_draw = F.col("draw"), F.col("last_draw")
+    copies = F.col("whole_repeats") + F.when(draw <= last_draw, 1).otherwise(0)
+    result = ["row", "size", "source_size", "target", copies.alias("copies")]
+    if not parted:
+        return placed.select(*result)
+
+    is_tied = F.col("quota").isNotNull() & (draw == last_draw)
+    # Different 64-bit numbers have different hashes, so the second draw has no ties.
+    second_draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
+    tied = materialize(placed.where(is_tied).select("row", *_LENGTH, second_draw))
+    second_cutoffs = _cutoffs(_draw_counts(tied), cutoffs.dropna(subset=["quota"]))
+    redrawn = _with_copies(tied, second_cutoffs, broadcast_bytes)
+    return placed.where(~is_tied).select(*result).union(redrawn)
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     name = F.col("source.name")
     if isinstance(weights, Mapping):

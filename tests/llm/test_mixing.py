@@ -1,6 +1,7 @@
 """Source mixing, against plain resharing and a list of all subset sums."""
 
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from itertools import cycle
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from postflow.llm import queries
 from postflow.llm.mixing import Recipe, mix_sources, plan_mix
 from postflow.llm.subset_sum import fit_budget
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpus import by_id, documents, odd_documents, words_of
 from tests.test_operators import largest_share
 
@@ -78,6 +79,26 @@ def test_one_source_and_length_is_ranked_in_many_tasks(spark, many_tasks):
     assert largest_share(plan) < 0.4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_equal_rows_are_parted_exactly_without_meeting(spark, many_tasks, broadcast_bytes):
+    rows = [(None, "the same text", None, None)] * 1_800 + [(n, "a b c") for n in range(200)]
+    recipe = Recipe([1], scale=0.5, broadcast_bytes=broadcast_bytes)
+    plan = plan_mix(documents(spark, rows).repartition(16), recipe)
+    assert Counter(row.copies for row in plan.collect()) == {0: 1_000, 1: 1_000}
+    assert largest_share(plan) < 0.6
+
+
+def test_texts_are_shuffled_only_if_the_cut_offs_are_too_many_to_broadcast(spark, many_tasks):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id", "repeat('w ', 1 + id % 4) AS text", "nullif(id % 3, 0) AS source"
+    )
+    by_broadcast = mix_sources(docs, queries.MIX)
+    by_shuffle = mix_sources(docs, replace(queries.MIX, broadcast_bytes=1_000))
+    assert "hashpartitioning" not in plan_of(by_broadcast)
+    assert "SortMergeJoin" in plan_of(by_shuffle)
+    assert bag(by_broadcast.collect()) == bag(by_shuffle.collect())
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     sizes = Counter()
     for _, text, _, source in odd_documents():
