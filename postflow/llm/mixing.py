@@ -26,9 +26,9 @@ from postflow.session import materialize, written
 _LENGTH = ["source", "size"]
 _ROWS_PER_SALT = 50
 
-# Documents of one source and length are counted in 2^12 ranges of their hash. Only the range in
-# which their quota runs out is ranked.
-_RANGE_BITS = 12
+# A cut-off is narrowed down to so many leading bits in turn. For each source and length a step
+# ranks 64 counts, and the last one a 2^18th of the documents.
+_PREFIX_BITS = (6, 12, 18, 64)
 
 # What a cut-off takes in a broadcast besides the name of its source.
 _CUTOFF_BYTES = 128
@@ -64,13 +64,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size 0 only comes with the whole repeats of its source. Repeated rows and null ids are documents
     like any other. The result depends on the seed, but not on how the rows are partitioned.
     """
-    planned = _planned(written(_sized(docs, recipe, F.col("doc_id"))), recipe)
-    return planned.withColumnRenamed("row", "doc_id")
+    rows = written(_sized(docs, recipe, F.col("doc_id")))
+    return _planned(rows, rows, recipe).withColumnRenamed("row", "doc_id")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each row, with all its columns, as many times as `plan_mix` gives it copies."""
-    planned = _planned(_sized(docs, recipe, F.struct("*")), recipe)
+    """Each row, with all its columns, as many times as `plan_mix` gives it copies.
+
+    `docs` is read more than once, and must give the same rows each time.
+    """
+    rows = _sized(docs, recipe, F.struct("*"))
+    planned = _planned(rows, written(rows.drop("row")), recipe)
     return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
@@ -84,28 +88,26 @@ def _sized(docs: DataFrame, recipe: Recipe, row: Column) -> DataFrame:
     )
 
 
-def _planned(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    draws = _draw_counts(rows)
-    lengths = materialize(draws.groupBy(*_LENGTH).agg(F.sum("count").alias("count")))
+def _planned(rows: DataFrame, draws: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give `rows` their copies. `draws` is the same table without the texts, and cheap to read."""
+    lengths = materialize(draws.groupBy(*_LENGTH).count())
     quotas = materialize(_quotas(lengths, _targets(lengths, recipe)))
     return _with_copies(rows, _cutoffs(draws, quotas), recipe.broadcast_bytes)
 
 
-def _draw_counts(rows: DataFrame) -> DataFrame:
-    return written(rows.groupBy(*_LENGTH, "draw").count())
-
-
 def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     """Each row of `quotas` with the `last_draw` that it reaches, which is null for a quota of 0.
 
     `quota` is null, unless only that many of the equal rows with the last draw are wanted.
     """
-    ranged = draws.withColumn("draw_range", F.shiftright("draw", 64 - _RANGE_BITS))
-    cell = [*_LENGTH, "draw_range"]
-    cells = ranged.groupBy(*cell).agg(F.sum("count").alias("count"))
-    last_cells = _exhausting(cells, quotas, _LENGTH, "draw_range")
-    last_draws = _exhausting(ranged, last_cells, cell, "draw").select(
-        *_LENGTH, F.col("draw").alias("last_draw"), F.nullif("quota", "count").alias("quota")
+    keys, last = _LENGTH, quotas
+    for bits in _PREFIX_BITS:
+        prefix = f"prefix_{bits}"
+        draws = draws.withColumn(prefix, F.shiftright("draw", 64 - bits))
+        last = _exhausting(draws.groupBy(*keys, prefix).count(), last, keys, prefix)
+        keys = [*keys, prefix]
+    last_draws = last.select(
+        *_LENGTH, F.col(keys[-1]).alias("last_draw"), F.nullif("quota", "count").alias("quota")
     )
     return materialize(quotas.drop("quota", "last_draw").join(last_draws, _LENGTH, "left"))
 
@@ -139,7 +141,7 @@ def _with_copies(rows: DataFrame, cutoffs: DataFrame, broadcast_bytes: int) -> D
     # Different 64-bit numbers have different hashes, so the second draw has no ties.
     second_draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
     tied = materialize(placed.where(is_tied).select("row", *_LENGTH, second_draw))
-    second_cutoffs = _cutoffs(_draw_counts(tied), cutoffs.dropna(subset=["quota"]))
+    second_cutoffs = _cutoffs(tied, cutoffs.dropna(subset=["quota"]))
     redrawn = _with_copies(tied, second_cutoffs, broadcast_bytes)
     return placed.where(~is_tied).select(*result).union(redrawn)
 

@@ -79,6 +79,13 @@ def test_one_source_and_length_is_ranked_in_many_tasks(spark, many_tasks):
     assert largest_share(plan) < 0.4
 
 
+def test_the_lowest_hashes_are_taken_where_many_share_their_leading_bits(spark):
+    docs = spark.range(1 << 21).selectExpr("id AS doc_id", "'word' AS text", "'hot' AS source")
+    taken = mix_sources(docs, Recipe([1], scale=1_000 / (1 << 21), seed=5))
+    lowest = docs.selectExpr("*", "xxhash64(5, doc_id, text) AS draw").orderBy("draw").limit(1_000)
+    assert bag(taken.collect()) == bag(row[:3] for row in lowest.collect())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_equal_rows_are_parted_exactly_without_meeting(spark, many_tasks, broadcast_bytes):
     rows = [(None, "the same text", None, None)] * 1_800 + [(n, "a b c") for n in range(200)]
