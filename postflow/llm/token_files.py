@@ -134,9 +134,10 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     file_count = max(math.ceil(total / text_bytes_per_file), spark.sparkContext.defaultParallelism)
+    # The input partition parts equal rows and, unlike a random number, survives a retry.
     (
-        texts.withColumn("tie_break", F.xxhash64("text"))
-        .repartitionByRange(file_count, "doc_id", "tie_break")
+        texts.withColumns({"tie_break": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(file_count, "doc_id", "tie_break", "origin")
         .sortWithinPartitions("doc_id", "tie_break")
         .mapInArrow(write_file, _MANIFEST)
         .write.parquet(f"{folder}/manifest")

@@ -130,3 +130,11 @@ def test_the_query_equals_the_tokenizer(spark, usual_data, usual_docs):
         expected.append((doc["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert bag(queries.token_files(spark, usual_data).collect()) == bag(expected)
+
+
+def test_equal_rows_are_spread_over_the_files(spark, tmp_path):
+    docs = spark.range(0, 3_200, numPartitions=32).selectExpr("7 AS doc_id", "'same' AS text")
+    corpus = write_token_files(docs, str(tmp_path), tokenizer_file(queries.TOKENIZER), 2)
+    assert max(len(row.doc_ids) for row in corpus.manifest().collect()) < 1_600
+    starts = [row.start for row in corpus.read(docs).collect()]
+    assert sorted(starts) == list(range(0, 6_400, 2))
