@@ -38,11 +38,15 @@ class LoadLedger:
         return known | self._record(stream_id, [epoch for epoch in epochs if epoch not in known])
 
     def next_number(self, stream_id: str, epoch: int) -> int:
-        """Record a load that is known to be new, and return its number.
+        """The number of one new load; see `next_numbers`."""
+        return self.next_numbers(stream_id, [epoch])[epoch]
+
+    def next_numbers(self, stream_id: str, epochs: Sequence[int]) -> dict[int, int]:
+        """Record loads that are known to be new, and return the number of each epoch.
 
         A running loader is the ledger's only writer, so it need not read the table again.
         """
-        return self._record(stream_id, [epoch])[epoch]
+        return self._record(stream_id, list(epochs))
 
     def latest_run_start(self) -> int | None:
         """The first number of the loader run that made the latest load; `None` without a load."""

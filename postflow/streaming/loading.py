@@ -33,7 +33,7 @@ from postflow.sources.ledger import LoadLedger
 from postflow.sources.store import TableStore
 from postflow.sources.topic import MICRO_BATCH_MESSAGES, Topic
 from postflow.streaming.messages import message_parser, parse_messages, unusable, usable
-from postflow.streaming.portions import BY_OFFSET, BY_TIME, portion_sink
+from postflow.streaming.portions import BY_OFFSET, BY_TIME, PORTION_NO, pass_sink
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 from postflow.streaming.tables import AppendTable
 
@@ -42,6 +42,11 @@ logger = logging.getLogger(__name__)
 UNSEEN_TABLE = "unseen_arrivals"
 RECEIPTS_TABLE = "load_receipts"
 
+# The numbers of the loads that are written together are part of a query plan, so they are limited.
+LOADS_PER_PASS = 1_000
+
+_LOAD_ORDER = ("batch_id", *MESSAGE_ORDER)
+
 _RECEIPT = joined(
     only(MESSAGE, *MESSAGE_POSITION),
     schema_of(unique_id=StringType(), outcome=StringType(), batch_id=LongType()),
@@ -66,7 +71,7 @@ def load_topic(
     does not change which version of a post is stored. A broker delivers by offset, so there the
     first load that has a key decides.
     """
-    return portion_sink(topic, _loader(store, rejects, table), progress, max_rows, BY_TIME)
+    return pass_sink(topic, _loader(store, rejects, table), progress, max_rows, BY_TIME)
 
 
 def load_with_receipts(
@@ -83,41 +88,56 @@ def load_with_receipts(
     A load takes at most `max_rows` messages of each partition. Full loads follow one another at
     once, and the rest is loaded at the interval of `progress`. Each message gets one receipt, with
     its key, its load, and `appended`, `skipped` or `rejected` as the outcome.
+
+    Full loads that are waiting together are written in one pass. Each has the number, posts and
+    receipts that it would have had on its own.
     """
     store.create(receipts_table, _RECEIPT)
     load = _loader(store, rejects, table, receipts_table)
-    return portion_sink(topic, load, progress, max_rows, BY_OFFSET, each_message_once=True)
+    return pass_sink(
+        topic,
+        load,
+        progress,
+        max_rows,
+        BY_OFFSET,
+        each_message_once=True,
+        max_portions=LOADS_PER_PASS,
+    )
 
 
 def _loader(
     store: TableStore, rejects: str, table: str, receipts_table: str | None = None
-) -> Callable[[DataFrame, MicroBatch], None]:
+) -> Callable[[DataFrame, MicroBatch, range], None]:
     store.create(table, INCREMENTAL_POST)
     store.create(LEDGER_TABLE, LEDGER_ENTRY)
-    ledger, parse = LoadLedger(store), message_parser(*STREAMED_POST.names)
-
-    def load(rows: DataFrame, batch: MicroBatch) -> None:
-        number = ledger.number if batch.may_be_replay else ledger.next_number
-        with cached(parse(rows)) as messages:
-            count = messages.count()
-            batch.set_aside(unusable(messages), rejects)
-            batch_id = number(batch.stream_id, batch.epoch)
+    ledger, parse = LoadLedger(store), message_parser(*STREAMED_POST.names, kept=[PORTION_NO])
+
+    def load(rows: DataFrame, batch: MicroBatch, epochs: range) -> None:
+        numbers = ledger.numbers if batch.may_be_replay else ledger.next_numbers
+        with cached(parse(rows)) as parsed:
+            count = parsed.count()
+            batch.set_aside(unusable(parsed), rejects)
+            number_of = numbers(batch.stream_id, epochs)
+            batch_ids = [number_of[epoch] for epoch in epochs]
+            batch_id = F.lit(batch_ids)[F.col(PORTION_NO)].cast("bigint")
+            messages = parsed.withColumn("batch_id", batch_id).drop(PORTION_NO)
             if receipts_table:
                 # Receipts go first: once the posts are stored, a replay would call them skipped.
                 loaded = store.look_up(table, usable(messages), [KEY], count, "batch_id")
-                receipts = _receipts(messages, loaded, batch_id)
+                receipts = _receipts(messages, loaded)
                 if batch.may_be_replay:
-                    issued = store.read(receipts_table).where(F.col("batch_id") == batch_id)
+                    issued = store.read(receipts_table).where(F.col("batch_id").isin(batch_ids))
                     receipts = anti_join_existing(receipts, issued, MESSAGE_POSITION)
                 store.append(receipts, receipts_table)
-            append_new_posts(usable(messages), MESSAGE_ORDER, F.lit(batch_id), store, table, count)
-        logger.info("Load %d added the unseen keys of %d messages to %s", batch_id, count, table)
+            append_new_posts(usable(messages), _LOAD_ORDER, F.col("batch_id"), store, table, count)
+        loads = batch_ids[0], batch_ids[-1]
+        logger.info("Loads %d-%d added the unseen keys of %d messages to %s", *loads, count, table)
 
     return load
 
 
-def _receipts(messages: DataFrame, loaded: DataFrame, batch_id: int) -> DataFrame:
-    firsts = dedup_by_key(usable(messages).select(KEY, *MESSAGE_ORDER), [KEY], MESSAGE_ORDER)
+def _receipts(messages: DataFrame, loaded: DataFrame) -> DataFrame:
+    firsts = dedup_by_key(usable(messages).select(KEY, *_LOAD_ORDER), [KEY], _LOAD_ORDER)
     new = anti_join_existing(firsts, loaded, [KEY]).select(*MESSAGE_POSITION)
     is_usable = F.col("reason").isNull()
     outcome = F.when(~is_usable, "rejected").when(F.col("is_new"), "appended").otherwise("skipped")
@@ -127,7 +147,7 @@ def _receipts(messages: DataFrame, loaded: DataFrame, batch_id: int) -> DataFram
         *MESSAGE_POSITION,
         F.when(is_usable, F.col(KEY)).alias(KEY),
         outcome.alias("outcome"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        "batch_id",
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,11 @@ def parse_messages(messages: DataFrame, *fields: str) -> DataFrame:
     return message_parser(*fields)(messages)
 
 
-def message_parser(*fields: str) -> Callable[[DataFrame], DataFrame]:
-    """`parse_messages` for many micro-batches, with its large expression built only once."""
+def message_parser(*fields: str, kept: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """`parse_messages` for many micro-batches, with its large expression built only once.
+
+    The columns named in `kept` are passed through.
+    """
     schema = only(STREAMED_POST, *dict.fromkeys(("index", KEY, *fields)))
     payload = F.col("msg_value")
     record = parse_json(decode_payload(payload), schema)
@@ -36,6 +39,7 @@ def message_parser(*fields: str) -> Callable[[DataFrame], DataFrame]:
         .otherwise(F.col("problem"))
     )
     return lambda messages: flatten_struct(messages, record).select(
+        *kept,
         *MESSAGE_ORDER,
         *schema.names,
         reason.alias("reason"),

@@ -3,27 +3,35 @@
 A broker can be asked for so many messages at a time. The files of a folder topic need not follow
 any order of their messages, so its stream takes all files that are waiting. If that is more than
 one portion, they are sorted once, into the checkpoint folder, and each portion then reads just its
-own rows. Progress is saved after every portion.
+own rows.
+
+Spark's fixed cost per job outweighs the work of a small portion, so a handler may ask for many
+waiting portions in one pass. Progress is saved after every pass.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
-from postflow.schemas import MESSAGE_ORDER
+from postflow.schemas import MESSAGE_ORDER, schema_of
 from postflow.session import new_run_id
 from postflow.sources import files
-from postflow.sources.topic import Topic
+from postflow.sources.topic import MICRO_BATCH_MESSAGES, Topic
 from postflow.streaming.runner import MicroBatch, Progress, micro_batch_sink
 
+# The column that tells which portion of its pass a row belongs to, counted from 0.
+PORTION_NO = "portion_no"
+
 
 @dataclass(frozen=True)
 class Order:
@@ -50,25 +58,57 @@ def portion_sink(
     No portion is empty, and their epochs run from 0 without a gap. The first one after a start may
     repeat one that failed, with the same rows and epoch, so `handle` must be idempotent.
     """
+
+    def handle_one(rows: DataFrame, batch: MicroBatch, epochs: range) -> None:
+        handle(rows.drop(PORTION_NO), batch)
+
+    return pass_sink(topic, handle_one, progress, max_rows, order, each_message_once)
+
+
+def pass_sink(
+    topic: Topic,
+    handle: Callable[[DataFrame, MicroBatch, range], None],
+    progress: Progress,
+    max_rows: int,
+    order: Order,
+    each_message_once: bool = False,
+    max_portions: int = 1,
+) -> StreamingQuery:
+    """Like `portion_sink`, but hand over up to `max_portions` full portions at a time.
+
+    `handle` gets their rows with `PORTION_NO`, the first one's micro-batch and the epochs of all.
+    Together they hold at most `MICRO_BATCH_MESSAGES`. A portion that is not full comes alone.
+    """
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
     may_be_replay = True
 
+    def portions_per_pass(groups: int) -> int:
+        return max(min(max_portions, MICRO_BATCH_MESSAGES // (max_rows * groups)), 1)
+
     def work_off(rows: DataFrame, arrival: MicroBatch) -> None:
         nonlocal may_be_replay
         spark, folder = rows.sparkSession, f"{progress.checkpoint}/portions"
         if each_message_once:
             rows = topic.first_deliveries(rows, progress.checkpoint, arrival.epoch)
-        longest = rows.groupBy(*order.groups).count().agg(F.max("count")).first()[0] or 0
+        sizes = rows.groupBy(*order.groups).count()
+        longest, groups = sizes.agg(F.zeroifnull(F.max("count")), F.count("*")).first()
         first, reached = _resume(spark, folder, arrival.epoch)
         backlog = _Backlog(rows, order, f"{folder}/{arrival.epoch}") if longest > max_rows else None
-        for start in range((reached - first) * max_rows, longest, max_rows):
-            portion = backlog.between(start, start + max_rows) if backlog else rows
-            handle(portion, replace(arrival, epoch=reached, may_be_replay=may_be_replay))
-            reached, may_be_replay = reached + 1, False
+        while (start := (reached - first) * max_rows) < longest:
+            count = min((longest - start) // max_rows, portions_per_pass(groups)) or 1
+            if count > 1:
+                taken = backlog.portions(start, max_rows, count)
+            else:
+                portion = backlog.between(start, start + max_rows) if backlog else rows
+                taken = portion.withColumn(PORTION_NO, F.lit(0))
+            batch = replace(arrival, epoch=reached, may_be_replay=may_be_replay)
+            handle(taken, batch, range(reached, reached + count))
+            reached, may_be_replay = reached + count, False
             files.touch(spark, f"{folder}/{arrival.epoch}/reached-{reached}")
 
-    return micro_batch_sink(topic.stream_backlog(max_rows), work_off, progress)
+    stream = topic.stream_backlog(max_rows * portions_per_pass(groups=1))
+    return micro_batch_sink(stream, work_off, progress)
 
 
 def _resume(spark: SparkSession, folder: str, arrival: int) -> tuple[int, int]:
@@ -83,6 +123,17 @@ def _resume(spark: SparkSession, folder: str, arrival: int) -> tuple[int, int]:
     return min(own), max(own)
 
 
+@dataclass(frozen=True)
+class _Run:
+    """Consecutive rows of one group in one slice."""
+
+    slice_no: int
+    group: Sequence[object]
+    first_rank: int
+    first_row_no: int
+    last_row_no: int
+
+
 class _Backlog:
     """Sorted rows in slices, with one entry in memory for each slice and each group."""
 
@@ -101,10 +152,11 @@ class _Backlog:
             files.touch(self._spark, f"{attempt}/_FINISHED")
         self._path = files.matching(self._spark, finished)[0].removesuffix("/_FINISHED")
         self._schema = numbered.schema
+        self._place = ["slice_no", *order.groups]
         self._extents = (
             self._spark.read.schema(self._schema)
             .parquet(self._path)
-            .groupBy("slice_no", *order.groups)
+            .groupBy(*self._place)
             .agg(F.min("row_no").alias("first_row_no"), F.count("*"))
             .orderBy("first_row_no")
             .collect()
@@ -112,13 +164,38 @@ class _Backlog:
 
     def between(self, start: int, end: int) -> DataFrame:
         """The rows whose rank in their group, counted from 0, is from `start` to before `end`."""
-        ranked, slices, wanted = Counter(), set(), []
+        runs = list(self._runs(start, end))
+        wanted = [F.col("row_no").between(run.first_row_no, run.last_row_no) for run in runs]
+        return self._slices(runs).where(reduce(or_, wanted)).drop("row_no", "slice_no")
+
+    def portions(self, start: int, size: int, count: int) -> DataFrame:
+        """`count` portions of `size` rows per group, from rank `start` on, with `PORTION_NO`."""
+        runs = list(self._runs(start, start + size * count))
+        rows = self._slices(runs).withColumn("place", F.struct(*self._place))
+        shifts = pa.table(
+            {
+                "place": [dict(zip(self._place, (run.slice_no, *run.group))) for run in runs],
+                "shift": [run.first_rank - start - run.first_row_no for run in runs],
+            }
+        )
+        schema = schema_of(place=rows.schema["place"].dataType, shift=LongType())
+        ranked = rows.join(F.broadcast(self._spark.createDataFrame(shifts, schema)), "place")
+        return (
+            ranked.withColumn(PORTION_NO, F.floor((F.col("row_no") + F.col("shift")) / size))
+            .where(F.col(PORTION_NO).between(0, count - 1))
+            .drop("row_no", "slice_no", *schema.names)
+        )
+
+    def _runs(self, start: int, end: int) -> Iterator[_Run]:
+        ranked = Counter()
         for slice_no, *group, first_row_no, count in self._extents:
             before = ranked[tuple(group)]
             ranked[tuple(group)] += count
             low, high = max(start - before, 0), min(end - before, count)
             if low < high:
-                slices.add(f"{self._path}/slice_no={slice_no}")
-                wanted.append(F.col("row_no").between(first_row_no + low, first_row_no + high - 1))
-        rows = self._spark.read.schema(self._schema).parquet(*slices)
-        return rows.where(reduce(or_, wanted)).drop("row_no")
+                row_nos = first_row_no + low, first_row_no + high - 1
+                yield _Run(slice_no, group, before + low, *row_nos)
+
+    def _slices(self, runs: Sequence[_Run]) -> DataFrame:
+        paths = {f"{self._path}/slice_no={run.slice_no}" for run in runs}
+        return self._spark.read.schema(self._schema).option("basePath", self._path).parquet(*paths)

@@ -34,6 +34,7 @@ from postflow.streaming import (
     intake,
     latest_versions,
     loading,
+    portions,
     publish_loss,
     sessions,
     topic_quality,
@@ -174,6 +175,82 @@ def test_receipts_survive_a_crash_in_the_middle_of_a_backlog(feed, store, monkey
     assert store.read(INCREMENTAL_TABLE).count() == 3
 
 
+def test_a_longer_backlog_takes_no_more_writes(feed, store, monkeypatch):
+    append, written, writes = store.append, [], []
+    monkeypatch.setattr(store, "append", lambda *args: (written.append(args[1]), append(*args)))
+    for offsets in (range(5), range(5, 18)):
+        feed.send(*(message(offset, post(f"k{offset}")) for offset in offsets))
+        arguments = feed.topic, store, feed.aside, feed.progress
+        loading.load_with_receipts(*arguments, max_rows=2).awaitTermination()
+        writes.append(len(written) - sum(writes))
+    assert writes[0] == writes[1]
+    ledger = store.read(LEDGER_TABLE).select("batch_id", "epoch_no")
+    assert bag(ledger.collect()) == bag((epoch + 1, epoch) for epoch in range(10))
+    assert store.read(INCREMENTAL_TABLE).count() == 18
+
+
+@pytest.mark.parametrize("torn_table", [LEDGER_TABLE, loading.RECEIPTS_TABLE, INCREMENTAL_TABLE])
+def test_loads_written_together_stay_apart_through_a_crash(
+    spark, feed, any_store, many_tasks, monkeypatch, torn_table
+):
+    monkeypatch.setattr(loading, "LOADS_PER_PASS", 2)
+    append = any_store.append
+
+    def lose_the_fourth_load(rows, table):
+        if table == torn_table and not rows.where("batch_id = 4").isEmpty():
+            append(rows.where("batch_id < 4"), table)
+            raise InterruptedError
+        append(rows, table)
+
+    def load():
+        arguments = feed.topic, any_store, feed.aside, feed.progress
+        loading.load_with_receipts(*arguments, max_rows=2).awaitTermination()
+
+    expected = [
+        (0, 0, "a", "skipped", 1),
+        (0, 1, "b", "appended", 1),
+        (1, 5, "a", "appended", 1),
+        (1, 6, None, "rejected", 1),
+        (0, 2, "b", "skipped", 2),
+        (0, 7, "c", "appended", 2),
+        (1, 9, "a", "skipped", 2),
+        (0, 8, "d", "appended", 3),
+        (0, 70, "c", "skipped", 3),
+        (0, 71, None, "rejected", 4),
+        (0, 72, "e", "appended", 4),
+        (0, 73, "e", "skipped", 5),
+    ]
+    # Time runs against the offsets, so a key's earliest message is not in its first load.
+    feed.send(*(message(n, post(key, index=n), part, -n) for part, n, key, *_ in expected))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(any_store, "append", lose_the_fourth_load)
+        load()
+    load()
+
+    assert bag(any_store.read(loading.RECEIPTS_TABLE).collect()) == bag(expected)
+    table = any_store.read(INCREMENTAL_TABLE).select("index", "unique_id", "batch_id")
+    posts = [(5, "a", 1), (1, "b", 1), (7, "c", 2), (8, "d", 3), (72, "e", 4)]
+    assert bag(table.collect()) == bag(posts)
+    ledger = any_store.read(LEDGER_TABLE).select("batch_id", "epoch_no")
+    assert bag(ledger.collect()) == bag((epoch + 1, epoch) for epoch in range(5))
+    assert sorted(row.msg_offset for row in spark.read.parquet(feed.aside).collect()) == [6, 71]
+
+
+def test_a_pass_is_bounded_over_all_partitions(feed, many_tasks, monkeypatch):
+    monkeypatch.setattr(portions, "MICRO_BATCH_MESSAGES", 12)
+    passes = []
+
+    def note(rows, batch, epochs):
+        found = rows.collect()
+        assert all(epochs[row.portion_no] == row.msg_offset // 2 for row in found)
+        passes.append((batch.epoch, len(found)))
+
+    feed.send(*(message(offset, b"", partition) for offset in range(11) for partition in range(3)))
+    arguments = feed.topic, note, feed.progress, 2, portions.BY_OFFSET
+    portions.pass_sink(*arguments, max_portions=100).awaitTermination()
+    assert passes == [(0, 12), (2, 12), (4, 6), (5, 3)]
+
+
 def test_a_running_paced_job_picks_up_later_messages(feed, store):
     feed.send(message(1, b""))
     progress = Progress(feed.progress.checkpoint, interval="100 milliseconds")
